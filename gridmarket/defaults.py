@@ -18,3 +18,8 @@ TRAINING_CUTOFF = "2025-01-01T00:00:00"
 
 # A price per megawatt-hour above this is a spike.
 SPIKE_PRICE = 300.0
+
+# The folders that the command line uses unless told otherwise, relative to the working directory.
+DATA_DIR = "data/tables"
+LANDING_DIR = "data/landing"
+OUTPUT_DIR = "data/output"

@@ -62,12 +62,12 @@ def read_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, DISPATCH_REGIONSUM, [*INTERVAL, "totaldemand", "intervention"])
 
 
-def dispatch_prices(spark: SparkSession, data_dir: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
+def prices_in_scope(spark: SparkSession, data_dir: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
     """Five-minute regional prices for a period, without intervention runs."""
     return scope.select(read_prices(spark, data_dir), "rrp")
 
 
-def dispatch_demand(spark: SparkSession, data_dir: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
+def demand_in_scope(spark: SparkSession, data_dir: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
     """Five-minute regional demand for a period, without intervention runs."""
     return scope.select(read_demand(spark, data_dir), "totaldemand")
 
@@ -85,7 +85,7 @@ def export_price_demand(prices: DataFrame, demand: DataFrame, output_dir: str) -
 
 def extract(spark: SparkSession, data_dir: str, output_dir: str, scope: Scope = DEFAULT_SCOPE) -> CsvExport:
     """Run the extraction from the dispatch tables."""
-    prices, demand = dispatch_prices(spark, data_dir, scope), dispatch_demand(spark, data_dir, scope)
+    prices, demand = prices_in_scope(spark, data_dir, scope), demand_in_scope(spark, data_dir, scope)
     return export_price_demand(prices, demand, output_dir)
 
 

@@ -38,6 +38,16 @@ def drop_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     return selection.drop_columns(read_table(spark, data_dir, DISPATCH_REGIONSUM), ["intervention"])
 
 
+def dispatch_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Five-minute prices of the default period and regions, without intervention runs."""
+    return extraction.prices_in_scope(spark, data_dir)
+
+
+def dispatch_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Five-minute demand of the default period and regions, without intervention runs."""
+    return extraction.demand_in_scope(spark, data_dir)
+
+
 def join_on_interval(spark: SparkSession, data_dir: str) -> DataFrame:
     """Normal-run prices and demand of all times and regions, where missing keys match each other."""
     prices, demand = (
@@ -49,7 +59,7 @@ def join_on_interval(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def count_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many rows the default extraction gives, without writing them."""
-    prices, demand = extraction.dispatch_prices(spark, data_dir), extraction.dispatch_demand(spark, data_dir)
+    prices, demand = dispatch_prices(spark, data_dir), dispatch_demand(spark, data_dir)
     return selection.count_rows(extraction.merge_price_demand(prices, demand))
 
 

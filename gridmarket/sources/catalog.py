@@ -114,6 +114,17 @@ NETWORK_REGIONS = Table("network_regions", {"regionid": _TEXT, "network": _TEXT}
 REPORT_FILES = Table("report_files", {"file_id": _ID, "file_name": _TEXT, "landed_at": _TIME})
 REPORT_LINES = Table("report_lines", {"file_id": _ID, "line_no": _ID, "line_text": _TEXT})
 
+TABLES = (
+    DISPATCH_PRICE,
+    DISPATCH_REGIONSUM,
+    RECOVERY_SPLIT,
+    FORECAST_LOG,
+    ENERGY_REQUESTS,
+    NETWORK_REGIONS,
+    REPORT_FILES,
+    REPORT_LINES,
+)
+
 # The tables that can be stored and scanned by month, under the names the market gives them.
 TIMED_TABLES = {
     "DISPATCHPRICE": DISPATCH_PRICE,

@@ -69,6 +69,13 @@ def exists(spark: SparkSession, location: str) -> bool:
     return file_system.exists(path)
 
 
+def encoded_path(spark: SparkSession, location: str) -> str:
+    """A location as it appears, after the scheme, in the percent-encoded file paths that Spark reports."""
+    file_system, path = _locate(spark, location)
+    uri = file_system.makeQualified(path).toUri()
+    return f"{uri.getRawAuthority() or ''}{uri.getRawPath()}".rstrip("/")
+
+
 def require_replaceable(spark: SparkSession, folder: str) -> None:
     """Stop unless a folder is absent or holds nothing but Spark output, so that a mistyped path destroys nothing."""
     file_system, path = _locate(spark, folder)

@@ -1,26 +1,30 @@
 """The lines of raw report files, as ``(file_name, line_text)``.
 
-Only files named ``*.csv``, in any case, are reports; unfinished downloads have another ending. Large files are split
-over tasks, so nothing downstream may rely on the order of lines.
+Only files named ``*.csv``, in any case, are reports; unfinished downloads have another ending. A report in a subfolder
+is named by its path within the landing folder. Large files are split over tasks, so nothing downstream may rely on the
+order of lines.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridmarket.sources.catalog import UNLIMITED_FILE_AGE
+from gridmarket.sources.folders import encoded_path
 
-_REPORT_FILES = {"pathGlobFilter": "*.[cC][sS][vV]", "lineSep": "\r\n"}
+# The recursive lookup is also what keeps a stream exact. Without it, Spark 4.1 reads every file of a micro-batch once
+# more for each name in that batch that looks like a pattern, such as "report [1].CSV".
+_REPORT_FILES = {"pathGlobFilter": "*.[cC][sS][vV]", "lineSep": "\r\n", "recursiveFileLookup": True}
 
 
 def read_landing_folder(spark: SparkSession, landing_dir: str) -> DataFrame:
     """The lines of all reports in a folder. The files are left in place."""
-    return _named_lines(spark.read.options(**_REPORT_FILES).text(landing_dir))
+    return _named_lines(spark.read.options(**_REPORT_FILES).text(landing_dir), landing_dir)
 
 
 def stream_landing_folder(spark: SparkSession, landing_dir: str, batch_bytes: int = 64 << 30) -> DataFrame:
     """The lines of reports as they land, oldest file first. A landed file must not change."""
     reader = spark.readStream.options(**_REPORT_FILES, maxBytesPerTrigger=batch_bytes, maxFileAge=UNLIMITED_FILE_AGE)
-    return _named_lines(reader.text(landing_dir))
+    return _named_lines(reader.text(landing_dir), landing_dir)
 
 
 def finished_downloads(files: DataFrame) -> DataFrame:
@@ -33,7 +37,8 @@ def archived_lines(files: DataFrame, lines: DataFrame) -> DataFrame:
     return lines.join(finished_downloads(files), "file_id")
 
 
-def _named_lines(text: DataFrame) -> DataFrame:
-    # Spark gives the name percent-encoded, but leaves a plus sign as it is.
-    file_name = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
+def _named_lines(text: DataFrame, landing_dir: str) -> DataFrame:
+    encoded = F.substring_index("_metadata.file_path", f"{encoded_path(text.sparkSession, landing_dir)}/", -1)
+    # Spark gives the path percent-encoded, but leaves a plus sign as it is.
+    file_name = F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
     return text.select(file_name.alias("file_name"), F.col("value").alias("line_text"))
