@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from gridmarket import defaults
 from gridmarket.functions.clock import STEPS_PER_DAY, STEPS_PER_HOUR, Moment, bucket_start, market_day, time_of
+from gridmarket.functions.columns import one_row_each
 from gridmarket.operators.selection import filter_time_range
 
 # The width in steps of each interval code, and the column that each grouping goes by.
@@ -52,15 +53,11 @@ def energy_rollup(demand: DataFrame, networks: DataFrame) -> DataFrame:
         .agg(F.sum("reading").alias("reading"), F.count("*").alias("n_readings"))
         .join(networks, "regionid")
     )
-    areas = _one_row_each({"region": F.col("regionid"), "network": F.col("network"), "market": F.lit("ALL")})
-    periods = _one_row_each({"day": F.col("day"), "month": F.trunc("day", "month"), "year": F.trunc("day", "year")})
+    areas = one_row_each({"region": F.col("regionid"), "network": F.col("network"), "market": F.lit("ALL")})
+    periods = one_row_each({"day": F.col("day"), "month": F.trunc("day", "month"), "year": F.trunc("day", "year")})
     return (
         daily.select("*", areas.alias("area_level", "area_name"))
         .select("*", periods.alias("grain", "period_start"))
         .groupBy("area_level", "area_name", "grain", "period_start")
         .agg(energy_mwh(), F.sum("n_readings").alias("n_readings"))
     )
-
-
-def _one_row_each(values: dict[str, Column]) -> Column:
-    return F.stack(F.lit(len(values)), *(part for label, value in values.items() for part in (F.lit(label), value)))

@@ -50,9 +50,8 @@ def error_bands(
         .where(F.col("n_calibration") >= min_calibration)
         .transform(materialize, "error-bands")
     )
-    later = scored_forecasts(log, readings).where(
-        (F.col("issued_at") > instant(cutoff)) & (F.col("settlementdate") > instant(cutoff))
-    )
+    is_later = {name: F.col(name) > instant(cutoff) for name in ("issued_at", "settlementdate")}
+    later = scored_forecasts(log.where(is_later["issued_at"]), readings.where(is_later["settlementdate"]))
     coverage = (
         join_per_series(later, bands, MODEL_SERIES, spread_by="settlementdate")
         .groupBy(*MODEL_SERIES)
@@ -62,4 +61,5 @@ def error_bands(
 
 
 def _settled_by(log: DataFrame, readings: DataFrame, cutoff: Moment) -> DataFrame:
-    return scored_forecasts(log, readings).where(F.col("settlementdate") <= instant(cutoff))
+    is_settled = F.col("settlementdate") <= instant(cutoff)
+    return scored_forecasts(log.where(is_settled), readings.where(is_settled))

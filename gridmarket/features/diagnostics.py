@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridmarket.functions.clock import STEPS_PER_DAY
+from gridmarket.functions.columns import one_row_each
 from gridmarket.functions.numeric import correlation
 from gridmarket.operators.blocks import with_lags
 from gridmarket.operators.readings import REGION
@@ -37,7 +38,7 @@ def decompose(demand: DataFrame, min_readings: int = 260) -> DataFrame:
 
 def autocorrelation(series: DataFrame, keys: Sequence[str], lags: Sequence[int] = LAGS) -> DataFrame:
     """Per series and lag, the correlation of readings exactly that many steps apart. Gaps are not filled."""
-    by_lag = F.stack(F.lit(len(lags)), *(part for lag in lags for part in (F.lit(lag), F.col(f"lag_{lag}"))))
+    by_lag = one_row_each({lag: F.col(f"lag_{lag}") for lag in lags})
     pairs = with_lags(series, keys, lags).select(*keys, "reading", by_lag.alias("lag_steps", "earlier"))
     return pairs.groupBy(*keys, "lag_steps").agg(
         F.count("earlier").alias("n_pairs"), correlation("earlier", "reading").alias("correlation")

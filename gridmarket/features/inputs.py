@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridmarket.functions.clock import STEPS_PER_DAY, STEPS_PER_HOUR
-from gridmarket.functions.numeric import all_present
+from gridmarket.functions.columns import all_present
 from gridmarket.operators.blocks import fill_blocks, in_block, without_margins
 from gridmarket.operators.joins import greatest_known
 from gridmarket.operators.readings import METRIC_COLUMNS, SERIES, stack_metrics, usable_versions, with_both_readings
@@ -67,11 +67,8 @@ def known_at_issue(log: DataFrame, price_rows: DataFrame, demand_rows: DataFrame
     """
     issues = log.where(F.col("metric").isin(*METRIC_COLUMNS) & all_present("regionid", "issued_at"))
     versions = usable_versions(stack_metrics(price_rows, demand_rows), "reading").where(all_present("lastchanged"))
-    facts = versions.withColumns(
-        {
-            "issued_at": F.greatest("settlementdate", "lastchanged"),
-            "fact": F.struct("settlementdate", "lastchanged", "reading"),
-        }
+    facts = versions.groupBy(F.greatest("settlementdate", "lastchanged").alias("issued_at"), *SERIES).agg(
+        F.max(F.struct("settlementdate", "lastchanged", "reading")).alias("fact")
     )
     return greatest_known(issues, facts, SERIES, "issued_at").select(
         *SERIES,

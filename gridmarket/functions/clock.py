@@ -13,7 +13,8 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from gridmarket.functions.numeric import as_column, whole_div
+from gridmarket.functions.columns import as_column
+from gridmarket.functions.numeric import whole_div
 
 STEP = timedelta(minutes=5)
 MICROSECOND = timedelta(microseconds=1)

@@ -1,21 +1,11 @@
 """Arithmetic and statistics on columns."""
 
 import math
-import operator
-from functools import reduce
 
-from pyspark.sql import Column
+from pyspark.sql import Column, WindowSpec
 from pyspark.sql import functions as F
 
-
-def as_column(value: Column | str) -> Column:
-    """Accept a column or its name."""
-    return F.col(value) if isinstance(value, str) else value
-
-
-def all_present(*names: str) -> Column:
-    """Whether none of the named columns is null."""
-    return reduce(operator.and_, (F.col(name).isNotNull() for name in names))
+from gridmarket.functions.columns import as_column
 
 
 def is_finite(value: Column | str) -> Column:
@@ -39,7 +29,7 @@ def ceil_div(dividend: Column | str, divisor: Column | int) -> Column:
     return whole_div(as_column(dividend) + (divisor - 1), divisor)
 
 
-def clip(value: Column, low: Column | float, high: Column | float) -> Column:
+def clip(value: Column, low: float, high: float) -> Column:
     """Limit a value to ``[low, high]``. Null stays null."""
     return F.when(value.isNotNull(), F.least(F.greatest(value, F.lit(low)), F.lit(high)))
 
@@ -51,6 +41,23 @@ def array_median(ascending: Column | str) -> Column:
     return (lower + upper) / 2
 
 
+def trimmed_mean(value: Column | str, over: WindowSpec | None = None) -> Column:
+    """Aggregate, or window function: the mean without the highest and lowest value, if there are at least three."""
+    parts = [aggregate(value) for aggregate in (F.count, F.sum, F.min, F.max)]
+    return _without_extremes(*(part if over is None else part.over(over) for part in parts))
+
+
+def trimmed_mean_of(*names: str) -> Column:
+    """``trimmed_mean`` across the non-null ones of two or more columns."""
+    count = sum(F.isnotnull(name).cast("int") for name in names)
+    total = sum(F.coalesce(name, F.lit(0.0)) for name in names)
+    return _without_extremes(count, total, F.least(*names), F.greatest(*names))
+
+
+def _without_extremes(count: Column, total: Column, low: Column, high: Column) -> Column:
+    return F.when(count > 2, F.try_divide(total - low - high, count - 2)).otherwise((low + high) / 2)
+
+
 def varies(value: Column | str) -> Column:
     """Aggregate: whether the group holds two different values. Exact, unlike a test of the variance."""
     return F.min(value) < F.max(value)

@@ -7,7 +7,7 @@ function checks the exact shape first and gives null for anything else.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from gridmarket.functions.numeric import as_column
+from gridmarket.functions.columns import as_column
 
 _YEAR = r"(?!0000)[0-9]{4}"
 _CLOCK = r"([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]"
@@ -17,6 +17,8 @@ _ISO_TIME = rf"{_YEAR}-[0-9]{{2}}-[0-9]{{2}}T{_CLOCK}"
 # One comma-separated field; a quote that is never closed runs to the end of the line. The quantifiers are possessive,
 # so matching takes linear time and no stack, however long the line.
 _FIELD = r'(?:[^",]++|"[^"]*+"?)*+'
+# Nearly all lines have no comma between quotes, and can be split at every comma, which is much faster.
+_NO_QUOTED_COMMA = r'\A(?:[^"]*+"[^",]*+")*+[^"]*+\z'
 
 
 def _if_shaped(text: Column | str, pattern: str) -> Column:
@@ -59,12 +61,17 @@ def has_balanced_quotes(line: Column | str) -> Column:
 
 def split_fields(line: Column | str) -> Column:
     """The fields of a line, still quoted. Commas between double quotes do not separate."""
-    return F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(f",({_FIELD})"), 1)
+    return F.when(as_column(line).rlike(_NO_QUOTED_COMMA), F.split(line, ",")).otherwise(_match_fields(line))
 
 
 def leading_fields(line: Column | str, count: int) -> Column:
-    """The first ``count`` fields of a line, without the cost of splitting the others."""
-    return split_fields(F.regexp_extract(line, rf"\A{_FIELD}(?:,{_FIELD}){{0,{count - 1}}}", 0))
+    """The first ``count`` fields of a line, mostly without the cost of splitting the others."""
+    head = F.substring_index(line, ",", count)
+    return F.when(head.contains('"'), F.slice(_match_fields(line), 1, count)).otherwise(F.split(head, ","))
+
+
+def _match_fields(line: Column | str) -> Column:
+    return F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(f",({_FIELD})"), 1)
 
 
 def unquote(field: Column) -> Column:

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridmarket.defaults import TRAINING_CUTOFF
-from gridmarket.features.seasonal import same_time_last_week, trimmed_mean_at
+from gridmarket.features.seasonal import with_usual
 from gridmarket.functions.clock import (
     STEPS_PER_DAY,
     STEPS_PER_HOUR,
@@ -19,14 +19,15 @@ from gridmarket.functions.clock import (
     is_weekend,
     time_of,
 )
-from gridmarket.functions.numeric import all_present, is_finite
+from gridmarket.functions.columns import all_present
+from gridmarket.functions.numeric import is_finite, trimmed_mean
 from gridmarket.operators.blocks import value_at, with_margins, without_margins
 from gridmarket.operators.joins import join_per_series
 from gridmarket.operators.readings import REGION
 from gridmarket.operators.regression import fit_least_squares, weighted_sum
 from gridmarket.sources.folders import write_table
 
-_FEATURES = ("early_carry", "late_carry", "day_departure", "week_departure")
+_FEATURES = ("early_carry", "late_carry", "day_departure", "usual_departure")
 _RIDGE = 0.02
 # With fewer cases the weights would mostly fit chance, and the departure is taken to halve over the day instead.
 _MIN_CASES = 2 * STEPS_PER_WEEK
@@ -37,8 +38,8 @@ def train(history: DataFrame, model_dir: str, min_readings: int = STEPS_PER_DAY)
     """Learn a model for each region with at least ``min_readings``, and store them under ``model_dir``."""
     weekend = is_weekend("step")
     profiles = history.groupBy(_slot(), *REGION).agg(
-        _trimmed_mean(F.when(~weekend, F.col("reading"))).alias("working_day"),
-        _trimmed_mean(F.when(weekend, F.col("reading"))).alias("weekend"),
+        trimmed_mean(F.when(~weekend, F.col("reading"))).alias("working_day"),
+        trimmed_mean(F.when(weekend, F.col("reading"))).alias("weekend"),
         F.count("*").alias("n_readings"),
     )
     profiles = write_table(profiles, f"{model_dir}/profiles")
@@ -81,17 +82,13 @@ def _build_cases(demand: DataFrame, profiles: DataFrame) -> DataFrame:
         .withColumn("departure", F.col("reading") - F.col("usual"))
     )
     lead = F.col("step") - F.col("origin")
-    whole_day = _trimmed_mean(F.col("departure"))
-    last_hour = _trimmed_mean(F.when(lead > STEPS_PER_DAY - STEPS_PER_HOUR, F.col("departure")))
+    whole_day = trimmed_mean(F.col("departure"))
+    last_hour = trimmed_mean(F.when(lead > STEPS_PER_DAY - STEPS_PER_HOUR, F.col("departure")))
     at_midnight = departures.groupBy((F.col("origin") + STEPS_PER_DAY).alias("origin"), *REGION).agg(
         whole_day.alias("day_departure"), F.coalesce(last_hour, whole_day).alias("last_departure")
     )
-    windowed = with_margins(departures, before=STEPS_PER_WEEK).withColumns(
-        {
-            "baseline": value_at("reading", -STEPS_PER_DAY, REGION),
-            "week_departure": trimmed_mean_at("departure", same_time_last_week(), REGION),
-        }
-    )
+    blocked = with_margins(departures, before=STEPS_PER_WEEK)
+    windowed = with_usual(blocked.withColumn("baseline", value_at("reading", -STEPS_PER_DAY, REGION)), REGION, "departure")
     carried, lateness = F.col("last_departure"), lead / STEPS_PER_DAY
     cases = without_margins(windowed).where("baseline is not null").join(at_midnight, ["origin", *REGION], "left")
     return cases.withColumns({"early_carry": carried * (1 - lateness), "late_carry": carried * lateness})
@@ -99,9 +96,3 @@ def _build_cases(demand: DataFrame, profiles: DataFrame) -> DataFrame:
 
 def _slot() -> Column:
     return (F.col("step") % STEPS_PER_DAY).alias("slot")
-
-
-def _trimmed_mean(value: Column) -> Column:
-    """Aggregate: the mean without the highest and lowest value, if at least three remain."""
-    trimmed = F.try_divide(F.sum(value) - F.min(value) - F.max(value), F.count(value) - 2)
-    return F.when(F.count(value) >= 5, trimmed).otherwise(F.avg(value))

@@ -10,16 +10,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridmarket.defaults import TRAINING_CUTOFF
-from gridmarket.features.seasonal import day_harmonics, same_time_last_week, trimmed_mean_at
+from gridmarket.features.seasonal import day_harmonics, level_an_hour_ago, with_usual
 from gridmarket.functions.clock import STEPS_PER_HOUR, STEPS_PER_WEEK, Moment, instant
-from gridmarket.functions.numeric import clip
-from gridmarket.models.pooled import feature_array, linear_score, train_regression
+from gridmarket.models.pooled import bounded, feature_array, linear_score, train_regression
 from gridmarket.operators.blocks import value_at, with_margins, without_margins
 from gridmarket.operators.readings import REGION
 from gridmarket.sources.folders import materialize
 
-# A greater relative change within an hour is a fault of the feed, not something to learn.
+# Shares of demand beyond which an hourly change, or the noise around it, is a fault of the feed and not a signal.
 _LARGEST_CHANGE = 0.25
+_LARGEST_NOISE = 0.03
 
 
 def build_cases(demand: DataFrame) -> DataFrame:
@@ -27,10 +27,9 @@ def build_cases(demand: DataFrame) -> DataFrame:
     hour = STEPS_PER_HOUR
     windowed = (
         with_margins(demand, before=STEPS_PER_WEEK + 3 * hour)
-        .withColumn("baseline", value_at("reading", -hour, REGION))
-        .withColumn("level", trimmed_mean_at("reading", range(-hour - 2, -hour + 1), REGION))
+        .withColumns({"baseline": value_at("reading", -hour, REGION), "level": level_an_hour_ago("reading", REGION)})
         .withColumn("change", F.col("reading") - F.col("level"))
-        .withColumn("usual_change", trimmed_mean_at("change", same_time_last_week(), REGION))
+        .transform(with_usual, REGION, "change")
         .withColumns(
             {
                 "last_change": value_at("change", -hour, REGION),
@@ -44,8 +43,8 @@ def build_cases(demand: DataFrame) -> DataFrame:
     momentum = [_relative(F.col(name)) for name in ("slope", "last_change", "earlier_change")]
     features = [
         _relative(F.col("usual_change")),
-        clip(_relative(F.col("last_change") - F.col("usual_last_change")), -0.03, 0.03),
-        clip(_relative(F.col("baseline") - F.col("level")), -0.02, 0.02),
+        _relative(F.col("last_change") - F.col("usual_last_change"), _LARGEST_NOISE),
+        _relative(F.col("baseline") - F.col("level"), _LARGEST_NOISE),
         *(F.when(is_new, feature) for feature in (*momentum, *day_harmonics(3))),
     ]
     cases = without_margins(windowed).where("baseline is not null").withColumnRenamed("reading", "actual")
@@ -75,5 +74,5 @@ def _size() -> Column:
     return F.greatest(F.abs("level"), F.lit(1.0))
 
 
-def _relative(megawatts: Column) -> Column:
-    return clip(megawatts / _size(), -_LARGEST_CHANGE, _LARGEST_CHANGE)
+def _relative(megawatts: Column, limit: float = _LARGEST_CHANGE) -> Column:
+    return bounded(megawatts / _size(), limit)

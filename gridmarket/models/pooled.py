@@ -8,15 +8,18 @@ from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridmarket.functions.numeric import nan_to_null
-
 # Just enough to make the fit unique when features are constant or repeat each other.
 _PENALTY = 1e-5
 
 
+def bounded(value: Column, limit: float) -> Column:
+    """A feature limited to ``[-limit, limit]``, so that a faulty reading cannot dominate a fit; zero if unknown."""
+    return F.least(F.greatest(F.coalesce(value, F.lit(0.0)), F.lit(-limit)), F.lit(limit))
+
+
 def feature_array(features: Sequence[Column]) -> Column:
     """The ``features`` column. A feature that cannot be computed is zero."""
-    values = F.array(*(F.coalesce(nan_to_null(feature), F.lit(0.0)) for feature in features))
+    values = F.array(*(F.coalesce(feature, F.lit(0.0)) for feature in features))
     return values.alias("features", metadata={"size": len(features)})
 
 

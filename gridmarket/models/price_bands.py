@@ -10,10 +10,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridmarket.defaults import SPIKE_PRICE, TRAINING_CUTOFF
-from gridmarket.features.seasonal import day_harmonics, same_time_last_week, trimmed_mean_at
+from gridmarket.features.seasonal import day_harmonics, level_an_hour_ago, with_usual
 from gridmarket.functions.clock import STEPS_PER_HOUR, STEPS_PER_WEEK, Moment, instant
-from gridmarket.functions.numeric import all_present, clip
-from gridmarket.models.pooled import feature_array, linear_score, train_regression
+from gridmarket.functions.columns import all_present
+from gridmarket.functions.numeric import clip
+from gridmarket.models.pooled import bounded, feature_array, linear_score, train_regression
 from gridmarket.operators.blocks import value_at, with_margins, without_margins
 from gridmarket.operators.readings import REGION
 from gridmarket.sources.folders import materialize, write_table
@@ -28,28 +29,33 @@ _MIN_ERRORS = 200
 def build_cases(paired: DataFrame) -> DataFrame:
     """Each price that has one an hour earlier (``baseline``), with features from no later than that."""
     hour, level = STEPS_PER_HOUR, F.col("level")
-    demand_growth = F.try_divide(value_at("totaldemand", -hour, REGION), value_at("totaldemand", -3 * hour // 2, REGION))
     windowed = (
         with_margins(paired, before=STEPS_PER_WEEK + 2 * hour)
-        .withColumn("ordinary", _ordinary(F.col("rrp")))
+        .withColumn("price", _ordinary(F.col("rrp")))
+        .withColumn("level", level_an_hour_ago("price", REGION))
+        .transform(with_usual, REGION, "price")
         .withColumns(
             {
                 "baseline": value_at("rrp", -hour, REGION),
-                "level": trimmed_mean_at("ordinary", range(-hour - 2, -hour + 1), REGION),
-                "usual": trimmed_mean_at("ordinary", same_time_last_week(), REGION),
-                "demand_growth": demand_growth - 1,
+                "usual_before": value_at("usual_price", -hour, REGION),
+                "level_before": value_at("level", -hour, REGION),
+                "last_demand": value_at("totaldemand", -hour, REGION),
+                "earlier_demand": value_at("totaldemand", -3 * hour // 2, REGION),
             }
         )
-        .withColumns({"usual_before": value_at("usual", -hour, REGION), "level_before": value_at("level", -hour, REGION)})
     )
-    is_new = ~all_present("usual", "usual_before")
+    is_new = ~all_present("usual_price", "usual_before")
     is_extreme = F.col("baseline") != _ordinary(F.col("baseline"))
-    trend = [clip(level - F.col("level_before"), -60.0, 60.0), clip(F.col("demand_growth"), -0.15, 0.15), *day_harmonics(3)]
+    trend = [
+        bounded(level - F.col("level_before"), 60.0),
+        bounded(F.try_divide("last_demand", "earlier_demand") - 1, 0.15),
+        *day_harmonics(3),
+    ]
     features = [
-        F.col("usual") - F.col("usual_before"),
-        F.col("usual") - level,
-        F.when(is_extreme, F.coalesce("usual", "level_before") - level),
-        clip(F.col("baseline") - level, -20.0, 20.0),
+        F.col("usual_price") - F.col("usual_before"),
+        F.col("usual_price") - level,
+        F.when(is_extreme, F.coalesce("usual_price", "level_before") - level),
+        bounded(F.col("baseline") - level, 20.0),
         *trend,
         *(F.when(is_new, feature) for feature in trend),
     ]

@@ -9,10 +9,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridmarket.defaults import SPIKE_PRICE, TRAINING_CUTOFF
-from gridmarket.features.seasonal import day_harmonics, trimmed_mean_at
+from gridmarket.features.seasonal import day_harmonics
 from gridmarket.functions.clock import STEPS_PER_DAY, STEPS_PER_HOUR, Moment, instant, is_weekend
-from gridmarket.functions.numeric import all_present, clip
-from gridmarket.models.pooled import feature_array, linear_score, train_classifier
+from gridmarket.functions.columns import all_present
+from gridmarket.functions.numeric import trimmed_mean_of
+from gridmarket.models.pooled import bounded, feature_array, linear_score, train_classifier
 from gridmarket.operators.blocks import in_block, value_at, with_margins, without_margins
 from gridmarket.operators.readings import REGION
 from gridmarket.sources.folders import materialize
@@ -22,19 +23,21 @@ def build_cases(paired: DataFrame, spike_price: float = SPIKE_PRICE) -> DataFram
     """Each normal price with a price in the next hour, whether one of those spikes, and features from up to now."""
     hour, price, demand = STEPS_PER_HOUR, F.col("rrp"), F.col("totaldemand")
     around = in_block(REGION)
+    # The past day's demand is sampled every three hours, which is level enough and far cheaper than every reading.
+    past_day = {f"demand_{hours}": value_at(demand, -hours * hour, REGION) for hours in range(3, 25, 3)}
     windowed = with_margins(paired, before=STEPS_PER_DAY, after=hour).withColumns(
         {
             "spike_follows": F.max(price).over(around.rangeBetween(1, hour)) > spike_price,
             "spike_precedes": F.max(price).over(around.rangeBetween(-hour, -1)) > spike_price,
-            "day_demand": trimmed_mean_at("totaldemand", range(-STEPS_PER_DAY, 0, 3 * hour), REGION),
             "earlier_demand": value_at(demand, -hour // 2, REGION),
+            **past_day,
         }
     )
     features = [
-        clip(price / spike_price, -0.5, 1.0),
+        bounded(price / spike_price, 1.0),
         F.col("spike_precedes").cast("double"),
-        clip(F.try_divide(demand, "day_demand") - 1, -0.5, 0.5),
-        clip(F.try_divide(demand, "earlier_demand") - 1, -0.15, 0.15),
+        bounded(F.try_divide(demand, trimmed_mean_of(*past_day)) - 1, 0.5),
+        bounded(F.try_divide(demand, "earlier_demand") - 1, 0.15),
         is_weekend("step").cast("double"),
         *day_harmonics(2),
     ]

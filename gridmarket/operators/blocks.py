@@ -52,13 +52,13 @@ def with_previous(
 ) -> DataFrame:
     """Add ``previous_step`` and ``previous_<value>`` from the series' preceding row, however far back it lies.
 
-    The last row of each block is handed to the next block that has rows. Only keys, step, time and values are kept.
+    The last row of each block is handed to the next block that has rows. Only keys, step and values are kept.
     """
     rows = series.select(*keys, "step", *values, whole_div("step", block_steps).alias("block"))
     handed_on = _last_rows(rows, keys, values).withColumn("block", F.col("next_block")).drop("next_block")
     blocked = _mark_own(rows.unionByName(handed_on.where(F.col("block").isNotNull())), block_steps)
     previous = {f"previous_{name}": F.lag(name).over(in_block(keys)) for name in ("step", *values)}
-    return without_margins(blocked.withColumns(previous)).withColumn("settlementdate", time_of("step"))
+    return without_margins(blocked.withColumns(previous))
 
 
 def fill_blocks(

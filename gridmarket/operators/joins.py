@@ -1,13 +1,12 @@
 """Joins. None carries a broadcast hint: Spark broadcasts a side only after checking its size."""
 
-import operator
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridmarket.functions.clock import STEPS_PER_DAY, step_of
+from gridmarket.functions.columns import all_of
 from gridmarket.functions.numeric import whole_div
 from gridmarket.operators.readings import INTERVAL
 
@@ -25,7 +24,7 @@ def join_on_interval(left: DataFrame, right: DataFrame, null_safe: bool = False)
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Inner equi-join in which null equals null. The keys appear once."""
     renamed = {key: f"right_{key}" for key in keys}
-    same_keys = reduce(operator.and_, (F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()))
+    same_keys = all_of(F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items())
     return left.join(right.withColumnsRenamed(renamed), same_keys).drop(*renamed.values())
 
 
@@ -47,30 +46,21 @@ def join_per_series(
 def greatest_known(probes: DataFrame, facts: DataFrame, keys: Sequence[str], time: str) -> DataFrame:
     """As-of join: for each distinct ``(*keys, time)`` of ``probes``, the greatest ``fact`` known at that time.
 
-    ``facts`` has the keys, the ``time`` from which a row is known and an orderable ``fact``; the result's ``fact`` is
-    null where none was known yet. Probes and facts are merged into one timeline and never paired. The running maximum
-    is taken day by day, each day starting from the maximum of the days before it.
+    ``facts`` has the keys, the ``time`` from which a row is known and an orderable ``fact``, and is unique in the first
+    two. The result's ``fact`` is null where none was known yet. Probes and facts are merged into one timeline and never
+    paired. The running maximum is taken day by day, each day starting from the maximum of the days before it.
     """
-    asked = probes.select(*keys, time).distinct().withColumn("is_probe", F.lit(True))
-    timeline = (
-        facts.select(*keys, time, "fact", F.lit(False).alias("is_probe"))
-        .unionByName(asked, allowMissingColumns=True)
-        .groupBy(time, *keys)
-        .agg(F.max("fact").alias("fact"), F.bool_or("is_probe").alias("is_probe"))
-        .withColumn("day", whole_div(step_of(time), STEPS_PER_DAY))
-    )
+    day = whole_div(step_of(time), STEPS_PER_DAY).alias("day")
+    known = facts.select(*keys, time, day, "fact")
+    asked = probes.select(*keys, time).distinct().select("*", day, F.lit(True).alias("is_probe"))
+    timeline = known.unionByName(asked, allowMissingColumns=True)
+
     earlier_days = Window.partitionBy(*keys).orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
-    openings = (
-        timeline.groupBy("day", *keys)
-        .agg(F.max("fact").alias("fact"), F.bool_or("is_probe").alias("has_probes"))
-        .withColumn("fact", F.max("fact").over(earlier_days))
-        .where("has_probes")
-        .drop("has_probes")
-    )
-    # An opening has no time, so it sorts first within its day.
-    day_so_far = Window.partitionBy("day", *keys).orderBy(time).rowsBetween(Window.unboundedPreceding, 0)
-    answered = timeline.unionByName(openings, allowMissingColumns=True).withColumn("fact", F.max("fact").over(day_so_far))
-    return answered.where("is_probe").select(*keys, time, "fact")
+    openings = timeline.groupBy("day", *keys).agg(F.max(F.max("fact")).over(earlier_days).alias("fact"))
+    # An opening has no time, so it sorts first within its day; a probe sorts after a fact of the same time.
+    day_so_far = Window.partitionBy("day", *keys).orderBy(time, "is_probe").rowsBetween(Window.unboundedPreceding, 0)
+    opened = timeline.unionByName(openings, allowMissingColumns=True)
+    return opened.withColumn("fact", F.max("fact").over(day_so_far)).where("is_probe").select(*keys, time, "fact")
 
 
 def compare_members(rows: DataFrame, keys: Sequence[str], member: str, value: str) -> DataFrame:

@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridmarket.functions.numeric import ceil_div, whole_div
-from gridmarket.operators.joins import join_null_safe
 
 _BANDS_PER_DOUBLING = 32
 # The base-2 logarithm of every positive double is above this.
@@ -17,18 +16,22 @@ def with_rows_before(counts: DataFrame, keys: Sequence[str], levels: Sequence[st
     """Add ``n_before`` and ``n_total`` to counts ``n`` that are unique in ``(*keys, *levels)``.
 
     Rows are ordered by ``levels``, from coarse to fine, with nulls last. Each level counts only among the siblings
-    under one parent and adds the parent's own offset, so no window is larger than one set of siblings.
+    under one parent, starting from the parent's own ``n_before``, so no window is larger than one set of siblings.
     """
     *parents, finest = levels
     siblings = Window.partitionBy(*keys, *parents)
-    earlier = siblings.orderBy(F.asc_nulls_last(finest)).rowsBetween(Window.unboundedPreceding, -1)
-    ranked = counts.withColumn("n_before", F.coalesce(F.sum("n").over(earlier), F.lit(0)))
     if not parents:
-        return ranked.withColumn("n_total", F.sum("n").over(siblings))
+        earlier = siblings.orderBy(F.asc_nulls_last(finest)).rowsBetween(Window.unboundedPreceding, -1)
+        n_before = F.coalesce(F.sum("n").over(earlier), F.lit(0))
+        return counts.withColumns({"n_before": n_before, "n_total": F.sum("n").over(siblings)})
+
+    # Each parent joins its children's window as an extra first row, which saves a join and its shuffle.
     parent_counts = counts.groupBy(*keys, *parents).agg(F.sum("n").alias("n"))
-    offsets = with_rows_before(parent_counts, keys, parents).drop("n").withColumnRenamed("n_before", "offset")
-    joined = join_null_safe(ranked, offsets, [*keys, *parents])
-    return joined.withColumn("n_before", F.col("n_before") + F.col("offset")).drop("offset")
+    families = counts.unionByName(with_rows_before(parent_counts, keys, parents).drop("n"), allowMissingColumns=True)
+    is_child = F.isnotnull("n")
+    earlier = siblings.orderBy(is_child, F.asc_nulls_last(finest)).rowsBetween(Window.unboundedPreceding, -1)
+    ranks = {"n_before": F.sum(F.coalesce("n", "n_before")).over(earlier), "n_total": F.first("n_total").over(earlier)}
+    return families.withColumns(ranks).where(is_child)
 
 
 def rank_counts(counts: DataFrame, keys: Sequence[str], value: str) -> DataFrame:

@@ -10,7 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridmarket.functions.clock import is_on_grid, step_of
-from gridmarket.functions.numeric import all_present, is_finite
+from gridmarket.functions.columns import all_present
+from gridmarket.functions.numeric import is_finite
 
 REGION = ("regionid",)
 SERIES = ("metric", "regionid")

@@ -10,7 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridmarket.evaluation.forecasts import FRESHNESS, is_usable_forecast
-from gridmarket.functions.numeric import all_present, nan_to_null
+from gridmarket.functions.columns import all_present
+from gridmarket.functions.numeric import nan_to_null
 from gridmarket.sources.catalog import DISPATCH_REGIONSUM, FORECAST_LOG
 from gridmarket.sources.folders import write_table
 from gridmarket.sources.keyed import KeyedTable

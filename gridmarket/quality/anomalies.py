@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridmarket.functions.clock import time_of
+from gridmarket.functions.columns import computed_once
 from gridmarket.functions.numeric import array_median
 from gridmarket.operators.blocks import in_block, with_margins, without_margins
 from gridmarket.operators.readings import REGION
@@ -33,10 +34,11 @@ def outliers(demand: DataFrame, radius: int = 6, n_sigmas: float = 5.0) -> DataF
     nearby = F.collect_list(reading).over(in_block(REGION).rangeBetween(-radius, radius))
     deviations = F.transform("neighbours", lambda value: F.abs(value - median))
     return (
-        without_margins(with_margins(demand, radius, radius).withColumn("neighbours", F.sort_array(nearby)))
+        without_margins(with_margins(demand, radius, radius).withColumn("neighbours", nearby))
         .where(F.size("neighbours") > radius)
+        .withColumn("neighbours", F.sort_array("neighbours"))
         .withColumn("local_median", array_median("neighbours"))
-        .select("*", F.explode(F.array(F.sort_array(deviations))).alias("deviations"))
+        .select("*", computed_once({"deviations": F.sort_array(deviations)}))
         .withColumn("local_mad", array_median("deviations"))
         .where((mad > 0) & (F.abs(reading - median) > n_sigmas * _MAD_TO_SIGMA * mad))
         .select(*REGION, "settlementdate", reading.alias("totaldemand"), median, mad)

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridmarket.functions.clock import time_of
-from gridmarket.functions.numeric import all_present
+from gridmarket.functions.columns import all_present
 from gridmarket.operators.blocks import with_previous
 from gridmarket.operators.readings import INTERVAL, REGION, stack_metrics, usable_versions
 from gridmarket.operators.runs import find_runs

@@ -1,13 +1,15 @@
 """When data is published, and how it changes afterwards."""
 
-from collections.abc import Sequence
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from gridmarket.functions.clock import market_day, microseconds_between
-from gridmarket.functions.numeric import all_present, is_finite
+from gridmarket.functions.clock import MICROSECOND, market_day, microseconds_between, step_of, time_of
+from gridmarket.functions.columns import all_present
+from gridmarket.functions.numeric import is_finite, varies, whole_div
 from gridmarket.operators import ranks
+from gridmarket.operators.blocks import with_previous
 from gridmarket.operators.readings import INTERVAL, keep_greatest, stack_metrics
 from gridmarket.operators.selection import exclude_intervention
 from gridmarket.sources.catalog import DISPATCH_PRICE, DISPATCH_REGIONSUM
@@ -37,37 +39,41 @@ def publication_delay(price_rows: DataFrame, demand_rows: DataFrame, late_second
 
 
 def price_revisions(price_rows: DataFrame) -> DataFrame:
-    """For each interval whose price was changed after publication, the versions and when each was in force."""
-    publication = [*INTERVAL, "lastchanged"]
-    usable = exclude_intervention(price_rows).where(all_present(*publication) & is_finite("rrp"))
-    published = usable.groupBy(*publication).agg(F.max("rrp").alias("rrp"))
-    versions = _periods(published, INTERVAL, "lastchanged", "rrp")
-    return versions.where((F.col("period_no") > 1) | F.col("valid_to").isNotNull()).select(
-        "regionid",
-        "settlementdate",
-        F.col("period_no").alias("version_no"),
-        "rrp",
-        F.col("valid_from").alias("known_from"),
-        F.col("valid_to").alias("known_until"),
+    """For each interval whose price was changed after publication, the versions and when each was in force.
+
+    Few intervals are ever revised, so those are picked out first. Their publications are then ordered hour by hour,
+    which also copes with a feed that republishes one interval without end.
+    """
+    usable = exclude_intervention(price_rows).where(all_present(*INTERVAL, "lastchanged") & is_finite("rrp"))
+    revised = usable.groupBy(*INTERVAL).agg(varies("rrp").alias("is_revised")).where("is_revised")
+    candidates = (
+        usable.join(materialize(revised, "revised-intervals"), list(INTERVAL), "semi")
+        .groupBy(*INTERVAL, step_of("lastchanged", MICROSECOND).alias("step"))
+        .agg(F.max("rrp").alias("rrp"))
+    )
+
+    hour = timedelta(hours=1) // MICROSECOND
+    changes = with_previous(candidates, INTERVAL, ["rrp"], hour).where("rrp is distinct from previous_rrp")
+    counted = changes.select(*INTERVAL, "step", "rrp", whole_div("step", hour).alias("hour"), F.lit(1).alias("n"))
+    versions = ranks.with_rows_before(counted, INTERVAL, ["hour", "step"]).where("n_total > 1")
+
+    # A change starts one version and ends the one before it.
+    version_no = F.col("n_before").cast("int") + 1
+    edges = versions.withColumn("version_no", F.explode(F.array(version_no, version_no - 1))).where("version_no > 0")
+    return edges.groupBy("regionid", "settlementdate", "version_no").agg(
+        F.min_by("rrp", "step").alias("rrp"),
+        time_of(F.min("step"), MICROSECOND).alias("known_from"),
+        F.when(varies("step"), time_of(F.max("step"), MICROSECOND)).alias("known_until"),
     )
 
 
 def recovery_split_periods(shares: DataFrame) -> DataFrame:
     """The periods in which each customer share was in force. A higher version of a date replaces a lower one."""
-    pair = ["service", "paymenttype"]
-    usable = shares.where(all_present(*pair, "effectivedate") & is_finite("customer_portion"))
+    pair, portion = ["service", "paymenttype"], F.col("customer_portion")
+    usable = shares.where(all_present(*pair, "effectivedate") & is_finite(portion))
     current = keep_greatest(usable, [*pair, "effectivedate"], ["versionno", "lastchanged", "customer_portion"])
-    periods = _periods(current, pair, "effectivedate", "customer_portion")
-    return periods.select(*pair, "valid_from", "valid_to", "customer_portion")
-
-
-def _periods(rows: DataFrame, keys: Sequence[str], time: str, value: str) -> DataFrame:
-    in_order = Window.partitionBy(*keys).orderBy(time)
-    changes = rows.withColumn("before", F.lag(value).over(in_order)).where(~F.col(value).eqNullSafe(F.col("before")))
-    return changes.select(
-        *keys,
-        value,
-        F.row_number().over(in_order).alias("period_no"),
-        F.col(time).alias("valid_from"),
-        F.lead(time).over(in_order).alias("valid_to"),
-    )
+    # The shares are a small register, and this window holds one row per date on which a pair's share was set.
+    in_order = Window.partitionBy(*pair).orderBy("effectivedate")
+    changes = current.withColumn("before", F.lag(portion).over(in_order)).where(~portion.eqNullSafe(F.col("before")))
+    valid_to = F.lead("effectivedate").over(in_order)
+    return changes.select(*pair, F.col("effectivedate").alias("valid_from"), valid_to.alias("valid_to"), portion)

@@ -1,13 +1,12 @@
 """Checking that the prices in the raw reports reached the stored price table unchanged."""
 
-import operator
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridmarket.functions.numeric import all_present, is_finite
+from gridmarket.functions.columns import all_of, all_present
+from gridmarket.functions.numeric import is_finite
 from gridmarket.reports.records import PRICE_RECORDS, parse_records
 
 _KEY = ("settlementdate", "regionid", "intervention")
@@ -53,4 +52,4 @@ def _prefixed(side: str) -> list[Column]:
 
 
 def _equals_reported(columns: Sequence[str]) -> Column:
-    return reduce(operator.and_, (F.col(f"stored_{name}") == F.col(f"reported_{name}").outer() for name in columns))
+    return all_of(F.col(f"stored_{name}") == F.col(f"reported_{name}").outer() for name in columns)

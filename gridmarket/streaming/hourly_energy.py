@@ -5,24 +5,26 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from gridmarket.functions.clock import STEPS_PER_DAY, STEPS_PER_HOUR, bucket_start, time_of
+from gridmarket.functions.clock import STEPS_PER_HOUR, bucket_start, time_of
 from gridmarket.operators.readings import usable_versions
 from gridmarket.streaming.sink import read_appended, start_appending
 from gridmarket.streaming.versions import publication_order, track_versions
 
+_SPAN_STEPS = 6 * STEPS_PER_HOUR
 _TOTALS = "network string, revision long, energy_mwh double, n_readings long"
 
 
 def start(demand_feed: DataFrame, networks: DataFrame, store_dir: str, every: str | None = None) -> StreamingQuery:
     """Write an hour's total anew whenever one of its readings arrives or is revised.
 
-    The state is one day of one network's readings. Totals are summed from it afresh, so corrections leave no residue.
+    The state is six hours of one network's readings. Totals are summed from it afresh, so corrections leave no residue.
     """
-    versions = usable_versions(demand_feed, "totaldemand").join(networks, "regionid").withColumns(
-        {"day": bucket_start("step", STEPS_PER_DAY), "source": F.xxhash64("regionid"), "published": publication_order()}
+    registered = usable_versions(demand_feed, "totaldemand").join(networks, "regionid")
+    versions = registered.withColumns(
+        {"span": bucket_start("step", _SPAN_STEPS), "source": F.xxhash64("regionid"), "published": publication_order()}
     )
-    changes = track_versions(versions, ["day", "network"], _changed_hours, f"day long, step long, {_TOTALS}")
-    return start_appending(changes.withColumn("interval_start", time_of("step")).drop("day", "step"), store_dir, every)
+    changes = track_versions(versions, ["span", "network"], _changed_hours, f"span long, step long, {_TOTALS}")
+    return start_appending(changes.withColumn("interval_start", time_of("step")).drop("span", "step"), store_dir, every)
 
 
 def read(spark: SparkSession, store_dir: str) -> DataFrame:

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from gridmarket.functions.clock import STEPS_PER_DAY, time_of
-from gridmarket.functions.numeric import all_present, whole_div
+from gridmarket.functions.columns import all_present
+from gridmarket.functions.numeric import whole_div
 from gridmarket.operators.readings import INTERVAL, METRIC_COLUMNS, stack_metrics, usable_versions
 from gridmarket.streaming.sink import read_appended, start_appending
 from gridmarket.streaming.versions import publication_order, track_versions

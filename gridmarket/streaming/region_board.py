@@ -6,37 +6,29 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from gridmarket.functions.clock import time_of
-from gridmarket.operators.readings import usable_versions
+from gridmarket.operators.readings import REGION, usable_versions
 from gridmarket.streaming.sink import read_appended, start_appending
 from gridmarket.streaming.versions import latest_revision, publication_order, track_versions
 
-# A region's intervals are dealt to this many states, so that a backlog in one region is shared among tasks.
-_LANES = 16
-_LANE = ("lane", "regionid")
-_ENTRIES = "lane long, regionid string, revision long, step long, reading double"
+_ENTRIES = "regionid string, revision long, age int, step long, reading double"
 
 
 def start(price_feed: DataFrame, store_dir: str, every: str | None = None) -> StreamingQuery:
-    """Publish a lane's two newest prices whenever they change. This state does not grow with history."""
-    versions = usable_versions(price_feed, "rrp").withColumns(
-        {"lane": F.col("step") % _LANES, "source": F.lit(0), "published": publication_order()}
-    )
-    return start_appending(track_versions(versions, _LANE, _entries, _ENTRIES, keep_newest=2), store_dir, every)
+    """Publish a region's two newest prices whenever they change. This state does not grow with history."""
+    versions = usable_versions(price_feed, "rrp").withColumns({"source": F.lit(0), "published": publication_order()})
+    return start_appending(track_versions(versions, REGION, _entries, _ENTRIES, keep_newest=2), store_dir, every)
 
 
 def read(spark: SparkSession, store_dir: str) -> DataFrame:
     """One row per region with a price."""
-    entries = latest_revision(read_appended(spark, store_dir, _ENTRIES), _LANE)
-    newest_first = F.sort_array(F.collect_list(F.struct("step", "reading")), asc=False).alias("entries")
-    latest, previous = F.get("entries", 0), F.get("entries", 1)
-    return entries.groupBy("regionid").agg(newest_first).select(
-        "regionid",
-        time_of(latest["step"]).alias("latest_time"),
-        latest["reading"].alias("latest_rrp"),
-        time_of(previous["step"]).alias("previous_time"),
-        previous["reading"].alias("previous_rrp"),
-    )
+    entries = latest_revision(read_appended(spark, store_dir, _ENTRIES), REGION)
+    columns = [
+        F.max(F.when(F.col("age") == age, value)).alias(f"{place}_{name}")
+        for age, place in enumerate(("latest", "previous"))
+        for name, value in (("time", time_of("step")), ("rrp", F.col("reading")))
+    ]
+    return entries.groupBy(*REGION).agg(*columns)
 
 
 def _entries(standing: np.ndarray, _: np.ndarray) -> dict[str, np.ndarray]:
-    return {"step": standing["step"], "reading": standing["reading"]}
+    return {"age": np.arange(len(standing))[::-1], "step": standing["step"], "reading": standing["reading"]}

@@ -9,7 +9,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from gridmarket.defaults import SPIKE_PRICE
 from gridmarket.functions.clock import MICROSECOND, step_of, time_of
-from gridmarket.functions.numeric import all_present, is_finite, whole_div
+from gridmarket.functions.columns import all_present
+from gridmarket.functions.numeric import is_finite, whole_div
 from gridmarket.operators.readings import INTERVAL, REGION
 from gridmarket.operators.runs import stitch_spans
 from gridmarket.operators.selection import exclude_intervention

@@ -1,6 +1,7 @@
 """The stateful step that the dispatch streams share: keeping the standing version of every reading in a group."""
 
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from itertools import batched
 
 import numpy as np
 import pandas as pd
@@ -12,6 +13,9 @@ from gridmarket.functions.clock import MICROSECOND, step_of
 
 # A reading is identified by its step and source. Of its versions, the greatest in (published, reading) stands.
 _VERSION = np.dtype([("step", "<i8"), ("source", "<i8"), ("published", "<i8"), ("reading", "<f8")])
+_STATE = "revision long, versions binary"
+# How many Arrow batches, of 10,000 rows by default, a task holds at once while packing.
+_FRAMES_PER_CHUNK = 50
 
 Describe = Callable[[np.ndarray, np.ndarray], Mapping[str, np.ndarray]]
 
@@ -27,38 +31,50 @@ def track_versions(
     """Emit rows for each group that a micro-batch changes.
 
     ``versions`` has the keys, ``step``, ``source``, ``published`` and ``reading``. The state of a group is its standing
-    versions, so either the keys must bound it, as a region and a day do, or ``keep_newest`` must. ``describe`` gets those
-    versions in step order and a mask of the ones that changed, and returns columns. They are emitted with the keys and
-    a ``revision`` that counts the group's changes. Repeats and outdated versions emit nothing.
+    versions, so either the keys must bound it, as a region and a day do, or ``keep_newest`` must. ``describe`` gets
+    those versions in step order and a mask of the ones that changed, and returns columns. They are emitted with the
+    keys and a ``revision`` that counts the group's changes. Repeats and outdated versions emit nothing.
+
+    Spark does no partial aggregation for custom state. Each task therefore first settles its own rows and packs them
+    into one value per group, so a flood of versions for one group never reaches that group's task.
     """
+    newest = slice(-keep_newest if keep_newest else None, None)
+
+    def pack(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for chunk in batched(frames, _FRAMES_PER_CHUNK):
+            rows = pd.concat(chunk, ignore_index=True)
+            arrived = np.rec.fromarrays([rows[name] for name in _VERSION.names], dtype=_VERSION).view(np.ndarray)
+            groups = list(rows.groupby(list(keys), sort=False).indices.values())
+            packed = [arrived[group[_standing(arrived[group])[newest]]].tobytes() for group in groups]
+            yield rows.loc[[group[0] for group in groups], list(keys)].assign(versions=packed)
 
     def update(key: tuple, arrivals: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        revision, packed = state.getOption or (0, b"")
-        standing = np.frombuffer(packed, _VERSION)
+        revision, stored = state.getOption or (0, b"")
+        standing = np.frombuffer(stored, _VERSION)
         is_changed = np.zeros(len(standing), bool)
-        for arrived in arrivals:
-            standing, is_changed = _absorb(standing, is_changed, arrived)
-            if keep_newest:
-                standing, is_changed = standing[-keep_newest:], is_changed[-keep_newest:]
+        for packed in (value for frame in arrivals for value in frame["versions"]):
+            arrived = np.frombuffer(packed, _VERSION)
+            both = np.concatenate([arrived, standing])
+            winners = _standing(both)[newest]
+            standing, is_changed = both[winners], np.append(np.ones(len(arrived), bool), is_changed)[winners]
         if is_changed.any():
             state.update((revision + 1, standing.tobytes()))
             yield pd.DataFrame({**dict(zip(keys, key)), "revision": revision + 1, **describe(standing, is_changed)})
 
-    groups = versions.select(*keys, *_VERSION.names).groupBy(*keys)
-    return groups.applyInPandasWithState(update, schema, "revision long, versions binary", "append", GroupStateTimeout.NoTimeout)
+    packed_schema = f"{versions.select(*keys).schema.toDDL()}, versions binary"
+    groups = versions.select(*keys, *_VERSION.names).mapInPandas(pack, packed_schema).groupBy(*keys)
+    return groups.applyInPandasWithState(update, schema, _STATE, "append", GroupStateTimeout.NoTimeout)
 
 
 def latest_revision(changes: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows that each group emitted last, for jobs that describe the whole group every time."""
     newest_first = Window.partitionBy(*keys).orderBy(F.desc("revision"))
     # Spark applies this limit within each task before the shuffle, so outdated rows do not travel.
-    return changes.withColumn("age", F.rank().over(newest_first)).where("age = 1").drop("age", "revision")
+    return changes.withColumn("revision", F.rank().over(newest_first)).where("revision = 1").drop("revision")
 
 
-def _absorb(standing: np.ndarray, is_changed: np.ndarray, arrived: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    # The sort is stable and the standing versions come last, so they win against exact repeats.
-    versions = np.concatenate([np.rec.fromarrays([arrived[name] for name in _VERSION.names], dtype=_VERSION), standing])
-    is_changed = np.concatenate([np.ones(len(arrived), bool), is_changed])
+def _standing(versions: np.ndarray) -> np.ndarray:
+    """The positions of the standing versions, in step order. Of exact repeats, the last one stands."""
     order = np.lexsort([versions[name] for name in reversed(_VERSION.names)])
-    is_last = np.append((np.diff(versions["step"][order]) != 0) | (np.diff(versions["source"][order]) != 0), True)
-    return versions[order[is_last]], is_changed[order[is_last]]
+    is_followed = (np.diff(versions["step"][order]) == 0) & (np.diff(versions["source"][order]) == 0)
+    return order[np.append(~is_followed, True)]
