@@ -29,9 +29,10 @@ from gridmarket.sources.folders import write_table
 
 _FEATURES = ("early_carry", "late_carry", "day_departure", "usual_departure")
 _RIDGE = 0.02
-# With fewer cases the weights would mostly fit chance, and the departure is taken to halve over the day instead.
+# With fewer cases the weights would mostly fit chance, and the profile is no level to return to. The departure at
+# midnight is then taken to last all day.
 _MIN_CASES = 2 * STEPS_PER_WEEK
-_DEFAULT_WEIGHTS = [0.0, 1.0, 0.5, 0.0, 0.0]
+_DEFAULT_WEIGHTS = [0.0, 1.0, 1.0, 0.0, 0.0]
 
 
 def train(history: DataFrame, model_dir: str, min_readings: int = STEPS_PER_DAY) -> None:

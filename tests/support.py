@@ -1,13 +1,15 @@
 """Helpers shared by the tests: the data folders, DuckDB over them, and comparison of results."""
 
 import os
+from collections.abc import Iterator
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from gridmarket.statements import with_shared_relations
 
@@ -30,6 +32,36 @@ def run_sql(query: str, data_dir: str) -> pa.Table:
     return run_statement(with_shared_relations(query + "\n"), data_dir)
 
 
+@contextmanager
+def session_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """Change session settings for the length of a block."""
+    before = {name: spark.conf.get(name) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
+def physical_plan(rows: DataFrame) -> str:
+    """The plan as text, with nothing abbreviated."""
+    with session_settings(rows.sparkSession, {"spark.sql.maxMetadataStringLength": "10000"}):
+        return rows._jdf.queryExecution().executedPlan().toString()
+
+
+def csv_lines(folder: Path | str) -> tuple[set[str], list[str]]:
+    """The distinct header lines of an export, and its other lines in file name order."""
+    parts = [path.read_text().splitlines() for path in sorted(Path(folder).glob("part-*.csv"))]
+    return {lines[0] for lines in parts}, [line for lines in parts for line in lines[1:]]
+
+
+def data_files(folder: Path | str) -> set[Path]:
+    """The data files under a folder. Spark names files afresh on every write, so a rewrite changes this set."""
+    return set(Path(folder).rglob("part-*"))
+
+
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table, tolerance: float = 1e-8) -> None:
     """Check names, types and rows, in any row order. Null and NaN differ; other floats agree within ``tolerance``."""
     actual, expected = (_sorted(rows.toArrow() if isinstance(rows, DataFrame) else rows) for rows in (actual, expected))
