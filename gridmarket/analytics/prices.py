@@ -16,7 +16,7 @@ from gridmarket.sources.folders import materialize
 
 
 def daily_summary(paired: DataFrame, spike_price: float = SPIKE_PRICE) -> DataFrame:
-    """Per region and market day: open, high, low and close, the plain and demand-weighted mean, and extreme intervals."""
+    """Per region and market day: open, high, low and close, the plain and demand-weighted mean, and extreme prices."""
     price = F.col("rrp")
     weight = F.when(F.col("totaldemand") > 0, F.col("totaldemand"))
     days = paired.where(price.isNotNull()).groupBy(*REGION, market_day("settlementdate").alias("market_day"))

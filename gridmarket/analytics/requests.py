@@ -43,19 +43,14 @@ def answer_requests(requests: DataFrame, demand: DataFrame, networks: DataFrame,
     whose work follows the size of the answer.
     """
     parsed = parse_requests(requests)
-    write_table(parsed.where("reason is not null").select(*requests.columns, "reason"), f"{output_dir}/invalid_requests")
+    invalid = parsed.where("reason is not null").select(*requests.columns, "reason")
+    write_table(invalid, f"{output_dir}/invalid_requests")
 
-    sums = (
-        demand.withColumn("grain", F.explode(F.lit([steps for steps in INTERVAL_STEPS.values() if steps > 1])))
-        .groupBy(*REGION, "grain", (bucket_start("step", F.col("grain")) + F.col("grain")).alias("step"))
-        .agg(F.sum("reading").alias("reading"), F.count("*").alias("n"))
-        .unionByName(demand.select(*REGION, F.lit(1).alias("grain"), "step", "reading", F.lit(1).alias("n")))
-        .withColumn("day", whole_div("step", STEPS_PER_DAY))
-    )
+    readings = materialize(demand.select(*REGION, "step", "reading"), "demand-readings")
     # Cutting requests to each region's history keeps a mistyped year from fanning out into empty days.
-    histories = sums.groupBy(*REGION).agg(F.min("day").alias("first_day"), F.max("day").alias("last_day"))
-    first_day = F.greatest(whole_div("first", STEPS_PER_DAY), "first_day")
-    last_day = F.least(whole_div("last", STEPS_PER_DAY), "last_day")
+    histories = readings.groupBy(*REGION).agg(F.min("step").alias("first_held"), F.max("step").alias("last_held"))
+    first_day = ceil_div(F.greatest("first", "first_held"), STEPS_PER_DAY)
+    last_day = ceil_div(F.least("last", "last_held"), STEPS_PER_DAY)
     parts = _split_at_bucket_edges(_by_region(parsed.where("reason is null"), networks))
     by_day = (
         join_per_series(parts, histories, REGION, spread_by="request_id")
@@ -65,7 +60,7 @@ def answer_requests(requests: DataFrame, demand: DataFrame, networks: DataFrame,
     group = F.when(F.col("primary_grouping") == "network", F.col("network")).otherwise(F.col("regionid"))
     interval_start = time_of(bucket_start("step", F.col("width")))
     return (
-        by_day.join(sums, ["day", "grain", *REGION])
+        by_day.join(_bucket_sums(readings).hint("merge"), ["day", "grain", *REGION])
         .where(F.col("step").between(F.col("first"), F.col("last")))
         .groupBy("request_id", interval_start.alias("interval_start"), group.alias("group_name"))
         .agg(energy_mwh(), F.sum("n").alias("n_readings"))
@@ -111,14 +106,26 @@ def _by_region(requests: DataFrame, networks: DataFrame) -> DataFrame:
     return requests.join(networks, "network").where(is_wanted).drop("regionids")
 
 
+def _bucket_sums(readings: DataFrame) -> DataFrame:
+    """The sum and number ``n`` of the readings in every bucket of every width (``grain``), under its last step."""
+    grain = F.col("grain")
+    return (
+        readings.withColumn("grain", F.explode(F.lit([steps for steps in INTERVAL_STEPS.values() if steps > 1])))
+        .groupBy(*REGION, grain, (bucket_start("step", grain) + grain).alias("step"))
+        .agg(F.sum("reading").alias("reading"), F.count("*").alias("n"))
+        .unionByName(readings.withColumns({"grain": F.lit(1), "n": F.lit(1)}))
+        .withColumn("day", ceil_div("step", STEPS_PER_DAY))
+    )
+
+
 def _split_at_bucket_edges(requests: DataFrame) -> DataFrame:
     """Up to three parts per row: its whole buckets, whose ``grain`` is their width, and the loose steps around them."""
-    first, last, width = F.col("first"), F.col("last"), F.col("width")
+    first, last, width, one = F.col("first"), F.col("last"), F.col("width"), F.lit(1)
     head_end = F.least(ceil_div(first - 1, width) * width, last)
     body_end = F.greatest(whole_div(last, width) * width, head_end)
     parts = [
         F.struct(start.alias("first"), end.alias("last"), grain.alias("grain"))
-        for start, end, grain in ((first, head_end, F.lit(1)), (head_end + 1, body_end, width), (body_end + 1, last, F.lit(1)))
+        for start, end, grain in ((first, head_end, one), (head_end + 1, body_end, width), (body_end + 1, last, one))
     ]
     kept = ["request_id", "network", "primary_grouping", "width", *REGION]
     return requests.select(*kept, F.inline(F.array(*parts))).where(first <= last)

@@ -11,10 +11,11 @@ from gridmarket.evaluation.forecasts import (
     scored_forecasts,
     with_actuals,
 )
-from gridmarket.functions.clock import MICROSECOND, STEP, market_day, microseconds_between
+from gridmarket.functions.clock import MICROSECOND, STEP, market_day, microseconds_between, time_of
 from gridmarket.functions.numeric import ceil_div, error_metrics
 from gridmarket.operators.joins import compare_members, greatest_known
 from gridmarket.operators.readings import SERIES
+from gridmarket.sources.folders import materialize
 
 
 def metrics(log: DataFrame, readings: DataFrame) -> DataFrame:
@@ -24,7 +25,8 @@ def metrics(log: DataFrame, readings: DataFrame) -> DataFrame:
 
 def skill_by_lead(log: DataFrame, readings: DataFrame) -> DataFrame:
     """Each model's error by lead time, beside that of repeating the last reading before the forecast was issued."""
-    facts = readings.withColumns({"issued_at": F.col("settlementdate"), "fact": F.struct("settlementdate", "reading")})
+    readings = materialize(readings.select(*SERIES, "step", "reading"), "readings")
+    facts = readings.withColumns({"issued_at": time_of("step"), "fact": F.struct("step", "reading")})
     baselines = greatest_known(log.where(is_usable_forecast()), facts, SERIES, "issued_at").where("fact is not null")
     lead_steps = ceil_div(microseconds_between("issued_at", "settlementdate"), STEP // MICROSECOND)
     return (

@@ -17,7 +17,7 @@ _ERROR_FLOOR = 0.001
 
 
 def ensemble(log: DataFrame, readings: DataFrame, cutoff: Moment = TRAINING_CUTOFF) -> DataFrame:
-    """Blend the forecasts issued after the cutoff, weighting each model by the inverse of its past error in that series."""
+    """Blend the forecasts issued after the cutoff, weighting each model by the inverse of its error in that series."""
     weights = (
         _settled_by(log, readings, cutoff)
         .groupBy(*MODEL_SERIES)
@@ -55,7 +55,10 @@ def error_bands(
     coverage = (
         join_per_series(later, bands, MODEL_SERIES, spread_by="settlementdate")
         .groupBy(*MODEL_SERIES)
-        .agg(F.count("*").alias("n_test"), F.count_if(F.abs("error") <= F.col("half_width") + tolerance).alias("n_covered"))
+        .agg(
+            F.count("*").alias("n_test"),
+            F.count_if(F.abs("error") <= F.col("half_width") + tolerance).alias("n_covered"),
+        )
     )
     return bands.join(coverage, list(MODEL_SERIES), "left").fillna(0, ["n_test", "n_covered"])
 

@@ -18,7 +18,7 @@ def regularize(series: DataFrame, keys: Sequence[str], values: Sequence[str]) ->
 
 
 def interpolate(series: DataFrame, keys: Sequence[str], max_missing: int = STEPS_PER_HOUR) -> DataFrame:
-    """Add straight-line readings (``is_interpolated``) in holes of up to ``max_missing`` steps. Longer ones stay open."""
+    """Add straight-line readings (``is_interpolated``) in holes of up to ``max_missing`` steps, and in no others."""
     step, reading, since, back = F.col("step"), F.col("reading"), F.col("since"), F.col("back")
     window = in_block(keys)
     linked = with_margins(series, before=max_missing + 1).withColumns(

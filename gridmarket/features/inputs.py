@@ -32,7 +32,8 @@ def lag_features(
         "iso_weekday": F.weekday("settlementdate") + 1,
     }
     grid = fill_blocks(series, keys, ["reading"], before=max([*lags, window]))
-    return without_margins(grid.withColumns(features)).select(*keys, "settlementdate", "reading", "is_filled", *features)
+    featured = without_margins(grid.withColumns(features))
+    return featured.select(*keys, "settlementdate", "reading", "is_filled", *features)
 
 
 def peer_features(paired: DataFrame, networks: DataFrame) -> DataFrame:
@@ -41,7 +42,8 @@ def peer_features(paired: DataFrame, networks: DataFrame) -> DataFrame:
     # Summing either side of the row, and not the total less its own value, keeps an absurd reading out of its own sums.
     sides = by_price.rowsBetween(Window.unboundedPreceding, -1), by_price.rowsBetween(1, Window.unboundedFollowing)
     n_peers = sum(F.count("*").over(side) for side in sides)
-    price_sum, demand_sum = (sum(F.zeroifnull(F.sum(name).over(side)) for side in sides) for name in ("rrp", "totaldemand"))
+    price_sum = sum(F.zeroifnull(F.sum("rrp").over(side)) for side in sides)
+    demand_sum = sum(F.zeroifnull(F.sum("totaldemand").over(side)) for side in sides)
     return (
         with_both_readings(paired)
         .join(networks, "regionid")

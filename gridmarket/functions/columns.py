@@ -31,6 +31,11 @@ def computed_once(columns: Mapping[str, Column]) -> Column:
     return F.inline(F.array(F.struct(*(value.alias(name) for name, value in columns.items()))))
 
 
+def ordered_list(value: str, order: str) -> Column:
+    """Aggregate: the values of a bounded group as an array, in ascending ``order``."""
+    return F.sort_array(F.collect_list(F.struct(order, value)))[value]
+
+
 def one_row_each(values: Mapping[object, Column]) -> Column:
     """A generator of two columns, label and value, with a row for each entry."""
     return F.stack(F.lit(len(values)), *(part for label, value in values.items() for part in (F.lit(label), value)))

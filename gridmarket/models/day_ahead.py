@@ -68,7 +68,7 @@ def predict(demand: DataFrame, model_dir: str, after: Moment) -> DataFrame:
 
 
 def forecast(demand: DataFrame, output_dir: str, cutoff: Moment = TRAINING_CUTOFF) -> DataFrame:
-    """Train up to the cutoff into ``<output_dir>/model``, and write the later forecasts to ``<output_dir>/forecasts``."""
+    """Train up to the cutoff into ``<output_dir>/model``, and write later forecasts to ``<output_dir>/forecasts``."""
     train(demand.where(F.col("settlementdate") <= instant(cutoff)), f"{output_dir}/model")
     return write_table(predict(demand, f"{output_dir}/model", cutoff), f"{output_dir}/forecasts")
 
@@ -89,7 +89,8 @@ def _build_cases(demand: DataFrame, profiles: DataFrame) -> DataFrame:
         whole_day.alias("day_departure"), F.coalesce(last_hour, whole_day).alias("last_departure")
     )
     blocked = with_margins(departures, before=STEPS_PER_WEEK)
-    windowed = with_usual(blocked.withColumn("baseline", value_at("reading", -STEPS_PER_DAY, REGION)), REGION, "departure")
+    baseline = value_at("reading", -STEPS_PER_DAY, REGION)
+    windowed = with_usual(blocked.withColumn("baseline", baseline), REGION, "departure")
     carried, lateness = F.col("last_departure"), lead / STEPS_PER_DAY
     cases = without_margins(windowed).where("baseline is not null").join(at_midnight, ["origin", *REGION], "left")
     return cases.withColumns({"early_carry": carried * (1 - lateness), "late_carry": carried * lateness})

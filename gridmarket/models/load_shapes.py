@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridmarket.functions.clock import STEPS_PER_DAY, STEPS_PER_HOUR, market_day
+from gridmarket.functions.columns import ordered_list
 from gridmarket.functions.numeric import whole_div
 from gridmarket.operators.readings import REGION
 from gridmarket.sources.folders import materialize
@@ -25,7 +26,7 @@ def daily_shapes(demand: DataFrame) -> DataFrame:
         demand.groupBy(*REGION, market_day("settlementdate").alias("market_day"), hour)
         .agg(F.avg("reading").alias("mean"))
         .groupBy(*REGION, "market_day")
-        .agg(F.avg("mean").alias("day_mean"), F.sort_array(F.collect_list(F.struct("hour", "mean")))["mean"].alias("shape"))
+        .agg(F.avg("mean").alias("day_mean"), ordered_list("mean", "hour").alias("shape"))
         .where((F.size("shape") == _HOURS) & (F.col("day_mean") > 0))
         .withColumn("shape", F.transform("shape", lambda mean: mean / F.col("day_mean")))
     )

@@ -88,7 +88,8 @@ def predict(cases: DataFrame, model_dir: str) -> DataFrame:
         if row.n_errors >= _MIN_ERRORS:
             offsets = F.when(F.col("conditions") == conditions, F.lit(row.offsets)).otherwise(offsets)
     bands = [(F.col("expected") + offsets[index]).alias(name) for index, name in enumerate(PERCENTILES)]
-    return cases.withColumn("expected", _expected(model_dir)).select(*REGION, "settlementdate", "actual", "baseline", *bands)
+    expected = cases.withColumn("expected", _expected(model_dir))
+    return expected.select(*REGION, "settlementdate", "actual", "baseline", *bands)
 
 
 def forecast(paired: DataFrame, model_dir: str, cutoff: Moment = TRAINING_CUTOFF) -> DataFrame:

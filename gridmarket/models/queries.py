@@ -2,7 +2,17 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gridmarket.models import day_ahead, hour_ahead, linear, load_shapes, naive, price_bands, recurrent, smoothing, spikes
+from gridmarket.models import (
+    day_ahead,
+    hour_ahead,
+    linear,
+    load_shapes,
+    naive,
+    price_bands,
+    recurrent,
+    smoothing,
+    spikes,
+)
 from gridmarket.sources.folders import new_folder
 from gridmarket.sources.market import MarketData
 

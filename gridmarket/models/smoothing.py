@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from gridmarket.defaults import TRAINING_CUTOFF
 from gridmarket.functions.clock import STEPS_PER_DAY, STEPS_PER_WEEK, Moment, step_number, time_of
+from gridmarket.functions.columns import ordered_list
 from gridmarket.functions.numeric import whole_div
 from gridmarket.operators.blocks import BLOCK_STEPS
 from gridmarket.operators.joins import join_per_series
@@ -55,7 +56,7 @@ def tune_smoothing(
     cutoff: Moment = TRAINING_CUTOFF,
     block_steps: int = BLOCK_STEPS,
 ) -> DataFrame:
-    """The error of simple exponential smoothing per region and weight, before and after the cutoff, and the best weight.
+    """The error of simple exponential smoothing per region and weight, before and after the cutoff, and the best one.
 
     The level after a block of n readings is ``(1 - alpha) ** n`` times the level before it, plus the level that the
     block would reach from zero. Blocks are summarized like that in parallel, the summaries are chained to give each
@@ -70,11 +71,13 @@ def tune_smoothing(
         return F.array(smooth(state[0], reading), state[1] + F.abs(reading - state[0]))
 
     blocks = (
-        prices.groupBy(*REGION, whole_div("step", block_steps), (F.col("step") <= step_number(cutoff)).alias("is_training"))
-        .agg(F.min("step").alias("step"), F.sort_array(F.collect_list(F.struct("step", "reading")))["reading"].alias("values"))
+        prices.withColumn("is_training", F.col("step") <= step_number(cutoff))
+        .groupBy(*REGION, whole_div("step", block_steps), is_training)
+        .agg(F.min("step").alias("step"), ordered_list("reading", "step").alias("values"))
         .select(*REGION, "step", is_training, values, F.explode(F.lit(list(alpha_percents))).alias("alpha_pct"))
     )
-    effect = F.struct(F.pow(1 - alpha, F.size(values)).alias("kept"), F.aggregate(values, F.lit(0.0), smooth).alias("added"))
+    from_zero = F.aggregate(values, F.lit(0.0), smooth)
+    effect = F.struct(F.pow(1 - alpha, F.size(values)).alias("kept"), from_zero.alias("added"))
     in_order = Window.partitionBy(*REGION, "alpha_pct").orderBy("step")
     opening = F.aggregate(
         F.collect_list(effect).over(in_order.rowsBetween(Window.unboundedPreceding, -1)),

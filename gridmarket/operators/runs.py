@@ -1,7 +1,8 @@
 """Maximal runs of consecutive rows, found within blocks and then stitched across the block edges.
 
 A *span* is a row with whole-number positions ``first`` and ``last``. ``totals`` maps each further column to the
-aggregate that combines it when spans merge, such as ``F.sum`` or ``F.max``.
+aggregate that combines it when spans merge, such as ``F.sum`` or ``F.max``. Spans that differ in the column named by
+``same`` never merge.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -21,35 +22,41 @@ def find_runs(
     totals: Totals | None = None,
     min_length: int = 1,
     block_steps: int = BLOCK_STEPS,
+    same: str | None = None,
 ) -> DataFrame:
     """One span, with its ``length``, for each longest stretch of successive steps that all have a row."""
     totals = totals or {}
     step = F.col("step")
     rows = series.withColumns({"first": step, "last": step, "block": whole_div(step, block_steps)})
     length = F.col("last") - F.col("first") + 1
-    pieces = _merge_neighbours(rows, [*keys, "block"], totals, reach=1)
+    pieces = _merge_neighbours(rows, [*keys, "block"], totals, reach=1, same=same)
     pieces = pieces.where((length >= min_length) | _is_near_edge(1, block_steps))
-    runs = stitch_spans(pieces, keys, totals, reach=1, block_size=block_steps)
+    runs = stitch_spans(pieces, keys, totals, reach=1, block_size=block_steps, same=same)
     return runs.withColumn("length", length).where(F.col("length") >= min_length)
 
 
-def stitch_spans(pieces: DataFrame, keys: Sequence[str], totals: Totals, reach: int, block_size: int) -> DataFrame:
+def stitch_spans(
+    pieces: DataFrame, keys: Sequence[str], totals: Totals, reach: int, block_size: int, same: str | None = None
+) -> DataFrame:
     """Unite spans at most ``reach`` apart, given that each is already maximal within its block.
 
     Only the first and last span of a block can lie near an edge, so at most two per block meet in one task.
     """
     inner_block = F.when(~_is_near_edge(reach, block_size), whole_div("first", block_size))
-    merged = _merge_neighbours(pieces.withColumn("inner_block", inner_block), [*keys, "inner_block"], totals, reach)
-    return merged.drop("inner_block")
+    sorted_out = pieces.withColumn("inner_block", inner_block)
+    return _merge_neighbours(sorted_out, [*keys, "inner_block"], totals, reach, same).drop("inner_block")
 
 
 def _is_near_edge(reach: int, block_size: int) -> Column:
     return (F.col("first") % block_size < reach) | (F.col("last") % block_size >= block_size - reach)
 
 
-def _merge_neighbours(spans: DataFrame, keys: Sequence[str], totals: Totals, reach: int) -> DataFrame:
+def _merge_neighbours(spans: DataFrame, keys: Sequence[str], totals: Totals, reach: int, same: str | None) -> DataFrame:
     in_order = Window.partitionBy(*keys).orderBy("first")
-    marked = spans.withColumn("is_break", F.col("first") - F.lag("last").over(in_order) > reach)
-    numbered = marked.withColumn("run", F.count_if("is_break").over(in_order))
-    combined = [combine(name).alias(name) for name, combine in {"first": F.min, "last": F.max, **totals}.items()]
-    return numbered.groupBy(*keys, "run").agg(*combined).drop("run")
+    is_break = F.col("first") - F.lag("last").over(in_order) > reach
+    totals = {"first": F.min, "last": F.max, **totals}
+    if same:
+        is_break |= F.col(same) != F.lag(same).over(in_order)
+        totals[same] = F.min
+    numbered = spans.withColumn("is_break", is_break).withColumn("run", F.count_if("is_break").over(in_order))
+    return numbered.groupBy(*keys, "run").agg(*(total(name).alias(name) for name, total in totals.items())).drop("run")

@@ -11,7 +11,7 @@ _KEY = ["settlementdate", *SERIES]
 
 
 def freshest_forecasts(log: DataFrame) -> DataFrame:
-    """Per series and interval, the last forecast issued; ties go to the greatest run and value, then the first model."""
+    """Per series and interval, the last forecast issued; ties go to the greatest run and value, then first model."""
     # Text cannot be negated, so the other criteria are, and the least wins. Copies need no removing first.
     staleness = F.struct(
         (F.col("settlementdate") - F.col("issued_at")).alias("lead"),

@@ -1,4 +1,4 @@
-"""The jobs with their default parameters, run on a data folder. Each writes to a new folder and returns what it holds."""
+"""The jobs with their default parameters, run on a data folder. Each returns what it wrote to a new folder."""
 
 from pyspark.sql import DataFrame, SparkSession
 

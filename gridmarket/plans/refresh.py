@@ -8,13 +8,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridmarket.functions.clock import instant, market_day
-from gridmarket.operators.readings import paired_readings, with_both_readings
+from gridmarket.operators.readings import METRIC_COLUMNS, paired_readings, with_both_readings
 from gridmarket.operators.selection import exclude_intervention, filter_time_range
 from gridmarket.sources.folders import read_note, replace_partitions, write_note
 
 logger = logging.getLogger(__name__)
 
-_SCHEMA = "settlementdate timestamp_ntz, regionid string, rrp double, totaldemand double, rebuilt boolean, market_day date"
+_SCHEMA = (
+    "settlementdate timestamp_ntz, regionid string, rrp double, totaldemand double, rebuilt boolean, market_day date"
+)
 
 
 def refresh(price_rows: DataFrame, demand_rows: DataFrame, store_dir: str) -> list[date]:
@@ -29,11 +31,11 @@ def refresh(price_rows: DataFrame, demand_rows: DataFrame, store_dir: str) -> li
     note_path = f"{store_dir}/loaded_through.json"
     note = read_note(spark, note_path)
     is_first_run = note is None
-    marks = note or {}
+    marks = note or dict.fromkeys(METRIC_COLUMNS, datetime.min.isoformat())
 
     days: set[date] = set()
-    for metric, rows in (("price", price_rows), ("demand", demand_rows)):
-        changes = _latest_change_by_day(rows, marks.get(metric))
+    for metric, rows in zip(METRIC_COLUMNS, (price_rows, demand_rows)):
+        changes = _latest_change_by_day(rows, None if is_first_run else marks[metric])
         days |= changes.keys()
         if any(changes.values()):
             marks[metric] = max(filter(None, changes.values())).isoformat()

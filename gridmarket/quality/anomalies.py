@@ -16,7 +16,7 @@ _MAD_TO_SIGMA = 1.4826
 
 def stuck_runs(demand: DataFrame, min_length: int = 6) -> DataFrame:
     """Stretches of at least ``min_length`` successive readings with exactly the same value."""
-    return find_runs(demand, ["reading", *REGION], min_length=min_length).select(
+    return find_runs(demand, REGION, min_length=min_length, same="reading").select(
         *REGION,
         time_of("first").alias("run_start"),
         time_of("last").alias("run_end"),

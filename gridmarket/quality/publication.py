@@ -18,7 +18,8 @@ from gridmarket.sources.folders import materialize
 
 def publication_delay(price_rows: DataFrame, demand_rows: DataFrame, late_seconds: float = 300.0) -> DataFrame:
     """Per table and market day: how long intervals took to first appear, and how long the day kept changing."""
-    published = exclude_intervention(stack_metrics(price_rows, demand_rows)).where(all_present(*INTERVAL, "lastchanged"))
+    normal_run = exclude_intervention(stack_metrics(price_rows, demand_rows))
+    published = normal_run.where(all_present(*INTERVAL, "lastchanged"))
     seconds = microseconds_between("settlementdate", "lastchanged") / 1e6
     table_name = F.when(F.col("metric") == "price", DISPATCH_PRICE.name).otherwise(DISPATCH_REGIONSUM.name)
     delay_counts = (

@@ -15,7 +15,8 @@ def validate_dispatch_rows(spark: SparkSession, data_dir: str, output_dir: str |
     prices, demand, networks = market.table(DISPATCH_PRICE), market.table(DISPATCH_REGIONSUM), market.networks()
     output_dir = output_dir or new_folder(spark, "validation")
     price_counts = validation.validate_table(prices, DISPATCH_PRICE, "rrp", networks, output_dir)
-    return price_counts.union(validation.validate_table(demand, DISPATCH_REGIONSUM, "totaldemand", networks, output_dir))
+    demand_counts = validation.validate_table(demand, DISPATCH_REGIONSUM, "totaldemand", networks, output_dir)
+    return price_counts.union(demand_counts)
 
 
 def unmatched_intervals(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -37,7 +37,8 @@ def with_verdict(rows: DataFrame, value: str, networks: DataFrame) -> DataFrame:
         .withColumn("defect", defect)
         .withColumn("heat", F.when(wins_heat, -1).otherwise(F.col("heat")))
         .withColumn("is_current", wins_heat & (F.col("heat") == -1))
-        .select(*rows.columns, F.coalesce("defect", F.when(F.col("is_current"), "ok"), F.lit("superseded")).alias("verdict"))
+        .withColumn("verdict", F.coalesce("defect", F.when(F.col("is_current"), "ok").otherwise("superseded")))
+        .select(*rows.columns, "verdict")
     )
 
 

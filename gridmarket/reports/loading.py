@@ -75,7 +75,8 @@ def load_records(lines: DataFrame, records: Records, path: str, strict: bool = F
     """Write typed rows and rejected lines to ``path``. With ``strict``, a header problem stops the load beforehand."""
     parsed = parse_records(lines, records)
     if strict:
-        problem = parsed.where(F.col("reason").isin("no_header", "header_conflict")).select("file_name", "reason").first()
+        unbound = parsed.where(F.col("reason").isin("no_header", "header_conflict"))
+        problem = unbound.select("file_name", "reason").first()
         if problem:
             raise HeaderError(f"{problem.file_name}: {problem.reason}")
     return LoadedRecords.split(write_table(with_outcome(parsed, records), path, "outcome"), records)

@@ -30,14 +30,15 @@ def reconcile_prices(lines: DataFrame, price_rows: DataFrame, tolerance: float =
         .agg(F.count("*").alias("n_lines"))
         .withColumn("reported_cell", cell(price))
     )
-    stored = price_rows.select(*_prefixed("stored")).distinct()
+    stored = price_rows.select(*_prefixed("stored"))
     reach = F.array_distinct(F.array(cell(stored_price - 2 * tolerance), cell(stored_price + 2 * tolerance)))
-    in_cells = stored.where(is_finite(stored_price)).withColumn("stored_cell", F.explode(reach))
+    in_cells = stored.where(is_finite(stored_price)).distinct().withColumn("stored_cell", F.explode(reach))
 
-    has_partner = stored.where(_equals_reported(_KEY)).exists()
+    has_partner = stored.drop("stored_rrp").distinct().where(_equals_reported(_KEY)).exists()
     is_close = F.abs(stored_price - price.outer()) <= tolerance
     has_match = in_cells.where(_equals_reported([*_KEY, "cell"]) & is_close).exists()
-    judged = reported.withColumn("outcome", F.when(has_match, "matched").when(has_partner, "different").otherwise("missing"))
+    finding = F.when(has_match, "matched").when(has_partner, "different").otherwise("missing")
+    judged = reported.withColumn("outcome", finding)
     return judged.groupBy("file_name").agg(
         *(
             F.sum(F.when(F.col("outcome") == outcome, F.col("n_lines")).otherwise(0)).alias(f"n_{outcome}")

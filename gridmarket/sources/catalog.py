@@ -1,18 +1,16 @@
 """The market's tables and their declared schemas."""
 
-import re
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from gridmarket.sources.folders import file_stream
+
 _TIME, _TEXT, _NUMBER = T.TimestampNTZType(), T.StringType(), T.DoubleType()
 _INT, _ID = T.IntegerType(), T.LongType()
 
-# By default a file stream ignores a new file whose modification time is a week older than the newest it has seen.
-UNLIMITED_FILE_AGE = "36500d"
-
 
 class SchemaError(ValueError):
     """A table or column is unknown, missing or of the wrong type."""
@@ -151,9 +149,7 @@ def read_table(spark: SparkSession, data_dir: str, table: Table, columns: Sequen
     return spark.read.schema(table.schema(columns)).parquet(path)
 
 
-def read_feed(spark: SparkSession, data_dir: str, table: Table, batch_bytes: int = 16 << 30) -> DataFrame:
-    """Read a table as a stream of the files added to it, about ``batch_bytes`` in each micro-batch."""
+def read_feed(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
+    """Read a table, with its declared schema, as a stream of the files added to it."""
     # A file stream refuses the plain path of a single file, but takes a pattern that matches a file or a folder.
-    folder = re.sub(r"([\\*?\[\]{}])", r"\\\1", str(data_dir))
-    reader = spark.readStream.schema(table.schema()).option("maxBytesPerTrigger", batch_bytes)
-    return reader.option("maxFileAge", UNLIMITED_FILE_AGE).parquet(f"{folder}/{{{table.name}.parquet}}")
+    return file_stream(spark).schema(table.schema()).parquet(f"{data_dir}/{{{table.name}.parquet}}")

@@ -10,6 +10,7 @@ from typing import Any
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -54,6 +55,15 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     return write_table(rows, new_folder(rows.sparkSession, purpose))
 
 
+def file_stream(spark: SparkSession) -> DataStreamReader:
+    """A reader of arriving files that works off a backlog in micro-batches of about a gibibyte per core.
+
+    It takes files of any age; by default Spark ignores one whose modification time lags a week behind the newest.
+    """
+    batch_bytes = spark.sparkContext.defaultParallelism << 30
+    return spark.readStream.options(maxBytesPerTrigger=batch_bytes, maxFileAge="36500d")
+
+
 def list_names(spark: SparkSession, folder: str, pattern: str = "*") -> list[str]:
     """The names directly inside a folder that match a glob pattern; none if the folder does not exist."""
     file_system, path = _locate(spark, folder)

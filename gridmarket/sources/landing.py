@@ -8,8 +8,7 @@ order of lines.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridmarket.sources.catalog import UNLIMITED_FILE_AGE
-from gridmarket.sources.folders import encoded_path
+from gridmarket.sources.folders import encoded_path, file_stream
 
 # The recursive lookup is also what keeps a stream exact. Without it, Spark 4.1 reads every file of a micro-batch once
 # more for each name in that batch that looks like a pattern, such as "report [1].CSV".
@@ -21,10 +20,9 @@ def read_landing_folder(spark: SparkSession, landing_dir: str) -> DataFrame:
     return _named_lines(spark.read.options(**_REPORT_FILES).text(landing_dir), landing_dir)
 
 
-def stream_landing_folder(spark: SparkSession, landing_dir: str, batch_bytes: int = 64 << 30) -> DataFrame:
+def stream_landing_folder(spark: SparkSession, landing_dir: str) -> DataFrame:
     """The lines of reports as they land, oldest file first. A landed file must not change."""
-    reader = spark.readStream.options(**_REPORT_FILES, maxBytesPerTrigger=batch_bytes, maxFileAge=UNLIMITED_FILE_AGE)
-    return _named_lines(reader.text(landing_dir), landing_dir)
+    return _named_lines(file_stream(spark).options(**_REPORT_FILES).text(landing_dir), landing_dir)
 
 
 def finished_downloads(files: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from gridmarket.functions.clock import year_month
 from gridmarket.reports.loading import LoadedRecords, with_outcome
 from gridmarket.reports.records import DISPATCH_RECORDS, gather_headers, parse_records
-from gridmarket.sources.catalog import UNLIMITED_FILE_AGE
+from gridmarket.sources.folders import file_stream
 from gridmarket.sources.landing import stream_landing_folder
 from gridmarket.streaming.sink import read_appended, start_appending, table_path
 
@@ -28,12 +28,13 @@ def ingest(spark: SparkSession, landing_dir: str, store_dir: str) -> None:
     Rows are stored by outcome, table and month; those without a time have ``ym`` 0.
     """
     journal_dir = f"{store_dir}/journal"
-    landed = stream_landing_folder(spark, landing_dir).where(DISPATCH_RECORDS.matches("I") | DISPATCH_RECORDS.matches("D"))
+    is_wanted = DISPATCH_RECORDS.matches("I") | DISPATCH_RECORDS.matches("D")
+    landed = stream_landing_folder(spark, landing_dir).where(is_wanted)
     typed_lines = landed.withColumn("record_type", F.left("line_text", F.lit(1)))
     start_appending(typed_lines, journal_dir, partition_by=["record_type"]).awaitTermination()
 
     headers = gather_headers(read_appended(spark, journal_dir, _JOURNAL).where("record_type = 'I'"), DISPATCH_RECORDS)
-    journal = spark.readStream.schema(_JOURNAL).option("maxFileAge", UNLIMITED_FILE_AGE).parquet(table_path(journal_dir))
+    journal = file_stream(spark).schema(_JOURNAL).parquet(table_path(journal_dir))
     rows = with_outcome(parse_records(journal, DISPATCH_RECORDS, headers), DISPATCH_RECORDS)
     dated = rows.withColumn("ym", F.coalesce(year_month("settlementdate"), F.lit(0)))
     start_appending(dated, store_dir, partition_by=["outcome", "table_name", "ym"]).awaitTermination()

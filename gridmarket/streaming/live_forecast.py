@@ -13,7 +13,9 @@ from gridmarket.operators.regression import fit_lines, on_line
 from gridmarket.sources.folders import write_table
 from gridmarket.streaming.sink import read_appended, start_appending
 
-_FORECASTS = "regionid string, based_on timestamp_ntz, totaldemand double, forecast_time timestamp_ntz, predicted double"
+_FORECASTS = (
+    "regionid string, based_on timestamp_ntz, totaldemand double, forecast_time timestamp_ntz, predicted double"
+)
 
 
 def train(demand: DataFrame, model_dir: str, cutoff: Moment = TRAINING_CUTOFF) -> None:
@@ -29,9 +31,12 @@ def start(
     lines = demand_feed.sparkSession.read.parquet(f"{model_dir}/lines")
     versions = usable_versions(demand_feed, "totaldemand").where(F.col("settlementdate") > instant(after))
     # State keys are compared by their bytes, and adding zero turns a negative zero into a plain one.
-    values = versions.select(*REGION, F.col("settlementdate").alias("based_on"), (F.col("reading") + 0.0).alias("totaldemand"))
+    demand = (F.col("reading") + 0.0).alias("totaldemand")
+    values = versions.select(*REGION, F.col("settlementdate").alias("based_on"), demand)
     forecasts = join_per_series(values.dropDuplicates(), lines, REGION, "left", spread_by="based_on").select(
-        *values.columns, (F.col("based_on") + F.lit(STEP)).alias("forecast_time"), on_line("totaldemand").alias("predicted")
+        *values.columns,
+        (F.col("based_on") + F.lit(STEP)).alias("forecast_time"),
+        on_line("totaldemand").alias("predicted"),
     )
     return start_appending(forecasts, store_dir, every)
 

@@ -5,7 +5,14 @@ from pyspark.sql import DataFrame, SparkSession
 from gridmarket.sources.catalog import DISPATCH_PRICE, DISPATCH_REGIONSUM, FORECAST_LOG, read_feed
 from gridmarket.sources.folders import materialize, new_folder
 from gridmarket.sources.market import MarketData
-from gridmarket.streaming import forecast_errors, hourly_energy, live_forecast, price_demand, region_board, spike_episodes
+from gridmarket.streaming import (
+    forecast_errors,
+    hourly_energy,
+    live_forecast,
+    price_demand,
+    region_board,
+    spike_episodes,
+)
 
 
 def stream_price_demand(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,6 +54,7 @@ def stream_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_forecast_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each model's daily bias and mean absolute error."""
-    store_dir, actuals = new_folder(spark, "error-stream"), materialize(MarketData(spark, data_dir).readings(), "actuals")
+    store_dir = new_folder(spark, "error-stream")
+    actuals = materialize(MarketData(spark, data_dir).readings(), "actuals")
     forecast_errors.start(read_feed(spark, data_dir, FORECAST_LOG), actuals, store_dir).awaitTermination()
     return forecast_errors.read(spark, store_dir)

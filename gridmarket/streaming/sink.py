@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 def start_appending(
     changes: DataFrame, store_dir: str, every: str | None = None, partition_by: Sequence[str] = ()
 ) -> StreamingQuery:
-    """Append a stream to the store. It runs on at intervals such as ``"1 minute"``, or else stops once it has caught up."""
+    """Append a stream to the store. It runs on at intervals such as ``"1 minute"``, or else until it has caught up."""
     writer = changes.writeStream.format("parquet").option("checkpointLocation", f"{store_dir}/checkpoint")
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
     return writer.partitionBy(*partition_by).start(table_path(store_dir))

@@ -65,7 +65,10 @@ REPORTS = {
             f'D,DISPATCH,REGIONSUM,1,"{time}",NSW1,1,0,,'
             for time in ("2025/02/29 00:00:00", "2025/01/01 24:00:00", "2025-01-01 00:05:00", "2025/1/1 0:05:00", " ")
         ),
-        *(f'D,DISPATCH,REGIONSUM,1,"2025/01/01 00:10:00",NSW1,{n},0,,' for n in ("1e3", "+1", ".5", "1.", " 1", "٣", "-0")),
+        *(
+            f'D,DISPATCH,REGIONSUM,1,"2025/01/01 00:10:00",NSW1,{demand},0,,'
+            for demand in ("1e3", "+1", ".5", "1.", " 1", "٣", "-0")
+        ),
         *(f'D,DISPATCH,REGIONSUM,1,"2025/01/01 00:15:00",NSW1,1,{n},,' for n in ("-1", "0.0", "1234567890", "007")),
         'D,DISPATCH,REGIONSUM,1,"2025/01/01 00:05:00",NSW1,7000,0,,,surplus',
         'D,DISPATCH,REGIONSUM,1,"2025/01/01 00:0',
@@ -126,7 +129,9 @@ def rough_tables(seed: int = 1) -> dict[str, list[tuple]]:
         "network_regions": list(NETWORKS.items()),
         "report_files": [(number, name, CUTOFF + number // 2 * HOUR) for number, name in enumerate(REPORTS)],
         "report_lines": [
-            (number, line_no, text) for number, lines in enumerate(REPORTS.values()) for line_no, text in enumerate(lines, 1)
+            (number, line_no, text)
+            for number, lines in enumerate(REPORTS.values())
+            for line_no, text in enumerate(lines, 1)
         ],
         "ancillary_recovery_split": [
             tuple(
@@ -157,7 +162,7 @@ def _dispatch_rows(rng: random.Random, level: float, swing: float) -> list[tuple
             else:
                 value = round(level + swing * (math.sin((time - CUTOFF) / DAY * math.tau) + rng.gauss(0, 0.05)), 1)
                 rows += _versions(rng, (time, region, value, 0, changed))
-    hot_key = [(CUTOFF + 12 * HOUR, "QLD1", 55.0 + index // 20 % 2, 0, CUTOFF + index // 3 * HOUR) for index in range(90)]
+    hot_key = [(CUTOFF + 12 * HOUR, "QLD1", 55.0 + n // 20 % 2, 0, CUTOFF + n // 3 * HOUR) for n in range(90)]
     keyless = [(None, region, 1.0, 0, CUTOFF) for region in ("NSW1", "NSW1", None)]
     lulls = [timedelta(minutes=minutes, microseconds=extra) for minutes, extra in ((-20, 1), (10, 1), (40, 2))]
     spikes_at_midnight = [(CUTOFF + DAY + lull, "TAS1", 900.0, 0, None) for lull in lulls]

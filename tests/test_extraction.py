@@ -120,7 +120,10 @@ def test_malformed_and_reversed_periods_are_refused(start):
 def test_extraction_from_reports_multiplies_copies_and_leaves_the_files(spark, tmp_path):
     landing_dir = write_reports(tmp_path / "landing", REPORTS)
     export = extraction.extract_from_reports(spark, landing_dir, str(tmp_path / "out"))
-    assert csv_lines(export.path)[1] == ["2025-01-01 00:05:00,NSW1,10.5,7000.0"] * 5 + ["2025-01-01 00:10:00,NSW1,,-0.0"] * 4
+    assert csv_lines(export.path)[1] == [
+        *["2025-01-01 00:05:00,NSW1,10.5,7000.0"] * 5,
+        *["2025-01-01 00:10:00,NSW1,,-0.0"] * 4,
+    ]
     assert {path.name for path in Path(landing_dir).iterdir()} == set(REPORTS)
 
 

@@ -50,7 +50,8 @@ def test_midnight_belongs_to_the_day_before(spark):
 
 
 def test_only_exactly_shaped_text_is_parsed(spark):
-    malformed_times = ["", " 2024/10/06 02:30:00", "2024/10/06 02:30:00\n", "2023/02/29 00:00:00", "0000/01/01 00:00:00"]
+    impossible_times = ["2023/02/29 00:00:00", "0000/01/01 00:00:00"]
+    malformed_times = ["", " 2024/10/06 02:30:00", "2024/10/06 02:30:00\n", *impossible_times]
     for parse, expected in (
         (parsing.try_parse_time, {"2024/10/06 02:30:00": SKIPPED_BY_CLOCKS, **dict.fromkeys(malformed_times)}),
         (parsing.try_parse_integer, {"007": 7, **dict.fromkeys(["-1", "1 ", "1234567890", "٣"])}),
@@ -74,7 +75,9 @@ def test_fields_are_split_outside_quotes_and_never_trimmed(spark):
     }
     fields = evaluate(spark, "string", lambda line: F.transform(parsing.split_fields(line), parsing.unquote), expected)
     assert fields == expected
-    heads = evaluate(spark, "string", lambda line: F.transform(parsing.leading_fields(line, 2), parsing.unquote), expected)
+    heads = evaluate(
+        spark, "string", lambda line: F.transform(parsing.leading_fields(line, 2), parsing.unquote), expected
+    )
     assert heads == {line: wanted[:2] for line, wanted in expected.items()}
 
 
@@ -85,7 +88,8 @@ def test_finiteness(spark):
 
 def test_statistics_on_degenerate_groups(spark):
     rows = spark.createDataFrame([(0.1, 0.0), (0.1, 2.0), (0.1, 4.0), (None, 900.0)], "x double, y double")
-    result = rows.agg(numeric.correlation("x", "y"), numeric.trimmed_mean("y"), *numeric.error_metrics("y", "x")).first()
+    statistics = numeric.correlation("x", "y"), numeric.trimmed_mean("y"), *numeric.error_metrics("y", "x")
+    result = rows.agg(*statistics).first()
     assert result[:2] == (None, 3.0)
     assert result.mae == pytest.approx((0.1 + 1.9 + 3.9) / 3)
     assert result.mape == pytest.approx(100 * (1.9 / 2 + 3.9 / 4) / 2)

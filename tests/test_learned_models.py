@@ -173,7 +173,8 @@ def test_load_shape_clusters_are_a_fixed_point(market):
         SELECT regionid, market_day, hour(settlementdate - INTERVAL 5 MINUTE) AS hour_no, avg(reading) AS mean
         FROM readings WHERE metric = 'demand' GROUP BY ALL
     """
-    means = run_sql(hourly, market.data_dir).to_pandas().pivot_table("mean", ["regionid", "market_day"], "hour_no").dropna()
+    hours = run_sql(hourly, market.data_dir).to_pandas()
+    means = hours.pivot_table("mean", ["regionid", "market_day"], "hour_no").dropna()
     rows = load_shapes.cluster_shapes(market.demand()).toArrow().to_pandas().set_index(means.index.names).sort_index()
     assert rows.index.equals(means.index) and set(rows.cluster_id) == set(range(6))
     np.testing.assert_allclose(rows.day_mean, means.mean(axis=1))

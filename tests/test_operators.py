@@ -62,7 +62,8 @@ def test_filling_gives_every_block_its_full_margin(spark, all_series, block_step
 @few_examples
 @given(all_series=many_series, behind=st.integers(0, 9), ahead=st.integers(0, 9))
 def test_sliding_statistics_equal_those_of_each_window(spark, all_series, behind, ahead):
-    result = sliding.with_sliding_statistics(as_frame(spark, all_series), ["key"], "w", behind + 1 + ahead, ahead).collect()
+    frame = as_frame(spark, all_series)
+    result = sliding.with_sliding_statistics(frame, ["key"], "w", behind + 1 + ahead, ahead).collect()
     assert len(result) == sum(map(len, all_series))
     for row in result:
         window = [value for step, value in all_series[row.key].items() if -behind <= step - row.step <= ahead]
@@ -100,7 +101,8 @@ def test_quantiles_are_exact(spark, all_series, percent):
         (key, group[-(-percent * len(group) // 100) - 1], statistics.median(group)) for key, group in enumerate(groups)
     ]
     ranked = ranks.rank_values(as_frame(spark, all_series), ["key"], "reading")
-    assert tuples(ranked.groupBy("key").agg(ranks.percentile("reading", percent), ranks.median("reading")), "*") == expected
+    quantiles = ranked.groupBy("key").agg(ranks.percentile("reading", percent), ranks.median("reading"))
+    assert tuples(quantiles, "*") == expected
 
 
 @few_examples
@@ -124,8 +126,9 @@ def test_salted_join_spreads_a_hot_series_and_keeps_every_row(spark):
     rows = spark.range(3000).select(F.when(F.col("id") < 2990, "hot").alias("key"), F.col("id").alias("step"))
     models = spark.createDataFrame([("hot", 2.0), ("idle", 3.0)], "key string, slope double")
     with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}):
-        joined = joins.join_per_series(rows, models, ["key"], "left").withColumn("task", F.spark_partition_id()).collect()
-    assert sorted((row.step, row.slope) for row in joined) == [(step, 2.0 if step < 2990 else None) for step in range(3000)]
+        attached = joins.join_per_series(rows, models, ["key"], "left")
+        joined = attached.withColumn("task", F.spark_partition_id()).collect()
+    assert sorted((row.step, row.slope) for row in joined) == list(enumerate([2.0] * 2990 + [None] * 10))
     assert len({row.task for row in joined if row.key == "hot"}) == 3
 
 
@@ -133,13 +136,16 @@ def test_least_squares_is_accurate_far_from_the_origin_and_refuses_ambiguous_fit
     a, b = 1e7 + np.random.default_rng(0).normal(size=(2, 200))
     second_feature = {"sound": b, "constant": np.full(200, 0.1), "repeated": 2 * a}
     rows = [
-        (key, float(x), float(z), float(3 + 2 * x - z)) for key, other in second_feature.items() for x, z in zip(a, other)
+        (key, float(x), float(z), float(3 + 2 * x - z))
+        for key, other in second_feature.items()
+        for x, z in zip(a, other)
     ]
     cases = spark.createDataFrame(rows, "key string, x double, z double, y double").repartition(5)
     fits = {row.key: row.weights for row in regression.fit_least_squares(cases, ["key"], ["x", "z"], "y").collect()}
     assert fits["sound"][1:] == pytest.approx([2, -1])
     assert fits["constant"] is None and fits["repeated"] is None
-    assert all(row.weights for row in regression.fit_least_squares(cases, ["key"], ["x", "z"], "y", ridge=0.1).collect())
+    penalized = regression.fit_least_squares(cases, ["key"], ["x", "z"], "y", ridge=0.1)
+    assert all(row.weights for row in penalized.collect())
 
 
 @pytest.mark.parametrize(

@@ -20,7 +20,8 @@ def price_line(price):
 @pytest.fixture
 def load(spark, tmp_path):
     def load_reports(reports, **options):
-        return loading.read_reports(spark, write_reports(tmp_path / "in box", reports), str(tmp_path / "out"), **options)
+        landing_dir = write_reports(tmp_path / "in box", reports)
+        return loading.read_reports(spark, landing_dir, str(tmp_path / "out"), **options)
 
     return load_reports
 
@@ -80,7 +81,8 @@ def test_strict_mode_still_sets_bad_values_aside(load):
 def test_strict_time_parsing_lets_only_empty_text_pass(spark):
     def parse(text):
         lines = [("report.CSV", "I,A,B,1,LASTCHANGED"), ("report.CSV", f"D,A,B,1,{text}")]
-        return loading.parse_time_fields(spark.createDataFrame(lines, "file_name string, line_text string"), strict=True)
+        frame = spark.createDataFrame(lines, "file_name string, line_text string")
+        return loading.parse_time_fields(frame, strict=True)
 
     assert tuple(parse("").first()) == ("LASTCHANGED", "", "empty", None, 1)
     with pytest.raises(PySparkException, match="Malformed time: soon"):

@@ -18,7 +18,8 @@ DECEMBER, JANUARY, FEBRUARY = datetime(2024, 12, 31, 23, 55), datetime(2025, 1,
 
 
 def price_frame(spark, rows):
-    return spark.createDataFrame([(time, "NSW1", rrp, 0, status, None) for time, rrp, status in rows], DISPATCH_PRICE.schema())
+    full_rows = [(time, "NSW1", rrp, 0, status, None) for time, rrp, status in rows]
+    return spark.createDataFrame(full_rows, DISPATCH_PRICE.schema())
 
 
 def demand_frame(spark, rows):
@@ -101,7 +102,7 @@ def test_the_forecast_store_holds_the_freshest_usable_forecasts(spark, rough, tm
     for part in (2, 0, 1, 2):
         upserts.upsert_forecasts(log.where(F.col("run_id") % 3 == part), str(tmp_path), f"part-{part}")
     expected = """
-        SELECT settlementdate, regionid, metric, model_name, unnest(max({issued_at: issued_at, run_id: run_id, predicted: predicted}))
+        SELECT settlementdate, regionid, metric, model_name, unnest(max(struct_pack(issued_at, run_id, predicted)))
         FROM usable_forecasts GROUP BY 1, 2, 3, 4
     """
     assert_same_rows(upserts.forecast_store(str(tmp_path)).read(spark), run_sql(expected, rough.data_dir))
@@ -126,7 +127,8 @@ def test_refresh_rebuilds_only_touched_days_and_survives_a_stop(spark, rough, tm
 
     stored = refresh.read_refreshed(spark, str(tmp_path))
     full_rebuild = "SELECT settlementdate, regionid, rrp, totaldemand, market_day FROM paired_readings"
-    assert_same_rows(stored.drop("rebuilt"), run_sql(f"{full_rebuild} WHERE rrp + totaldemand IS NOT NULL", rough.data_dir))
+    expected = run_sql(f"{full_rebuild} WHERE rrp + totaldemand IS NOT NULL", rough.data_dir)
+    assert_same_rows(stored.drop("rebuilt"), expected)
     assert date(2024, 12, 31) in touched and date(2024, 1, 1) not in touched
     assert all(row.rebuilt == (row.market_day in touched) for row in stored.collect())
     untouched = {path for path in first_files if date.fromisoformat(path.parent.name[-10:]) not in touched}

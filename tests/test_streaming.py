@@ -70,10 +70,12 @@ def run_price_batches(spark, tmp_path, job, batches):
     """Feed a running stream one batch of (minute, price) at a time, and give the table after each."""
     tables = []
     deliver(tmp_path, DISPATCH_PRICE, "empty", [])
-    query = job.start(read_feed(spark, str(tmp_path), DISPATCH_PRICE), str(tmp_path / "store"), every="100 milliseconds")
+    feed = read_feed(spark, str(tmp_path), DISPATCH_PRICE)
+    query = job.start(feed, str(tmp_path / "store"), every="100 milliseconds")
     try:
         for number, batch in enumerate(batches):
-            rows = [(CUTOFF + minute * HOUR / 60, "NSW1", rrp, 0, None, CUTOFF + number * HOUR) for minute, rrp in batch]
+            published = CUTOFF + number * HOUR
+            rows = [(CUTOFF + minute * HOUR / 60, "NSW1", rrp, 0, None, published) for minute, rrp in batch]
             # A running stream must only ever see whole files.
             write_rows(tmp_path / "incoming", DISPATCH_PRICE, rows)
             (tmp_path / "incoming").rename(f"{DISPATCH_PRICE.path(str(tmp_path))}/{number}.parquet")
@@ -85,13 +87,16 @@ def run_price_batches(spark, tmp_path, job, batches):
 
 
 def test_the_board_takes_revisions_but_not_older_times(spark, tmp_path):
-    boards = run_price_batches(spark, tmp_path, region_board, [[(20, 9.0)], [(5, 1.0), (10, 2.0)], [(10, 0.5), (5, 7.0)]])
+    batches = [[(20, 9.0)], [(5, 1.0), (10, 2.0)], [(10, 0.5), (5, 7.0)]]
+    boards = run_price_batches(spark, tmp_path, region_board, batches)
     assert [(row.latest_rrp, row.previous_rrp) for (row,) in boards] == [(9.0, None), (9.0, 2.0), (9.0, 0.5)]
 
 
 def test_a_late_spike_unites_two_episodes_across_midnight(spark, tmp_path):
-    tables = run_price_batches(spark, tmp_path, spike_episodes, [[(-35, 400.0), (25, 500.0)], [(-5, 301.0), (25, 20.0)]])
-    assert [[(row.n_intervals, row.peak_rrp) for row in table] for table in tables] == [[(1, 400), (1, 500)], [(3, 500)]]
+    batches = [[(-35, 400.0), (25, 500.0)], [(-5, 301.0), (25, 20.0)]]
+    before, after = run_price_batches(spark, tmp_path, spike_episodes, batches)
+    assert [(row.n_intervals, row.peak_rrp) for row in before] == [(1, 400), (1, 500)]
+    assert [(row.n_intervals, row.peak_rrp) for row in after] == [(3, 500)]
 
 
 def test_each_report_is_ingested_once_across_stops_replays_and_reruns(spark, rough_dir, tmp_path, monkeypatch):
