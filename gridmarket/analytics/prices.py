@@ -88,6 +88,7 @@ def by_demand_decile(paired: DataFrame, spike_price: float = SPIKE_PRICE) -> Dat
         ranks.rank_values(intervals, REGION, "totaldemand")
         .groupBy(*REGION, decile)
         .agg(F.min("totaldemand").alias("min_demand"), F.max("totaldemand").alias("max_demand"))
+        .transform(materialize, "decile-bounds")
     )
     placed = join_per_series(intervals, bounds, REGION).where("totaldemand between min_demand and max_demand")
     return (

@@ -53,7 +53,7 @@ def answer_requests(requests: DataFrame, demand: DataFrame, networks: DataFrame,
     last_day = ceil_div(F.least("last", "last_held"), STEPS_PER_DAY)
     parts = _split_at_bucket_edges(_by_region(parsed.where("reason is null"), networks))
     by_day = (
-        join_per_series(parts, histories, REGION, spread_by="request_id")
+        join_per_series(parts, materialize(histories, "histories"), REGION, spread_by="request_id")
         .where(first_day <= last_day)
         .withColumn("day", F.explode(F.sequence(first_day, last_day)))
     )

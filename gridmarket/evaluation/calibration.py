@@ -22,6 +22,7 @@ def ensemble(log: DataFrame, readings: DataFrame, cutoff: Moment = TRAINING_CUTO
         _settled_by(log, readings, cutoff)
         .groupBy(*MODEL_SERIES)
         .agg((1 / (_ERROR_FLOOR + F.avg(F.abs("error")))).alias("weight"))
+        .transform(materialize, "model-weights")
     )
     answers = final_answers(log.where(F.col("issued_at") > instant(cutoff)))
     blended = F.sum(F.col("weight") * F.col("predicted")) / F.sum("weight")

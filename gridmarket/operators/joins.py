@@ -1,4 +1,4 @@
-"""Joins. None carries a broadcast hint: Spark broadcasts a side only after checking its size."""
+"""Joins that stay balanced when one key holds a large share of the rows."""
 
 from collections.abc import Sequence
 
@@ -10,7 +10,9 @@ from gridmarket.functions.columns import all_of
 from gridmarket.functions.numeric import whole_div
 from gridmarket.operators.readings import INTERVAL
 
-SALTS = 32
+# A per-series table has a few short columns, so this many rows are some tens of megabytes.
+MAX_BROADCAST_ROWS = 500_000
+SALTS = 64
 
 
 def join_on_interval(left: DataFrame, right: DataFrame, null_safe: bool = False) -> DataFrame:
@@ -29,18 +31,25 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Da
 
 
 def join_per_series(
-    rows: DataFrame, per_series: DataFrame, keys: Sequence[str], how: str = "inner", spread_by: str = "step"
+    rows: DataFrame,
+    per_series: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    spread_by: str = "step",
+    max_broadcast_rows: int = MAX_BROADCAST_ROWS,
 ) -> DataFrame:
-    """Attach a table with a few rows per series, such as fitted models, to the rows of those series.
+    """Attach a stored table with a few rows per series, such as fitted models, to the rows of those series.
 
-    The table grows with the number of series, so it may be too large to broadcast, while a shuffle by series alone
-    would put a hot series in one task. The rows are therefore salted by ``spread_by``, which is repeatable on a retry.
+    The table grows with the number of series, so it is counted and broadcast only while it is small. Beyond that, a
+    shuffle by series alone would put a hot series in one task, so the rows are salted by a hash of ``spread_by``.
     """
     if how not in ("inner", "left"):
         raise ValueError(f"how must be 'inner' or 'left', got {how!r}")
+    if per_series.count() <= max_broadcast_rows:
+        return rows.join(F.broadcast(per_series), list(keys), how)
     salted = rows.withColumn("salt", F.pmod(F.hash(spread_by), F.lit(SALTS)))
     copies = per_series.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
-    return salted.join(copies, [*keys, "salt"], how).drop("salt")
+    return salted.join(copies.hint("merge"), [*keys, "salt"], how).drop("salt")
 
 
 def greatest_known(probes: DataFrame, facts: DataFrame, keys: Sequence[str], time: str) -> DataFrame:

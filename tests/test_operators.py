@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from gridmarket.operators import blocks, joins, ranks, regression, runs, selection, sliding
-from tests.support import session_settings
+from tests.support import physical_plan, session_settings
 
 few_examples = settings(max_examples=8, deadline=None, derandomize=True, database=None)
 values = st.sampled_from([-1e6, -2.5, -1e-9, 0.0, 1.0, 1.001, 1.002, 7.0])
@@ -122,14 +122,17 @@ def test_as_of_join_sees_only_what_was_known(spark, all_series, asked):
     assert tuples(joins.greatest_known(*frames, ["key"], "time"), "*") == expected
 
 
-def test_salted_join_spreads_a_hot_series_and_keeps_every_row(spark):
-    rows = spark.range(3000).select(F.when(F.col("id") < 2990, "hot").alias("key"), F.col("id").alias("step"))
+@pytest.mark.parametrize(("max_broadcast_rows", "strategy", "n_tasks"), [(2, "BroadcastHash", 1), (1, "SortMerge", 3)])
+def test_a_table_too_large_to_broadcast_spreads_a_hot_series(spark, max_broadcast_rows, strategy, n_tasks):
+    steps = spark.range(3000, numPartitions=1).toDF("step")
+    rows = steps.withColumn("key", F.when(F.col("step") < 2990, "hot"))
     models = spark.createDataFrame([("hot", 2.0), ("idle", 3.0)], "key string, slope double")
-    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}):
-        attached = joins.join_per_series(rows, models, ["key"], "left")
+    with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        attached = joins.join_per_series(rows, models, ["key"], "left", max_broadcast_rows=max_broadcast_rows)
         joined = attached.withColumn("task", F.spark_partition_id()).collect()
+    assert f"{strategy}Join" in physical_plan(attached)
     assert sorted((row.step, row.slope) for row in joined) == list(enumerate([2.0] * 2990 + [None] * 10))
-    assert len({row.task for row in joined if row.key == "hot"}) == 3
+    assert len({row.task for row in joined if row.key == "hot"}) == n_tasks
 
 
 def test_least_squares_is_accurate_far_from_the_origin_and_refuses_ambiguous_fits(spark):
