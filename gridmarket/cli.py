@@ -98,6 +98,15 @@ def _query(market: MarketData, arguments: argparse.Namespace) -> str:
     return f"Wrote {write_table(queries[arguments.name](market.spark, market.data_dir), path).count()} rows to {path}"
 
 
+def _stream(market: MarketData, arguments: argparse.Namespace) -> str:
+    """Let the stream --name catch up with the files added to its tables since its last run."""
+    if not (arguments.name or "").startswith("stream_"):
+        raise SystemExit("--name must be one of the queries that start with stream_")
+    store_dir = f"{arguments.output}/streams/{arguments.name}"
+    table = all_queries()[arguments.name](market.spark, market.data_dir, store_dir)
+    return f"{store_dir} now stands at {table.count()} rows"
+
+
 _JOBS: dict[str, Job] = {
     "extract": _extract,
     "backfill": _backfill,
@@ -108,6 +117,7 @@ _JOBS: dict[str, Job] = {
     "forecast": _forecast,
     "dashboard": _dashboard,
     "query": _query,
+    "stream": _stream,
 }
 
 

@@ -38,9 +38,12 @@ def lag_features(
 
 def peer_features(paired: DataFrame, networks: DataFrame) -> DataFrame:
     """For each regional reading, the prices and demand of the other regions of its network at the same time."""
-    by_price = Window.partitionBy("settlementdate", "network").orderBy(F.desc("rrp"))
-    # Summing either side of the row, and not the total less its own value, keeps an absurd reading out of its own sums.
-    sides = by_price.rowsBetween(Window.unboundedPreceding, -1), by_price.rowsBetween(1, Window.unboundedFollowing)
+    same_time = Window.partitionBy("settlementdate", "network")
+    # Peers are summed up to the row from both ends. Subtracting the row from a total would fail for absurd readings.
+    sides = [
+        same_time.orderBy(direction("rrp"), direction("regionid")).rowsBetween(Window.unboundedPreceding, -1)
+        for direction in (F.asc, F.desc)
+    ]
     n_peers = sum(F.count("*").over(side) for side in sides)
     price_sum = sum(F.zeroifnull(F.sum("rrp").over(side)) for side in sides)
     demand_sum = sum(F.zeroifnull(F.sum("totaldemand").over(side)) for side in sides)
@@ -57,7 +60,7 @@ def peer_features(paired: DataFrame, networks: DataFrame) -> DataFrame:
             F.try_divide(price_sum, n_peers).alias("peer_mean_rrp"),
             F.greatest(*(F.max("rrp").over(side) for side in sides)).alias("peer_max_rrp"),
             F.when(n_peers > 0, demand_sum).alias("peer_demand"),
-            F.rank().over(by_price).alias("price_rank"),
+            F.rank().over(same_time.orderBy(F.desc("rrp"))).alias("price_rank"),
         )
     )
 

@@ -31,4 +31,5 @@ def with_sort_position(rows: DataFrame) -> DataFrame:
     """Add ``sort_position``: 1 plus the number of rows that come strictly before. Equal keys share a position."""
     counts = rows.groupBy(*INTERVAL).agg(F.count("*").alias("n"))
     ranked = with_rows_before(counts.withColumn("day", F.col("settlementdate").cast("date")), [], ["day", *INTERVAL])
-    return join_null_safe(rows, ranked.select(*INTERVAL, (F.col("n_before") + 1).alias("sort_position")), INTERVAL)
+    positions = ranked.select(*INTERVAL, (F.col("n_before") + 1).alias("sort_position"))
+    return join_null_safe(rows, positions.hint("merge"), INTERVAL)

@@ -26,6 +26,7 @@ LOCAL_SETTINGS = {
     "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xms3g -Xmn1g -XX:MetaspaceSize=512m",
     "spark.buffer.pageSize": "2m",
     "spark.sql.files.openCostInBytes": "1m",
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "10000",
     "spark.sql.artifact.isolation.enabled": "false",
 }
 

@@ -1,9 +1,12 @@
-"""The streaming jobs, run on the tables of a data folder until they have caught up. Each returns its final table."""
+"""The streaming jobs, run on the tables of a data folder until they have caught up. Each returns its table.
+
+Given the ``store_dir`` of an earlier call, a job resumes there and reads only the files added since.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from gridmarket.sources.catalog import DISPATCH_PRICE, DISPATCH_REGIONSUM, FORECAST_LOG, read_feed
-from gridmarket.sources.folders import materialize, new_folder
+from gridmarket.sources.folders import exists, materialize, new_folder
 from gridmarket.sources.market import MarketData
 from gridmarket.streaming import (
     forecast_errors,
@@ -13,48 +16,53 @@ from gridmarket.streaming import (
     region_board,
     spike_episodes,
 )
+from gridmarket.streaming.sink import table_path
 
 
-def stream_price_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_price_demand(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Price and demand side by side, with late and revised rows applied."""
-    store_dir = new_folder(spark, "price-demand-stream")
-    feeds = (read_feed(spark, data_dir, table) for table in (DISPATCH_PRICE, DISPATCH_REGIONSUM))
-    price_demand.start(*feeds, store_dir).awaitTermination()
+    store_dir = store_dir or new_folder(spark, "price-demand-stream")
+    prices, demand = read_feed(spark, data_dir, DISPATCH_PRICE), read_feed(spark, data_dir, DISPATCH_REGIONSUM)
+    price_demand.start(prices, demand, store_dir).awaitTermination()
     return price_demand.read(spark, store_dir)
 
 
-def stream_hourly_energy(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_hourly_energy(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Hourly energy per network."""
-    store_dir, networks = new_folder(spark, "energy-stream"), MarketData(spark, data_dir).networks()
+    store_dir = store_dir or new_folder(spark, "energy-stream")
+    networks = MarketData(spark, data_dir).networks()
     hourly_energy.start(read_feed(spark, data_dir, DISPATCH_REGIONSUM), networks, store_dir).awaitTermination()
     return hourly_energy.read(spark, store_dir)
 
 
-def stream_region_board(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_region_board(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Each region's newest price and the one before it."""
-    store_dir = new_folder(spark, "board-stream")
+    store_dir = store_dir or new_folder(spark, "board-stream")
     region_board.start(read_feed(spark, data_dir, DISPATCH_PRICE), store_dir).awaitTermination()
     return region_board.read(spark, store_dir)
 
 
-def stream_spike_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_spike_episodes(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """The episodes of price spikes."""
-    store_dir = new_folder(spark, "spike-stream")
+    store_dir = store_dir or new_folder(spark, "spike-stream")
     spike_episodes.start(read_feed(spark, data_dir, DISPATCH_PRICE), store_dir).awaitTermination()
     return spike_episodes.read(spark, store_dir)
 
 
-def stream_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_forecast(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """The forecast issued from every demand value that arrived after the training cutoff."""
-    model_dir, store_dir = new_folder(spark, "live-model"), new_folder(spark, "forecast-stream")
-    live_forecast.train(MarketData(spark, data_dir).demand(), model_dir)
+    store_dir = store_dir or new_folder(spark, "forecast-stream")
+    model_dir = f"{store_dir}/model"
+    # Once the stream has started, it keeps its model.
+    if not exists(spark, table_path(store_dir)):
+        live_forecast.train(MarketData(spark, data_dir).demand(), model_dir)
     live_forecast.start(read_feed(spark, data_dir, DISPATCH_REGIONSUM), model_dir, store_dir).awaitTermination()
     return live_forecast.read(spark, store_dir)
 
 
-def stream_forecast_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_forecast_errors(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Each model's daily bias and mean absolute error."""
-    store_dir = new_folder(spark, "error-stream")
-    actuals = materialize(MarketData(spark, data_dir).readings(), "actuals")
+    store_dir = store_dir or new_folder(spark, "error-stream")
+    actuals = materialize(MarketData(spark, data_dir).readings().drop("settlementdate"), "actuals")
     forecast_errors.start(read_feed(spark, data_dir, FORECAST_LOG), actuals, store_dir).awaitTermination()
     return forecast_errors.read(spark, store_dir)

@@ -54,6 +54,7 @@ def test_energy_of_one_network_by_the_day(run, tmp_path):
         ("validate", "dispatch_price null_time: 3 rows"),
         ("forecast", r"scored \d+ series"),
         ("dashboard", r"Wrote \d+ rows"),
+        ("stream --name stream_region_board", r"stands at \d+ rows"),
         ("query", "series_gaps +Every hole"),
         ("query --name audit_reports", f"Wrote {len(REPORTS)} rows"),
     ],
