@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from gridmarket.analytics.energy import GROUPINGS, INTERVAL_STEPS, energy_mwh
 from gridmarket.functions.clock import STEPS_PER_DAY, STEPS_PER_HOUR, bucket_start, step_of, time_of, year_month
 from gridmarket.functions.numeric import ceil_div, whole_div
-from gridmarket.functions.parsing import try_parse_time
+from gridmarket.functions.parsing import ISO_TIME, SLASH_TIME, try_parse_time
 from gridmarket.operators.joins import join_per_series
 from gridmarket.operators.readings import REGION, usable_versions
 from gridmarket.sources.folders import materialize, write_table
@@ -20,8 +20,8 @@ def parse_requests(requests: DataFrame) -> DataFrame:
     code = F.col("interval_code")
     parsed = requests.withColumns(
         {
-            "first": step_of(try_parse_time("date_start", allow_iso=True)) + 1,
-            "last": step_of(try_parse_time("date_end", allow_iso=True)),
+            "first": step_of(try_parse_time("date_start", [ISO_TIME, SLASH_TIME])) + 1,
+            "last": step_of(try_parse_time("date_end", [ISO_TIME, SLASH_TIME])),
             "width": F.coalesce(*(F.when(code == name, steps) for name, steps in INTERVAL_STEPS.items())),
         }
     )

@@ -4,6 +4,7 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from datetime import datetime
 
 from pyspark.sql import SparkSession
 
@@ -125,6 +126,13 @@ def _describe(export: CsvExport) -> str:
     return f"Wrote {export.n_rows} rows to {export.path}"
 
 
+def _moment(text: str) -> datetime:
+    try:
+        return parse_moment(text)
+    except ValueError as error:
+        raise argparse.ArgumentTypeError(str(error)) from error
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(
         prog="gridmarket",
@@ -136,13 +144,13 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("--data", default=defaults.DATA_DIR, help="folder of the input tables (%(default)s)")
     parser.add_argument("--output", default=defaults.OUTPUT_DIR, help="folder for the results (%(default)s)")
     parser.add_argument("--landing", help="folder of raw reports")
-    parser.add_argument("--start", type=parse_moment, help="the period starts after this time")
-    parser.add_argument("--end", type=parse_moment, help="the period ends with this time")
+    parser.add_argument("--start", type=_moment, help="the period starts after this time")
+    parser.add_argument("--end", type=_moment, help="the period ends with this time")
     parser.add_argument("--regions", nargs="+", default=defaults.REGIONS, help="regions to extract")
     parser.add_argument("--network", help="network to report energy for")
     parser.add_argument("--interval", choices=INTERVAL_STEPS, default=defaults.ENERGY_INTERVAL)
     parser.add_argument("--grouping", choices=GROUPINGS, default=defaults.ENERGY_GROUPING)
-    parser.add_argument("--cutoff", type=parse_moment, default=defaults.TRAINING_CUTOFF, help="last time to train on")
+    parser.add_argument("--cutoff", type=_moment, default=defaults.TRAINING_CUTOFF, help="last time to train on")
     parser.add_argument("--name", choices=all_queries(), metavar="NAME", help="ready-made query to run")
     parser.add_argument("--verbose", action="store_true", help="log the progress of the job")
     return parser

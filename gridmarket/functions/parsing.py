@@ -4,6 +4,8 @@ Spark's casts are lenient: they trim blanks and accept exponents, short dates an
 function checks the exact shape first and gives null for anything else.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -11,8 +13,11 @@ from gridmarket.functions.columns import as_column
 
 _YEAR = r"(?!0000)[0-9]{4}"
 _CLOCK = r"([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]"
-_SLASH_TIME = rf"{_YEAR}/[0-9]{{2}}/[0-9]{{2}} {_CLOCK}"
-_ISO_TIME = rf"{_YEAR}-[0-9]{{2}}-[0-9]{{2}}T{_CLOCK}"
+
+# The ways of writing a time: in reports, in requests, and in CSV exports.
+SLASH_TIME = rf"{_YEAR}/[0-9]{{2}}/[0-9]{{2}} {_CLOCK}"
+ISO_TIME = rf"{_YEAR}-[0-9]{{2}}-[0-9]{{2}}T{_CLOCK}"
+EXPORTED_TIME = rf"{_YEAR}-[0-9]{{2}}-[0-9]{{2}} {_CLOCK}(\.[0-9]{{1,6}})?"
 
 # One comma-separated field; a quote that is never closed runs to the end of the line. The quantifiers are possessive,
 # so matching takes linear time and no stack, however long the line.
@@ -26,17 +31,17 @@ def _if_shaped(text: Column | str, pattern: str) -> Column:
     return F.when(text.rlike(rf"\A(?:{pattern})\z"), text)
 
 
-def try_parse_time(text: Column | str, allow_iso: bool = False) -> Column:
-    """A real ``yyyy/MM/dd HH:mm:ss`` time, and optionally ``yyyy-MM-ddTHH:mm:ss``, as a zone-less timestamp."""
-    shaped = _if_shaped(text, f"{_SLASH_TIME}|{_ISO_TIME}" if allow_iso else _SLASH_TIME)
+def try_parse_time(text: Column | str, forms: Sequence[str] = (SLASH_TIME,)) -> Column:
+    """A real time in one of the ``forms``, by default ``yyyy/MM/dd HH:mm:ss``, as a zone-less timestamp."""
+    shaped = _if_shaped(text, "|".join(forms))
     return F.replace(shaped, F.lit("/"), F.lit("-")).try_cast("timestamp_ntz")
 
 
-def parse_time(text: Column | str, allow_iso: bool = False) -> Column:
+def parse_time(text: Column | str, forms: Sequence[str] = (SLASH_TIME,)) -> Column:
     """Like ``try_parse_time``, but malformed text stops the job. Null and empty text pass as null."""
     text = as_column(text)
     refusal = F.raise_error(F.concat(F.lit("Malformed time: "), text))
-    return F.when(text != "", F.coalesce(try_parse_time(text, allow_iso), refusal))
+    return F.when(text != "", F.coalesce(try_parse_time(text, forms), refusal))
 
 
 def try_parse_integer(text: Column | str) -> Column:

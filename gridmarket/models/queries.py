@@ -62,6 +62,11 @@ def gru_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return recurrent.forecast(MarketData(spark, data_dir).readings(), "gru", new_folder(spark, "gru"))
 
 
+def recurrent_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The held-out errors of the LSTM, the GRU and the last value in every series, for choosing between them."""
+    return recurrent.compare_cells(MarketData(spark, data_dir).readings(), new_folder(spark, "recurrent"))
+
+
 def demand_hour_ahead_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Demand an hour ahead from one model for all regions."""
     return hour_ahead.forecast(MarketData(spark, data_dir).demand(), new_folder(spark, "hour-ahead"))

@@ -17,11 +17,12 @@ from gridmarket.operators.joins import join_per_series
 from gridmarket.operators.readings import REGION
 from gridmarket.sources.folders import list_names, materialize, new_folder, write_table
 
-_SPAN_SCHEMA = "regionid string, state array<double>, step array<bigint>, actual array<double>, predicted array<double>"
+# A span gives one row per prediction, and one more that holds only the region's state.
+_SPAN_SCHEMA = "regionid string, step long, actual double, predicted double, state array<double>"
 
 
 def seasonal_smoothing(
-    demand: DataFrame, level_gain: float = 0.5, season_gain: float = 0.1, span_steps: int = 26 * STEPS_PER_WEEK
+    demand: DataFrame, level_gain: float = 0.5, season_gain: float = 0.1, span_steps: int = 104 * STEPS_PER_WEEK
 ) -> DataFrame:
     """One-step forecasts from a level plus an offset per time of day, both corrected by every error.
 
@@ -33,7 +34,7 @@ def seasonal_smoothing(
 
     def advance(key: tuple, readings: pd.DataFrame, carried: pd.DataFrame) -> pd.DataFrame:
         state = None if carried.empty else carried["state"].iloc[0]
-        return pd.DataFrame([(*key, *_smooth_span(readings.sort_values("step"), state, level_gain, season_gain))])
+        return _smooth_span(readings.sort_values("step"), state, level_gain, season_gain).assign(regionid=key[0])
 
     spark = demand.sparkSession
     history = materialize(demand.select(*REGION, "step", "reading"), "demand-readings")
@@ -45,10 +46,11 @@ def seasonal_smoothing(
 
     results = [spark.createDataFrame([], _SPAN_SCHEMA).limit(0)]
     for number in sorted(int(name.removeprefix("span=")) for name in list_names(spark, folder, "span=*")):
-        readings, states = spanned.where(F.col("span") == number), results[-1].select(*REGION, "state")
+        readings = spanned.where(F.col("span") == number)
+        states = results[-1].where(F.isnull("step")).select(*REGION, "state")
         advanced = readings.groupBy(*REGION).cogroup(states.groupBy(*REGION)).applyInPandas(advance, _SPAN_SCHEMA)
         results.append(materialize(advanced, "smoothing-state"))
-    rows = reduce(DataFrame.unionByName, results).select(*REGION, F.inline(F.arrays_zip("step", "actual", "predicted")))
+    rows = reduce(DataFrame.unionByName, results).where(F.isnotnull("step"))
     return rows.select(*REGION, time_of("step").alias("settlementdate"), "actual", "predicted")
 
 
@@ -103,7 +105,9 @@ def tune_smoothing(
     return errors.where("train_mae is not null").withColumn("is_best", F.row_number().over(best_first) == 1)
 
 
-def _smooth_span(readings: pd.DataFrame, state: np.ndarray | None, level_gain: float, season_gain: float) -> tuple:
+def _smooth_span(
+    readings: pd.DataFrame, state: np.ndarray | None, level_gain: float, season_gain: float
+) -> pd.DataFrame:
     """Run one region through one span. The state is the level followed by the offsets."""
     steps, values = readings["step"].to_numpy(), readings["reading"].to_numpy()
     if state is None:
@@ -119,4 +123,5 @@ def _smooth_span(readings: pd.DataFrame, state: np.ndarray | None, level_gain: f
         error = actual - predicted[-1]
         level += level_gain * error
         offsets[slot] += season_gain * error
-    return [level, *offsets], steps, values, predicted
+    predictions = pd.DataFrame({"step": pd.array(steps, "Int64"), "actual": values, "predicted": np.array(predicted)})
+    return predictions.reindex(range(len(steps) + 1)).assign(state=[*[None] * len(steps), [level, *offsets]])

@@ -23,7 +23,7 @@ def build_cases(paired: DataFrame, spike_price: float = SPIKE_PRICE) -> DataFram
     """Each normal price with a price in the next hour, whether one of those spikes, and features from up to now."""
     hour, price, demand = STEPS_PER_HOUR, F.col("rrp"), F.col("totaldemand")
     around = in_block(REGION)
-    # The past day's demand is sampled every three hours, which is level enough and far cheaper than every reading.
+    # A region's ordinary level is its demand at eight evenly spaced lags over the past day.
     past_day = {f"demand_{hours}": value_at(demand, -hours * hour, REGION) for hours in range(3, 25, 3)}
     windowed = with_margins(paired, before=STEPS_PER_DAY, after=hour).withColumns(
         {

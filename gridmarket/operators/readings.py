@@ -75,6 +75,15 @@ def paired_readings(price_rows: DataFrame, demand_rows: DataFrame) -> DataFrame:
     return versions.groupBy(*INTERVAL).agg(*current).withColumn("step", step_of("settlementdate"))
 
 
+def as_series(rows: DataFrame, keys: Sequence[str] = REGION) -> DataFrame:
+    """The series frame of any other rows keyed by ``settlementdate``. A repeated or off-grid time stops the job."""
+    interval = ["settlementdate", *keys]
+    values = [F.first(name).alias(name) for name in rows.columns if name not in interval]
+    refusal = F.raise_error(F.concat_ws(" ", F.lit("Repeated or off-grid interval:"), *interval))
+    step = F.when((F.count("*") == 1) & is_on_grid("settlementdate"), step_of("settlementdate")).otherwise(refusal)
+    return rows.groupBy(*interval).agg(*values, step.alias("step"))
+
+
 def with_both_readings(paired: DataFrame) -> DataFrame:
     """The paired rows that have a price and a demand."""
     return paired.where(all_present(*METRIC_COLUMNS.values()))

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridmarket.functions.clock import Moment, instant, parse_moment
-from gridmarket.functions.parsing import parse_time
+from gridmarket.functions.parsing import EXPORTED_TIME, ISO_TIME, SLASH_TIME, parse_time
 
 Closed = Literal["right", "left", "both", "neither"]
 
@@ -54,10 +54,10 @@ def exclude_intervention(rows: DataFrame) -> DataFrame:
 
 
 def with_typed_time(rows: DataFrame, time_column: str = "settlementdate") -> DataFrame:
-    """Convert a time column held as slash or ISO text; malformed text stops the job. Timestamps pass through."""
+    """Convert a time column held as text; malformed text stops the job. Timestamps pass through."""
     if select_columns(rows, [time_column]).dtypes[0][1] != "string":
         return rows
-    return rows.withColumn(time_column, parse_time(time_column, allow_iso=True))
+    return rows.withColumn(time_column, parse_time(time_column, [SLASH_TIME, ISO_TIME, EXPORTED_TIME]))
 
 
 def count_rows(rows: DataFrame) -> DataFrame:

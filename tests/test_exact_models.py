@@ -67,7 +67,7 @@ def test_recursive_forecast(spark, data_dir):
     assert_rows(linear.recursive_forecast(MarketData(spark, data_dir).demand()), expected)
 
 
-@pytest.mark.parametrize("span_days", [3, 182])
+@pytest.mark.parametrize("span_days", [3, 728])
 def test_seasonal_smoothing_carries_its_state_between_spans(spark, data_dir, span_days):
     expected = []
     for region, series in histories(data_dir, "demand"):

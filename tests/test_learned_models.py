@@ -136,7 +136,8 @@ def test_price_models_give_valid_forecasts_for_exactly_the_awkward_cases(rough,
 @pytest.mark.parametrize("cell", CELLS)
 def test_gradients_equal_finite_differences(cell):
     network, rng = Network(cell, n_inputs=3, n_hidden=4, n_outputs=2), np.random.default_rng(0)
-    weights, inputs, direction = network.initial_weights(0), rng.normal(size=(5, 6, 3)), rng.normal(size=(6, 2))
+    weights = rng.normal(scale=0.5, size=len(network.initial_weights(0)))
+    inputs, direction = rng.normal(size=(5, 6, 3)), rng.normal(size=(6, 2))
 
     def loss(vector):
         return (network.run(vector, inputs)[0] * direction).sum()
@@ -159,6 +160,16 @@ def test_recurrent_networks_trained_on_several_shards_beat_the_last_value(market
     assert_blind_to_the_disturbance(rows, other, ["predicted"], DISTURBED_AFTER + HOUR)
 
 
+def test_both_networks_are_scored_on_the_same_cases_and_learn_from_a_short_history(spark, tmp_path):
+    readings = MarketData(spark, supplied("sf0.001")).readings()
+    scores = recurrent.compare_cells(readings, str(tmp_path)).toArrow().to_pandas()
+    by_model = scores.pivot(index=["metric", "regionid"], columns="model_name")
+    assert list(by_model["n_scored"]) == ["gru", "last_value", "lstm"]
+    assert (by_model["n_scored"].nunique(axis=1, dropna=False) == 1).all() and (scores.rmse >= scores.mae).all()
+    demand_error = by_model["mae"].loc["demand"].sum()
+    assert max(demand_error.gru, demand_error.lstm) < 0.7 * demand_error.last_value
+
+
 def test_recurrent_forecast_covers_every_awkward_series(rough, tmp_path):
     rows = recurrent.forecast(rough.readings(), "gru", str(tmp_path)).toArrow().to_pandas()
     readings = run_sql("FROM readings", rough.data_dir).to_pandas()

@@ -8,9 +8,12 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from gridmarket.features.grid import regularize
 from gridmarket.operators import blocks, joins, ranks, regression, runs, selection, sliding
+from gridmarket.operators.readings import as_series
 from tests.support import physical_plan, session_settings
 
 few_examples = settings(max_examples=8, deadline=None, derandomize=True, database=None)
@@ -155,12 +158,24 @@ def test_least_squares_is_accurate_far_from_the_origin_and_refuses_ambiguous_fit
     ("closed", "minutes"), [("right", [5, 10]), ("left", [0, 5]), ("both", [0, 5, 10]), ("neither", [5])]
 )
 def test_time_range_includes_the_chosen_ends(spark, closed, minutes):
-    texts = [("2025/01/01 00:00:00",), ("2025-01-01T00:05:00",), ("2025/01/01 00:10:00",), ("",), (None,)]
+    texts = [("2025/01/01 00:00:00",), ("2025-01-01T00:05:00",), ("2025-01-01 00:10:00",), ("",), (None,)]
     rows = selection.with_typed_time(spark.createDataFrame(texts, "settlementdate string"))
     kept = selection.filter_time_range(rows, "2025/01/01 00:00:00", "2025-01-01T00:10:00", closed=closed)
     assert sorted(row.settlementdate.minute for row in kept.collect()) == minutes
 
 
+def test_any_frame_with_one_row_per_interval_can_become_a_series(spark):
+    def series(*minutes):
+        rows = [("NSW1", datetime(2025, 1, 1, 0, minute), float(minute)) for minute in minutes]
+        return as_series(spark.createDataFrame(rows, "regionid string, settlementdate timestamp_ntz, rrp double"))
+
+    filled = regularize(series(5, 15), ["regionid"], ["rrp"])
+    assert tuples(filled, "rrp", "is_filled") == [(5.0, False), (5.0, True), (15.0, False)]
+    for minutes in ([5, 5], [7]):
+        with pytest.raises(PySparkException, match="Repeated or off-grid"):
+            series(*minutes).collect()
+
+
 def test_selection_refuses_mistaken_arguments(spark):
     rows = spark.createDataFrame([], "settlementdate timestamp_ntz, regionid string")
     for operator in (selection.select_columns, selection.drop_columns):

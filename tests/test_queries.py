@@ -23,6 +23,7 @@ WITHOUT_STATEMENT = {
     "lstm_forecast",
     "price_quantile_model",
     "price_spike_classifier",
+    "recurrent_model_scores",
     "seasonal_smoothing_forecast",
     "tune_price_smoothing",
 }
