@@ -17,9 +17,10 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     settings = {
         "spark.sql.shuffle.partitions": "3",
         "spark.sql.session.timeZone": "Australia/Sydney",
+        "spark.sql.maxMetadataStringLength": "10000",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
     }
-    session = local_session(4, settings)
+    session = local_session(8, settings)
     session.sparkContext.setLogLevel("FATAL")
     yield session
     session.stop()

@@ -46,9 +46,8 @@ def session_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[
 
 
 def physical_plan(rows: DataFrame) -> str:
-    """The plan as text, with nothing abbreviated."""
-    with session_settings(rows.sparkSession, {"spark.sql.maxMetadataStringLength": "10000"}):
-        return rows._jdf.queryExecution().executedPlan().toString()
+    """The plan as text."""
+    return rows._jdf.queryExecution().executedPlan().toString()
 
 
 def csv_lines(folder: Path | str) -> tuple[set[str], list[str]]:

@@ -1,12 +1,16 @@
 """Every ready-made query against its plain SQL statement, and the shape of its plan."""
 
 import re
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
+from pyspark.sql import Window
+from pyspark.sql import functions as F
 
+from gridmarket.operators.readings import SERIES
 from gridmarket.registry import all_queries
 from gridmarket.statements import statement
-from tests.support import assert_same_rows, physical_plan, run_statement
+from tests.support import assert_same_rows, physical_plan, run_statement, supplied
 
 QUERIES = all_queries()
 
@@ -29,22 +33,52 @@ WITHOUT_STATEMENT = {
 }
 ROWS_FOR_NO_INPUT = {"count_rows": 1, "validate_dispatch_rows": 14}
 
+UNSCALABLE_OPERATOR = re.compile("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython")
+WINDOW_OVER_A_WHOLE_SERIES = re.compile(r"windowspecdefinition\((metric#\d+, )?regionid#\d+, (step|settlement)\S+ ASC")
 
+
+@pytest.fixture(scope="module")
+def folders(rough_dir, empty_dir):
+    return {"rough": rough_dir, "supplied": supplied("sf0.01"), "empty": empty_dir}
+
+
+@pytest.fixture(scope="module")
+def outcomes(request, spark, folders):
+    """The plan and rows that each selected test needs. Small queries mostly wait on Spark, so several run at once."""
+
+    def run(name, tables):
+        result = QUERIES[name](spark, folders[tables])
+        return physical_plan(result), result.toArrow()
+
+    selected = [item for item in request.session.items if "outcomes" in item.fixturenames]
+    cases = [(item.callspec.params["name"], item.callspec.params["tables"]) for item in selected]
+    pool = ThreadPoolExecutor(max_workers=4)
+    yield {case: pool.submit(run, *case) for case in cases}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("tables", ["rough", "supplied"])
 @pytest.mark.parametrize("name", [name for name in QUERIES if name not in WITHOUT_STATEMENT])
-def test_query_matches_its_statement(spark, data_dir, name):
-    result = QUERIES[name](spark, data_dir)
-    plan = physical_plan(result)
-    assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython", plan)
-    assert not re.search(r"windowspecdefinition\((metric#\d+, )?regionid#\d+, (step|settlementdate)#\w+ ASC", plan)
+def test_query_matches_its_statement(outcomes, folders, name, tables):
+    plan, rows = outcomes[name, tables].result()
+    assert not UNSCALABLE_OPERATOR.search(plan)
+    assert not WINDOW_OVER_A_WHOLE_SERIES.search(plan)
 
-    expected = run_statement(statement(name), data_dir)
+    expected = run_statement(statement(name), folders[tables])
     assert expected.num_rows > 0
-    assert_same_rows(result, expected)
+    assert_same_rows(rows, expected)
 
 
+@pytest.mark.parametrize("tables", ["empty"])
 @pytest.mark.parametrize("name", QUERIES)
-def test_query_copes_with_empty_tables(spark, empty_dir, name):
-    assert len(QUERIES[name](spark, empty_dir).collect()) == ROWS_FOR_NO_INPUT.get(name, 0)
+def test_query_copes_with_empty_tables(outcomes, name, tables):
+    _, rows = outcomes[name, tables].result()
+    assert rows.num_rows == ROWS_FOR_NO_INPUT.get(name, 0)
+
+
+def test_the_plan_check_recognizes_a_window_over_a_whole_series(rough):
+    lagged = rough.readings().select(F.lag("reading").over(Window.partitionBy(*SERIES).orderBy("step")))
+    assert WINDOW_OVER_A_WHOLE_SERIES.search(physical_plan(lagged))
 
 
 def test_unknown_statement_is_refused():
