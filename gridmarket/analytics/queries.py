@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from gridmarket.analytics import demand, energy, prices, requests
+from gridmarket.defaults import ENERGY_END, ENERGY_START
 from gridmarket.sources.catalog import ENERGY_REQUESTS
 from gridmarket.sources.folders import new_folder
 from gridmarket.sources.market import MarketData
@@ -10,7 +11,7 @@ from gridmarket.sources.market import MarketData
 
 def energy_by_interval(spark: SparkSession, data_dir: str) -> DataFrame:
     """Megawatt-hours per region and hour for the day of the standing request."""
-    return energy.energy_by_interval(MarketData(spark, data_dir).demand())
+    return energy.energy_by_interval(MarketData(spark, data_dir).around(ENERGY_START, ENERGY_END).demand())
 
 
 def energy_rollup(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,10 +16,11 @@ from gridmarket.plans import backfill, dashboard, extraction, forecasting, refre
 from gridmarket.quality.queries import validate_dispatch_rows
 from gridmarket.registry import all_queries
 from gridmarket.session import build_session
-from gridmarket.sources.catalog import FORECAST_LOG
+from gridmarket.sources.catalog import FORECAST_LOG, timed_table
 from gridmarket.sources.csv_files import CsvExport, write_csv
 from gridmarket.sources.folders import write_table
 from gridmarket.sources.market import MarketData
+from gridmarket.sources.monthly import save_table
 from gridmarket.streaming import ingest
 
 Job = Callable[[MarketData, argparse.Namespace], str]
@@ -44,14 +45,13 @@ def _extract(market: MarketData, arguments: argparse.Namespace) -> str:
 
 def _backfill(market: MarketData, arguments: argparse.Namespace) -> str:
     """Price and demand for the whole history as monthly CSV folders; resumes after a stop."""
-    prices, demand = (read(market.spark, market.data_dir) for read in (extraction.read_prices, extraction.read_demand))
-    rows_by_month = backfill.backfill(prices, demand, f"{arguments.output}/backfill")
+    rows_by_month = backfill.backfill(market.spark, market.data_dir, f"{arguments.output}/backfill")
     return "\n".join(f"{month}: {n_rows} rows" for month, n_rows in rows_by_month.items())
 
 
 def _refresh(market: MarketData, arguments: argparse.Namespace) -> str:
     """Bring the stored price and demand table up to date."""
-    days = refresh.refresh(market.price_rows(), market.demand_rows(), f"{arguments.output}/current")
+    days = refresh.refresh(market, f"{arguments.output}/current")
     return f"Wrote {len(days)} days to {arguments.output}/current"
 
 
@@ -61,6 +61,15 @@ def _ingest(market: MarketData, arguments: argparse.Namespace) -> str:
     return f"Loaded new reports into {arguments.output}/ingested"
 
 
+def _store(market: MarketData, arguments: argparse.Namespace) -> str:
+    """Save the dispatch tables by month, replacing the months they hold, as a data folder for the other jobs."""
+    lines = []
+    for name in ("DISPATCHPRICE", "DISPATCHREGIONSUM"):
+        report = save_table(market.table(timed_table(name)), f"{arguments.output}/store", name)
+        lines.append(f"{name}: saved {len(report.rows_by_month)} months, refused {report.n_refused} rows")
+    return "\n".join(lines)
+
+
 def _validate(market: MarketData, arguments: argparse.Namespace) -> str:
     """Split the dispatch tables into clean and quarantined rows."""
     counts = validate_dispatch_rows(market.spark, market.data_dir, f"{arguments.output}/validated")
@@ -73,7 +82,8 @@ def _energy(market: MarketData, arguments: argparse.Namespace) -> str:
     if arguments.network:
         networks = filter_values(networks, {"network": [arguments.network]})
     start, end = arguments.start or defaults.ENERGY_START, arguments.end or defaults.ENERGY_END
-    energy = energy_by_interval(market.demand(), arguments.interval, start, end, arguments.grouping, networks)
+    demand = market.around(start, end).demand()
+    energy = energy_by_interval(demand, arguments.interval, start, end, arguments.grouping, networks)
     return _describe(write_csv(energy.orderBy(energy.columns[:2]), f"{arguments.output}/energy"))
 
 
@@ -113,6 +123,7 @@ _JOBS: dict[str, Job] = {
     "backfill": _backfill,
     "refresh": _refresh,
     "ingest": _ingest,
+    "store": _store,
     "validate": _validate,
     "energy": _energy,
     "forecast": _forecast,

@@ -23,6 +23,7 @@ STEPS_PER_DAY = 24 * STEPS_PER_HOUR
 STEPS_PER_WEEK = 7 * STEPS_PER_DAY
 
 Moment = str | datetime
+Period = tuple[Moment, Moment]
 
 _ORIGIN = datetime(1, 1, 1)
 _MOMENT_TEXT = re.compile(r"(\d{4}/\d\d/\d\d |\d{4}-\d\d-\d\d[T ])\d\d:\d\d:\d\d", re.ASCII)
@@ -38,7 +39,7 @@ def parse_moment(moment: Moment) -> datetime:
 
 
 def instant(moment: Moment) -> Column:
-    """A zone-less literal, which Spark can push down to a Parquet scan."""
+    """A job parameter as a zone-less literal."""
     return F.expr(f"TIMESTAMP_NTZ '{parse_moment(moment).isoformat()}'")
 
 
@@ -92,6 +93,12 @@ def year_month(time: Column | str) -> Column:
     return F.year(time) * 100 + F.month(time)
 
 
+def in_months_of(period: Period) -> Column:
+    """Whether the partition ``ym`` is one of the months from the start of a period to its end."""
+    first, last = (100 * moment.year + moment.month for moment in map(parse_moment, period))
+    return F.col("ym").between(first, last)
+
+
 def month_name(time: Column | str) -> Column:
     """The month of a time or date as ``yyyy-MM``."""
     return F.left(as_column(time).cast("string"), F.lit(7))

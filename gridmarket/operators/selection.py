@@ -1,4 +1,4 @@
-"""Projections and filters. All of them reach the Parquet scan."""
+"""Projections and filters, written so that Spark pushes them down to the scan."""
 
 from collections.abc import Collection, Iterable, Mapping, Sequence
 from typing import Literal, get_args

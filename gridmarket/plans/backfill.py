@@ -7,11 +7,11 @@ from datetime import datetime
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from gridmarket.functions.clock import instant, year_month
+from gridmarket.functions.clock import year_month
 from gridmarket.operators.ordering import source_row
 from gridmarket.operators.readings import INTERVAL
 from gridmarket.operators.selection import exclude_intervention
-from gridmarket.plans.extraction import merge_price_demand
+from gridmarket.plans.extraction import merge_price_demand, read_demand, read_prices
 from gridmarket.sources.catalog import DISPATCH_PRICE
 from gridmarket.sources.csv_files import csv_writer, read_csv
 from gridmarket.sources.folders import exists, read_note, write_note
@@ -21,22 +21,18 @@ logger = logging.getLogger(__name__)
 _COLUMNS = (*INTERVAL, "rrp", "totaldemand")
 
 
-def backfill(
-    price_rows: DataFrame, demand_rows: DataFrame, output_dir: str, months_per_job: int = 12
-) -> dict[int, int]:
+def backfill(spark: SparkSession, data_dir: str, output_dir: str, months_per_job: int = 12) -> dict[int, int]:
     """Write ``<output_dir>/months/ym=<month>`` for each unfinished month, and return the row count of every month.
 
     A month is finished once its folder holds a note, which is written after its files. A folder without the note is
     replaced. ``months_per_job`` trades the work that a stop can lose against the number of scans.
     """
-    spark = price_rows.sparkSession
-    prices, demand = (exclude_intervention(rows).drop("intervention") for rows in (price_rows, demand_rows))
-    found = prices.select(year_month("settlementdate").alias("ym")).dropna().distinct()
+    found = read_prices(spark, data_dir).select(year_month("settlementdate").alias("ym")).distinct().dropna()
     notes = {row.ym: read_note(spark, _note_path(output_dir, row.ym)) for row in found.collect()}
     rows_by_month = {month: note["n_rows"] for month, note in notes.items() if note}
     pending = sorted(notes.keys() - rows_by_month.keys())
     for offset in range(0, len(pending), months_per_job):
-        written = _write_months(prices, demand, pending[offset : offset + months_per_job], output_dir)
+        written = _write_months(spark, data_dir, pending[offset : offset + months_per_job], output_dir)
         for month, n_rows in written.items():
             write_note(spark, _note_path(output_dir, month), {"n_rows": n_rows})
             logger.info("Wrote %d rows for month %d", n_rows, month)
@@ -51,12 +47,14 @@ def read_backfill(spark: SparkSession, output_dir: str) -> DataFrame:
     return read_csv(spark, path, schema) if exists(spark, path) else spark.createDataFrame([], schema)
 
 
-def _write_months(prices: DataFrame, demand: DataFrame, months: Sequence[int], output_dir: str) -> dict[int, int]:
-    time, ym = F.col("settlementdate"), F.col("ym")
-    first, last = (instant(datetime(*divmod(month, 100), 1)) for month in (months[0], months[-1]))
-    # The range is implied by the list of months, but only a range on the time itself reaches the Parquet scans.
-    in_range = (time >= first) & (time < last + F.expr("INTERVAL 1 MONTH"))
-    merged = merge_price_demand(prices, demand).withColumn("ym", year_month(time)).where(in_range & ym.isin(*months))
+def _write_months(spark: SparkSession, data_dir: str, months: Sequence[int], output_dir: str) -> dict[int, int]:
+    first, last = (datetime(*divmod(month, 100), day=1) for month in (months[0], months[-1]))
+    prices, demand = (
+        exclude_intervention(read(spark, data_dir, (first, last))).drop("intervention")
+        for read in (read_prices, read_demand)
+    )
+    ym = F.col("ym")
+    merged = merge_price_demand(prices, demand).withColumn("ym", year_month("settlementdate")).where(ym.isin(*months))
     ordered = merged.orderBy(ym, *INTERVAL, source_row(prices) + source_row(demand))
 
     written = Observation()

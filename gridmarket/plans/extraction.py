@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridmarket import defaults
-from gridmarket.functions.clock import Moment, parse_moment
+from gridmarket.functions.clock import Moment, Period, parse_moment
 from gridmarket.functions.numeric import nan_to_null
 from gridmarket.operators.joins import join_on_interval
 from gridmarket.operators.ordering import sort_series, source_row
@@ -52,24 +52,24 @@ class Scope:
 DEFAULT_SCOPE = Scope()
 
 
-def read_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_prices(spark: SparkSession, data_dir: str, period: Period | None = None) -> DataFrame:
     """The columns of the price table that the extraction needs."""
-    return read_table(spark, data_dir, DISPATCH_PRICE, [*INTERVAL, "rrp", "intervention"])
+    return read_table(spark, data_dir, DISPATCH_PRICE, [*INTERVAL, "rrp", "intervention"], period)
 
 
-def read_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_demand(spark: SparkSession, data_dir: str, period: Period | None = None) -> DataFrame:
     """The columns of the demand table that the extraction needs."""
-    return read_table(spark, data_dir, DISPATCH_REGIONSUM, [*INTERVAL, "totaldemand", "intervention"])
+    return read_table(spark, data_dir, DISPATCH_REGIONSUM, [*INTERVAL, "totaldemand", "intervention"], period)
 
 
 def prices_in_scope(spark: SparkSession, data_dir: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
     """Five-minute regional prices for a period, without intervention runs."""
-    return scope.select(read_prices(spark, data_dir), "rrp")
+    return scope.select(read_prices(spark, data_dir, (scope.start, scope.end)), "rrp")
 
 
 def demand_in_scope(spark: SparkSession, data_dir: str, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
     """Five-minute regional demand for a period, without intervention runs."""
-    return scope.select(read_demand(spark, data_dir), "totaldemand")
+    return scope.select(read_demand(spark, data_dir, (scope.start, scope.end)), "totaldemand")
 
 
 def merge_price_demand(prices: DataFrame, demand: DataFrame) -> DataFrame:

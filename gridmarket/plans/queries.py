@@ -16,7 +16,7 @@ def price_demand(spark: SparkSession, data_dir: str) -> DataFrame:
 def price_demand_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows of the monthly price and demand CSV folders for the whole history."""
     output_dir = new_folder(spark, "backfill")
-    backfill.backfill(extraction.read_prices(spark, data_dir), extraction.read_demand(spark, data_dir), output_dir)
+    backfill.backfill(spark, data_dir, output_dir)
     return backfill.read_backfill(spark, output_dir)
 
 

@@ -1,16 +1,16 @@
 """The scheduled run: keep a stored price and demand table current by rebuilding only the days that changed."""
 
 import logging
-from collections.abc import Collection
 from datetime import date, datetime, time, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridmarket.functions.clock import instant, market_day
+from gridmarket.functions.clock import Moment, instant, market_day
 from gridmarket.operators.readings import METRIC_COLUMNS, paired_readings, with_both_readings
-from gridmarket.operators.selection import exclude_intervention, filter_time_range
+from gridmarket.operators.selection import exclude_intervention
 from gridmarket.sources.folders import read_note, replace_partitions, write_note
+from gridmarket.sources.market import MarketData
 
 logger = logging.getLogger(__name__)
 
@@ -19,35 +19,37 @@ _SCHEMA = (
 )
 
 
-def refresh(price_rows: DataFrame, demand_rows: DataFrame, store_dir: str) -> list[date]:
-    """Bring the table under ``store_dir`` up to date, and return the market days that were written.
+def refresh(market: MarketData, store_dir: str, published_by: Moment | None = None) -> list[date]:
+    """Bring the table under ``store_dir`` up to date, or up to ``published_by``, and return the days written.
 
     The first run loads everything. Each run then notes the latest ``lastchanged`` it saw in each table, and the next
     rebuilds the days with rows published after that, marking them ``rebuilt``. The note is written last, so a run that
-    stops is simply done again. A row must reach its table no later than rows with a later ``lastchanged``; one that
-    does not is picked up only when its day is next touched.
+    stops is simply done again. A row must reach its table before the run that passes its ``lastchanged``; where rows
+    arrive out of order, let ``published_by`` lag behind the clock by that much.
     """
-    spark = price_rows.sparkSession
     note_path = f"{store_dir}/loaded_through.json"
-    note = read_note(spark, note_path)
+    note = read_note(market.spark, note_path)
     is_first_run = note is None
     marks = note or dict.fromkeys(METRIC_COLUMNS, datetime.min.isoformat())
 
     days: set[date] = set()
-    for metric, rows in zip(METRIC_COLUMNS, (price_rows, demand_rows)):
+    for metric, rows in zip(METRIC_COLUMNS, _published(market, published_by)):
         changes = _latest_change_by_day(rows, None if is_first_run else marks[metric])
         days |= changes.keys()
         if any(changes.values()):
             marks[metric] = max(filter(None, changes.values())).isoformat()
 
-    if not is_first_run:
-        if not days:
-            return []
-        price_rows, demand_rows = _on_days(price_rows, days), _on_days(demand_rows, days)
-    merged = with_both_readings(paired_readings(price_rows, demand_rows)).drop("step")
+    if is_first_run:
+        feeds = _published(market, published_by)
+    elif days:
+        months = market.around(*(datetime.combine(day, time.min) for day in (min(days), max(days) + timedelta(days=1))))
+        feeds = [rows.where(market_day("settlementdate").isin(*days)) for rows in _published(months, published_by)]
+    else:
+        return []
+    merged = with_both_readings(paired_readings(*feeds)).drop("step")
     dated = merged.withColumns({"rebuilt": F.lit(not is_first_run), "market_day": market_day("settlementdate")})
     replace_partitions(dated, f"{store_dir}/rows", "market_day")
-    write_note(spark, note_path, marks)
+    write_note(market.spark, note_path, marks)
     logger.info("Wrote %d days to %s", len(days), store_dir)
     return sorted(days)
 
@@ -58,13 +60,15 @@ def read_refreshed(spark: SparkSession, store_dir: str) -> DataFrame:
     return stored.select("settlementdate", "regionid", "rrp", "totaldemand", "market_day", "rebuilt")
 
 
+def _published(market: MarketData, published_by: Moment | None) -> list[DataFrame]:
+    feeds = [market.price_rows(), market.demand_rows()]
+    if published_by is None:
+        return feeds
+    return [rows.where(F.isnull("lastchanged") | (F.col("lastchanged") <= instant(published_by))) for rows in feeds]
+
+
 def _latest_change_by_day(rows: DataFrame, mark: str | None) -> dict[date, datetime | None]:
     rows = exclude_intervention(rows).where(F.col("settlementdate").isNotNull())
     if mark:
         rows = rows.where(F.col("lastchanged") > instant(datetime.fromisoformat(mark)))
     return dict(rows.groupBy(market_day("settlementdate")).agg(F.max("lastchanged")).collect())
-
-
-def _on_days(rows: DataFrame, days: Collection[date]) -> DataFrame:
-    start, end = (datetime.combine(day, time.min) for day in (min(days), max(days) + timedelta(days=1)))
-    return filter_time_range(rows, start, end).where(market_day("settlementdate").isin(*days))

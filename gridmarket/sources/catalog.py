@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from gridmarket.functions.clock import Period, in_months_of
 from gridmarket.sources.folders import file_stream
 
 _TIME, _TEXT, _NUMBER = T.TimestampNTZType(), T.StringType(), T.DoubleType()
@@ -139,17 +140,24 @@ def timed_table(market_name: str) -> Table:
     return TIMED_TABLES[market_name]
 
 
-def read_table(spark: SparkSession, data_dir: str, table: Table, columns: Sequence[str] | None = None) -> DataFrame:
-    """Read a table with its declared schema.
+def read_table(
+    spark: SparkSession, data_dir: str, table: Table, columns: Sequence[str] | None = None, period: Period | None = None
+) -> DataFrame:
+    """Read a table with its declared schema. That alone would turn a missing column into nulls, so it is checked first.
 
-    A declared schema alone would turn a missing column into nulls, so the stored footer is checked first.
+    If the table is stored by month, only the months of ``period`` are opened; the caller still filters the rows. Large
+    tables should be stored that way, because Spark cannot skip Parquet row groups by a zone-less time.
     """
-    path = table.path(data_dir)
+    path, schema = table.path(data_dir), table.schema(columns)
     table.check(spark.read.parquet(path).schema, columns)
-    return spark.read.schema(table.schema(columns)).parquet(path)
+    rows = spark.read.schema(schema).parquet(path)
+    if period and "ym" in rows.columns:
+        rows = rows.where(in_months_of(period))
+    return rows.select(*schema.names)
 
 
 def read_feed(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
-    """Read a table, with its declared schema, as a stream of the files added to it."""
+    """Read a table, with its declared schema, as a stream of the files added to it, in any subfolder."""
+    reader = file_stream(spark).schema(table.schema()).option("recursiveFileLookup", True)
     # A file stream refuses the plain path of a single file, but takes a pattern that matches a file or a folder.
-    return file_stream(spark).schema(table.schema()).parquet(f"{data_dir}/{{{table.name}.parquet}}")
+    return reader.parquet(f"{data_dir}/{{{table.name}.parquet}}")

@@ -1,9 +1,10 @@
 """One data folder, opened as the frames that the jobs work on."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 
+from gridmarket.functions.clock import Moment, Period
 from gridmarket.operators import readings
 from gridmarket.sources import catalog
 from gridmarket.sources.landing import archived_lines
@@ -17,10 +18,15 @@ class MarketData:
 
     spark: SparkSession
     data_dir: str
+    period: Period | None = None
+
+    def around(self, start: Moment, end: Moment) -> "MarketData":
+        """The same tables, but of those stored by month, only the months that a period touches."""
+        return replace(self, period=(start, end))
 
     def table(self, table: catalog.Table, *columns: str) -> DataFrame:
         """A table as stored, with all its declared columns or the given ones."""
-        return catalog.read_table(self.spark, self.data_dir, table, columns)
+        return catalog.read_table(self.spark, self.data_dir, table, columns, self.period)
 
     def price_rows(self) -> DataFrame:
         """Every published price row."""

@@ -1,4 +1,7 @@
-"""A store of named tables with one Parquet folder per month, so that saves and scans touch only the months at hand."""
+"""A store of named tables with one Parquet folder per month, so that saves and scans touch only the months at hand.
+
+A store is also a data folder, and the jobs that work on a period open only its months.
+"""
 
 import logging
 from collections.abc import Collection, Mapping, Sequence
@@ -7,7 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridmarket.functions.clock import MICROSECOND, Moment, parse_moment, year_month
+from gridmarket.functions.clock import MICROSECOND, Moment, in_months_of, parse_moment, year_month
 from gridmarket.operators.selection import Closed, filter_time_range, filter_values, select_columns
 from gridmarket.sources.catalog import timed_table
 from gridmarket.sources.folders import replace_partitions
@@ -30,15 +33,15 @@ def save_table(rows: DataFrame, store_dir: str, table_name: str) -> SaveReport:
     dated = rows.select(*table.columns, year_month(table.time_column).alias("ym"))
     rows_by_month = dict(dated.groupBy("ym").count().collect())
     n_refused = rows_by_month.pop(None, 0)
-    replace_partitions(dated.where(F.col(table.time_column).isNotNull()), f"{store_dir}/{table_name}", "ym")
+    replace_partitions(dated.where(F.col(table.time_column).isNotNull()), table.path(store_dir), "ym")
     logger.info("Saved %d months of %s; refused %d rows without a time", len(rows_by_month), table_name, n_refused)
     return SaveReport(rows_by_month, n_refused)
 
 
 def load_table(spark: SparkSession, store_dir: str, table_name: str) -> DataFrame:
     """All rows of a stored table, with their month as ``ym``."""
-    schema = timed_table(table_name).schema().add("ym", "integer")
-    return spark.read.schema(schema).parquet(f"{store_dir}/{table_name}")
+    table = timed_table(table_name)
+    return spark.read.schema(table.schema().add("ym", "integer")).parquet(table.path(store_dir))
 
 
 def scan_table(
@@ -56,10 +59,7 @@ def scan_table(
     ``allowed`` maps columns, returned or not, to the values they may have. ``closed`` names the included ends.
     """
     table = timed_table(table_name)
-    first, last = parse_moment(start), parse_moment(end)
-    if closed in ("left", "neither"):
-        last -= MICROSECOND
-    in_months = F.col("ym").between(first.year * 100 + first.month, last.year * 100 + last.month)
-    rows = load_table(spark, store_dir, table_name).where(in_months)
+    last = parse_moment(end) - MICROSECOND if closed in ("left", "neither") else end
+    rows = load_table(spark, store_dir, table_name).where(in_months_of((start, last)))
     rows = filter_values(filter_time_range(rows, start, end, table.time_column, closed), allowed or {})
     return select_columns(rows, columns or list(table.columns))

@@ -51,6 +51,7 @@ def test_energy_of_one_network_by_the_day(run, tmp_path):
         ("backfill", r"202501: \d+ rows"),
         ("refresh", r"Wrote \d+ days"),
         ("ingest", "Loaded new reports"),
+        ("store", "DISPATCHPRICE: saved 8 months, refused 3 rows"),
         ("validate", "dispatch_price null_time: 3 rows"),
         ("forecast", r"scored \d+ series"),
         ("dashboard", r"Wrote \d+ rows"),

@@ -140,7 +140,6 @@ def test_an_export_never_replaces_other_files(rough, tmp_path):
 
 
 def test_backfill_skips_finished_months_and_redoes_half_written_ones(spark, rough_dir, tmp_path, monkeypatch):
-    inputs = extraction.read_prices(spark, rough_dir), extraction.read_demand(spark, rough_dir)
     write_note = backfill.write_note
 
     def stop_at_october(session, path, note):
@@ -150,10 +149,10 @@ def test_backfill_skips_finished_months_and_redoes_half_written_ones(spark, roug
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(backfill, "write_note", stop_at_october)
-        backfill.backfill(*inputs, str(tmp_path), months_per_job=4)
+        backfill.backfill(spark, rough_dir, str(tmp_path), months_per_job=4)
     finished, half_written = (data_files(tmp_path / "months" / f"ym={month}") for month in (202401, 202410))
 
-    rows_by_month = backfill.backfill(*inputs, str(tmp_path))
+    rows_by_month = backfill.backfill(spark, rough_dir, str(tmp_path))
     expected = run_statement(statement("price_demand_backfill"), rough_dir)
     assert finished and finished <= data_files(tmp_path)
     assert half_written and not half_written & data_files(tmp_path)
@@ -162,9 +161,8 @@ def test_backfill_skips_finished_months_and_redoes_half_written_ones(spark, roug
 
 
 def test_backfilled_months_are_in_order(spark, tmp_path):
-    inputs = (read(spark, supplied("sf0.001")) for read in (extraction.read_prices, extraction.read_demand))
     with session_settings(spark, UNMERGED_PARTITIONS):
-        rows_by_month = backfill.backfill(*inputs, str(tmp_path))
+        rows_by_month = backfill.backfill(spark, supplied("sf0.001"), str(tmp_path))
     for month, n_rows in rows_by_month.items():
         headers, lines = csv_lines(tmp_path / "months" / f"ym={month}")
         keys = [line.split(",")[:2] for line in lines]

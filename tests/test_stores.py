@@ -7,12 +7,15 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from gridmarket.functions.clock import instant
 from gridmarket.plans import refresh, upserts
 from gridmarket.quality.validation import validate_table
+from gridmarket.registry import all_queries
 from gridmarket.sources import folders, keyed, monthly
 from gridmarket.sources.catalog import DISPATCH_PRICE, DISPATCH_REGIONSUM, FORECAST_LOG, SchemaError, read_table
-from tests.support import assert_same_rows, data_files, run_sql
+from gridmarket.sources.market import MarketData
+from gridmarket.statements import statement
+from tests.rough_market import rough_tables, write_market
+from tests.support import assert_same_rows, data_files, run_sql, run_statement
 
 DECEMBER, JANUARY, FEBRUARY = datetime(2024, 12, 31, 23, 55), datetime(2025, 1, 1), datetime(2025, 2, 1)
 
@@ -34,19 +37,19 @@ def interrupt(*_):
 def test_a_save_replaces_only_the_months_supplied(spark, tmp_path):
     first = price_frame(spark, [(DECEMBER, 1.0, "FIRM"), (JANUARY, 2.0, "FIRM"), (None, 3.0, "FIRM")])
     assert monthly.save_table(first, str(tmp_path), "DISPATCHPRICE") == monthly.SaveReport({202412: 1, 202501: 1}, 1)
-    december_files = data_files(tmp_path / "DISPATCHPRICE" / "ym=202412")
+    december_files = data_files(tmp_path / "dispatch_price.parquet" / "ym=202412")
     for _ in range(2):
         monthly.save_table(price_frame(spark, [(JANUARY, 4.0, "FIRM")] * 2), str(tmp_path), "DISPATCHPRICE")
     stored = monthly.load_table(spark, str(tmp_path), "DISPATCHPRICE").collect()
     assert sorted((row.ym, row.rrp) for row in stored) == [(202412, 1.0), (202501, 4.0), (202501, 4.0)]
-    assert december_files == data_files(tmp_path / "DISPATCHPRICE" / "ym=202412")
+    assert december_files == data_files(tmp_path / "dispatch_price.parquet" / "ym=202412")
 
 
 def test_a_scan_opens_no_month_outside_its_period(spark, tmp_path):
     rows = [(DECEMBER, 1.0, "FIRM"), (JANUARY, 2.0, "FIRM"), (JANUARY, 3.0, None), (FEBRUARY, 4.0, "FIRM")]
     monthly.save_table(price_frame(spark, rows), str(tmp_path), "DISPATCHPRICE")
     for month in (202412, 202502):
-        for path in data_files(tmp_path / "DISPATCHPRICE" / f"ym={month}"):
+        for path in data_files(tmp_path / "dispatch_price.parquet" / f"ym={month}"):
             # Corrupted on purpose, so that opening the file would fail the scan.
             path.write_text("not Parquet")
     scanned = monthly.scan_table(
@@ -60,6 +63,20 @@ def test_a_scan_opens_no_month_outside_its_period(spark, tmp_path):
         monthly.scan_table(spark, str(tmp_path), "DISPATCHPRICE", JANUARY, FEBRUARY, ["price"])
 
 
+def test_jobs_run_on_a_monthly_store_and_open_only_their_months(spark, rough, tmp_path):
+    def check(*names):
+        for name in names:
+            assert_same_rows(all_queries()[name](spark, str(tmp_path)), run_statement(statement(name), rough.data_dir))
+
+    monthly.save_table(rough.table(DISPATCH_PRICE), str(tmp_path), "DISPATCHPRICE")
+    monthly.save_table(rough.table(DISPATCH_REGIONSUM), str(tmp_path), "DISPATCHREGIONSUM")
+    check("price_demand_backfill", "series_gaps", "stream_price_demand")
+    for path in tmp_path.glob("*/ym=202412/part-*"):
+        # Corrupted on purpose, so that opening the file would fail the job.
+        path.write_text("not Parquet")
+    check("price_demand", "energy_by_interval")
+
+
 @pytest.mark.parametrize("order", list(permutations(["old", "new"])))
 def test_the_newest_demand_row_wins_in_any_order_even_if_null(spark, tmp_path, order):
     deliveries = {
@@ -111,19 +128,17 @@ def test_the_forecast_store_holds_the_freshest_usable_forecasts(spark, rough, tm
 
 
 def test_refresh_rebuilds_only_touched_days_and_survives_a_stop(spark, rough, tmp_path, monkeypatch):
-    feeds = rough.price_rows(), rough.demand_rows()
-    # The demand feed lags half a day behind the price feed.
-    snapshots = [
-        rows.where(F.isnull("lastchanged") | (F.col("lastchanged") <= instant(published)))
-        for rows, published in zip(feeds, ["2025-01-01 12:00:00", "2024-12-31 23:00:00"])
-    ]
-    refresh.refresh(*snapshots, str(tmp_path))
+    # In the first run, the demand feed lags half a day behind the price feed.
+    tables = rough_tables()
+    tables["dispatch_regionsum"] = [row for row in tables["dispatch_regionsum"] if (row[-1] or DECEMBER) <= DECEMBER]
+    lagging = MarketData(spark, write_market(tmp_path / "lagging", tables))
+    refresh.refresh(lagging, str(tmp_path), published_by="2025-01-01 12:00:00")
     first_files = data_files(tmp_path)
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(refresh, "write_note", interrupt)
-        refresh.refresh(*feeds, str(tmp_path))
-    touched = refresh.refresh(*feeds, str(tmp_path))
+        refresh.refresh(rough, str(tmp_path))
+    touched = refresh.refresh(rough, str(tmp_path))
 
     stored = refresh.read_refreshed(spark, str(tmp_path))
     full_rebuild = "SELECT settlementdate, regionid, rrp, totaldemand, market_day FROM paired_readings"
@@ -133,7 +148,7 @@ def test_refresh_rebuilds_only_touched_days_and_survives_a_stop(spark, rough, tm
     assert all(row.rebuilt == (row.market_day in touched) for row in stored.collect())
     untouched = {path for path in first_files if date.fromisoformat(path.parent.name[-10:]) not in touched}
     assert untouched and untouched == first_files & data_files(tmp_path)
-    assert refresh.refresh(*feeds, str(tmp_path)) == []
+    assert refresh.refresh(rough, str(tmp_path)) == []
 
 
 def test_validation_writes_every_row_exactly_once(spark, rough, tmp_path):
