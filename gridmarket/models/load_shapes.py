@@ -10,11 +10,14 @@ from pyspark.sql import functions as F
 
 from gridmarket.functions.clock import STEPS_PER_DAY, STEPS_PER_HOUR, market_day
 from gridmarket.functions.columns import ordered_list
-from gridmarket.functions.numeric import whole_div
+from gridmarket.functions.numeric import is_finite, whole_div
 from gridmarket.operators.readings import REGION
 from gridmarket.sources.folders import materialize
 
 _HOURS = 24
+_MAX_ITERATIONS = 300
+# Shapes closer than this differ only by floating-point noise.
+_LEAST_DISTANCE = 1e-9
 
 Centres = Sequence[Sequence[float]]
 
@@ -27,7 +30,7 @@ def daily_shapes(demand: DataFrame) -> DataFrame:
         .agg(F.avg("reading").alias("mean"))
         .groupBy(*REGION, "market_day")
         .agg(F.avg("mean").alias("day_mean"), ordered_list("mean", "hour").alias("shape"))
-        .where((F.size("shape") == _HOURS) & (F.col("day_mean") > 0))
+        .where((F.size("shape") == _HOURS) & (F.col("day_mean") > 0) & is_finite("day_mean"))
         .withColumn("shape", F.transform("shape", lambda mean: mean / F.col("day_mean")))
     )
 
@@ -54,7 +57,7 @@ def _settle(shapes: DataFrame, centres: Centres, k: int, tolerance: float) -> tu
 
     Spark ML may stop early or with fewer than ``k`` clusters. A missing one is started at the worst-fitted shape.
     """
-    while True:
+    for _ in range(_MAX_ITERATIONS):
         clusters = (
             shapes.select("shape", F.inline(F.array(_nearest(centres))))
             .groupBy("cluster_id")
@@ -68,12 +71,13 @@ def _settle(shapes: DataFrame, centres: Centres, k: int, tolerance: float) -> tu
         outermost = max((cluster.outermost for cluster in clusters), default=None)
         if outermost is None:
             return centres, centres
-        if len(means) < k and outermost.distance > 1e-12:
+        if len(means) < k and outermost.distance > _LEAST_DISTANCE:
             centres = [*means, outermost.shape]
         elif len(means) == len(centres) and max(map(math.dist, means, centres)) <= tolerance:
             return centres, means
         else:
             centres = means
+    raise RuntimeError(f"The clusters did not settle within {_MAX_ITERATIONS} iterations")
 
 
 def _as_array(centres: Centres) -> Column:

@@ -17,7 +17,8 @@ BLOCK_STEPS = 4 * STEPS_PER_WEEK
 
 def in_block(keys: Sequence[str]) -> WindowSpec:
     """The window over one block of one series, in time order."""
-    return Window.partitionBy(*keys, "block").orderBy("step")
+    # Keys run from coarse to fine. With the finest first, most comparisons of the sort end at its first column.
+    return Window.partitionBy(*reversed(keys), "block").orderBy("step")
 
 
 def value_at(value: Column | str, offset: int, keys: Sequence[str]) -> Column:

@@ -58,7 +58,7 @@ def current_readings(rows: DataFrame, value: str, keys: Sequence[str] = REGION)
 
 def metric_readings(price_rows: DataFrame, demand_rows: DataFrame) -> DataFrame:
     """The series frame of both metrics, keyed by ``SERIES``."""
-    return current_readings(stack_metrics(price_rows, demand_rows), "reading", SERIES)
+    return current_readings(stack_metrics(price_rows, demand_rows), "reading", [*REGION, "metric"])
 
 
 def paired_readings(price_rows: DataFrame, demand_rows: DataFrame) -> DataFrame:

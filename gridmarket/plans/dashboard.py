@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridmarket.evaluation.forecasts import is_usable_forecast
-from gridmarket.operators.readings import SERIES
+from gridmarket.operators.readings import INTERVAL
 from gridmarket.sources.csv_files import CsvExport, write_csv
 
-_KEY = ["settlementdate", *SERIES]
+_KEY = [*INTERVAL, "metric"]
 
 
 def freshest_forecasts(log: DataFrame) -> DataFrame:

@@ -104,7 +104,7 @@ def write_rows(path: Path, table: catalog.Table, rows: list[tuple]) -> None:
     """Write one Parquet file with a table's declared schema."""
     path.parent.mkdir(parents=True, exist_ok=True)
     records = [dict(zip(table.columns, row, strict=True)) for row in rows]
-    pq.write_table(pa.Table.from_pylist(records, to_arrow_schema(table.schema())), path)
+    pq.write_table(pa.Table.from_pylist(records, to_arrow_schema(table.schema())), path, row_group_size=2000)
 
 
 def write_reports(folder: Path, reports: dict[str, list[str]]) -> str:
