@@ -11,7 +11,8 @@ from gridmarket.streaming.sink import read_appended, start_appending
 from gridmarket.streaming.versions import publication_order, track_versions
 
 _SPAN_STEPS = 6 * STEPS_PER_HOUR
-_TOTALS = "network string, revision long, energy_mwh double, n_readings long"
+_TOTALS = "energy_mwh double, n_readings long"
+_CHANGES = f"network string, interval_start timestamp_ntz, revision long, {_TOTALS}"
 
 
 def start(demand_feed: DataFrame, networks: DataFrame, store_dir: str, every: str | None = None) -> StreamingQuery:
@@ -23,13 +24,13 @@ def start(demand_feed: DataFrame, networks: DataFrame, store_dir: str, every: st
     versions = registered.withColumns(
         {"span": bucket_start("step", _SPAN_STEPS), "source": F.xxhash64("regionid"), "published": publication_order()}
     )
-    changes = track_versions(versions, ["span", "network"], _changed_hours, f"span long, step long, {_TOTALS}")
+    changes = track_versions(versions, ["span", "network"], _changed_hours, f"step long, {_TOTALS}")
     return start_appending(changes.withColumn("interval_start", time_of("step")).drop("span", "step"), store_dir, every)
 
 
 def read(spark: SparkSession, store_dir: str) -> DataFrame:
     """One row per network and hour with a reading."""
-    changes = read_appended(spark, store_dir, f"interval_start timestamp_ntz, {_TOTALS}")
+    changes = read_appended(spark, store_dir, _CHANGES)
     latest = [F.max_by(name, "revision").alias(name) for name in ("energy_mwh", "n_readings")]
     return changes.groupBy("network", "interval_start").agg(*latest)
 

@@ -7,12 +7,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from gridmarket.functions.clock import STEPS_PER_DAY, time_of
 from gridmarket.functions.columns import all_present
-from gridmarket.functions.numeric import whole_div
+from gridmarket.functions.numeric import nan_to_null, whole_div
 from gridmarket.operators.readings import INTERVAL, METRIC_COLUMNS, stack_metrics, usable_versions
 from gridmarket.streaming.sink import read_appended, start_appending
 from gridmarket.streaming.versions import publication_order, track_versions
 
-_VALUES = "regionid string, revision long, rrp double, totaldemand double"
+_VALUES = "rrp double, totaldemand double"
+_CHANGES = f"settlementdate timestamp_ntz, regionid string, revision long, {_VALUES}"
 
 
 def start(price_feed: DataFrame, demand_feed: DataFrame, store_dir: str, every: str | None = None) -> StreamingQuery:
@@ -27,13 +28,15 @@ def start(price_feed: DataFrame, demand_feed: DataFrame, store_dir: str, every:
             "published": publication_order(),
         }
     )
-    changes = track_versions(versions, ["day", "regionid"], _changed_intervals, f"day long, step long, {_VALUES}")
-    return start_appending(changes.withColumn("settlementdate", time_of("step")).drop("day", "step"), store_dir, every)
+    changes = track_versions(versions, ["day", "regionid"], _changed_intervals, f"step long, {_VALUES}")
+    values = [nan_to_null(name).alias(name) for name in METRIC_COLUMNS.values()]
+    rows = changes.select(time_of("step").alias("settlementdate"), "regionid", "revision", *values)
+    return start_appending(rows, store_dir, every)
 
 
 def read(spark: SparkSession, store_dir: str) -> DataFrame:
     """One row per region and interval with a reading; ``is_matched`` once both have come."""
-    changes = read_appended(spark, store_dir, f"settlementdate timestamp_ntz, {_VALUES}")
+    changes = read_appended(spark, store_dir, _CHANGES)
     values = METRIC_COLUMNS.values()
     current = changes.groupBy(*INTERVAL).agg(*(F.max_by(name, "revision").alias(name) for name in values))
     return current.withColumn("is_matched", all_present(*values))

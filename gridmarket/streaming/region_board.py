@@ -10,7 +10,8 @@ from gridmarket.operators.readings import REGION, usable_versions
 from gridmarket.streaming.sink import read_appended, start_appending
 from gridmarket.streaming.versions import latest_revision, publication_order, track_versions
 
-_ENTRIES = "regionid string, revision long, age int, step long, reading double"
+_ENTRIES = "age long, step long, reading double"
+_CHANGES = f"regionid string, revision long, {_ENTRIES}"
 
 
 def start(price_feed: DataFrame, store_dir: str, every: str | None = None) -> StreamingQuery:
@@ -21,7 +22,7 @@ def start(price_feed: DataFrame, store_dir: str, every: str | None = None) -> St
 
 def read(spark: SparkSession, store_dir: str) -> DataFrame:
     """One row per region with a price."""
-    entries = latest_revision(read_appended(spark, store_dir, _ENTRIES), REGION)
+    entries = latest_revision(read_appended(spark, store_dir, _CHANGES), REGION)
     columns = [
         F.max(F.when(F.col("age") == age, value)).alias(f"{place}_{name}")
         for age, place in enumerate(("latest", "previous"))

@@ -21,7 +21,8 @@ from gridmarket.streaming.versions import latest_revision, track_versions
 _LONGEST_LULL = timedelta(minutes=30) // MICROSECOND
 _DAY = timedelta(days=1) // MICROSECOND
 _REGION_DAY = ("day", "regionid")
-_EPISODES = "day long, regionid string, revision long, first long, last long, n_intervals long, peak_rrp double"
+_EPISODES = "first long, last long, n_intervals long, peak_rrp double"
+_CHANGES = f"day long, regionid string, revision long, {_EPISODES}"
 
 
 def start(
@@ -42,7 +43,7 @@ def start(
 
 def read(spark: SparkSession, store_dir: str) -> DataFrame:
     """One row per episode, with those that run over midnight united."""
-    pieces = latest_revision(read_appended(spark, store_dir, _EPISODES), _REGION_DAY)
+    pieces = latest_revision(read_appended(spark, store_dir, _CHANGES), _REGION_DAY)
     episodes = stitch_spans(pieces, REGION, {"n_intervals": F.sum, "peak_rrp": F.max}, _LONGEST_LULL, _DAY)
     return episodes.select(
         *REGION,

@@ -7,7 +7,8 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.streaming.state import GroupState
+from pyspark.sql.types import StructType
 
 from gridmarket.functions.clock import MICROSECOND, step_of
 
@@ -26,14 +27,14 @@ def publication_order() -> Column:
 
 
 def track_versions(
-    versions: DataFrame, keys: Sequence[str], describe: Describe, schema: str, keep_newest: int | None = None
+    versions: DataFrame, keys: Sequence[str], describe: Describe, columns: str, keep_newest: int | None = None
 ) -> DataFrame:
     """Emit rows for each group that a micro-batch changes.
 
     ``versions`` has the keys, ``step``, ``source``, ``published`` and ``reading``. The state of a group is its standing
     versions, so either the keys must bound it, as a region and a day do, or ``keep_newest`` must. ``describe`` gets
-    those versions in step order and a mask of the ones that changed, and returns columns. They are emitted with the
-    keys and a ``revision`` that counts the group's changes. Repeats and outdated versions emit nothing.
+    those versions in step order and a mask of the ones that changed, and returns the ``columns``. They are emitted
+    with the keys and a ``revision`` that counts the group's changes. Repeats and outdated versions emit nothing.
 
     Spark does no partial aggregation for custom state. Each task therefore first settles its own rows and packs them
     into one value per group, so a flood of versions for one group never reaches that group's task.
@@ -59,11 +60,18 @@ def track_versions(
             standing, is_changed = both[winners], np.append(np.ones(len(arrived), bool), is_changed)[winners]
         if is_changed.any():
             state.update((revision + 1, standing.tobytes()))
-            yield pd.DataFrame({**dict(zip(keys, key)), "revision": revision + 1, **describe(standing, is_changed)})
-
-    packed_schema = f"{versions.select(*keys).schema.toDDL()}, versions binary"
-    groups = versions.select(*keys, *_VERSION.names).mapInPandas(pack, packed_schema).groupBy(*keys)
-    return groups.applyInPandasWithState(update, schema, _STATE, "append", GroupStateTimeout.NoTimeout)
+            yield pd.DataFrame([{**dict(zip(keys, key)), "revision": revision + 1, **describe(standing, is_changed)}])
+
+    # Rows are costly to pass out of a stateful function, so each group returns one row of arrays.
+    described, key_schema = StructType.fromDDL(columns), versions.select(*keys).schema.toDDL()
+    array_schema = ", ".join(f"{field.name} array<{field.dataType.simpleString()}>" for field in described)
+    return (
+        versions.select(*keys, *_VERSION.names)
+        .mapInPandas(pack, f"{key_schema}, versions binary")
+        .groupBy(*keys)
+        .applyInPandasWithState(update, f"{key_schema}, revision long, {array_schema}", _STATE, "append", "NoTimeout")
+        .select(*keys, "revision", F.inline(F.arrays_zip(*described.names)))
+    )
 
 
 def latest_revision(changes: DataFrame, keys: Sequence[str]) -> DataFrame:
