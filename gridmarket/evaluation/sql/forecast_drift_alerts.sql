@@ -1,5 +1,7 @@
 WITH days AS (
-    SELECT model_name, metric, regionid, market_day, count(*) AS n, sum(miss) AS total FROM scored_forecasts GROUP BY ALL
+    SELECT model_name, metric, regionid, market_day, count(*) AS n, sum(miss) AS total
+    FROM scored_forecasts
+    GROUP BY ALL
 )
 SELECT model_name, metric, regionid, own.market_day, own.n AS n_scored, own.total / own.n AS mae,
        CAST(sum(earlier.n) AS BIGINT) AS n_prior, sum(earlier.total) / sum(earlier.n) AS prior_mae

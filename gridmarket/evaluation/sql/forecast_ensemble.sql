@@ -10,6 +10,7 @@ WITH weights AS (
         PARTITION BY model_name, metric, regionid, issued_at, settlementdate ORDER BY run_id DESC, predicted DESC
     ) = 1
 )
-SELECT metric, regionid, issued_at, settlementdate, sum(weight * predicted) / sum(weight) AS blended, count(*) AS n_models
+SELECT metric, regionid, issued_at, settlementdate, sum(weight * predicted) / sum(weight) AS blended,
+       count(*) AS n_models
 FROM kept JOIN weights USING (model_name, metric, regionid)
 GROUP BY ALL

@@ -4,7 +4,7 @@ A region's model has two parts. Its *profile* is its usual demand at each time o
 Its *weights* say how much of the departure from that profile, as seen up to midnight, lasts into the next day.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridmarket.defaults import TRAINING_CUTOFF
@@ -17,6 +17,7 @@ from gridmarket.functions.clock import (
     bucket_start,
     instant,
     is_weekend,
+    step_number,
     time_of,
 )
 from gridmarket.functions.columns import all_present
@@ -54,7 +55,7 @@ def train(history: DataFrame, model_dir: str, min_readings: int = STEPS_PER_DAY)
 def predict(demand: DataFrame, model_dir: str, after: Moment) -> DataFrame:
     """Apply the stored models to each reading after ``after`` that has one 24 hours earlier (``baseline``)."""
     profiles, weights = (demand.sparkSession.read.parquet(f"{model_dir}/{part}") for part in ("profiles", "weights"))
-    recent = demand.where(F.col("settlementdate") > instant(after) - F.expr("INTERVAL 8 DAYS"))
+    recent = demand.where(F.col("step") > step_number(after) - STEPS_PER_WEEK)
     cases = _build_cases(recent, profiles).where(F.col("settlementdate") > instant(after))
     modelled = F.col("usual") + weighted_sum(_FEATURES)
     return join_per_series(cases, weights, REGION).select(
@@ -83,16 +84,22 @@ def _build_cases(demand: DataFrame, profiles: DataFrame) -> DataFrame:
         .withColumn("departure", F.col("reading") - F.col("usual"))
     )
     lead = F.col("step") - F.col("origin")
-    whole_day = trimmed_mean(F.col("departure"))
-    last_hour = trimmed_mean(F.when(lead > STEPS_PER_DAY - STEPS_PER_HOUR, F.col("departure")))
-    at_midnight = departures.groupBy((F.col("origin") + STEPS_PER_DAY).alias("origin"), *REGION).agg(
-        whole_day.alias("day_departure"), F.coalesce(last_hour, whole_day).alias("last_departure")
+    same_day = Window.partitionBy(*REGION, "block", "origin")
+    daily = with_margins(departures, before=STEPS_PER_WEEK).withColumns(
+        {
+            "whole_day": trimmed_mean("departure", same_day),
+            "last_hour": trimmed_mean(F.when(lead > STEPS_PER_DAY - STEPS_PER_HOUR, F.col("departure")), same_day),
+        }
     )
-    blocked = with_margins(departures, before=STEPS_PER_WEEK)
-    baseline = value_at("reading", -STEPS_PER_DAY, REGION)
-    windowed = with_usual(blocked.withColumn("baseline", baseline), REGION, "departure")
+    # The row 24 hours earlier carries the figures of the day that ended at this row's origin.
+    from_yesterday = {
+        "baseline": value_at("reading", -STEPS_PER_DAY, REGION),
+        "day_departure": value_at("whole_day", -STEPS_PER_DAY, REGION),
+        "last_departure": value_at(F.coalesce("last_hour", "whole_day"), -STEPS_PER_DAY, REGION),
+    }
+    windowed = with_usual(daily.withColumns(from_yesterday), REGION, "departure")
     carried, lateness = F.col("last_departure"), lead / STEPS_PER_DAY
-    cases = without_margins(windowed).where("baseline is not null").join(at_midnight, ["origin", *REGION], "left")
+    cases = without_margins(windowed).where("baseline is not null")
     return cases.withColumns({"early_carry": carried * (1 - lateness), "late_carry": carried * lateness})
 
 

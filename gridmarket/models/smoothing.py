@@ -37,9 +37,8 @@ def seasonal_smoothing(
         return _smooth_span(readings.sort_values("step"), state, level_gain, season_gain).assign(regionid=key[0])
 
     spark = demand.sparkSession
-    history = materialize(demand.select(*REGION, "step", "reading"), "demand-readings")
-    starts = materialize(history.groupBy(*REGION).agg(F.min("step").alias("start")), "series-starts")
-    started = join_per_series(history, starts, REGION)
+    starts = materialize(demand.groupBy(*REGION).agg(F.min("step").alias("start")), "series-starts")
+    started = join_per_series(demand, starts, REGION)
     span = whole_div(F.col("step") - F.col("start"), span_steps).alias("span")
     folder = new_folder(spark, "smoothing-spans")
     spanned = write_table(started.select(*REGION, "step", "reading", span), folder, "span")

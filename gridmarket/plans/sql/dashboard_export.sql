@@ -5,4 +5,5 @@ WITH chosen AS (
     ) = 1
 )
 SELECT metric, regionid, settlementdate, network, reading AS actual, predicted, model_name, issued_at
-FROM (FROM readings FULL JOIN chosen USING (metric, regionid, settlementdate)) LEFT JOIN network_regions USING (regionid)
+FROM (FROM readings FULL JOIN chosen USING (metric, regionid, settlementdate))
+LEFT JOIN network_regions USING (regionid)

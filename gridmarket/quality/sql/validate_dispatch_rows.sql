@@ -9,11 +9,13 @@ WITH defects AS (
     FROM published_rows LEFT JOIN network_regions USING (regionid)
 ), judged AS (
     SELECT table_name, 1 AS n, coalesce(defect, if(
-        row_number() OVER (PARTITION BY table_name, settlementdate, regionid, intervention, defect) = 1, 'ok', 'superseded'
+        row_number() OVER (PARTITION BY table_name, settlementdate, regionid, intervention, defect) = 1,
+        'ok', 'superseded'
     )) AS verdict
     FROM defects
     UNION ALL
-    SELECT table_name, 0, unnest(['null_time', 'off_grid', 'unknown_region', 'bad_flag', 'bad_value', 'superseded', 'ok'])
+    SELECT table_name, 0,
+           unnest(['null_time', 'off_grid', 'unknown_region', 'bad_flag', 'bad_value', 'superseded', 'ok'])
     FROM unnest(['dispatch_price', 'dispatch_regionsum']) AS names(table_name)
 )
 SELECT table_name, verdict, CAST(sum(n) AS BIGINT) AS n_rows FROM judged GROUP BY ALL

@@ -48,7 +48,7 @@ def reconcile_prices(lines: DataFrame, price_rows: DataFrame, tolerance: float =
 
 
 def _prefixed(side: str) -> list[Column]:
-    # Each side has names of its own, or a subquery would resolve an outer reference against itself.
+    # Each side has names of its own, or a subquery would take an outer column for one of its own.
     return [F.col(name).alias(f"{side}_{name}") for name in (*_KEY, "rrp")]
 
 

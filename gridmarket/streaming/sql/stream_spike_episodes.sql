@@ -8,7 +8,8 @@ WITH spikes AS (
 SELECT regionid, min(settlementdate) AS episode_start, max(settlementdate) AS episode_end, count(*) AS n_intervals,
        max(peak) AS peak_rrp
 FROM (
-    SELECT *, count(*) FILTER (lull > INTERVAL 30 MINUTE) OVER (PARTITION BY regionid ORDER BY settlementdate) AS episode
+    SELECT *,
+           count(*) FILTER (lull > INTERVAL 30 MINUTE) OVER (PARTITION BY regionid ORDER BY settlementdate) AS episode
     FROM spikes
 )
 GROUP BY regionid, episode
