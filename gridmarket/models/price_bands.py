@@ -49,7 +49,6 @@ def build_cases(paired: DataFrame) -> DataFrame:
     trend = [
         bounded(level - F.col("level_before"), 60.0),
         bounded(F.try_divide("last_demand", "earlier_demand") - 1, 0.15),
-        *day_harmonics(3),
     ]
     features = [
         F.col("usual_price") - F.col("usual_before"),
@@ -57,7 +56,7 @@ def build_cases(paired: DataFrame) -> DataFrame:
         F.when(is_extreme, F.coalesce("usual_price", "level_before") - level),
         bounded(F.col("baseline") - level, 20.0),
         *trend,
-        *(F.when(is_new, feature) for feature in trend),
+        *(F.when(is_new, feature) for feature in (*trend, *day_harmonics(3))),
     ]
     conditions = F.when(is_extreme, "extreme").when(is_new, "new").when(level < 0, "negative").otherwise("calm")
     cases = without_margins(windowed).where(all_present("rrp", "baseline")).withColumnRenamed("rrp", "actual")
