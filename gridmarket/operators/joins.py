@@ -10,7 +10,7 @@ from gridmarket.functions.columns import all_of
 from gridmarket.functions.numeric import whole_div
 from gridmarket.operators.readings import INTERVAL
 
-# A per-series table has a few short columns, so this many rows are some tens of megabytes.
+# The tables that are broadcast have a few short columns, so this many rows are some tens of megabytes.
 MAX_BROADCAST_ROWS = 500_000
 SALTS = 64
 

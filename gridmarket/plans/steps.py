@@ -63,11 +63,11 @@ def count_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return selection.count_rows(extraction.merge_price_demand(prices, demand))
 
 
-def sort_series(spark: SparkSession, data_dir: str) -> DataFrame:
+def sort_series(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Every price row with its position in the global order, as written to ordered CSV files."""
-    rows = extraction.read_prices(spark, data_dir)
+    rows, path = extraction.read_prices(spark, data_dir), f"{output_dir or new_folder(spark, 'sort')}/sorted_prices"
     ordered = ordering.sort_series(ordering.with_sort_position(rows), ordering.source_row(rows))
-    return csv_files.write_csv(ordered.select("sort_position", *rows.columns), new_folder(spark, "sorted")).read(spark)
+    return csv_files.write_csv(ordered.select("sort_position", *rows.columns), path).read(spark)
 
 
 def write_csv(spark: SparkSession, data_dir: str) -> DataFrame:

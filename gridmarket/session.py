@@ -23,7 +23,7 @@ RECOMMENDED_SETTINGS = {
 # For one machine and small tables, where start-up costs outweigh the work itself.
 LOCAL_SETTINGS = {
     "spark.driver.memory": "6g",
-    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xms3g -Xmn1g -XX:MetaspaceSize=512m",
+    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:InitialRAMPercentage=10 -XX:MetaspaceSize=512m",
     "spark.buffer.pageSize": "2m",
     "spark.sql.files.openCostInBytes": "1m",
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "10000",

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from gridmarket.functions.clock import year_month
+from gridmarket.operators.joins import MAX_BROADCAST_ROWS
 from gridmarket.operators.readings import keep_greatest
 from gridmarket.sources.catalog import Table
 from gridmarket.sources.folders import exists, list_names, read_note, replace_partitions, write_note, write_table
@@ -24,6 +25,7 @@ class KeyedTable:
     source: Table
     key: tuple[str, ...]
     precedence: tuple[str, ...]
+    max_broadcast_rows: int = MAX_BROADCAST_ROWS
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The current rows."""
@@ -41,13 +43,24 @@ class KeyedTable:
         if not list_names(spark, self._rows_dir, "ym=*"):
             replace_partitions(keep_greatest(arrived, [*self.key, "ym"], self.precedence), self._rows_dir, "ym")
             return
-        stored = self._stored(spark).where(F.col("ym").isin(_months(arrived)))
-        both = stored.withColumn("was_stored", F.lit(True)).unionByName(arrived.withColumn("was_stored", F.lit(False)))
-        merged = keep_greatest(both, [*self.key, "ym"], [*self.precedence, "was_stored"])
-        staged = write_table(merged, self._staged_dir)
-        write_note(spark, self._note, {"months": _months(staged.where(~F.col("was_stored")))})
+        staged = write_table(self._merged_months(arrived), self._staged_dir)
+        write_note(spark, self._note, {"months": sorted(_rows_by_month(staged.where(~F.col("was_stored"))))})
         self._publish_staged(spark)
 
+    def _merged_months(self, arrived: DataFrame) -> DataFrame:
+        """The months that ``arrived`` touches. Only the stored rows that a small delivery contests are shuffled."""
+        rows_by_month = _rows_by_month(arrived)
+        stored = self._stored(arrived.sparkSession).where(F.col("ym").isin(*rows_by_month))
+        stored, arrived = stored.withColumn("was_stored", F.lit(True)), arrived.withColumn("was_stored", F.lit(False))
+
+        def settle(contested: DataFrame) -> DataFrame:
+            return keep_greatest(contested.unionByName(arrived), [*self.key, "ym"], [*self.precedence, "was_stored"])
+
+        if sum(rows_by_month.values()) > self.max_broadcast_rows:
+            return settle(stored)
+        keys = F.broadcast(arrived.select(*self.key))
+        return settle(stored.join(keys, list(self.key), "semi")).unionByName(stored.join(keys, list(self.key), "anti"))
+
     def _publish_staged(self, spark: SparkSession) -> None:
         months = (read_note(spark, self._note) or {}).get("months")
         if months:
@@ -77,5 +90,5 @@ class KeyedTable:
         return f"{self.folder}/unpublished.json"
 
 
-def _months(rows: DataFrame) -> list[int]:
-    return sorted(row.ym for row in rows.select("ym").distinct().collect())
+def _rows_by_month(rows: DataFrame) -> dict[int, int]:
+    return dict(rows.groupBy("ym").count().collect())

@@ -1,5 +1,6 @@
 """Stored tables: saving by month, upserts, the scheduled refresh, validation output and the shared folder."""
 
+from dataclasses import replace
 from datetime import date, datetime
 from itertools import permutations
 from types import SimpleNamespace
@@ -90,12 +91,16 @@ def test_the_newest_demand_row_wins_in_any_order_even_if_null(spark, tmp_path, o
     assert [row.totaldemand for row in spark.read.parquet(str(tmp_path / "refused")).collect()] == [1.0]
 
 
-def test_a_merge_rewrites_only_the_months_it_changes(spark, tmp_path):
-    store = upserts.demand_store(str(tmp_path))
+@pytest.mark.parametrize("max_broadcast_rows", [1, 2])
+def test_a_merge_rewrites_only_the_months_it_changes(spark, tmp_path, max_broadcast_rows):
+    store = replace(upserts.demand_store(str(tmp_path)), max_broadcast_rows=max_broadcast_rows)
+    store.merge(demand_frame(spark, [(datetime(2025, 1, 2), 9.0, None)]))
     store.merge(demand_frame(spark, [(DECEMBER, 1.0, JANUARY), (JANUARY, 2.0, JANUARY)]))
     december_files, all_files = data_files(tmp_path / "rows" / "ym=202412"), data_files(tmp_path / "rows")
     store.merge(demand_frame(spark, [(DECEMBER, 1.0, JANUARY), (JANUARY, 3.0, FEBRUARY)]))
+    store.merge(demand_frame(spark, []))
     assert all_files & data_files(tmp_path / "rows") == december_files
+    assert sorted(row.totaldemand for row in store.read(spark).collect()) == [1.0, 3.0, 9.0]
 
 
 def test_a_merge_that_stops_while_swapping_a_month_loses_nothing(spark, tmp_path, monkeypatch):
