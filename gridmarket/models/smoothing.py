@@ -65,31 +65,21 @@ def tune_smoothing(
     block would reach from zero. Blocks are summarized like that in parallel, the summaries are chained to give each
     block its opening level, and the blocks are then scored in parallel.
     """
-    alpha, values, is_training = F.col("alpha_pct") / 100, F.col("values"), F.col("is_training")
-
-    def smooth(level: Column, reading: Column) -> Column:
-        return level + alpha * (reading - level)
-
-    def score(state: Column, reading: Column) -> Column:
-        return F.array(smooth(state[0], reading), state[1] + F.abs(reading - state[0]))
-
+    is_training = F.col("is_training")
     blocks = (
         prices.withColumn("is_training", F.col("step") <= step_number(cutoff))
         .groupBy(*REGION, whole_div("step", block_steps), is_training)
         .agg(F.min("step").alias("step"), ordered_list("reading", "step").alias("values"))
-        .select(*REGION, "step", is_training, values, F.explode(F.lit(list(alpha_percents))).alias("alpha_pct"))
     )
-    from_zero = F.aggregate(values, F.lit(0.0), smooth)
-    effect = F.struct(F.pow(1 - alpha, F.size(values)).alias("kept"), from_zero.alias("added"))
-    in_order = Window.partitionBy(*REGION, "alpha_pct").orderBy("step")
-    opening = F.aggregate(
-        F.collect_list(effect).over(in_order.rowsBetween(Window.unboundedPreceding, -1)),
-        F.first(values[0]).over(in_order),
-        lambda level, earlier: level * earlier["kept"] + earlier["added"],
-    )
-    openings = blocks.select(*REGION, "alpha_pct", "step", opening.alias("opening"))
-    scored = blocks.join(openings, [*REGION, "alpha_pct", "step"]).withColumns(
-        {"n": F.size(values), "miss": F.aggregate(values, F.array("opening", F.lit(0.0)), score)[1]}
+
+    def score(level_and_miss: Column, reading: Column) -> Column:
+        level, miss = level_and_miss[0], level_and_miss[1]
+        return F.array(_smooth(level, reading), miss + F.abs(reading - level))
+
+    scored = (
+        blocks.join(_opening_levels(blocks, alpha_percents), [*REGION, "step"])
+        .select(*REGION, is_training, "values", F.inline("openings"))
+        .withColumns({"n": F.size("values"), "miss": F.aggregate("values", F.array("opening", F.lit(0.0)), score)[1]})
     )
 
     def total(name: str, condition: Column) -> Column:
@@ -104,6 +94,30 @@ def tune_smoothing(
     return errors.where("train_mae is not null").withColumn("is_best", F.row_number().over(best_first) == 1)
 
 
+def _smooth(level: Column, reading: Column) -> Column:
+    return level + (reading - level) * F.col("alpha_pct") / 100
+
+
+def _opening_levels(blocks: DataFrame, alpha_percents: Sequence[int]) -> DataFrame:
+    """Per block, the level it opens with under each weight. The window holds two numbers for each block of a region."""
+    effect = F.struct(
+        F.pow(1 - F.col("alpha_pct") / 100, F.size("values")).alias("kept"),
+        F.aggregate("values", F.lit(0.0), _smooth).alias("added"),
+    )
+    in_order = Window.partitionBy(*REGION, "alpha_pct").orderBy("step")
+    opening = F.aggregate(
+        F.collect_list(effect).over(in_order.rowsBetween(Window.unboundedPreceding, -1)),
+        F.first(F.col("values")[0]).over(in_order),
+        lambda level, earlier: level * earlier["kept"] + earlier["added"],
+    )
+    return (
+        blocks.withColumn("alpha_pct", F.explode(F.lit(list(alpha_percents))))
+        .withColumn("opening", opening)
+        .groupBy(*REGION, "step")
+        .agg(F.collect_list(F.struct("alpha_pct", "opening")).alias("openings"))
+    )
+
+
 def _smooth_span(
     readings: pd.DataFrame, state: np.ndarray | None, level_gain: float, season_gain: float
 ) -> pd.DataFrame:

@@ -1,6 +1,6 @@
 """Splitting a dispatch table into clean and quarantined rows, and accounting for every row."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridmarket.functions.clock import is_on_grid
@@ -30,13 +30,16 @@ def with_verdict(rows: DataFrame, value: str, networks: DataFrame) -> DataFrame:
     )
     other_columns = [name for name in rows.columns if name not in (*_KEY, "lastchanged", value)]
     newest_first = [F.desc_nulls_last(name) for name in ("lastchanged", value, *other_columns)]
-    wins_heat = F.row_number().over(Window.partitionBy(*_KEY, "defect", "heat").orderBy(*newest_first)) == 1
+
+    def is_newest_in(group: str) -> Column:
+        return F.row_number().over(Window.partitionBy(*_KEY, "defect", group).orderBy(*newest_first)) == 1
+
     return (
         rows.withColumn("heat", source_row(rows) % _HEATS)
         .join(networks, "regionid", "left")
         .withColumn("defect", defect)
-        .withColumn("heat", F.when(wins_heat, -1).otherwise(F.col("heat")))
-        .withColumn("is_current", wins_heat & (F.col("heat") == -1))
+        .withColumn("lost_in_heat", F.when(~is_newest_in("heat"), F.col("heat")))
+        .withColumn("is_current", F.isnull("lost_in_heat") & is_newest_in("lost_in_heat"))
         .withColumn("verdict", F.coalesce("defect", F.when(F.col("is_current"), "ok").otherwise("superseded")))
         .select(*rows.columns, "verdict")
     )
