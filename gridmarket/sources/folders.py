@@ -6,31 +6,61 @@ Everything goes through Hadoop's file system layer, so a path may be local, on H
 import json
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+from functools import cache
 from typing import Any
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
+_scratch_folders: ContextVar[list[str] | None] = ContextVar("scratch_folders", default=None)
+
 
 def shared_root(spark: SparkSession) -> str:
     """The folder that all executors can reach: ``spark.checkpoint.dir``.
 
-    Only a local session without that setting falls back to a temporary folder.
+    Only a session in one process and without that setting falls back to a temporary folder, which goes when Python ends.
     """
     context = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if configured:
         return configured.rstrip("/")
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="gridmarket-"))
-    return context.getCheckpointDir()
+    return f"file://{_process_folder().name}"
+
+
+@cache
+def _process_folder() -> tempfile.TemporaryDirectory:
+    return tempfile.TemporaryDirectory(prefix="gridmarket-", ignore_cleanup_errors=True)
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
-    """A path under the shared root that nothing else uses."""
-    return f"{shared_root(spark)}/{purpose}-{uuid.uuid4().hex}"
+    """A path under the shared root that nothing else uses. It lasts until the enclosing ``scratch_space`` ends."""
+    folder = f"{shared_root(spark)}/{purpose}-{uuid.uuid4().hex}"
+    if (made := _scratch_folders.get()) is not None:
+        made.append(folder)
+    return folder
+
+
+@contextmanager
+def scratch_space(spark: SparkSession) -> Iterator[None]:
+    """At the end of the block, remove the working folders that ``new_folder`` named within it, and no others.
+
+    Results are lazy and may read those folders, so write them out inside the block. Blocks may be nested.
+    """
+    made: list[str] = []
+    token = _scratch_folders.set(made)
+    try:
+        yield
+    finally:
+        _scratch_folders.reset(token)
+        for folder in made:
+            file_system, path = _locate(spark, folder)
+            file_system.delete(path, True)
 
 
 def write_table(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
@@ -79,6 +109,12 @@ def exists(spark: SparkSession, location: str) -> bool:
     return file_system.exists(path)
 
 
+def qualified_uri(spark: SparkSession, location: str) -> str:
+    """A location as a percent-encoded URI that names its file system."""
+    file_system, path = _locate(spark, location)
+    return file_system.makeQualified(path).toUri().toASCIIString().rstrip("/")
+
+
 def encoded_path(spark: SparkSession, location: str) -> str:
     """A location as it appears, after the scheme, in the percent-encoded file paths that Spark reports."""
     file_system, path = _locate(spark, location)
