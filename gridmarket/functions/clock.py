@@ -93,10 +93,15 @@ def year_month(time: Column | str) -> Column:
     return F.year(time) * 100 + F.month(time)
 
 
+def months_of(period: Period) -> tuple[int, int]:
+    """The ``year_month`` of the start and of the end of a period."""
+    first, last = (100 * moment.year + moment.month for moment in map(parse_moment, period))
+    return first, last
+
+
 def in_months_of(period: Period) -> Column:
     """Whether the partition ``ym`` is one of the months from the start of a period to its end."""
-    first, last = (100 * moment.year + moment.month for moment in map(parse_moment, period))
-    return F.col("ym").between(first, last)
+    return F.col("ym").between(*months_of(period))
 
 
 def month_name(time: Column | str) -> Column:

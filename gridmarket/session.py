@@ -5,14 +5,18 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
-RECOMMENDED_SETTINGS = {
-    # Split a hot join key even where that costs the next operator a shuffle.
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Streams accept revisions however late they come, so their state must be able to live on disk.
+# Streams accept revisions however late they come, so their state must be able to live on disk.
+STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+RECOMMENDED_SETTINGS = {
+    **STATE_ON_DISK,
+    # Split a hot join key even where that costs the next operator a shuffle.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Recording the Python call site of every column expression slows down the building of wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # A job of many stages compiles more classes than the default cache of 100 holds.
@@ -47,14 +51,17 @@ def local_session(cores: int, settings: Mapping[str, str] | None = None) -> Spar
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Change session settings for the length of a block."""
-    before = {name: spark.conf.get(name) for name in settings}
+    before = {name: spark.conf.get(name, None) for name in settings}
     for name, value in settings.items():
         spark.conf.set(name, value)
     try:
         yield
     finally:
         for name, value in before.items():
-            spark.conf.set(name, value)
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

@@ -1,13 +1,14 @@
 """The market's tables and their declared schemas."""
 
+import re
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from gridmarket.functions.clock import Period, in_months_of
-from gridmarket.sources.folders import file_stream
+from gridmarket.functions.clock import Period, in_months_of, months_of
+from gridmarket.sources.folders import exists, file_stream, parquet_columns
 
 _TIME, _TEXT, _NUMBER = T.TimestampNTZType(), T.StringType(), T.DoubleType()
 _INT, _ID = T.IntegerType(), T.LongType()
@@ -143,7 +144,7 @@ def timed_table(market_name: str) -> Table:
 def read_table(
     spark: SparkSession, data_dir: str, table: Table, columns: Sequence[str] | None = None, period: Period | None = None
 ) -> DataFrame:
-    """Read a table with its declared schema. That alone would turn a missing column into nulls, so it is checked first.
+    """Read a table with its declared schema. That would turn a missing column into nulls, so every file is checked.
 
     If the table is stored by month, only the months of ``period`` are opened; the caller still filters the rows. Large
     tables should be stored that way, because Spark cannot skip Parquet row groups by a zone-less time.
@@ -153,11 +154,30 @@ def read_table(
     rows = spark.read.schema(schema).parquet(path)
     if period and "ym" in rows.columns:
         rows = rows.where(in_months_of(period))
+    if len(files := rows.inputFiles()) > 1:
+        _require_in_every_file(spark, [uri for uri in files if _may_hold(uri, period)], schema.names)
     return rows.select(*schema.names)
 
 
 def read_feed(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
-    """Read a table, with its declared schema, as a stream of the files added to it, in any subfolder."""
+    """Read a table, with its declared schema, as a stream of the files added to it, in any subfolder.
+
+    The files that are there at the start are checked for missing columns.
+    """
+    if exists(spark, table.path(data_dir)):
+        present = spark.read.schema(table.schema()).parquet(table.path(data_dir), recursiveFileLookup=True)
+        _require_in_every_file(spark, present.inputFiles(), list(table.columns))
     reader = file_stream(spark).schema(table.schema()).option("recursiveFileLookup", True)
     # A file stream refuses the plain path of a single file, but takes a pattern that matches a file or a folder.
     return reader.parquet(f"{data_dir}/{{{table.name}.parquet}}")
+
+
+def _may_hold(uri: str, period: Period | None) -> bool:
+    month = re.search(r"/ym=(\d+)/", uri)
+    return not (period and month) or months_of(period)[0] <= int(month[1]) <= months_of(period)[1]
+
+
+def _require_in_every_file(spark: SparkSession, uris: Sequence[str], columns: Sequence[str]) -> None:
+    for uri, found in zip(uris, parquet_columns(spark, uris), strict=True):
+        if missing := [name for name in columns if name not in found]:
+            raise SchemaError(f"{uri} has no column {', '.join(missing)}")

@@ -4,13 +4,16 @@ Everything goes through Hadoop's file system layer, so a path may be local, on H
 """
 
 import json
+import re
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import cache
 from typing import Any
+from urllib.parse import unquote
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
@@ -22,7 +25,7 @@ _scratch_folders: ContextVar[list[str] | None] = ContextVar("scratch_folders", d
 def shared_root(spark: SparkSession) -> str:
     """The folder that all executors can reach: ``spark.checkpoint.dir``.
 
-    Only a session in one process and without that setting falls back to a temporary folder, which goes when Python ends.
+    Only a session in one process and without that setting uses a temporary folder, which goes when Python ends.
     """
     context = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
@@ -71,13 +74,13 @@ def write_table(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path).select(rows.columns)
 
 
-def replace_partitions(rows: DataFrame, path: str, partition_by: str) -> None:
+def replace_partitions(rows: DataFrame, path: str, *partition_by: str) -> None:
     """Replace the partitions of a Parquet table that ``rows`` has rows for. Other partitions' files are not touched.
 
     Rebalancing gives each partition few, full files, and spreads a large one over many tasks.
     """
-    writer = rows.hint("rebalance", partition_by).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-    writer.partitionBy(partition_by).parquet(path)
+    writer = rows.hint("rebalance", *partition_by).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    writer.partitionBy(*partition_by).parquet(path)
 
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
@@ -96,11 +99,30 @@ def file_stream(spark: SparkSession) -> DataStreamReader:
 
 def list_names(spark: SparkSession, folder: str, pattern: str = "*") -> list[str]:
     """The names directly inside a folder that match a glob pattern; none if the folder does not exist."""
+    return list(list_entries(spark, folder, pattern))
+
+
+def list_entries(spark: SparkSession, folder: str, pattern: str = "*") -> dict[str, bool]:
+    """The names of ``list_names``, each with whether it is a folder."""
     file_system, path = _locate(spark, folder)
     if not file_system.exists(path):
-        return []
-    name_filter = spark._jvm.org.apache.hadoop.fs.GlobFilter(pattern)
-    return sorted(status.getPath().getName() for status in file_system.listStatus(path, name_filter))
+        return {}
+    statuses = file_system.listStatus(path, spark._jvm.org.apache.hadoop.fs.GlobFilter(pattern))
+    return dict(sorted((status.getPath().getName(), status.isDirectory()) for status in statuses))
+
+
+def parquet_columns(spark: SparkSession, uris: Sequence[str]) -> list[set[str]]:
+    """The lower-case names of the top-level columns of each Parquet file, from its footer alone."""
+    jvm, settings = spark._jvm, spark._jsc.hadoopConfiguration()
+    to_path, reader = jvm.org.apache.hadoop.fs.Path, jvm.org.apache.parquet.hadoop.ParquetFileReader
+    schema_only = jvm.org.apache.parquet.format.converter.ParquetMetadataConverter.SKIP_ROW_GROUPS
+
+    def columns(uri: str) -> set[str]:
+        schema = reader.readFooter(settings, to_path(unquote(uri)), schema_only).getFileMetaData().getSchema()
+        return set(re.findall(r"^  \w+ \S+ ([^\s;]+)", schema.toString().lower(), re.MULTILINE))
+
+    with ThreadPoolExecutor(max_workers=min(64, 1 + len(uris) // 16)) as pool:
+        return list(pool.map(columns, uris))
 
 
 def exists(spark: SparkSession, location: str) -> bool:

@@ -41,7 +41,8 @@ def save_table(rows: DataFrame, store_dir: str, table_name: str) -> SaveReport:
 def load_table(spark: SparkSession, store_dir: str, table_name: str) -> DataFrame:
     """All rows of a stored table, with their month as ``ym``."""
     table = timed_table(table_name)
-    return spark.read.schema(table.schema().add("ym", "integer")).parquet(table.path(store_dir))
+    schema = table.schema().add("ym", "integer")
+    return spark.read.schema(schema).parquet(table.path(store_dir)).select(*schema.names)
 
 
 def scan_table(
