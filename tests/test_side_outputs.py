@@ -1,16 +1,21 @@
 """What the jobs write beside the rows they return, and the parameters they refuse."""
 
+from datetime import datetime
+
 import pytest
 from pyspark.sql import functions as F
 
 from gridmarket.analytics.energy import energy_by_interval
 from gridmarket.analytics.requests import answer_requests
+from gridmarket.evaluation.forecasts import scored_forecasts
 from gridmarket.features.sequences import sequence_windows, unscale
+from gridmarket.plans import upserts
 from gridmarket.plans.dashboard import export_dashboard
 from gridmarket.plans.steps import sort_series
 from gridmarket.reports.loading import quarantine_lines
+from gridmarket.session import session_settings
 from gridmarket.sources.catalog import ENERGY_REQUESTS, FORECAST_LOG
-from tests.support import assert_same_rows, csv_lines, data_files, run_sql, session_settings, supplied
+from tests.support import assert_same_rows, csv_lines, data_files, run_sql, supplied
 
 START, END = "2024-12-31T00:00:00", "2025/01/01 00:00:00"
 
@@ -70,3 +75,15 @@ def test_sorted_files_hold_ascending_positions(spark, tmp_path):
         sort_series(spark, supplied("sf0.001"), str(tmp_path))
     positions = [int(line.split(",")[0]) for line in csv_lines(tmp_path / "sorted_prices")[1]]
     assert len(data_files(tmp_path)) == 3 and positions == sorted(positions)
+
+
+def test_a_forecast_off_the_grid_is_exported_and_stored_but_never_scored(spark, rough, tmp_path):
+    on_grid, off_grid = datetime(2025, 1, 1, 0, 5), datetime(2025, 1, 1, 0, 7)
+    rows = [(1, "desk", "price", "FLAT1", datetime(2025, 1, 1), time, 1.0) for time in (on_grid, off_grid)]
+    log = spark.createDataFrame(rows, FORECAST_LOG.schema())
+    assert [row.settlementdate for row in scored_forecasts(log, rough.readings()).collect()] == [on_grid]
+
+    upserts.upsert_forecasts(log, str(tmp_path), "all")
+    exported = export_dashboard(rough.readings(), log, rough.networks(), str(tmp_path)).read(spark)
+    for kept in (exported.where("predicted is not null"), upserts.forecast_store(str(tmp_path)).read(spark)):
+        assert sorted(row.settlementdate for row in kept.collect()) == [on_grid, off_grid]
