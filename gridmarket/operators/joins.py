@@ -1,5 +1,6 @@
 """Joins that stay balanced when one key holds a large share of the rows."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
@@ -7,27 +8,69 @@ from pyspark.sql import functions as F
 
 from gridmarket.functions.clock import STEPS_PER_DAY, step_of
 from gridmarket.functions.columns import all_of
-from gridmarket.functions.numeric import whole_div
+from gridmarket.functions.numeric import ceil_div, whole_div
 from gridmarket.operators.readings import INTERVAL
+from gridmarket.session import shuffle_partitions
+from gridmarket.sources.folders import materialize
 
 # The tables that are broadcast have a few short columns, so this many rows are some tens of megabytes.
 MAX_BROADCAST_ROWS = 500_000
 SALTS = 64
+PAIRS_PER_TILE = 250_000
 
+_TILE = ["key_no", "left_block", "right_block"]
 
-def join_on_interval(left: DataFrame, right: DataFrame, null_safe: bool = False) -> DataFrame:
+
+def join_on_interval(
+    left: DataFrame, right: DataFrame, null_safe: bool = False, pairs_per_tile: int = PAIRS_PER_TILE
+) -> DataFrame:
     """Inner join on time and region. Unmatched rows vanish and repeated keys multiply.
 
-    With ``null_safe``, a missing time or region matches another missing one. Adaptive execution splits hot keys.
+    With ``null_safe``, a missing time or region matches another missing one. A key repeated on both sides can give far
+    more rows than it takes, which adaptive execution does not foresee. So the keys are counted first, and one with more
+    than ``pairs_per_tile`` pairs is joined in tiles: each block of its left rows meets each block of its right rows.
     """
-    return join_null_safe(left, right, INTERVAL) if null_safe else left.join(right, list(INTERVAL))
+    join = join_null_safe if null_safe else DataFrame.join
+    heavy = _rows_per_interval(left, right, null_safe).where(F.col("n_left") * F.col("n_right") > pairs_per_tile)
+    if heavy.isEmpty():
+        return join(left, right, list(INTERVAL))
+
+    blocks = {side: ceil_div(side, math.isqrt(pairs_per_tile)) for side in ("n_left", "n_right")}
+    heavy = materialize(heavy.withColumns({**blocks, "key_no": F.monotonically_increasing_id()}), "heavy-keys")
+    light = join(*(join_null_safe(rows, heavy, INTERVAL, "left_anti") for rows in (left, right)), list(INTERVAL))
+    tiles = _tiles(left, heavy, "left", "right").join(_tiles(right, heavy, "right", "left").drop(*INTERVAL), _TILE)
+    return light.unionByName(tiles.drop(*_TILE))
+
+
+def count_pairs(left: DataFrame, right: DataFrame) -> DataFrame:
+    """The ``n_rows`` of ``join_on_interval``, from the counts per key and without forming a pair."""
+    pairs = F.sum(F.col("n_left") * F.col("n_right"))
+    return _rows_per_interval(left, right, null_safe=False).agg(F.zeroifnull(pairs).alias("n_rows"))
+
+
+def _rows_per_interval(left: DataFrame, right: DataFrame, null_safe: bool) -> DataFrame:
+    keys = left.select(*INTERVAL, F.lit(True).alias("is_left")).union(right.select(*INTERVAL, F.lit(False)))
+    counts = F.count_if("is_left").alias("n_left"), F.count_if(~F.col("is_left")).alias("n_right")
+    return (keys if null_safe else keys.dropna()).groupBy(*INTERVAL).agg(*counts)
+
+
+def _tiles(rows: DataFrame, heavy: DataFrame, own: str, other: str) -> DataFrame:
+    """One side's rows of the heavy keys, each in one block of its own side and copied to every block of the other."""
+    # Dealing in turn separates even exact copies. It depends on row order, so the outcome is stored before it is used.
+    block = F.monotonically_increasing_id() % F.col(f"n_{own}")
+    dealt = materialize(join_null_safe(rows, heavy, INTERVAL).withColumn(f"{own}_block", block), "heavy-rows")
+    n_tasks = shuffle_partitions(rows.sparkSession)
+    spread = dealt.repartition(n_tasks, *INTERVAL, f"{own}_block")
+    copies = spread.withColumn(f"{other}_block", F.explode(F.sequence(F.lit(0), F.col(f"n_{other}") - 1)))
+    # With the number of partitions given, adaptive execution does not merge the small tiles again.
+    return copies.select(*rows.columns, *_TILE).repartition(n_tasks, *_TILE)
 
 
-def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Inner equi-join in which null equals null. The keys appear once."""
+def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """An equi-join in which null equals null. The keys appear once."""
     renamed = {key: f"right_{key}" for key in keys}
     same_keys = all_of(F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items())
-    return left.join(right.withColumnsRenamed(renamed), same_keys).drop(*renamed.values())
+    return left.join(right.withColumnsRenamed(renamed), same_keys, how).drop(*renamed.values())
 
 
 def join_per_series(

@@ -7,24 +7,23 @@ from pyspark.sql import functions as F
 from gridmarket.operators.joins import join_null_safe
 from gridmarket.operators.ranks import with_rows_before
 from gridmarket.operators.readings import INTERVAL
+from gridmarket.sources.folders import materialize
 
 
-def sort_series(rows: DataFrame, *tie_breakers: Column) -> DataFrame:
-    """Sort across partitions. Tie breakers, such as ``source_row``, let one hot key spread over several tasks."""
+def sort_series(rows: DataFrame, *tie_breakers: Column | str) -> DataFrame:
+    """Sort across partitions. A tie breaker, as from ``with_source_row``, spreads a hot key over several tasks."""
     return rows.orderBy(*(F.asc_nulls_last(name) for name in INTERVAL), *tie_breakers)
 
 
-def source_row(rows: DataFrame) -> Column:
-    """A row's number within its Parquet file, or a constant if ``rows`` is not a scan of such files.
+def with_source_row(rows: DataFrame, name: str = "source_row") -> DataFrame:
+    """Add each row's number within its Parquet file. Rows that are not a scan of such files are stored first.
 
-    It tells exact copies apart and, unlike a random salt, stays the same when a task is retried.
+    The number tells exact copies apart and, unlike a random salt, stays the same when a task is retried.
     """
     try:
-        number = rows.metadataColumn("_metadata")["row_index"]
-        rows.select(number)
+        return rows.withColumn(name, rows.metadataColumn("_metadata")["row_index"])
     except AnalysisException:
-        return F.lit(0).cast("long")
-    return number
+        return materialize(rows, "numbered-rows").withColumn(name, F.col("_metadata.row_index"))
 
 
 def with_sort_position(rows: DataFrame) -> DataFrame:

@@ -60,11 +60,6 @@ def with_typed_time(rows: DataFrame, time_column: str = "settlementdate") -> Dat
     return rows.withColumn(time_column, parse_time(time_column, [SLASH_TIME, ISO_TIME, EXPORTED_TIME]))
 
 
-def count_rows(rows: DataFrame) -> DataFrame:
-    """The number of rows, as a lazy one-row frame."""
-    return rows.agg(F.count("*").alias("n_rows"))
-
-
 def _require_columns(rows: DataFrame, columns: Iterable[str]) -> None:
     present = {name.lower() for name in rows.columns}
     missing = [name for name in columns if name.lower() not in present]

@@ -3,18 +3,26 @@
 import logging
 from collections.abc import Sequence
 from datetime import datetime
+from itertools import batched
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from gridmarket.functions.clock import year_month
-from gridmarket.operators.ordering import source_row
 from gridmarket.operators.readings import INTERVAL
 from gridmarket.operators.selection import exclude_intervention
-from gridmarket.plans.extraction import merge_price_demand, read_demand, read_prices
+from gridmarket.plans.extraction import merge_for_sorting, read_demand, read_prices
 from gridmarket.sources.catalog import DISPATCH_PRICE
 from gridmarket.sources.csv_files import csv_writer, read_csv
-from gridmarket.sources.folders import exists, read_note, write_note
+from gridmarket.sources.folders import (
+    exists,
+    new_folder,
+    qualified_uri,
+    read_note,
+    scratch_space,
+    write_note,
+    write_table,
+)
 
 logger = logging.getLogger(__name__)
 
@@ -25,18 +33,23 @@ def backfill(spark: SparkSession, data_dir: str, output_dir: str, months_per_job
     """Write ``<output_dir>/months/ym=<month>`` for each unfinished month, and return the row count of every month.
 
     A month is finished once its folder holds a note, which is written after its files. A folder without the note is
-    replaced. ``months_per_job`` trades the work that a stop can lose against the number of scans.
+    replaced. ``months_per_job`` trades the work that a stop can lose against the number of jobs. The tables are joined
+    once for all of them. An output folder belongs to one data folder, and any other is refused.
     """
+    _claim_for_source(spark, data_dir, output_dir)
     found = read_prices(spark, data_dir).select(year_month("settlementdate").alias("ym")).distinct().dropna()
     notes = {row.ym: read_note(spark, _note_path(output_dir, row.ym)) for row in found.collect()}
     rows_by_month = {month: note["n_rows"] for month, note in notes.items() if note}
     pending = sorted(notes.keys() - rows_by_month.keys())
-    for offset in range(0, len(pending), months_per_job):
-        written = _write_months(spark, data_dir, pending[offset : offset + months_per_job], output_dir)
-        for month, n_rows in written.items():
-            write_note(spark, _note_path(output_dir, month), {"n_rows": n_rows})
-            logger.info("Wrote %d rows for month %d", n_rows, month)
-        rows_by_month |= written
+    with scratch_space(spark):
+        jobs = list(batched(pending, months_per_job))
+        merged = _merge_once(spark, data_dir, jobs) if jobs else None
+        for number, months in enumerate(jobs):
+            written = _write_months(merged.where(F.col("job") == number), months, output_dir)
+            for month, n_rows in written.items():
+                write_note(spark, _note_path(output_dir, month), {"n_rows": n_rows})
+                logger.info("Wrote %d rows for month %d", n_rows, month)
+            rows_by_month |= written
     return dict(sorted(rows_by_month.items()))
 
 
@@ -47,16 +60,32 @@ def read_backfill(spark: SparkSession, output_dir: str) -> DataFrame:
     return read_csv(spark, path, schema) if exists(spark, path) else spark.createDataFrame([], schema)
 
 
-def _write_months(spark: SparkSession, data_dir: str, months: Sequence[int], output_dir: str) -> dict[int, int]:
-    first, last = (datetime(*divmod(month, 100), day=1) for month in (months[0], months[-1]))
+def _claim_for_source(spark: SparkSession, data_dir: str, output_dir: str) -> None:
+    source, claim = {"data_dir": qualified_uri(spark, data_dir)}, read_note(spark, f"{output_dir}/source.json")
+    if claim is None:
+        write_note(spark, f"{output_dir}/source.json", source)
+    elif claim != source:
+        raise ValueError(f"{output_dir} holds a backfill of {claim['data_dir']}, not of {data_dir}")
+
+
+def _merge_once(spark: SparkSession, data_dir: str, jobs: Sequence[Sequence[int]]) -> DataFrame:
+    """The merged rows of the jobs' months, stored by ``job``, so that neither a job nor its sort repeats the join."""
+    first, last = (datetime(*divmod(month, 100), day=1) for month in (jobs[0][0], jobs[-1][-1]))
+    months = [month for job in jobs for month in job]
     prices, demand = (
-        exclude_intervention(read(spark, data_dir, (first, last))).drop("intervention")
+        exclude_intervention(read(spark, data_dir, (first, last)))
+        .where(year_month("settlementdate").isin(months))
+        .drop("intervention")
         for read in (read_prices, read_demand)
     )
-    ym = F.col("ym")
-    merged = merge_price_demand(prices, demand).withColumn("ym", year_month("settlementdate")).where(ym.isin(*months))
-    ordered = merged.orderBy(ym, *INTERVAL, source_row(prices) + source_row(demand))
+    merged = merge_for_sorting(prices, demand).withColumn("ym", year_month("settlementdate"))
+    job = sum(((F.col("ym") >= later[0]).cast("int") for later in jobs[1:]), F.lit(0))
+    return write_table(merged.withColumn("job", job), new_folder(spark, "merged-months"), "job")
 
+
+def _write_months(merged: DataFrame, months: Sequence[int], output_dir: str) -> dict[int, int]:
+    ym = F.col("ym")
+    ordered = merged.orderBy(ym, *INTERVAL, "tie_breaker")
     written = Observation()
     counted = ordered.observe(written, *(F.count_if(ym == month).alias(str(month)) for month in months))
     headed = counted.select(*(F.col(name).alias(name.upper()) for name in _COLUMNS), ym)

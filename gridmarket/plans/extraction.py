@@ -10,7 +10,7 @@ from gridmarket import defaults
 from gridmarket.functions.clock import Moment, Period, parse_moment
 from gridmarket.functions.numeric import nan_to_null
 from gridmarket.operators.joins import join_on_interval
-from gridmarket.operators.ordering import sort_series, source_row
+from gridmarket.operators.ordering import sort_series, with_source_row
 from gridmarket.operators.readings import INTERVAL, METRIC_COLUMNS
 from gridmarket.operators.selection import (
     drop_columns,
@@ -23,6 +23,7 @@ from gridmarket.operators.selection import (
 from gridmarket.reports.loading import read_reports
 from gridmarket.sources.catalog import DISPATCH_PRICE, DISPATCH_REGIONSUM, read_table
 from gridmarket.sources.csv_files import CsvExport, write_csv
+from gridmarket.sources.folders import scratch_space
 
 
 @dataclass(frozen=True)
@@ -77,10 +78,17 @@ def merge_price_demand(prices: DataFrame, demand: DataFrame) -> DataFrame:
     return join_on_interval(prices, demand).withColumns({name: nan_to_null(name) for name in METRIC_COLUMNS.values()})
 
 
+def merge_for_sorting(prices: DataFrame, demand: DataFrame) -> DataFrame:
+    """``merge_price_demand`` with a ``tie_breaker`` that lets a sort spread the rows of one key over tasks."""
+    merged = merge_price_demand(with_source_row(prices, "price_row"), with_source_row(demand, "demand_row"))
+    return merged.withColumn("tie_breaker", F.col("price_row") + F.col("demand_row")).drop("price_row", "demand_row")
+
+
 def export_price_demand(prices: DataFrame, demand: DataFrame, output_dir: str) -> CsvExport:
     """Merge, sort and write to ``<output_dir>/price_demand``, replacing the previous output."""
-    ordered = sort_series(merge_price_demand(prices, demand), source_row(prices) + source_row(demand))
-    return write_csv(ordered, f"{output_dir}/price_demand", upper_case_header=True)
+    with scratch_space(prices.sparkSession):
+        ordered = sort_series(merge_for_sorting(prices, demand), "tie_breaker").drop("tie_breaker")
+        return write_csv(ordered, f"{output_dir}/price_demand", upper_case_header=True)
 
 
 def extract(spark: SparkSession, data_dir: str, output_dir: str, scope: Scope = DEFAULT_SCOPE) -> CsvExport:

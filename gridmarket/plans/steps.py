@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from gridmarket import defaults
-from gridmarket.functions.numeric import nan_to_null
 from gridmarket.operators import joins, ordering, selection
 from gridmarket.operators.readings import INTERVAL
 from gridmarket.plans import extraction
@@ -58,20 +57,18 @@ def join_on_interval(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def count_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many rows the default extraction gives, without writing them."""
-    prices, demand = dispatch_prices(spark, data_dir), dispatch_demand(spark, data_dir)
-    return selection.count_rows(extraction.merge_price_demand(prices, demand))
+    """How many rows the default extraction gives, without forming them."""
+    return joins.count_pairs(dispatch_prices(spark, data_dir), dispatch_demand(spark, data_dir))
 
 
 def sort_series(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Every price row with its position in the global order, as written to ordered CSV files."""
     rows, path = extraction.read_prices(spark, data_dir), f"{output_dir or new_folder(spark, 'sort')}/sorted_prices"
-    ordered = ordering.sort_series(ordering.with_sort_position(rows), ordering.source_row(rows))
-    return csv_files.write_csv(ordered.select("sort_position", *rows.columns), path).read(spark)
+    ordered = ordering.sort_series(ordering.with_sort_position(ordering.with_source_row(rows)), "source_row")
+    return csv_files.write_csv(ordered.select("sort_position", *rows.columns), path, keep_nan=True).read(spark)
 
 
 def write_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every demand row as it comes back from a CSV export, in which NaN is an empty field."""
     rows = read_table(spark, data_dir, DISPATCH_REGIONSUM)
-    cleaned = rows.withColumns({name: nan_to_null(name) for name in ("totaldemand", "availablegeneration")})
-    return csv_files.write_csv(cleaned, new_folder(spark, "export"), upper_case_header=True).read(spark)
+    return csv_files.write_csv(rows, new_folder(spark, "export"), upper_case_header=True).read(spark)

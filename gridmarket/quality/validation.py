@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from gridmarket.functions.clock import is_on_grid
 from gridmarket.functions.numeric import is_finite
-from gridmarket.operators.ordering import source_row
+from gridmarket.operators.ordering import with_source_row
 from gridmarket.sources.catalog import Table
 from gridmarket.sources.folders import write_table
 
@@ -35,7 +35,8 @@ def with_verdict(rows: DataFrame, value: str, networks: DataFrame) -> DataFrame:
         return F.row_number().over(Window.partitionBy(*_KEY, "defect", group).orderBy(*newest_first)) == 1
 
     return (
-        rows.withColumn("heat", source_row(rows) % _HEATS)
+        with_source_row(rows)
+        .withColumn("heat", F.col("source_row") % _HEATS)
         .join(networks, "regionid", "left")
         .withColumn("defect", defect)
         .withColumn("lost_in_heat", F.when(~is_newest_in("heat"), F.col("heat")))

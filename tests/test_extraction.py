@@ -7,10 +7,13 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from gridmarket.operators.ordering import sort_series, source_row
+from gridmarket.functions.numeric import nan_to_null
+from gridmarket.operators.ordering import sort_series, with_source_row
 from gridmarket.plans import backfill, extraction
-from gridmarket.sources.catalog import DISPATCH_PRICE, SchemaError
+from gridmarket.session import session_settings
+from gridmarket.sources.catalog import DISPATCH_PRICE, SchemaError, read_feed
 from gridmarket.sources.csv_files import write_csv
+from gridmarket.sources.landing import landing_name
 from gridmarket.statements import statement
 from tests.rough_market import REPORTS, write_market, write_reports
 from tests.support import (
@@ -19,7 +22,6 @@ from tests.support import (
     data_files,
     physical_plan,
     run_statement,
-    session_settings,
     supplied,
 )
 
@@ -87,11 +89,13 @@ def test_missing_keys_sort_last(rough):
     assert keys == sorted(keys, key=lambda key: [(part is None, part) for part in key])
 
 
-def test_copies_of_one_row_are_sorted_in_several_tasks(spark, tmp_path):
+@pytest.mark.parametrize("is_scan", [True, False])
+def test_copies_of_one_row_are_sorted_in_several_tasks(spark, tmp_path, is_scan):
     data_dir = write_market(tmp_path, {"dispatch_price": [(datetime(2025, 1, 2), "NSW1", 1.0, 0, None, None)] * 900})
     rows = extraction.read_prices(spark, data_dir)
+    rows = rows if is_scan else spark.createDataFrame(rows.toArrow(), rows.schema)
     with session_settings(spark, UNMERGED_PARTITIONS):
-        tasks = sort_series(rows, source_row(rows)).select(F.spark_partition_id()).collect()
+        tasks = sort_series(with_source_row(rows), "source_row").select(F.spark_partition_id()).collect()
     assert len(set(tasks)) == 3
 
 
@@ -124,12 +128,30 @@ def test_extraction_from_reports_multiplies_copies_and_leaves_the_files(spark, t
         *["2025-01-01 00:05:00,NSW1,10.5,7000.0"] * 5,
         *["2025-01-01 00:10:00,NSW1,,-0.0"] * 4,
     ]
-    assert {path.name for path in Path(landing_dir).iterdir()} == set(REPORTS)
+    assert {path.name for path in Path(landing_dir).iterdir()} == set(map(landing_name, REPORTS))
 
 
 def test_awkward_values_survive_the_csv(spark, rough, tmp_path):
     rows = rough.table(DISPATCH_PRICE)
-    assert_same_rows(write_csv(rows, str(tmp_path / "export")).read(spark), rows, tolerance=0)
+    assert_same_rows(write_csv(rows, str(tmp_path / "export"), keep_nan=True).read(spark), rows, tolerance=0)
+
+
+def test_nan_is_an_empty_field_by_default(spark, rough, tmp_path):
+    rows = rough.table(DISPATCH_PRICE)
+    export = write_csv(rows, str(tmp_path / "export"))
+    assert not any("NaN" in line for line in csv_lines(export.path)[1])
+    assert_same_rows(export.read(spark), rows.withColumn("rrp", nan_to_null("rrp")), tolerance=0)
+
+
+@pytest.mark.parametrize("lacking", ["ym=202412", "ym=202501"])
+def test_a_column_that_only_one_file_lacks_stops_the_job(spark, rough, tmp_path, lacking):
+    rows, path = rough.table(DISPATCH_PRICE), DISPATCH_PRICE.path(str(tmp_path))
+    for month in ("ym=202412", "ym=202501"):
+        (rows.drop("rrp") if month == lacking else rows).write.parquet(f"{path}/{month}")
+    with pytest.raises(SchemaError, match="rrp"):
+        extraction.read_prices(spark, str(tmp_path))
+    with pytest.raises(SchemaError, match=f"{lacking}.* has no column rrp"):
+        read_feed(spark, str(tmp_path), DISPATCH_PRICE)
 
 
 def test_an_export_never_replaces_other_files(rough, tmp_path):
@@ -168,3 +190,10 @@ def test_backfilled_months_are_in_order(spark, tmp_path):
         keys = [line.split(",")[:2] for line in lines]
         assert headers == {"SETTLEMENTDATE,REGIONID,RRP,TOTALDEMAND"}
         assert keys == sorted(keys) and len(keys) == n_rows
+
+
+def test_a_backfill_is_not_resumed_from_another_source(spark, edge_dir, rough_dir, tmp_path):
+    written = backfill.backfill(spark, edge_dir, str(tmp_path))
+    assert backfill.backfill(spark, f"{edge_dir}/", str(tmp_path)) == written
+    with pytest.raises(ValueError, match="holds a backfill of"):
+        backfill.backfill(spark, rough_dir, str(tmp_path))
