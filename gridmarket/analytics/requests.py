@@ -9,10 +9,12 @@ from gridmarket.functions.numeric import ceil_div, whole_div
 from gridmarket.functions.parsing import ISO_TIME, SLASH_TIME, try_parse_time
 from gridmarket.operators.joins import join_per_series
 from gridmarket.operators.readings import REGION, usable_versions
+from gridmarket.session import shuffle_partitions
 from gridmarket.sources.folders import materialize, write_table
 
 # Four hours of steps fit in one 64-bit word, and such a word never straddles two months.
 _WORD_STEPS = 4 * STEPS_PER_HOUR
+_STRETCH_STEPS = 32 * STEPS_PER_DAY
 
 
 def parse_requests(requests: DataFrame) -> DataFrame:
@@ -71,14 +73,15 @@ def fetch_plan(requests: DataFrame, demand_rows: DataFrame, networks: DataFrame)
     """Per region and month, how many intervals the requests want and which of them the demand table lacks.
 
     Wanted and held intervals are bit masks of four hours each. Overlapping requests and repeated rows vanish in a
-    bitwise OR before the shuffle, and the comparison is one join on a 48th of the rows.
+    bitwise OR before the shuffle, and the comparison is one join on a 48th of the rows. Requests are first cut into
+    stretches of about a month, so one with a mistyped year is answered in full and by all tasks.
     """
     word_start = F.col("word") * _WORD_STEPS
     spans = _by_region(parse_requests(requests).where("first <= last"), networks).select(*REGION, "first", "last")
     lowest = F.greatest(F.col("first") - word_start, F.lit(0))
     highest = F.least(F.col("last") - word_start, F.lit(_WORD_STEPS - 1))
     wanted = (
-        spans.distinct()
+        _in_stretches(spans)
         .withColumn("word", F.explode(F.sequence(whole_div("first", _WORD_STEPS), whole_div("last", _WORD_STEPS))))
         .groupBy("word", *REGION)
         .agg(F.bit_or(_bit(highest + 1) - _bit(lowest)).alias("wanted"))
@@ -101,6 +104,15 @@ def fetch_plan(requests: DataFrame, demand_rows: DataFrame, networks: DataFrame)
     )
 
 
+def _in_stretches(spans: DataFrame) -> DataFrame:
+    start = F.col("stretch") * _STRETCH_STEPS
+    stretches = F.sequence(whole_div("first", _STRETCH_STEPS), whole_div("last", _STRETCH_STEPS))
+    cut = spans.withColumn("stretch", F.explode(stretches))
+    cut = cut.withColumns({"first": F.greatest("first", start), "last": F.least("last", start + _STRETCH_STEPS - 1)})
+    # With the number of partitions given, adaptive execution does not merge these few rows before they multiply.
+    return cut.distinct().repartition(shuffle_partitions(spans.sparkSession), "stretch", *REGION)
+
+
 def _by_region(requests: DataFrame, networks: DataFrame) -> DataFrame:
     is_wanted = F.isnull("regionids") | F.array_contains("regionids", F.col("regionid"))
     return requests.join(networks, "network").where(is_wanted).drop("regionids")

@@ -1,13 +1,12 @@
 """Checking that the prices in the raw reports reached the stored price table unchanged."""
 
-from collections.abc import Sequence
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gridmarket.functions.columns import all_of, all_present
+from gridmarket.functions.columns import all_present
 from gridmarket.functions.numeric import is_finite
 from gridmarket.reports.records import PRICE_RECORDS, parse_records
+from gridmarket.sources.folders import materialize
 
 _KEY = ("settlementdate", "regionid", "intervention")
 
@@ -15,42 +14,37 @@ _KEY = ("settlementdate", "regionid", "intervention")
 def reconcile_prices(lines: DataFrame, price_rows: DataFrame, tolerance: float = 1e-6) -> DataFrame:
     """Per file, how many complete price lines the table holds alike, holds with other prices only, or lacks.
 
-    Both sides are reduced to distinct values first. Prices are then matched within narrow cells of the price axis, so
-    an interval with many versions on both sides is not compared pair by pair.
+    Both sides are reduced to distinct values first. Prices are then sorted together within narrow cells of the price
+    axis and compared with their neighbours only, so an interval with many versions on both sides spreads over the cells
+    and is never compared pair by pair.
     """
 
     def cell(price: Column) -> Column:
         return F.rint(price / (100 * tolerance))
 
-    price, stored_price = F.col("reported_rrp"), F.col("stored_rrp")
+    price = F.col("rrp")
     reported = (
         parse_records(lines, PRICE_RECORDS)
         .where(F.col("reason").isNull() & all_present(*PRICE_RECORDS.columns))
-        .groupBy(*_prefixed("reported"), "file_name")
+        .groupBy(*_KEY, price, "file_name")
         .agg(F.count("*").alias("n_lines"))
-        .withColumn("reported_cell", cell(price))
+        .withColumn("cell", cell(price))
     )
-    stored = price_rows.select(*_prefixed("stored"))
-    reach = F.array_distinct(F.array(cell(stored_price - 2 * tolerance), cell(stored_price + 2 * tolerance)))
-    in_cells = stored.where(is_finite(stored_price)).distinct().withColumn("stored_cell", F.explode(reach))
-
-    has_partner = stored.drop("stored_rrp").distinct().where(_equals_reported(_KEY)).exists()
-    is_close = F.abs(stored_price - price.outer()) <= tolerance
-    has_match = in_cells.where(_equals_reported([*_KEY, "cell"]) & is_close).exists()
-    finding = F.when(has_match, "matched").when(has_partner, "different").otherwise("missing")
-    judged = reported.withColumn("outcome", finding)
-    return judged.groupBy("file_name").agg(
+    reach = F.array_distinct(F.array(cell(price - 2 * tolerance), cell(price + 2 * tolerance)))
+    stored = price_rows.where(all_present(*_KEY)).select(*_KEY, price)
+    in_cells = stored.where(is_finite(price)).distinct().withColumns({"cell": F.explode(reach), "stored_rrp": price})
+
+    by_price = Window.partitionBy(*_KEY, "cell").orderBy(price)
+    neighbours = (F.expr(f"{side}(stored_rrp) IGNORE NULLS").over(by_price) for side in ("lag", "lead"))
+    gap = F.least(*(F.abs(neighbour - price) for neighbour in neighbours))
+    compared = reported.unionByName(in_cells, allowMissingColumns=True).withColumn("gap", gap).where("n_lines > 0")
+
+    # Stored keys reach the join through a plain shuffle, which lets adaptive execution split a hot one.
+    partners = materialize(stored.select(*_KEY).distinct(), "stored-keys").withColumn("has_partner", F.lit(True))
+    finding = F.when(F.col("gap") <= tolerance, "matched").when(F.col("has_partner"), "different").otherwise("missing")
+    return compared.join(partners, list(_KEY), "left").groupBy("file_name").agg(
         *(
-            F.sum(F.when(F.col("outcome") == outcome, F.col("n_lines")).otherwise(0)).alias(f"n_{outcome}")
+            F.sum(F.when(finding == outcome, F.col("n_lines")).otherwise(0)).alias(f"n_{outcome}")
             for outcome in ("matched", "different", "missing")
         )
     )
-
-
-def _prefixed(side: str) -> list[Column]:
-    # Each side has names of its own, or a subquery would take an outer column for one of its own.
-    return [F.col(name).alias(f"{side}_{name}") for name in (*_KEY, "rrp")]
-
-
-def _equals_reported(columns: Sequence[str]) -> Column:
-    return all_of(F.col(f"stored_{name}") == F.col(f"reported_{name}").outer() for name in columns)

@@ -1,16 +1,26 @@
 """Hot keys: copies collapse before they are shuffled, and joins split a key that holds most of the rows."""
 
+from datetime import datetime
+
 import pytest
+from pyspark.sql import functions as F
 
+from gridmarket.analytics.requests import fetch_plan
 from gridmarket.evaluation import accuracy
+from gridmarket.functions.clock import STEP
+from gridmarket.operators.joins import count_pairs, join_null_safe, join_on_interval
 from gridmarket.operators.ordering import sort_series, with_sort_position
+from gridmarket.operators.readings import INTERVAL
 from gridmarket.plans import extraction
+from gridmarket.reports.reconciliation import reconcile_prices
 from gridmarket.reports.records import PRICE_RECORDS, parse_records
-from gridmarket.sources.catalog import DISPATCH_PRICE, DISPATCH_REGIONSUM, FORECAST_LOG, read_feed
+from gridmarket.session import session_settings
+from gridmarket.sources.catalog import DISPATCH_PRICE, DISPATCH_REGIONSUM, ENERGY_REQUESTS, FORECAST_LOG, read_feed
+from gridmarket.sources.folders import materialize
 from gridmarket.sources.market import MarketData
 from gridmarket.streaming import price_demand
 from tests.rough_market import CUTOFF, DAY, HOUR, rough_tables, write_market
-from tests.support import physical_plan, session_settings
+from tests.support import assert_same_rows, physical_plan
 
 N_HOT = 30_000
 
@@ -54,7 +64,11 @@ def typed_lines(market):
     return parse_records(market.report_lines(), PRICE_RECORDS)
 
 
-@pytest.mark.parametrize("job", [sorted_merge, sort_positions, forecast_metrics, typed_lines])
+def reconciliation(market):
+    return reconcile_prices(market.report_lines(), market.price_rows())
+
+
+@pytest.mark.parametrize("job", [sorted_merge, sort_positions, forecast_metrics, typed_lines, reconciliation])
 def test_every_shuffled_join_splits_its_hot_key(spark, hot_dir, job):
     with session_settings(spark, SMALL_CLUSTER):
         result = job(MarketData(spark, hot_dir))
@@ -76,3 +90,46 @@ def test_a_flood_of_versions_writes_one_row_to_a_stream(spark, hot_dir, tmp_path
         price_demand.start(*feeds, str(tmp_path)).awaitTermination()
     written = spark.read.parquet(str(tmp_path / "rows")).where("regionid = 'FLAT1'").collect()
     assert [row.rrp for row in written if row.settlementdate == CUTOFF + HOUR] == [(N_HOT - 1) / 7]
+
+
+def copies(spark, n_rows, time, value):
+    key = F.lit(time).cast("timestamp_ntz").alias("settlementdate"), F.lit("NSW1").alias("regionid")
+    return materialize(spark.range(n_rows, numPartitions=2).select(*key, F.lit(1.0).alias(value)), "copies")
+
+
+@pytest.mark.parametrize("time", ["2025-01-02 00:00:00", None])
+def test_a_key_that_is_hot_on_both_sides_is_joined_by_many_tasks(spark, time):
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "16", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        sides = (copies(spark, 4000, time, value) for value in ("rrp", "totaldemand"))
+        per_task = dict(join_on_interval(*sides, null_safe=True).groupBy(F.spark_partition_id()).count().collect())
+    assert sum(per_task.values()) == 4000 * 4000
+    assert max(per_task.values()) < 4000 * 4000 / 5
+
+
+@pytest.mark.parametrize("null_safe", [True, False])
+def test_tiles_give_the_rows_of_the_plain_join(rough, null_safe):
+    left, right = rough.price_rows().select("rrp", *INTERVAL), rough.demand_rows().select("totaldemand", *INTERVAL)
+    plain = join_null_safe(left, right, INTERVAL) if null_safe else left.join(right, list(INTERVAL))
+    columns = [F.col(name).cast("string") for name in plain.columns]
+    tiled = join_on_interval(left, right, null_safe, pairs_per_tile=3)
+    assert tiled.dtypes == plain.dtypes
+    assert_same_rows(tiled.select(columns), plain.select(columns))
+
+
+def test_an_export_of_a_key_that_is_hot_on_both_sides_is_whole(spark, tmp_path):
+    sides = (copies(spark, 600, "2025-01-02 00:00:00", value) for value in ("rrp", "totaldemand"))
+    assert extraction.export_price_demand(*sides, str(tmp_path)).n_rows == 600 * 600
+
+
+def test_pairs_are_counted_without_a_join(spark):
+    counted = count_pairs(*(copies(spark, 10**6, "2025-01-02 00:00:00", value) for value in ("rrp", "totaldemand")))
+    assert counted.first().n_rows == 10**12 and "Join" not in physical_plan(counted)
+
+
+def test_a_request_for_a_thousand_years_is_planned_in_full_by_several_tasks(spark, rough):
+    request = (1, "MAIN", "1h", "2025-01-01T00:00:00", "3025-01-01T00:00:00", "network", ["NSW1"])
+    plan = fetch_plan(spark.createDataFrame([request], ENERGY_REQUESTS.schema()), rough.demand_rows(), rough.networks())
+    months = plan.collect()
+    assert len(months) == 12_001
+    assert sum(row.n_wanted for row in months) == (datetime(3025, 1, 1) - datetime(2025, 1, 1)) // STEP
+    assert "REPARTITION_BY_NUM" in physical_plan(plan).split("Generate")[1]
