@@ -10,7 +10,7 @@ WITH headers AS (
                {name: name, text: fields[4 + list_position(header[5:], name)]}
                FOR name IN [
                    'SETTLEMENTDATE', 'REGIONID', 'INTERVENTION', 'RRP', 'TOTALDEMAND', 'LASTCHANGED',
-                   'EFFECTIVEDATE', 'VERSIONNO', 'SERVICE', 'PAYMENTTYPE', 'CUSTOMER_PORTION'
+                   'EFFECTIVEDATE', 'VERSIONNO', 'SERVICE', 'PAYMENTTYPE', 'CUSTOMER_PORTION', 'AVAILABLEGENERATION'
                ]
            ] AS named
     FROM split_lines l LEFT JOIN headers h ON l.file_id = h.file_id AND l.fields[2:4] = h.layout

@@ -3,26 +3,57 @@
 Only files named ``*.csv``, in any case, are reports; unfinished downloads have another ending. A report in a subfolder
 is named by its path within the landing folder. Large files are split over tasks, so nothing downstream may rely on the
 order of lines.
+
+Spark passes over names that start with ``_`` or ``.``, and cannot open names with a colon. Such a report must land
+under its ``landing_name``, and is then read under its own name. One that did not stops the job, so none is ever lost.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+import re
+from collections.abc import Iterator, Sequence
+from urllib.parse import quote, unquote
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridmarket.sources.folders import encoded_path, file_stream
+from gridmarket.sources.folders import encoded_path, file_stream, list_entries
 
 # The recursive lookup is also what keeps a stream exact. Without it, Spark 4.1 reads every file of a micro-batch once
 # more for each name in that batch that looks like a pattern, such as "report [1].CSV".
 _REPORT_FILES = {"pathGlobFilter": "*.[cC][sS][vV]", "lineSep": "\r\n", "recursiveFileLookup": True}
 
+_ESCAPED = "escaped~"
+_UNREADABLE_NAME = re.compile(r"(^|/)[_.]|:")
+_ALL_BUT_READABLE_REPORTS = "{_*,.*,*:*,?,??,???,*[!vV],*[!sS]?,*[!cC]??,*[!.]???}"
+
+
+class LandingError(ValueError):
+    """The landing folder holds reports under names that Spark cannot read."""
+
+
+def landing_name(file_name: str) -> str:
+    """The name to give a file in the landing folder: its own where Spark can read that, else an escaped form."""
+    needs_escape = _UNREADABLE_NAME.search(file_name) or file_name.startswith(_ESCAPED) or "/" in file_name
+    return _ESCAPED + quote(file_name, safe=" ") if needs_escape else file_name
+
 
 def read_landing_folder(spark: SparkSession, landing_dir: str) -> DataFrame:
     """The lines of all reports in a folder. The files are left in place."""
+    _require_readable_names(spark, landing_dir)
     return _named_lines(spark.read.options(**_REPORT_FILES).text(landing_dir), landing_dir)
 
 
-def stream_landing_folder(spark: SparkSession, landing_dir: str) -> DataFrame:
-    """The lines of reports as they land, oldest file first. A landed file must not change."""
-    return _named_lines(file_stream(spark).options(**_REPORT_FILES).text(landing_dir), landing_dir)
+def stream_landed_files(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """The ``uri`` of each report as it lands, oldest first. The files are not opened, and must not change later."""
+    _require_readable_names(spark, landing_dir)
+    reader = file_stream(spark).format("binaryFile").options(**_REPORT_FILES)
+    files = reader.schema("path string, modificationTime timestamp, length long, content binary").load(landing_dir)
+    return files.select(F.col("_metadata.file_path").alias("uri"))
+
+
+def read_landed_files(spark: SparkSession, landing_dir: str, uris: Sequence[str]) -> DataFrame:
+    """The lines of some reports of a folder."""
+    literal_paths = [re.sub(r"[][{}*?\\]", r"\\\g<0>", unquote(uri)) for uri in uris]
+    return _named_lines(spark.read.options(**_REPORT_FILES).text(literal_paths), landing_dir)
 
 
 def finished_downloads(files: DataFrame) -> DataFrame:
@@ -35,8 +66,31 @@ def archived_lines(files: DataFrame, lines: DataFrame) -> DataFrame:
     return lines.join(finished_downloads(files), "file_id")
 
 
+def _require_readable_names(spark: SparkSession, landing_dir: str) -> None:
+    if unreadable := list(_unreadable_reports(spark, landing_dir)):
+        raise LandingError(f"Rename these reports in {landing_dir}, as landing_name does: {', '.join(unreadable)}")
+
+
+def _unreadable_reports(spark: SparkSession, landing_dir: str, subfolder: str = "") -> Iterator[str]:
+    suspects = "*" if _UNREADABLE_NAME.search(subfolder) else _ALL_BUT_READABLE_REPORTS
+    for name, is_folder in list_entries(spark, f"{landing_dir}/{subfolder}", suspects).items():
+        if is_folder:
+            yield from _unreadable_reports(spark, landing_dir, f"{subfolder}{name}/")
+        elif name.lower().endswith(".csv"):
+            yield subfolder + name
+
+
 def _named_lines(text: DataFrame, landing_dir: str) -> DataFrame:
+    def own_name(path: Column) -> Column:
+        name = F.substring_index(path, "/", -1)
+        subfolder = F.left(path, F.length(path) - F.length(name))
+        unescaped = F.concat(subfolder, _percent_decoded(F.substr(name, F.lit(len(_ESCAPED) + 1))))
+        return F.when(name.startswith(_ESCAPED), unescaped).otherwise(path)
+
     encoded = F.substring_index("_metadata.file_path", f"{encoded_path(text.sparkSession, landing_dir)}/", -1)
-    # Spark gives the path percent-encoded, but leaves a plus sign as it is.
-    file_name = F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
-    return text.select(file_name.alias("file_name"), F.col("value").alias("line_text"))
+    lines = text.select(_percent_decoded(encoded).alias("path"), F.col("value").alias("line_text"))
+    return lines.select(own_name(F.col("path")).alias("file_name"), "line_text")
+
+
+def _percent_decoded(text: Column) -> Column:
+    return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))

@@ -1,48 +1,67 @@
 """Loading each landed report into typed monthly tables exactly once.
 
-A data line can only be typed once its file's headers are known, and they may be read by another task. Each run
-therefore has two hops, each with its own checkpoint. The first copies the wanted lines of newly landed files into a
-journal, committing whole files at a time. The second streams the journal's data lines against its headers.
+A data line can only be typed once its file's headers are known, and they may be read by another task. So a stream only
+takes note of newly landed files, under the number of the current *load*, and a batch job then parses just those files.
+Its work follows the new data alone. A load that was stopped is done again, with whatever has landed since, and
+replaces its own partitions.
+
+The store is a data folder: its two dispatch tables can be scanned by name and fed to the other jobs.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridmarket.functions.clock import year_month
-from gridmarket.reports.loading import LoadedRecords, with_outcome
-from gridmarket.reports.records import DISPATCH_RECORDS, gather_headers, parse_records
-from gridmarket.sources.folders import file_stream
-from gridmarket.sources.landing import stream_landing_folder
-from gridmarket.streaming.sink import read_appended, start_appending, table_path
-
-_JOURNAL = "file_name string, line_text string, record_type string"
-_STORE = (
-    "file_name string, settlementdate timestamp_ntz, regionid string, intervention int, reading double, "
-    "reason string, line_text string, outcome string, table_name string, ym int"
+from gridmarket.reports.loading import LoadedRecords, load_records
+from gridmarket.reports.records import FULL_DISPATCH_RECORDS
+from gridmarket.sources.catalog import DISPATCH_PRICE, DISPATCH_REGIONSUM
+from gridmarket.sources.folders import (
+    list_names,
+    new_folder,
+    read_note,
+    replace_partitions,
+    scratch_space,
+    write_note,
+    write_table,
 )
+from gridmarket.sources.landing import read_landed_files, stream_landed_files
+from gridmarket.streaming.sink import read_appended, start_appending
 
+# The stored table and the value column for each table of the reports.
+TARGETS = {"PRICE": (DISPATCH_PRICE, "rrp"), "REGIONSUM": (DISPATCH_REGIONSUM, "totaldemand")}
 
-def ingest(spark: SparkSession, landing_dir: str, store_dir: str) -> None:
-    """Load the reports that have landed since the last run, and finish whatever a stopped run left.
 
-    Rows are stored by outcome, table and month; those without a time have ``ym`` 0.
-    """
-    journal_dir = f"{store_dir}/journal"
-    is_wanted = DISPATCH_RECORDS.matches("I") | DISPATCH_RECORDS.matches("D")
-    landed = stream_landing_folder(spark, landing_dir).where(is_wanted)
-    typed_lines = landed.withColumn("record_type", F.left("line_text", F.lit(1)))
-    start_appending(typed_lines, journal_dir, partition_by=["record_type"]).awaitTermination()
+def ingest(spark: SparkSession, landing_dir: str, store_dir: str) -> int:
+    """Load the reports that have landed since the last finished run, and return their number.
 
-    headers = gather_headers(read_appended(spark, journal_dir, _JOURNAL).where("record_type = 'I'"), DISPATCH_RECORDS)
-    journal = file_stream(spark).schema(_JOURNAL).parquet(table_path(journal_dir))
-    rows = with_outcome(parse_records(journal, DISPATCH_RECORDS, headers), DISPATCH_RECORDS)
-    dated = rows.withColumn("ym", F.coalesce(year_month("settlementdate"), F.lit(0)))
-    start_appending(dated, store_dir, partition_by=["outcome", "table_name", "ym"]).awaitTermination()
+    Rows are stored by table, month and load, with their ``file_name``; those without a time have ``ym`` 0.
+    """
+    load = _next_load(spark, store_dir)
+    journal_dir = f"{store_dir}/landed"
+    landed = stream_landed_files(spark, landing_dir).withColumn("load", F.lit(load))
+    start_appending(landed, journal_dir, partition_by=["load"]).awaitTermination()
+    noted = read_appended(spark, journal_dir, "uri string, load int").where(F.col("load") == load)
+    # One row per new file, as in the listing that Spark has just made.
+    uris = [row.uri for row in noted.collect()]
+    if uris or load == 0:
+        with scratch_space(spark):
+            lines = read_landed_files(spark, landing_dir, uris)
+            _store(load_records(lines, FULL_DISPATCH_RECORDS, new_folder(spark, "report-rows")), store_dir, load)
+        write_note(spark, f"{store_dir}/loads/{load:09d}.json", {"load": load, "n_files": len(uris)})
+    return len(uris)
 
 
 def read(spark: SparkSession, store_dir: str) -> LoadedRecords:
-    """The typed rows and the rejected lines of everything loaded so far."""
-    return LoadedRecords.split(read_appended(spark, store_dir, _STORE), DISPATCH_RECORDS, "ym")
+    """The typed rows, with their value as ``reading``, and the rejected lines of everything loaded so far."""
+    price, demand = (
+        spark.read.schema(table.schema().add("file_name", "string").add("ym", "integer"))
+        .parquet(table.path(store_dir))
+        .withColumns({"table_name": F.lit(name), "reading": F.col(value)})
+        .select("file_name", "table_name", "settlementdate", "regionid", "intervention", "reading", "ym")
+        for name, (table, value) in TARGETS.items()
+    )
+    rejected = spark.read.schema("file_name string, reason string, line_text string").parquet(f"{store_dir}/rejected")
+    return LoadedRecords(price.union(demand), rejected.drop("load"))
 
 
 def summarize(accepted: DataFrame) -> DataFrame:
@@ -50,3 +69,20 @@ def summarize(accepted: DataFrame) -> DataFrame:
     return accepted.groupBy("file_name", "table_name", "ym").agg(
         F.count("*").alias("n_rows"), F.min("reading").alias("min_reading"), F.max("reading").alias("max_reading")
     )
+
+
+def _next_load(spark: SparkSession, store_dir: str) -> int:
+    notes = (read_note(spark, f"{store_dir}/loads/{name}") for name in list_names(spark, f"{store_dir}/loads")[::-1])
+    return next((note["load"] + 1 for note in notes if note), 0)
+
+
+def _store(loaded: LoadedRecords, store_dir: str, load: int) -> None:
+    place = {"ym": F.coalesce(year_month("settlementdate"), F.lit(0)), "load": F.lit(load)}
+    for name, (table, value) in TARGETS.items():
+        rows = loaded.accepted.where(F.col("table_name") == name).withColumnRenamed("reading", value)
+        rows = rows.select(*table.columns, "file_name")
+        replace_partitions(rows.withColumns(place), table.path(store_dir), *place)
+        if not list_names(rows.sparkSession, table.path(store_dir), "ym=*"):
+            # A table needs one file to be readable at all.
+            write_table(rows.limit(0), f"{table.path(store_dir)}/ym=0/load={load}")
+    write_table(loaded.rejected, f"{store_dir}/rejected/load={load}")

@@ -12,6 +12,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from gridmarket.functions.clock import STEP, step_number
 from gridmarket.operators.blocks import BLOCK_STEPS
 from gridmarket.sources import catalog
+from gridmarket.sources.landing import landing_name
 
 CUTOFF = datetime(2025, 1, 1)
 HOUR, DAY = timedelta(hours=1), timedelta(days=1)
@@ -42,6 +43,7 @@ _PRICES = [
     'D,DISPATCH,PRICE,1,"2025/01/01 00:05:00",NSW1,10.5,0',
     'D,DISPATCH,PRICE,1,"2025/01/01 00:10:00",NSW1,,0',
 ]
+AWKWARD_NAMES = ("_b.CSV", ".c.csv", "b 10:15.CSV", "escaped~%5F+{é}.csv")
 # Report files, many of them corrupted on purpose.
 REPORTS = {
     "whole.CSV": [_BANNER, *_PRICES, 'C,"END OF REPORT",6'],
@@ -89,6 +91,13 @@ REPORTS = {
         'D,CONFIG,RECOVERY_SPLIT,1,SERVICE_A,"2020/07/01 00:00:00",1,TYPE_A,50,never',
         "D,CONFIG,RECOVERY_SPLIT,1,,,,,,",
     ],
+    **{
+        name: [
+            "I,DISPATCH,REGIONSUM,2,LASTCHANGED,SETTLEMENTDATE,REGIONID,TOTALDEMAND,INTERVENTION,AVAILABLEGENERATION",
+            f'D,DISPATCH,REGIONSUM,2,"2025/01/03 00:00:0{n}","2025/01/02 00:05:00",VIC1,{2400 - 120 * n},0,{capacity}',
+        ]
+        for n, (name, capacity) in enumerate(zip(AWKWARD_NAMES, ("9.5", "", "plenty", "7"), strict=True))
+    },
 }
 
 
@@ -111,7 +120,7 @@ def write_reports(folder: Path, reports: dict[str, list[str]]) -> str:
     """Land report files in a folder."""
     folder.mkdir(parents=True, exist_ok=True)
     for name, lines in reports.items():
-        (folder / name).write_bytes("".join(f"{line}\r\n" for line in lines).encode())
+        (folder / landing_name(name)).write_bytes("".join(f"{line}\r\n" for line in lines).encode())
     return str(folder)
 
 
@@ -202,6 +211,7 @@ def _forecast_rows(rng: random.Random) -> list[tuple]:
         spread = 20 if issued <= CUTOFF else 400
         for lead in range(-1, 14):
             target = issued.replace(minute=0, second=0) + lead * STEP
+            target += timedelta(seconds=rng.choice([0] * 18 + [0.000001, 120]))
             row = [run_id, model, metric, region, issued, target, round(rng.gauss(level, spread), 1)]
             if rng.random() < 0.05:
                 row[rng.randrange(1, 7)] = None

@@ -7,8 +7,11 @@ import pytest
 from pyspark.errors import PySparkException
 
 from gridmarket.reports import loading
-from tests.rough_market import REPORTS, write_reports
-from tests.support import assert_same_rows, data_files, run_sql, session_settings
+from gridmarket.session import session_settings
+from gridmarket.sources.landing import LandingError
+from gridmarket.streaming import ingest
+from tests.rough_market import AWKWARD_NAMES, REPORTS, write_reports
+from tests.support import assert_same_rows, data_files, run_sql
 
 HEADER = "I,DISPATCH,PRICE,1,SETTLEMENTDATE,REGIONID,RRP,INTERVENTION"
 
@@ -87,3 +90,19 @@ def test_strict_time_parsing_lets_only_empty_text_pass(spark):
     assert tuple(parse("").first()) == ("LASTCHANGED", "", "empty", None, 1)
     with pytest.raises(PySparkException, match="Malformed time: soon"):
         parse("soon").collect()
+
+
+def test_reports_whose_names_spark_cannot_read_count_under_those_names(load):
+    loaded = load({name: [HEADER, price_line(1)] for name in AWKWARD_NAMES})
+    assert sorted(row.file_name for row in loaded.accepted.collect()) == sorted(AWKWARD_NAMES)
+
+
+@pytest.mark.parametrize("name", ["_b.CSV", ".c.csv", "b 10:15.CSV", "late/_d.csv", "_old/deep/e.CSV"])
+def test_such_a_name_put_there_by_others_stops_the_job(spark, load, tmp_path, name):
+    path = tmp_path / "in box" / name
+    path.parent.mkdir(parents=True)
+    path.write_text(f"{HEADER}\r\n{price_line(1)}\r\n")
+    with pytest.raises(LandingError, match=name):
+        load({"a.CSV": [HEADER, price_line(2)]})
+    with pytest.raises(LandingError, match=name):
+        ingest.ingest(spark, str(tmp_path / "in box"), str(tmp_path / "store"))
