@@ -1,15 +1,24 @@
 """The scheduled run: keep a stored price and demand table current by rebuilding only the days that changed."""
 
 import logging
+from collections.abc import Sequence
 from datetime import date, datetime, time, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridmarket.functions.clock import Moment, instant, market_day
-from gridmarket.operators.readings import METRIC_COLUMNS, paired_readings, with_both_readings
+from gridmarket.operators.readings import paired_readings, stack_metrics, with_both_readings
 from gridmarket.operators.selection import exclude_intervention
-from gridmarket.sources.folders import read_note, replace_partitions, write_note
+from gridmarket.sources.folders import (
+    exists,
+    materialize,
+    read_note,
+    replace_partitions,
+    scratch_space,
+    write_note,
+    write_table,
+)
 from gridmarket.sources.market import MarketData
 
 logger = logging.getLogger(__name__)
@@ -22,36 +31,24 @@ _SCHEMA = (
 def refresh(market: MarketData, store_dir: str, published_by: Moment | None = None) -> list[date]:
     """Bring the table under ``store_dir`` up to date, or up to ``published_by``, and return the days written.
 
-    The first run loads everything. Each run then notes the latest ``lastchanged`` it saw in each table, and the next
-    rebuilds the days with rows published after that, marking them ``rebuilt``. The note is written last, so a run that
-    stops is simply done again. A row must reach its table before the run that passes its ``lastchanged``; where rows
-    arrive out of order, let ``published_by`` lag behind the clock by that much.
+    Each run notes a fingerprint of every day's normal-run rows. The first loads everything; a later one rebuilds the
+    days whose fingerprint changed, and marks them ``rebuilt``. So it finds rows that were added, changed or withdrawn
+    whatever their ``lastchanged``. A day counts as changed until its rebuild has finished, so a stop loses nothing.
     """
-    note_path = f"{store_dir}/loaded_through.json"
-    note = read_note(market.spark, note_path)
-    is_first_run = note is None
-    marks = note or dict.fromkeys(METRIC_COLUMNS, datetime.min.isoformat())
-
-    days: set[date] = set()
-    for metric, rows in zip(METRIC_COLUMNS, _published(market, published_by)):
-        changes = _latest_change_by_day(rows, None if is_first_run else marks[metric])
-        days |= changes.keys()
-        if any(changes.values()):
-            marks[metric] = max(filter(None, changes.values())).isoformat()
-
-    if is_first_run:
-        feeds = _published(market, published_by)
+    spark, note_path, rows_dir = market.spark, f"{store_dir}/day_fingerprints.json", f"{store_dir}/rows"
+    known, current = read_note(spark, note_path), _day_fingerprints(_published(market, published_by))
+    changed = {day for day, _ in current.items() ^ (known or {}).items()}
+    days = sorted(map(date.fromisoformat, changed))
+    if known is None:
+        replace_partitions(_merged(_published(market, published_by), rebuilt=False), rows_dir, "market_day")
     elif days:
-        months = market.around(*(datetime.combine(day, time.min) for day in (min(days), max(days) + timedelta(days=1))))
-        feeds = [rows.where(market_day("settlementdate").isin(*days)) for rows in _published(months, published_by)]
+        write_note(spark, note_path, known | dict.fromkeys(changed, "unfinished"))
+        _rebuild(market, days, published_by, rows_dir)
     else:
         return []
-    merged = with_both_readings(paired_readings(*feeds)).drop("step")
-    dated = merged.withColumns({"rebuilt": F.lit(not is_first_run), "market_day": market_day("settlementdate")})
-    replace_partitions(dated, f"{store_dir}/rows", "market_day")
-    write_note(market.spark, note_path, marks)
+    write_note(spark, note_path, current)
     logger.info("Wrote %d days to %s", len(days), store_dir)
-    return sorted(days)
+    return days
 
 
 def read_refreshed(spark: SparkSession, store_dir: str) -> DataFrame:
@@ -67,8 +64,26 @@ def _published(market: MarketData, published_by: Moment | None) -> list[DataFram
     return [rows.where(F.isnull("lastchanged") | (F.col("lastchanged") <= instant(published_by))) for rows in feeds]
 
 
-def _latest_change_by_day(rows: DataFrame, mark: str | None) -> dict[date, datetime | None]:
-    rows = exclude_intervention(rows).where(F.col("settlementdate").isNotNull())
-    if mark:
-        rows = rows.where(F.col("lastchanged") > instant(datetime.fromisoformat(mark)))
-    return dict(rows.groupBy(market_day("settlementdate")).agg(F.max("lastchanged")).collect())
+def _day_fingerprints(feeds: Sequence[DataFrame]) -> dict[str, str]:
+    """Per day, the count of the rows and the sums of the halves of their hashes. Only these are shuffled."""
+    rows = exclude_intervention(stack_metrics(*feeds)).where(F.col("settlementdate").isNotNull())
+    row_hash = F.xxhash64(*rows.columns, *map(F.isnull, rows.columns))
+    halves = F.sum(F.shiftright(row_hash, 32)), F.sum(F.shiftright(F.shiftleft(row_hash, 32), 32))
+    days = rows.groupBy(market_day("settlementdate")).agg(F.concat_ws(":", F.count("*"), *halves))
+    return {day.isoformat(): fingerprint for day, fingerprint in days.collect()}
+
+
+def _merged(feeds: Sequence[DataFrame], rebuilt: bool) -> DataFrame:
+    merged = with_both_readings(paired_readings(*feeds)).drop("step")
+    return merged.withColumns({"rebuilt": F.lit(rebuilt), "market_day": market_day("settlementdate")})
+
+
+def _rebuild(market: MarketData, days: Sequence[date], published_by: Moment | None, rows_dir: str) -> None:
+    months = market.around(*(datetime.combine(day, time.min) for day in (days[0], days[-1] + timedelta(days=1))))
+    feeds = [rows.where(market_day("settlementdate").isin(*days)) for rows in _published(months, published_by)]
+    with scratch_space(market.spark):
+        rebuilt = materialize(_merged(feeds, rebuilt=True), "rebuilt-days")
+        replace_partitions(rebuilt, rows_dir, "market_day")
+        for day in set(days) - {row.market_day for row in rebuilt.select("market_day").distinct().collect()}:
+            if exists(market.spark, emptied := f"{rows_dir}/market_day={day}"):
+                write_table(rebuilt.drop("market_day").limit(0), emptied)

@@ -3,19 +3,21 @@
 from dataclasses import replace
 from datetime import date, datetime
 from itertools import permutations
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
-from gridmarket.plans import refresh, upserts
+from gridmarket.analytics.energy import energy_by_interval
+from gridmarket.plans import fetch, refresh, upserts
 from gridmarket.quality.validation import validate_table
 from gridmarket.registry import all_queries
 from gridmarket.sources import folders, keyed, monthly
 from gridmarket.sources.catalog import DISPATCH_PRICE, DISPATCH_REGIONSUM, FORECAST_LOG, SchemaError, read_table
 from gridmarket.sources.market import MarketData
 from gridmarket.statements import statement
-from tests.rough_market import rough_tables, write_market
+from tests.rough_market import REPORTS, rough_tables, write_market, write_reports
 from tests.support import assert_same_rows, data_files, run_sql, run_statement
 
 DECEMBER, JANUARY, FEBRUARY = datetime(2024, 12, 31, 23, 55), datetime(2025, 1, 1), datetime(2025, 2, 1)
@@ -156,6 +158,57 @@ def test_refresh_rebuilds_only_touched_days_and_survives_a_stop(spark, rough, tm
     assert refresh.refresh(rough, str(tmp_path)) == []
 
 
+def test_refresh_finds_late_and_withdrawn_rows_whatever_their_lastchanged(spark, tmp_path):
+    def refreshed_days(rows):
+        tables = dict.fromkeys(["dispatch_price", "dispatch_regionsum"], rows)
+        market = MarketData(spark, write_market(tmp_path / "tables", tables))
+        days = refresh.refresh(market, str(tmp_path))
+        expected = run_sql("SELECT settlementdate, regionid, rrp, totaldemand FROM paired_readings", market.data_dir)
+        assert_same_rows(refresh.read_refreshed(spark, str(tmp_path)).select(expected.column_names), expected)
+        return [day.day for day in days]
+
+    stamps = [FEBRUARY, datetime(2099, 1, 1), None, DECEMBER, FEBRUARY]
+    rows = [(datetime(2025, 1, day, 12), "NSW1", 1.0, 0, None, stamp) for day, stamp in enumerate(stamps, 1)]
+    assert refreshed_days(rows[:1]) == [1]
+    assert refreshed_days(rows[:2]) == [2]
+    assert refreshed_days(rows) == [3, 4, 5]
+    assert refreshed_days([*rows[1:4], (*rows[4][:2], 2.0, *rows[4][3:])]) == [1, 5]
+
+
+def test_fetched_tables_keep_their_versions_and_feed_other_jobs(spark, tmp_path):
+    landing_dir, store_dir = write_reports(tmp_path / "landing", REPORTS), str(tmp_path / "store")
+    for table_name, columns in (("PRICES", None), ("FORECAST_LOG", None), ("DISPATCHPRICE", ["totaldemand"])):
+        with pytest.raises(SchemaError):
+            fetch.fetch_table(spark, landing_dir, store_dir, table_name, JANUARY, FEBRUARY, columns)
+    assert not Path(store_dir).exists()
+
+    wanted = ["lastchanged", "availablegeneration"], {"regionid": ["VIC1"]}
+    rows = fetch.fetch_table(spark, landing_dir, store_dir, "DISPATCHREGIONSUM", JANUARY, FEBRUARY, *wanted).collect()
+    assert {row.lastchanged.second: row.availablegeneration for row in rows} == {0: 9.5, 1: None, 2: None, 3: 7.0}
+
+    market = MarketData(spark, store_dir)
+    energy = energy_by_interval(market.demand(), "1d", JANUARY, FEBRUARY).where("regionid = 'VIC1'").first()
+    assert (energy.energy_mwh, energy.n_intervals) == (2040 / 12, 1)
+    assert date(2025, 1, 1) in refresh.refresh(market, str(tmp_path / "current"))
+    assert not all_queries()["forecast"](spark, store_dir).isEmpty()
+
+
+def test_a_scratch_space_removes_its_own_folders_and_no_others(spark):
+    def stored_folder():
+        folder = folders.new_folder(spark, "work")
+        folders.write_table(spark.range(1), folder)
+        return Path(folder)
+
+    earlier = stored_folder()
+    with folders.scratch_space(spark):
+        outer = stored_folder()
+        with pytest.raises(InterruptedError), folders.scratch_space(spark):
+            inner = stored_folder()
+            interrupt()
+        assert outer.exists() and not inner.exists()
+    assert earlier.exists() and not outer.exists()
+
+
 def test_validation_writes_every_row_exactly_once(spark, rough, tmp_path):
     rows = rough.table(DISPATCH_PRICE)
     validate_table(rows, DISPATCH_PRICE, "rrp", rough.networks(), str(tmp_path))
