@@ -5,5 +5,5 @@ the table as of the last finished micro-batch. Every batch appends what it chang
 commit log makes it visible all at once and exactly once, also after a restart or a replay.
 
 The market revises values weeks later, and those revisions must count. No job sets a watermark, so state grows with
-history; use the RocksDB state store, as ``session.build_session`` does.
+history. The jobs therefore keep it on disk, in RocksDB, on any session.
 """

@@ -6,7 +6,7 @@ Given the ``store_dir`` of an earlier call, a job resumes there and reads only t
 from pyspark.sql import DataFrame, SparkSession
 
 from gridmarket.sources.catalog import DISPATCH_PRICE, DISPATCH_REGIONSUM, FORECAST_LOG, read_feed
-from gridmarket.sources.folders import exists, materialize, new_folder
+from gridmarket.sources.folders import exists, new_folder
 from gridmarket.sources.market import MarketData
 from gridmarket.streaming import (
     forecast_errors,
@@ -61,8 +61,8 @@ def stream_forecast(spark: SparkSession, data_dir: str, store_dir: str | None =
 
 
 def stream_forecast_errors(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
-    """Each model's daily bias and mean absolute error."""
+    """Each model's daily bias and mean absolute error. It resumes only while the dispatch tables are unchanged."""
     store_dir = store_dir or new_folder(spark, "error-stream")
-    actuals = materialize(MarketData(spark, data_dir).readings().drop("settlementdate"), "actuals")
+    actuals = MarketData(spark, data_dir).readings()
     forecast_errors.start(read_feed(spark, data_dir, FORECAST_LOG), actuals, store_dir).awaitTermination()
     return forecast_errors.read(spark, store_dir)

@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from gridmarket.session import STATE_ON_DISK, session_settings
+
 
 def start_appending(
     changes: DataFrame, store_dir: str, every: str | None = None, partition_by: Sequence[str] = ()
@@ -12,7 +14,9 @@ def start_appending(
     """Append a stream to the store. It runs on at intervals such as ``"1 minute"``, or else until it has caught up."""
     writer = changes.writeStream.format("parquet").option("checkpointLocation", f"{store_dir}/checkpoint")
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    return writer.partitionBy(*partition_by).start(table_path(store_dir))
+    # A stream keeps a copy of the settings it was started with.
+    with session_settings(changes.sparkSession, STATE_ON_DISK):
+        return writer.partitionBy(*partition_by).start(table_path(store_dir))
 
 
 def read_appended(spark: SparkSession, store_dir: str, schema: str) -> DataFrame:

@@ -1,9 +1,11 @@
 """The streams end at the batch answer, whatever the order, batching, restarts and replays of their input."""
 
+import re
 from pathlib import Path
 
 import pytest
 
+from gridmarket.session import STATE_ON_DISK, session_settings
 from gridmarket.sources.catalog import DISPATCH_PRICE, DISPATCH_REGIONSUM, FORECAST_LOG, read_feed
 from gridmarket.statements import statement
 from gridmarket.streaming import (
@@ -16,7 +18,7 @@ from gridmarket.streaming import (
     spike_episodes,
 )
 from tests.rough_market import CUTOFF, HOUR, REPORTS, rough_tables, write_reports, write_rows
-from tests.support import assert_same_rows, run_sql, run_statement, session_settings
+from tests.support import assert_same_rows, data_files, run_sql, run_statement
 
 FEEDS = (DISPATCH_PRICE, DISPATCH_REGIONSUM, FORECAST_LOG)
 JOBS = {
@@ -108,12 +110,12 @@ def test_each_report_is_ingested_once_across_stops_replays_and_reruns(spark, rou
     ingest.ingest(spark, landing_dir, store_dir)
     assert ingest.read(spark, store_dir).accepted.count() == 6
 
-    for hop in (store_dir, f"{store_dir}/journal"):
-        forget_last_commit(hop)
-    write_reports(tmp_path / "landing", dict(reports[2:]))
+    forget_last_commit(f"{store_dir}/landed")
+    write_reports(tmp_path / "landing", dict(reports[2:-2]))
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(ingest, "gather_headers", interrupt)
+        patch.setattr(ingest, "write_note", interrupt)
         ingest.ingest(spark, landing_dir, store_dir)
+    write_reports(tmp_path / "landing", dict(reports[-2:]))
 
     for _ in range(2):
         ingest.ingest(spark, landing_dir, store_dir)
@@ -122,3 +124,34 @@ def test_each_report_is_ingested_once_across_stops_replays_and_reruns(spark, rou
         assert loaded.rejected.count() == 18
     summary = {tuple(row) for row in ingest.summarize(loaded.accepted).collect()}
     assert {("mixed.CSV", "PRICE", 0, 2, None, None), ("whole.CSV", "PRICE", 202501, 3, 10.5, 10.5)} <= summary
+
+
+def test_a_later_ingest_reads_and_writes_only_for_the_new_files(spark, tmp_path, monkeypatch):
+    def spy(lines, *arguments):
+        parsed_files.append({row.file_name for row in lines.collect()})
+        return load_records(lines, *arguments)
+
+    parsed_files, load_records, store_dir = [], ingest.load_records, tmp_path / "store"
+    monkeypatch.setattr(ingest, "load_records", spy)
+    for name in ("first.CSV", "second [1].CSV"):
+        before = data_files(store_dir)
+        assert ingest.ingest(spark, write_reports(tmp_path / "in", {name: REPORTS["whole.CSV"]}), str(store_dir)) == 1
+    assert ingest.ingest(spark, str(tmp_path / "in"), str(store_dir)) == 0
+    assert parsed_files == [{"first.CSV"}, {"second [1].CSV"}]
+    assert before and before < data_files(store_dir)
+
+
+def test_stored_actuals_are_not_shuffled_and_may_not_change(spark, rough, tmp_path):
+    log, provider = read_feed(spark, rough.data_dir, FORECAST_LOG), next(iter(STATE_ON_DISK))
+    on_heap = STATE_ON_DISK[provider].replace("RocksDB", "HDFSBacked")
+    with session_settings(spark, {provider: on_heap}):
+        query = forecast_errors.start(log, rough.readings(), str(tmp_path))
+        query.awaitTermination()
+        assert spark.conf.get(provider) == on_heap
+    plan = query._jsq.explainInternal(False)
+    after_log_scan = plan.split("FileScan")[1]
+    assert "Bucketed: true" in plan and not re.search(r"Exchange|Sort ", after_log_scan)
+    assert "RocksDB" in (tmp_path / "checkpoint" / "offsets" / "0").read_text()
+
+    with pytest.raises(forecast_errors.ActualsChangedError):
+        forecast_errors.start(log, rough.readings().where("regionid != 'VIC1'"), str(tmp_path))
