@@ -58,6 +58,12 @@ def _without_extremes(count: Column, total: Column, low: Column, high: Column) -
     return F.when(count > 2, F.try_divide(total - low - high, count - 2)).otherwise((low + high) / 2)
 
 
+def shrunk(estimates: Column | str, n_cases: Column | str, prior: Column, prior_cases: int) -> Column:
+    """An array of estimates drawn towards a prior that counts for ``prior_cases``. Without estimates, the prior."""
+    trust = as_column(n_cases) / (as_column(n_cases) + prior_cases)
+    return F.coalesce(F.zip_with(estimates, prior, lambda own, usual: trust * own + (1 - trust) * usual), prior)
+
+
 def varies(value: Column | str) -> Column:
     """Aggregate: whether the group holds two different values. Exact, unlike a test of the variance."""
     return F.min(value) < F.max(value)

@@ -21,7 +21,7 @@ from gridmarket.functions.clock import (
     time_of,
 )
 from gridmarket.functions.columns import all_present
-from gridmarket.functions.numeric import is_finite, trimmed_mean
+from gridmarket.functions.numeric import is_finite, shrunk, trimmed_mean
 from gridmarket.operators.blocks import value_at, with_margins, without_margins
 from gridmarket.operators.joins import join_per_series
 from gridmarket.operators.readings import REGION
@@ -30,14 +30,18 @@ from gridmarket.sources.folders import write_table
 
 _FEATURES = ("early_carry", "late_carry", "day_departure", "usual_departure")
 _RIDGE = 0.02
-# With fewer cases the weights would mostly fit chance, and the profile is no level to return to. The departure at
-# midnight is then taken to last all day.
-_MIN_CASES = 2 * STEPS_PER_WEEK
-_DEFAULT_WEIGHTS = [0.0, 1.0, 1.0, 0.0, 0.0]
+# Until its cases say otherwise, a region's departure at midnight is taken to last all day.
+_PRIOR_WEIGHTS = [0.0, 1.0, 1.0, 0.0, 0.0]
+PRIOR_CASES = STEPS_PER_WEEK
 
 
-def train(history: DataFrame, model_dir: str, min_readings: int = STEPS_PER_DAY) -> None:
-    """Learn a model for each region with at least ``min_readings``, and store them under ``model_dir``."""
+def train(
+    history: DataFrame, model_dir: str, min_readings: int = STEPS_PER_DAY, prior_cases: int = PRIOR_CASES
+) -> None:
+    """Learn a model for each region with at least ``min_readings``, and store them under ``model_dir``.
+
+    Fitted weights are blended with prior ones that count for ``prior_cases``, and take over as history grows.
+    """
     weekend = is_weekend("step")
     profiles = history.groupBy(_slot(), *REGION).agg(
         trimmed_mean(F.when(~weekend, F.col("reading"))).alias("working_day"),
@@ -46,10 +50,11 @@ def train(history: DataFrame, model_dir: str, min_readings: int = STEPS_PER_DAY)
     )
     profiles = write_table(profiles, f"{model_dir}/profiles")
     cases = _build_cases(history, profiles).where(all_present("departure", *_FEATURES))
-    fits = fit_least_squares(cases, REGION, _FEATURES, "departure", _RIDGE).where(F.col("n_train") >= _MIN_CASES)
+    fits = fit_least_squares(cases, REGION, _FEATURES, "departure", _RIDGE)
     regions = profiles.groupBy(*REGION).agg(F.sum("n_readings").alias("n_readings"))
     models = regions.where(F.col("n_readings") >= min_readings).join(fits, list(REGION), "left")
-    write_table(models.withColumn("weights", F.coalesce("weights", F.lit(_DEFAULT_WEIGHTS))), f"{model_dir}/weights")
+    weights = shrunk("weights", "n_train", F.lit(_PRIOR_WEIGHTS), prior_cases)
+    write_table(models.withColumn("weights", weights), f"{model_dir}/weights")
 
 
 def predict(demand: DataFrame, model_dir: str, after: Moment) -> DataFrame:

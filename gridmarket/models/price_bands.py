@@ -13,17 +13,16 @@ from gridmarket.defaults import SPIKE_PRICE, TRAINING_CUTOFF
 from gridmarket.features.seasonal import day_harmonics, level_an_hour_ago, with_usual
 from gridmarket.functions.clock import STEPS_PER_HOUR, STEPS_PER_WEEK, Moment, instant
 from gridmarket.functions.columns import all_present
-from gridmarket.functions.numeric import clip
+from gridmarket.functions.numeric import clip, shrunk
 from gridmarket.models.pooled import bounded, feature_array, linear_score, train_regression
 from gridmarket.operators.blocks import value_at, with_margins, without_margins
 from gridmarket.operators.readings import REGION
 from gridmarket.sources.folders import materialize, write_table
 
 PERCENTILES = {"p10": 0.1, "p50": 0.5, "p90": 0.9}
+PRIOR_ERRORS = 50
 
 _LOWEST_ORDINARY_PRICE = -150.0
-# Conditions with fewer past errors than this use the errors of all conditions.
-_MIN_ERRORS = 200
 
 
 def build_cases(paired: DataFrame) -> DataFrame:
@@ -65,8 +64,11 @@ def build_cases(paired: DataFrame) -> DataFrame:
     )
 
 
-def train(cases: DataFrame, model_dir: str) -> None:
-    """Learn the ordinary price and the percentiles of its errors, and store both under ``model_dir``."""
+def train(cases: DataFrame, model_dir: str, prior_errors: int = PRIOR_ERRORS) -> None:
+    """Learn the ordinary price and the percentiles of its errors, and store both under ``model_dir``.
+
+    The percentiles of each condition are blended with those of all conditions, which count for ``prior_errors``.
+    """
     train_regression(cases, _ordinary(F.col("actual")) - F.col("level"), f"{model_dir}/price_change")
     errors = cases.select(
         (F.col("actual") - _expected(model_dir)).alias("error"),
@@ -75,7 +77,10 @@ def train(cases: DataFrame, model_dir: str) -> None:
     offsets = errors.groupBy("conditions").agg(
         F.count("*").alias("n_errors"), F.percentile_approx("error", list(PERCENTILES.values())).alias("offsets")
     )
-    write_table(offsets, f"{model_dir}/offsets")
+    measured = write_table(offsets, f"{model_dir}/error_percentiles")
+    overall = F.lit(next((row.offsets for row in measured.where("conditions = 'all'").collect()), [0.0]))
+    blended = shrunk("offsets", "n_errors", overall, prior_errors)
+    write_table(measured.withColumn("offsets", blended), f"{model_dir}/offsets")
 
 
 def predict(cases: DataFrame, model_dir: str) -> DataFrame:
@@ -84,8 +89,7 @@ def predict(cases: DataFrame, model_dir: str) -> DataFrame:
     stored = {row.conditions: row for row in cases.sparkSession.read.parquet(f"{model_dir}/offsets").collect()}
     offsets = F.lit(stored.pop("all").offsets if stored else [0.0] * len(PERCENTILES))
     for conditions, row in stored.items():
-        if row.n_errors >= _MIN_ERRORS:
-            offsets = F.when(F.col("conditions") == conditions, F.lit(row.offsets)).otherwise(offsets)
+        offsets = F.when(F.col("conditions") == conditions, F.lit(row.offsets)).otherwise(offsets)
     bands = [(F.col("expected") + offsets[index]).alias(name) for index, name in enumerate(PERCENTILES)]
     expected = cases.withColumn("expected", _expected(model_dir))
     return expected.select(*REGION, "settlementdate", "actual", "baseline", *bands)

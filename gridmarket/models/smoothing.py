@@ -1,4 +1,4 @@
-"""Exponential smoothing. Each value depends on all earlier ones, yet no task is handed a series' whole history."""
+"""Exponential smoothing. Each value depends on all earlier ones, so a series is worked off in bounded stretches."""
 
 from collections.abc import Sequence
 from functools import reduce
@@ -22,7 +22,7 @@ _SPAN_SCHEMA = "regionid string, step long, actual double, predicted double, sta
 
 
 def seasonal_smoothing(
-    demand: DataFrame, level_gain: float = 0.5, season_gain: float = 0.1, span_steps: int = 104 * STEPS_PER_WEEK
+    demand: DataFrame, level_gain: float = 0.5, season_gain: float = 0.1, span_steps: int = 26 * STEPS_PER_WEEK
 ) -> DataFrame:
     """One-step forecasts from a level plus an offset per time of day, both corrected by every error.
 
