@@ -12,13 +12,13 @@ from gridmarket import defaults
 from gridmarket.analytics.energy import GROUPINGS, INTERVAL_STEPS, energy_by_interval
 from gridmarket.functions.clock import parse_moment
 from gridmarket.operators.selection import filter_values
-from gridmarket.plans import backfill, dashboard, extraction, forecasting, refresh
+from gridmarket.plans import backfill, dashboard, extraction, fetch, forecasting, refresh, schedule
 from gridmarket.quality.queries import validate_dispatch_rows
 from gridmarket.registry import all_queries
 from gridmarket.session import build_session
 from gridmarket.sources.catalog import FORECAST_LOG, timed_table
 from gridmarket.sources.csv_files import CsvExport, write_csv
-from gridmarket.sources.folders import write_table
+from gridmarket.sources.folders import scratch_space, write_table
 from gridmarket.sources.market import MarketData
 from gridmarket.sources.monthly import save_table
 from gridmarket.streaming import ingest
@@ -31,7 +31,9 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     arguments = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("gridmarket").setLevel(logging.INFO if arguments.verbose else logging.WARNING)
-    print(_JOBS[arguments.job](MarketData(spark or build_session(), arguments.data), arguments))
+    market = MarketData(spark or build_session(), arguments.data)
+    with scratch_space(market.spark):
+        print(_JOBS[arguments.job](market, arguments))
 
 
 def _extract(market: MarketData, arguments: argparse.Namespace) -> str:
@@ -61,6 +63,15 @@ def _ingest(market: MarketData, arguments: argparse.Namespace) -> str:
     return f"Loaded new reports into {arguments.output}/ingested"
 
 
+def _fetch(market: MarketData, arguments: argparse.Namespace) -> str:
+    """Ingest, then write a period of the named --table, with chosen --columns and --regions, as CSV."""
+    folders = arguments.landing or defaults.LANDING_DIR, f"{arguments.output}/ingested"
+    period = arguments.start or defaults.PERIOD_START, arguments.end or defaults.PERIOD_END
+    regions = {"regionid": arguments.regions}
+    rows = fetch.fetch_table(market.spark, *folders, arguments.table, *period, arguments.columns, regions)
+    return _describe(write_csv(rows, f"{arguments.output}/{arguments.table.lower()}", upper_case_header=True))
+
+
 def _store(market: MarketData, arguments: argparse.Namespace) -> str:
     """Save the dispatch tables by month, replacing the months they hold, as a data folder for the other jobs."""
     lines = []
@@ -88,12 +99,20 @@ def _energy(market: MarketData, arguments: argparse.Namespace) -> str:
 
 
 def _forecast(market: MarketData, arguments: argparse.Namespace) -> str:
-    """The whole forecasting job, trained up to --cutoff; resumes after a stop."""
+    """The whole forecasting job with the --forecasters, trained up to --cutoff; resumes after a stop."""
     output_dir = f"{arguments.output}/forecasting"
-    metrics = forecasting.run_forecasting(market.spark, market.data_dir, output_dir, arguments.cutoff)
+    options = arguments.cutoff, arguments.forecasters
+    metrics = forecasting.run_forecasting(market.spark, market.data_dir, output_dir, *options)
     return f"Forecast and scored {metrics.count()} series in {output_dir}"
 
 
+def _nightly(market: MarketData, arguments: argparse.Namespace) -> str:
+    """Refit and forecast at every midnight from --start to --end, by default today, that has had no run yet."""
+    first, last = arguments.start or datetime.min, arguments.end or datetime.now()
+    days = schedule.run_nightly(market, f"{arguments.output}/nightly", first.date(), last.date())
+    return f"Added {len(days)} runs to {arguments.output}/nightly"
+
+
 def _dashboard(market: MarketData, arguments: argparse.Namespace) -> str:
     """Actual values beside their freshest forecasts as CSV."""
     log = market.table(FORECAST_LOG)
@@ -123,10 +142,12 @@ _JOBS: dict[str, Job] = {
     "backfill": _backfill,
     "refresh": _refresh,
     "ingest": _ingest,
+    "fetch": _fetch,
     "store": _store,
     "validate": _validate,
     "energy": _energy,
     "forecast": _forecast,
+    "nightly": _nightly,
     "dashboard": _dashboard,
     "query": _query,
     "stream": _stream,
@@ -158,10 +179,13 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("--start", type=_moment, help="the period starts after this time")
     parser.add_argument("--end", type=_moment, help="the period ends with this time")
     parser.add_argument("--regions", nargs="+", default=defaults.REGIONS, help="regions to extract")
+    parser.add_argument("--table", default="DISPATCHPRICE", help="table to fetch (%(default)s)")
+    parser.add_argument("--columns", nargs="+", help="columns to fetch")
     parser.add_argument("--network", help="network to report energy for")
     parser.add_argument("--interval", choices=INTERVAL_STEPS, default=defaults.ENERGY_INTERVAL)
     parser.add_argument("--grouping", choices=GROUPINGS, default=defaults.ENERGY_GROUPING)
     parser.add_argument("--cutoff", type=_moment, default=defaults.TRAINING_CUTOFF, help="last time to train on")
+    parser.add_argument("--forecasters", nargs="+", choices=forecasting.FORECASTERS, default=[forecasting.LINEAR])
     parser.add_argument("--name", choices=all_queries(), metavar="NAME", help="ready-made query to run")
     parser.add_argument("--verbose", action="store_true", help="log the progress of the job")
     return parser

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gridmarket.plans import backfill, dashboard, extraction, forecasting
+from gridmarket.plans import backfill, dashboard, extraction, forecasting, schedule
 from gridmarket.sources.catalog import FORECAST_LOG
 from gridmarket.sources.folders import new_folder
 from gridmarket.sources.market import MarketData
@@ -25,6 +25,20 @@ def forecast_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecasting.run_forecasting(spark, data_dir, new_folder(spark, "forecasting"))
 
 
+def recurrent_forecast_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows that the forecasting job exports with the LSTM and the GRU as its forecasters."""
+    output_dir = new_folder(spark, "recurrent-forecasting")
+    forecasting.run_forecasting(spark, data_dir, output_dir, forecasters=("lstm", "gru"))
+    return forecasting.read_dashboard(spark, output_dir)
+
+
+def scheduled_forecast_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The day-ahead forecasts of every midnight's run over the whole history, beside what came to pass."""
+    market, store_dir = MarketData(spark, data_dir), new_folder(spark, "nightly")
+    schedule.run_nightly(market, store_dir)
+    return schedule.with_outcomes(schedule.read_log(spark, store_dir), market)
+
+
 def dashboard_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows of the dashboard CSV."""
     market = MarketData(spark, data_dir)

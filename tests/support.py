@@ -1,21 +1,21 @@
 """Helpers shared by the tests: the data folders, DuckDB over them, and comparison of results."""
 
 import os
-from collections.abc import Iterator
-from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from gridmarket.statements import with_shared_relations
 
 
 def supplied(scale: str) -> str:
     """One of the supplied data folders."""
+    if "TEST_DATA_DIR" not in os.environ:
+        raise RuntimeError("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 
 
@@ -32,19 +32,6 @@ def run_sql(query: str, data_dir: str) -> pa.Table:
     return run_statement(with_shared_relations(query + "\n"), data_dir)
 
 
-@contextmanager
-def session_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    """Change session settings for the length of a block."""
-    before = {name: spark.conf.get(name) for name in settings}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            spark.conf.set(name, value)
-
-
 def physical_plan(rows: DataFrame) -> str:
     """The plan as text."""
     return rows._jdf.queryExecution().executedPlan().toString()

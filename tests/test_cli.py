@@ -51,6 +51,8 @@ def test_energy_of_one_network_by_the_day(run, tmp_path):
         ("backfill", r"202501: \d+ rows"),
         ("refresh", r"Wrote \d+ days"),
         ("ingest", "Loaded new reports"),
+        ("fetch --table DISPATCHREGIONSUM --regions VIC1 --columns totaldemand", "Wrote 4 rows"),
+        ("nightly --start 2025-01-01T00:00:00 --end 2025-01-02T00:00:00", "Added 2 runs"),
         ("store", "DISPATCHPRICE: saved 8 months, refused 3 rows"),
         ("validate", "dispatch_price null_time: 3 rows"),
         ("forecast", r"scored \d+ series"),

@@ -1,10 +1,11 @@
 """Every ready-made query against its plain SQL statement, and the shape of its plan."""
 
 import re
+import threading
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
-from pyspark.sql import Window
+from pyspark.sql import DataFrameWriter, Window
 from pyspark.sql import functions as F
 
 from gridmarket.operators.readings import SERIES
@@ -27,7 +28,9 @@ WITHOUT_STATEMENT = {
     "lstm_forecast",
     "price_quantile_model",
     "price_spike_classifier",
+    "recurrent_forecast_end_to_end",
     "recurrent_model_scores",
+    "scheduled_forecast_runs",
     "seasonal_smoothing_forecast",
     "tune_price_smoothing",
 }
@@ -44,31 +47,53 @@ def folders(rough_dir, empty_dir):
 
 @pytest.fixture(scope="module")
 def outcomes(request, spark, folders):
-    """The plan and rows that each selected test needs. Small queries mostly wait on Spark, so several run at once."""
+    """The plans and rows that each selected test needs. Small queries mostly wait on Spark, so several run at once.
+
+    The plans are those of everything that a query writes on its way, and of its result.
+    """
+    current, open_writer, patch = threading.local(), DataFrameWriter.__init__, pytest.MonkeyPatch()
+
+    def noting_plan(writer, rows):
+        current.plans.append(physical_plan(rows))
+        open_writer(writer, rows)
 
     def run(name, tables):
+        current.plans = []
         result = QUERIES[name](spark, folders[tables])
-        return physical_plan(result), result.toArrow()
+        return "\n".join([*current.plans, physical_plan(result)]), result.toArrow()
 
+    patch.setattr(DataFrameWriter, "__init__", noting_plan)
     selected = [item for item in request.session.items if "outcomes" in item.fixturenames]
     cases = [(item.callspec.params["name"], item.callspec.params["tables"]) for item in selected]
     pool = ThreadPoolExecutor(max_workers=4)
     yield {case: pool.submit(run, *case) for case in cases}
     pool.shutdown(cancel_futures=True)
+    patch.undo()
 
 
 @pytest.mark.parametrize("tables", ["rough", "supplied"])
 @pytest.mark.parametrize("name", [name for name in QUERIES if name not in WITHOUT_STATEMENT])
 def test_query_matches_its_statement(outcomes, folders, name, tables):
-    plan, rows = outcomes[name, tables].result()
-    assert not UNSCALABLE_OPERATOR.search(plan)
-    assert not WINDOW_OVER_A_WHOLE_SERIES.search(plan)
-
+    _, rows = outcomes[name, tables].result()
     expected = run_statement(statement(name), folders[tables])
     assert expected.num_rows > 0
     assert_same_rows(rows, expected)
 
 
+@pytest.mark.parametrize("tables", ["rough"])
+@pytest.mark.parametrize("name", QUERIES)
+def test_no_plan_of_a_query_has_an_unscalable_step(outcomes, name, tables):
+    plans, _ = outcomes[name, tables].result()
+    assert not UNSCALABLE_OPERATOR.search(plans)
+    assert not WINDOW_OVER_A_WHOLE_SERIES.search(plans)
+
+
+@pytest.mark.parametrize("tables", ["rough"])
+@pytest.mark.parametrize("name", ["price_demand"])
+def test_the_plan_check_sees_the_plans_that_write(outcomes, name, tables):
+    assert "Join" in outcomes[name, tables].result()[0]
+
+
 @pytest.mark.parametrize("tables", ["empty"])
 @pytest.mark.parametrize("name", QUERIES)
 def test_query_copes_with_empty_tables(outcomes, name, tables):
