@@ -1,6 +1,6 @@
 """Array helpers for the Python side of a task. They work on one bounded slice of rows at a time."""
 
-from collections.abc import Callable, Collection, Hashable, Iterator, Sequence
+from collections.abc import Callable, Collection, Iterator, Sequence
 from dataclasses import dataclass
 from itertools import pairwise
 
@@ -55,7 +55,7 @@ def expand(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return owners, np.arange(len(owners)) - (np.cumsum(counts) - counts)[owners]
 
 
-def recall[K: Hashable, V](memory: dict[K, V], words: Collection[K], compute: Callable[[list[K]], Sequence[V]]) -> list[V]:
+def remembered[K, V](memory: dict[K, V], words: Collection[K], compute: Callable[[list[K]], Sequence[V]]) -> list[V]:
     """``compute`` for distinct words, asked only about those that ``memory`` lacks. A full memory starts afresh."""
     if len(memory) > MAX_REMEMBERED_WORDS:
         memory.clear()

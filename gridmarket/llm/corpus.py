@@ -25,4 +25,5 @@ def document_key() -> Column:
 
     Unlike the bare id, it matches itself when the id is null and keeps different texts under one id apart.
     """
-    return F.struct("doc_id", F.xxhash64(text_or_empty()).alias("text_hash")).alias("document")
+    # A nullable hash gives the key the type it has when read back, which spares joins a cast and a shuffle.
+    return F.struct("doc_id", F.when(F.isnotnull("text"), F.xxhash64("text")).alias("text_hash")).alias("document")

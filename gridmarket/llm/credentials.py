@@ -47,14 +47,14 @@ def _looks_random(match: re.Match) -> bool:
 
 
 _IS = r"""["']?\x20*[:=]\x20*["']?"""
-_VALUE = r"([A-Za-z0-9+/_.=-]+)"
+_ASSIGNMENT = rf"(?i:password|passwd|secret|token|api_?key){_IS}([A-Za-z0-9+/_.=-]+)"
 _ENDPOINTS = (
     r"\b[a-z][a-z0-9+]{1,15}://[\w.:@%~/-]*[\w/]",
     r"\b(?:\d{1,3}\.){3}\d{1,3}(?::\d{2,5})?\b",
     rf"(?i:host|hostname|server|endpoint){_IS}[\w-]+\.[\w.:-]*\w",
 )
 KINDS = (
-    Kind("assign", _SECRET, False, rf"(?i:password|passwd|secret|token|api_?key){_IS}{_VALUE}", lambda m: len(m[1]) >= 8),
+    Kind("assign", _SECRET, False, _ASSIGNMENT, lambda match: len(match[1]) >= 8),
     Kind("access", _IDENTIFIER, False, r"AKIA[A-Z0-9]{12,}"),
     Kind("hex", _SECRET, False, r"[0-9a-f]{32,}"),
     Kind("account", _IDENTIFIER, True, rf"(?i:user|username|login|uid|(?:client|account|app|key)_?id){_IS}[\w.@-]*\w"),

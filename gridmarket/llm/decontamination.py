@@ -30,6 +30,7 @@ WORDS_PER_HIT = 20
 MAX_BROADCAST_BYTES = 32 << 20
 
 _SHINGLE_WORDS = 3
+_BIT_PICKERS = (0, 6, 12)
 _WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 _SEPARATORS = bytes(code for code in range(128) if not chr(code).isalnum())
 _CANDIDATES = "n_words long, candidates array<struct<shingle long, position long, lead long, context string>>"
@@ -63,7 +64,8 @@ def drop_contaminated(
     """The rows of ``docs`` that are not contaminated, with all their columns."""
     overlaps = _overlaps(docs, benchmark, window_words, words_per_hit, MAX_BROADCAST_BYTES)
     rejected = materialize(overlaps.where("contaminated").select("document"), "contaminated")
-    return docs.select(document_key(), F.struct("*").alias("row")).join(rejected, "document", "left_anti").select("row.*")
+    keyed = docs.select(document_key(), F.struct("*").alias("row"))
+    return keyed.join(rejected, "document", "left_anti").select("row.*")
 
 
 def _overlaps(
@@ -123,7 +125,8 @@ def _prefixes(docs: DataFrame, windows: DataFrame) -> DataFrame:
     A window with a shingle that the corpus lacks cannot occur, and is left out.
     """
     sized = windows.withColumn("width", F.least("size", F.lit(_SHINGLE_WORDS)))
-    shingles = materialize(sized.select("*", F.posexplode(_shingles_of("phrase")).alias("offset", "shingle")), "windows")
+    each_shingle = F.posexplode(_shingles_of("phrase")).alias("offset", "shingle")
+    shingles = materialize(sized.select("*", each_shingle), "window-shingles")
     count_shingles = partial(_count_shingles, wanted=_ShingleFilter.of(shingles))
     counts = docs.select("text").mapInArrow(count_shingles, "shingle long, n long")
     counted = shingles.join(counts.groupBy("shingle").agg(F.sum("n").alias("n")), "shingle", "left")
@@ -147,7 +150,7 @@ class _ShingleFilter:
         n_shingles, widths = shingles.agg(F.approx_count_distinct("shingle"), F.collect_set("width")).first()
         cells = np.zeros(1 << min(max(n_shingles.bit_length() + 1, 15), 22), np.int64)
         cell = F.shiftright("shingle", 18).bitwiseAND(len(cells) - 1).alias("cell")
-        places = F.explode(F.array(*(F.shiftright("shingle", shift).bitwiseAND(63) for shift in (0, 6, 12))))
+        places = F.explode(F.array(*(F.shiftright("shingle", shift).bitwiseAND(63) for shift in _BIT_PICKERS)))
         bits = F.bit_or(F.expr("shiftleft(1L, int(place))")).alias("bits")
         filled = shingles.select(cell, places.alias("place")).groupBy("cell").agg(bits).toArrow()
         cells[filled["cell"].to_numpy()] = filled["bits"].to_numpy()
@@ -159,7 +162,8 @@ class _ShingleFilter:
         for width in self.widths:
             text, position, hashes = _shingles(words, np.full(len(words.counts), width))
             cell = cells[(hashes >> 18) & (len(cells) - 1)]
-            passes = np.flatnonzero(cell >> (hashes & 63) & cell >> (hashes >> 6 & 63) & cell >> (hashes >> 12 & 63) & 1)
+            first, second, third = (cell >> (hashes >> shift & 63) for shift in _BIT_PICKERS)
+            passes = np.flatnonzero(first & second & third & 1)
             found.append(np.stack([text[passes], position[passes], hashes[passes]]))
         shingles = np.hstack(found)
         return shingles[:, np.argsort(shingles[0], kind="stable")]

@@ -6,22 +6,19 @@ stay. Everything here is DataFrame and SQL functions.
 """
 
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
 from functools import reduce
 from string import ascii_lowercase, ascii_uppercase
-from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridmarket.llm.corpus import document_key, text_or_empty
 from gridmarket.session import session_settings, shuffle_partitions
+from gridmarket.sources.bucketed import TRUST_SORTED_FILES, BucketedTable
 from gridmarket.sources.folders import (
     list_names,
     materialize,
     new_folder,
-    qualified_uri,
     read_note,
     scratch_space,
     write_note,
@@ -33,8 +30,7 @@ N_BATCHES = 4
 RUNS_PER_LEVEL = 3
 
 _WHITE_SPACE = " \t\n\v\f\r"
-# Without this, Spark sorts the files of a sorted table again before merging them.
-_TRUST_SORTED_FILES = {"spark.sql.legacy.bucketedTableScan.outputOrdering": "true"}
+_RUN_SCHEMA = "line_hash binary, doc_id long"
 
 
 def dedup_lines(docs: DataFrame, min_key_length: int = MIN_KEY_LENGTH, n_batches: int = N_BATCHES) -> DataFrame:
@@ -69,7 +65,7 @@ def dedup_batch(docs: DataFrame, index: "LineIndex", min_key_length: int = MIN_K
 
 
 def hashed_lines(docs: DataFrame, min_key_length: int = MIN_KEY_LENGTH) -> DataFrame:
-    """``(document, line_no, line_hash)`` for each line that may be dropped. The hash is 128 bits of the key's SHA-256."""
+    """``(document, line_no, line_hash)`` of each line that may be dropped; the hash is half its key's SHA-256."""
     keyed = docs.where(F.col("doc_id").isNotNull()).select(document_key(), "text")
     lines = keyed.select("document", F.posexplode(_lines_of("text")).alias("line_no", "line"))
     keys = lines.select("document", "line_no", F.btrim("line", F.lit(_WHITE_SPACE)).alias("key"))
@@ -126,41 +122,24 @@ class LineIndex:
         manifest = {**self._manifest, "version": self._manifest["version"] + 1, "levels": levels}
         write_note(self._spark, f"{self._folder}/manifest-{manifest['version']:09d}.json", manifest)
         self._manifest = manifest
-        return self._read_files([added])
+        return self._read(added)
 
     def _compact(self, names: list[str]) -> str:
-        return self._write(self._read_files(names).repartition(self._manifest["n_buckets"], "line_hash").distinct())
+        """A repeated delivery lists its hashes again, in a newer run. Such copies vanish here."""
+        files = self._spark.read.schema(_RUN_SCHEMA).parquet(*(self._run(name).folder for name in names))
+        return self._write(files.repartition(self._manifest["n_buckets"], "line_hash").distinct())
 
     def _write(self, owners: DataFrame) -> str:
         name = f"run-{uuid.uuid4().hex}"
-        writer = owners.write.bucketBy(self._manifest["n_buckets"], "line_hash").sortBy("line_hash")
-        with self._catalog_entry() as table, session_settings(self._spark, _TRUST_SORTED_FILES):
-            writer.saveAsTable(table, format="parquet", path=self._location(name))
+        with session_settings(self._spark, TRUST_SORTED_FILES):
+            self._run(name).write(owners)
         return name
 
     def _read(self, name: str) -> DataFrame:
-        location = self._location(name).replace("\\", "\\\\").replace("'", "\\'")
-        with self._catalog_entry() as table:
-            self._spark.sql(
-                f"CREATE TABLE {table} (line_hash BINARY, doc_id BIGINT) USING parquet CLUSTERED BY (line_hash) "
-                f"SORTED BY (line_hash) INTO {self._manifest['n_buckets']} BUCKETS LOCATION '{location}'"
-            )
-            return self._spark.table(table)
-
-    def _read_files(self, names: list[str]) -> DataFrame:
-        return self._spark.read.schema("line_hash binary, doc_id long").parquet(*map(self._location, names))
-
-    def _location(self, name: str) -> str:
-        return unquote(qualified_uri(self._spark, f"{self._folder}/{name}"))
-
-    @contextmanager
-    def _catalog_entry(self) -> Iterator[str]:
-        """Spark learns of buckets only through its catalog. The entry is external, so dropping it leaves the files."""
-        table = f"line_run_{uuid.uuid4().hex}"
-        try:
-            yield table
-        finally:
-            self._spark.sql(f"DROP TABLE IF EXISTS {table}")
+        return self._run(name).read(self._spark)
+
+    def _run(self, name: str) -> BucketedTable:
+        return BucketedTable(f"{self._folder}/{name}", _RUN_SCHEMA, ("line_hash",), self._manifest["n_buckets"])
 
 
 def _lines_of(column: str) -> Column:

@@ -9,7 +9,7 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from gridmarket.llm.batches import recall, text_slices
+from gridmarket.llm.batches import remembered, text_slices
 from gridmarket.llm.lexicon import Lexicon
 
 CONTEXT_WORDS = 6
@@ -43,9 +43,9 @@ Match = tuple[str, int] | None
 def scan_mentions(spark: SparkSession, text: Column, terms: Collection[str], ordinary: Collection[str] = ()) -> Column:
     """A struct of a whole text's ``n_words`` and its ``mentions`` of the terms, in order.
 
-    A mention has its ``position`` among the words and marks, the ``word``, the ``term``, the ``edits`` between them, and
-    whether it is ``quoted``, ``reported``, ``negated`` or ``addressed`` to someone. ``ordinary`` words are never taken
-    for misspellings. Null is the empty text.
+    A mention has its ``position`` among the words and marks, the ``word``, the ``term``, the ``edits`` between them,
+    and whether it is ``quoted``, ``reported``, ``negated`` or ``addressed`` to someone. ``ordinary`` words are never
+    taken for misspellings. Null is the empty text.
     """
     # A worker keeps its copy of a broadcast value from task to task, and with it the words it has looked up.
     shared = spark.sparkContext.broadcast((list(terms), frozenset(ordinary), {}))
@@ -53,7 +53,7 @@ def scan_mentions(spark: SparkSession, text: Column, terms: Collection[str], ord
     @F.arrow_udf(from_arrow_type(_SCAN))
     def scan(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         listed, ordinary_words, memory = shared.value
-        look_up = partial(recall, memory, compute=partial(_match, Lexicon(listed), ordinary_words))
+        look_up = partial(remembered, memory, compute=partial(_match, Lexicon(listed), ordinary_words))
         for texts in batches:
             yield pa.concat_arrays([pa.array(_scan(part.to_pylist(), look_up), _SCAN) for part in text_slices(texts)])
 

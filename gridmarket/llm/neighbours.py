@@ -51,8 +51,8 @@ def nearest_neighbours(
     """``(query_id, rank, vec_id, score)`` of the ``k`` rows found with the largest inner product with each query.
 
     Both frames have ``(vec_id, embedding)``; other columns are ignored. A query never finds its own id, scores are
-    exact in double precision, and ties go to the smaller id. A query whose probes find fewer than ``k`` rows is compared
-    with all rows, so it gets fewer only if there are no more.
+    exact in double precision, and ties go to the smaller id. A query whose probes find fewer than ``k`` rows is
+    compared with all rows, so it gets fewer only if there are no more.
 
     Rows without an id take no part, nor do vectors that are null, zero or hold a null or non-finite number. Of rows
     that share an id, the greatest vector counts. Short vectors are filled up with zeros.
@@ -75,7 +75,9 @@ def nearest_neighbours(
     return _ranked(found if short.isEmpty() else found.union(space.scan(short)), k)
 
 
-def exact_neighbours(queries: DataFrame, rows: DataFrame, k: int, settings: SearchSettings = DEFAULT_SETTINGS) -> DataFrame:
+def exact_neighbours(
+    queries: DataFrame, rows: DataFrame, k: int, settings: SearchSettings = DEFAULT_SETTINGS
+) -> DataFrame:
     """Like ``nearest_neighbours``, by brute force in blocks. It is for measuring recall on a few queries."""
     space = _Space.of(queries, rows, k, settings)
     return _ranked(space.scan(space.queries), k)
@@ -117,12 +119,14 @@ class _Space:
         return Trial(matrices[0], matrices[1], owners, matrices[2])
 
     def probe(self, queries: DataFrame, tables: HashTables, numbers: Sequence[int]) -> DataFrame:
-        """The best candidates of each query in each tile of the numbered tables, down to its ``floor`` if it has one."""
+        """Each query's best candidates in each tile of the numbered tables, down to its ``floor`` if it has one."""
         floor = F.coalesce("floor", F.lit(-math.inf)) if "floor" in queries.columns else F.lit(-math.inf)
         queries = queries.select("query_id", "vector", floor.alias("floor"))
         layout = {"tables": tables, "numbers": numbers, "n_cells": self.n_rows // self.settings.tile_rows + 1}
         entries = self.rows.mapInArrow(partial(_index, **layout), f"{self.rows.schema.toDDL()}, cell long, bucket long")
-        visits = queries.mapInArrow(partial(_route, **layout), f"{queries.schema.toDDL()}, cell long, buckets array<long>")
+        visits = queries.mapInArrow(
+            partial(_route, **layout), f"{queries.schema.toDDL()}, cell long, buckets array<long>"
+        )
 
         row_blocks = _blocks(entries, self.settings.tile_rows).toDF("cell", "n_row_blocks")
         query_blocks = _blocks(visits, self.settings.tile_queries).toDF("cell", "n_query_blocks")

@@ -23,7 +23,7 @@ _FIRST_DAY, _DAY_RADICES = "1800-01-01", [189, 773]
 
 
 def pseudonymize(docs: DataFrame, key: str, inverse: bool = False) -> DataFrame:
-    """Every row of ``docs`` with pseudonyms in its ``text``, and their ``spans``: ``(kind, start, end)`` in code points.
+    """Every row with pseudonyms in its ``text``, and their ``spans``: ``(kind, start, end)`` in code points.
 
     The formats are those in ``FORMATS``. Whatever fails validation, such as a card number with a wrong check digit or
     the 30th of February, is left alone. With ``inverse``, pseudonyms made with the same key are turned back. The key is
@@ -185,21 +185,20 @@ _CANDIDATE = rf"(?<![A-Za-z0-9])(?:{'|'.join(form.pattern for form in FORMATS)})
 def _replaced(text: Column, cipher: Feistel) -> Column:
     """A struct of the new ``text`` and its ``spans``."""
 
+    def judge_as(form: Format, value: Column) -> Column:
+        new = form.pseudonym(value, cipher)
+        judged = F.struct(F.lit(form.kind).alias("kind"), new.alias("new"), value.alias("old"))
+        return F.when(value.rlike(f"^(?:{form.pattern})$"), judged)
+
     def judge(value: Column) -> Column:
-        options = (
-            F.when(
-                value.rlike(f"^(?:{form.pattern})$"),
-                F.struct(F.lit(form.kind).alias("kind"), form.pseudonym(value, cipher).alias("new"), value.alias("old")),
-            )
-            for form in FORMATS
-        )
-        return F.coalesce(*options)
+        return F.coalesce(*(judge_as(form, value) for form in FORMATS))
 
     def weave(parts: Column) -> Column:
-        pieces = F.zip_with(parts.gaps, parts.found, lambda gap, one: F.concat(gap, F.coalesce(one.new, one.old, F.lit(""))))
+        values = F.transform(parts.found, lambda one: F.coalesce(one.new, one.old))
         lengths = F.transform(parts.found, lambda one, i: F.length(parts.gaps[i]) + F.length(one.old))
         spans = F.zip_with(parts.found, _running_sums(lengths), span)
-        return F.struct(F.array_join(pieces, "").alias("text"), F.filter(spans, lambda s: s.isNotNull()).alias("spans"))
+        valid_spans = F.filter(spans, lambda one: one.isNotNull())
+        return F.struct(_interleave(parts.gaps, values).alias("text"), valid_spans.alias("spans"))
 
     def span(one: Column, end: Column) -> Column:
         start = end - F.length(one.old)
@@ -225,14 +224,14 @@ def _characters(text: Column) -> Column:
     return F.split(text, "")
 
 
-def _rewrite(value: Column, alphabet: str, replace: Callable[[Column], Column]) -> Column:
-    """Apply ``replace`` to the characters of an alphabet, and put its result back among the punctuation."""
+def _interleave(gaps: Column, values: Column) -> Column:
+    return F.array_join(F.zip_with(gaps, values, lambda gap, value: F.concat_ws("", gap, value)), "")
 
-    def punctuate(bare: Column) -> Column:
-        pieces = F.zip_with(F.split(value, f"[{alphabet}]"), _characters(bare), lambda a, b: F.concat_ws("", a, b))
-        return F.array_join(pieces, "")
 
-    return punctuate(let(F.regexp_replace(value, f"[^{alphabet}]", ""), replace))
+def _rewrite(value: Column, alphabet: str, replace: Callable[[Column], Column]) -> Column:
+    """Apply ``replace`` to the characters of an alphabet, and put its result back among the punctuation."""
+    replaced = let(F.regexp_replace(value, f"[^{alphabet}]", ""), replace)
+    return _interleave(F.split(value, f"[{alphabet}]"), _characters(replaced))
 
 
 def _permute_within(numbers: Column, lows: Column, sizes: Column, cipher: Feistel, tweak: Column) -> Column:

@@ -53,8 +53,8 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document repeat benchmark items, which items they are, and the verdict."""
     found = decontamination.find_contamination(_texts(spark, data_dir), read_table(spark, data_dir, BENCHMARK))
     listed = F.array_join(F.sort_array(F.col("item_ids").cast("array<string>")), ",")
-    n_items = F.size("item_ids").cast("long").alias("n_items")
-    return found.select("doc_id", "n_words", "n_hit", n_items, F.sha2(listed, 256).alias("items_sha256"), "contaminated")
+    items = F.size("item_ids").cast("long").alias("n_items"), F.sha2(listed, 256).alias("items_sha256")
+    return found.select("doc_id", "n_words", "n_hit", *items, "contaminated")
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -109,7 +109,7 @@ def archived_pages(spark: SparkSession, data_dir: str, output_dir: str | None =
 def pseudonymized_documents(spark: SparkSession, data_dir: str, key: str | None = None) -> DataFrame:
     """Every text with pseudonyms for its personal data, and how many values were replaced.
 
-    The key defaults to the session setting named by ``PSEUDONYM_KEY_SETTING``, and then, with a warning, to a public one.
+    The key defaults to the session setting ``PSEUDONYM_KEY_SETTING``, and then, with a warning, to a public one.
     """
     key = key or spark.conf.get(PSEUDONYM_KEY_SETTING, None)
     if not key:

@@ -103,7 +103,9 @@ def _fingerprints(texts: pa.Array, shingle_words: int) -> np.ndarray:
     return np.packbits(majority, axis=1, bitorder="little").view("<i8").ravel()
 
 
-def spanning_links(fingerprints: DataFrame, max_distance: int = MAX_DISTANCE, block_rows: int = BLOCK_ROWS) -> DataFrame:
+def spanning_links(
+    fingerprints: DataFrame, max_distance: int = MAX_DISTANCE, block_rows: int = BLOCK_ROWS
+) -> DataFrame:
     """Links ``(a, b)`` that connect distinct values of ``fingerprint`` exactly as all their close pairs would.
 
     A tile holds about two blocks of ``block_rows`` and gives fewer links than it has rows, however many of its pairs

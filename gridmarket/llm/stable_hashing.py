@@ -72,8 +72,8 @@ class HashTables:
 def likely_perturbations(n_functions: int, count: int) -> np.ndarray:
     """The ``count`` sets of boundaries that are cheapest to cross for an average query, as rows of 0 and 1.
 
-    Boundaries are numbered by their distance from the query, so ``j`` and ``2 * n_functions - 1 - j`` bound one slot and
-    exclude each other.
+    Boundaries are numbered by their distance from the query, so ``j`` and ``2 * n_functions - 1 - j`` bound one slot
+    and exclude each other.
     """
     rank = np.arange(1, n_functions + 1)
     near = rank * (rank + 1) / (4 * (n_functions + 1) * (n_functions + 2))

@@ -157,12 +157,13 @@ def _read_sequences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
             shard = np.load(pa.BufferReader(content.as_buffer()))
             bounds = shard["segment_bounds"]
             numbers = np.arange(len(bounds), dtype=np.int32)
+            from_zero = np.insert(shard["cu_seqlens"], bounds[:-1], 0)
             sequences = {
                 "file": pa.repeat(name, len(bounds) - 1),
                 "sequence": numbers[:-1],
                 "input_ids": _binary_rows(shard["input_ids"]),
                 "position_ids": _binary_rows(shard["position_ids"]),
-                "cu_seqlens": pa.ListArray.from_arrays(bounds + numbers, np.insert(shard["cu_seqlens"], bounds[:-1], 0)),
+                "cu_seqlens": pa.ListArray.from_arrays(bounds + numbers, from_zero),
                 "doc_ids": pa.ListArray.from_arrays(bounds, pa.array(shard["doc_ids"], mask=~shard["has_doc_id"])),
                 "pieces": pa.ListArray.from_arrays(bounds, shard["pieces"]),
             }

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from gridmarket.llm.batches import cut_bytes, expand, flat_bytes, recall, text_slices
+from gridmarket.llm.batches import cut_bytes, expand, flat_bytes, remembered, text_slices
 
 PIECE_SCHEMA = "doc_id long, piece int, start long, length long, ids binary"
 
@@ -103,7 +103,7 @@ def _encode(
     word_bounds = np.flatnonzero(is_bound)
 
     words = cut_bytes(data, word_bounds).dictionary_encode()
-    encoded = recall(memory, words.dictionary.to_numpy(False).tolist(), partial(_encode_words, tokenizer, dtype))
+    encoded = remembered(memory, words.dictionary.to_numpy(False).tolist(), partial(_encode_words, tokenizer, dtype))
     ids, id_bounds = flat_bytes(pa.array(encoded, pa.large_binary()).take(words.indices))
     return ids.view(dtype), id_bounds[np.searchsorted(word_bounds, text_bounds)] // dtype.itemsize
 

@@ -55,7 +55,10 @@ class ToxicityModel:
 
 
 def train(
-    docs: DataFrame, labels: DataFrame, max_rows: int = MAX_TRAINING_ROWS, starter_terms: Collection[str] = STARTER_TERMS
+    docs: DataFrame,
+    labels: DataFrame,
+    max_rows: int = MAX_TRAINING_ROWS,
+    starter_terms: Collection[str] = STARTER_TERMS,
 ) -> ToxicityModel:
     """Learn a model from the texts of at most ``max_rows`` documents that ``labels`` marks ``toxic`` 0 or 1.
 
@@ -131,7 +134,7 @@ def _words() -> Column:
 
 
 def _examples(docs: DataFrame, labels: DataFrame, max_rows: int) -> DataFrame:
-    """One sampled text for each MinHash of word triples. Otherwise every word of a much-copied text would look toxic."""
+    """One sampled text per MinHash of word triples, or else every word of a much-copied text would look toxic."""
     known = labels.where(F.col("toxic").isin(0, 1)).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     sample = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows)
     texts = docs.select("doc_id", text_or_empty().alias("text")).join(F.broadcast(sample), "doc_id")

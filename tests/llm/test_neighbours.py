@@ -7,14 +7,15 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from gridmarket.llm.neighbours import SearchSettings, exact_neighbours, nearest_neighbours
+from gridmarket.llm.neighbours import DEFAULT_SETTINGS, SearchSettings, exact_neighbours, nearest_neighbours
 from gridmarket.llm.stable_hashing import HashTables, Trial
 from tests.llm.corpora import bag, with_clashing_columns
 
-UNUSABLE = [(9000, None), (9020, [0.0] * 4), (9040, [1.0, None]), (9060, [math.nan, 1.0]), (9080, [math.inf]), (9100, [])]
+UNUSABLE_VECTORS = [None, [0.0] * 4, [1.0, None], [math.nan, 1.0], [math.inf], []]
+UNUSABLE = [(9000 + 20 * number, vector) for number, vector in enumerate(UNUSABLE_VECTORS)]
 
 
-def search(spark, rows, k, settings=SearchSettings(), method=nearest_neighbours):
+def search(spark, rows, k, settings=DEFAULT_SETTINGS, method=nearest_neighbours):
     frame = with_clashing_columns(spark.createDataFrame(rows, "vec_id long, embedding array<float>").coalesce(3))
     return method(frame.where(F.col("vec_id") % 20 == 0), frame, k, settings).collect()
 
@@ -72,7 +73,7 @@ def test_probes_come_in_order_of_distance_to_their_boundaries():
     slots = np.floor(projected).astype(int)
 
     def cost(steps):
-        return sum({-1: inside, 0: 0, 1: 1 - inside}[step] ** 2 for step, inside in zip(steps, projected % 1, strict=True))
+        return np.square(np.choose(np.add(steps, 1), [projected % 1, 0, 1 - projected % 1])).sum()
 
     expected = [(slots + steps) @ tables.mixers[0] for steps in sorted(product((-1, 0, 1), repeat=3), key=cost)]
     assert tables.probes(query[None], 0)[0].tolist() == expected

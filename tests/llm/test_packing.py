@@ -79,7 +79,8 @@ def test_packed_sequences_are_gapless_and_complete(spark):
     pieces, sequences = packed.collect(), {row.sequence_id: row for row in assemble_sequences(packed).collect()}
     expected = list(plain_pieces(ROWS, "word_bpe_49k.json", 1, True, 64))
     stored = {number: np.frombuffer(row.ids, "<u2").tolist() for number, row in sequences.items()}
-    assert bag((p.doc_id, p.piece, stored[p.sequence_id][p.offset : p.offset + p.length]) for p in pieces) == bag(expected)
+    found = ((row.doc_id, row.piece, stored[row.sequence_id][row.offset : row.offset + row.length]) for row in pieces)
+    assert bag(found) == bag(expected)
     assert len({(p.sequence_id, p.offset) for p in pieces}) == len(pieces)
     layout = [sequences[number].lengths for number in range(len(sequences))]
     assert layout == list(plain_best_two_fit([len(ids) for _, _, ids in expected], 64))

@@ -85,7 +85,8 @@ def test_texts_change_only_within_their_spans_and_turn_back(spark):
 def test_the_network_permutes_its_whole_domain(spark):
     domain = [list(symbols) for symbols in product(range(7), range(1), range(10), range(3), range(2))]
     frame = spark.createDataFrame([(symbols,) for symbols in domain], "symbols array<long>")
-    images = [row[0] for row in frame.select(Feistel(KEY).permute(frame.symbols, F.lit([7, 1, 10, 3, 2]), F.lit(""))).collect()]
+    permuted = Feistel(KEY).permute(frame.symbols, F.lit([7, 1, 10, 3, 2]), F.lit(""))
+    images = [row[0] for row in frame.select(permuted).collect()]
     assert sorted(images) == domain
     assert sum(a == b for a, b in zip(domain, images, strict=True)) < 8
 

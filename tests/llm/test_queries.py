@@ -27,7 +27,8 @@ def table_rows(scale, name, *columns):
 
 @pytest.mark.parametrize("name", ["deduplicated_lines", "benchmark_overlap", "archived_pages"])
 def test_query_matches_its_statement(spark, name):
-    assert_same_rows(getattr(queries, name)(spark, supplied("sf0.01")), run_statement(statement(name), supplied("sf0.01")))
+    data_dir = supplied("sf0.01")
+    assert_same_rows(getattr(queries, name)(spark, data_dir), run_statement(statement(name), data_dir))
 
 
 def test_toxicity_is_recognized_in_held_out_documents(spark):
@@ -35,7 +36,8 @@ def test_toxicity_is_recognized_in_held_out_documents(spark):
     scored = queries.toxicity_scores(spark, supplied("sf0.1")).collect()
     assert all(row.held_out == (zlib.crc32(str(row.doc_id).encode()) % 3 == 1) for row in scored)
     assert all(row.predicted == (row.score >= 0.7) and 0 <= row.score <= 1 for row in scored)
-    actual, predicted = np.array([(labels[r.doc_id], r.predicted) for r in scored if r.held_out and r.doc_id in labels]).T
+    held_out = [row for row in scored if row.held_out and row.doc_id in labels]
+    actual, predicted = np.array([(labels[row.doc_id], row.predicted) for row in held_out]).T
     assert actual[predicted == 1].mean() > 0.9
     assert predicted[actual == 1].mean() > 0.85
 

@@ -86,7 +86,8 @@ def test_a_close_pair_always_shares_a_shard(distance):
 def test_count_filter_finds_every_close_pair_within_tiles():
     prints = crowded_prints(1)
     a, b = simhash.close_pairs(np.array(prints), np.array([1, 99, len(prints) - 100]), 4)
-    assert {(prints[i], prints[j]) for i, j in zip(a, b, strict=True)} == {*close(prints[1:100], 4), *close(prints[100:], 4)}
+    found = {(prints[i], prints[j]) for i, j in zip(a, b, strict=True)}
+    assert found == {*close(prints[1:100], 4), *close(prints[100:], 4)}
 
 
 def test_components_of_a_long_chain_a_star_and_random_links(spark):
