@@ -27,7 +27,8 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
     shortened = F.col("row").withField("text", F.col("text"))
     if "n_chars" in docs.columns:
         shortened = shortened.withField("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    return deduplicated.select(F.when(F.col("n_dropped") > 0, shortened).otherwise(F.col("row")).alias("row")).select("row.*")
+    row = F.when(F.col("n_dropped") > 0, shortened).otherwise(F.col("row"))
+    return deduplicated.select(row.alias("row")).select("row.*")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
