@@ -95,16 +95,15 @@ def _social_security(value: Column, cipher: Feistel) -> Column:
 
 
 def _north_american_phone(value: Column, cipher: Feistel) -> Column:
-    """The ten national digits are permuted, with the area code from 200 and the exchange on its side of 200."""
+    """The ten national digits are permuted. Area codes and exchanges are issued from 200, and each keeps its side."""
 
     def replace(number: Column) -> Column:
-        parts = [F.substring(number, start, size).cast("int") for start, size in ((-10, 3), (-7, 3), (-4, 4))]
-        is_issued = parts[1] >= 200
-        lows = F.when(is_issued, F.lit([200, 200, 0])).otherwise(F.lit([200, 0, 0]))
-        sizes = F.when(is_issued, F.lit([800, 800, 10_000])).otherwise(F.lit([800, 200, 10_000]))
-        permuted = _permute_within(F.array(*parts), lows, sizes, cipher, F.lit("phone"))
+        *codes, line = (F.substring(number, start, size).cast("int") for start, size in ((-10, 3), (-7, 3), (-4, 4)))
+        lows = F.array(*(F.when(code >= 200, 200).otherwise(0) for code in codes), F.lit(0))
+        sizes = F.array(*(F.when(code >= 200, 800).otherwise(200) for code in codes), F.lit(10_000))
+        permuted = _permute_within(F.array(*codes, line), lows, sizes, cipher, F.lit("phone"))
         national = let(permuted, lambda new: F.format_string("%03d%03d%04d", new[0], new[1], new[2]))
-        return F.when(parts[0] >= 200, F.concat(F.left(number, F.length(number) - 10), national))
+        return F.concat(F.left(number, F.length(number) - 10), national)
 
     return _rewrite(value, "0-9", replace)
 
@@ -164,7 +163,7 @@ class Format:
 
 _OCTET, _YEAR = r"(?:0|[1-9]\d{0,2})", r"(?:1[89]|2[01])\d\d"
 _WITH_COUNTRY_CODE = r"\+1[ .-]?(?:\(\d{3}\)|\d{3})[ .-]?\d{3}[ .-]?\d{4}"
-_WITHOUT_COUNTRY_CODE = r"(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[.-]\d{4}"
+_WITHOUT_COUNTRY_CODE = r"(?:\(\d{3}\) ?|[2-9]\d\d[.-])\d{3}[.-]\d{4}"
 
 # Where several formats fit, the first counts. Every repetition is bounded, so matching takes linear time.
 FORMATS = (

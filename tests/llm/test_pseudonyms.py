@@ -18,7 +18,7 @@ VALUES = {
     "iban": ["GB82WEST12345698765432", "GB82 WEST 1234 5698 7654 32"],
     "card": ["4111111111111111", "4111 1111 1111 1111", "4111-1111-1111-1111", "3782 822463 10005"],
     "ssn": ["123-45-6789", "667-01-0001"],
-    "phone": ["+1 (212) 555-0142", "212-555-0142", "+12125550142", "(212) 155-0142", "+44 20 7946 0958"],
+    "phone": ["+1 (212) 555-0142", "212-555-0142", "+12125550142", "+1 (012) 155-0142", "+44 20 7946 0958"],
     "ip": ["192.0.2.17", "203.0.113.255"],
     "date": ["1984-02-29", "29.02.1984", "02/29/1984", "1800/01/01", "2199-12-31"],
 }
