@@ -10,6 +10,7 @@ import pyarrow.compute as pc
 
 SLICE_BYTES = 2 << 20
 MAX_REMEMBERED_WORDS = 600_000
+MAX_REMEMBERED_LENGTH = 40
 
 
 def bounded_runs(costs: np.ndarray, budget: int) -> Iterator[tuple[int, int]]:
@@ -56,12 +57,19 @@ def expand(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def remembered[K, V](memory: dict[K, V], words: Collection[K], compute: Callable[[list[K]], Sequence[V]]) -> list[V]:
-    """``compute`` for distinct words, asked only about those that ``memory`` lacks. A full memory starts afresh."""
+    """``compute`` for distinct words, asked only about those that ``memory`` lacks.
+
+    Long words are forgotten at once and a full memory starts afresh, which bounds its size.
+    """
     if len(memory) > MAX_REMEMBERED_WORDS:
         memory.clear()
     if unknown := [word for word in words if word not in memory]:
         memory.update(zip(unknown, compute(unknown), strict=True))
-    return list(map(memory.__getitem__, words))
+    values = list(map(memory.__getitem__, words))
+    for word in unknown:
+        if len(word) > MAX_REMEMBERED_LENGTH:
+            del memory[word]
+    return values
 
 
 @dataclass(frozen=True)

@@ -132,6 +132,7 @@ def _ranked(rows: DataFrame, histogram: DataFrame) -> DataFrame:
     earlier_groups = Window.partitionBy("length").orderBy("salt").rowsBetween(Window.unboundedPreceding, -1)
     n_before = F.coalesce(F.sum(F.count("*")).over(earlier_groups), F.lit(0))
     groups = salted.groupBy("length", "salt").agg(n_before.alias("n_before"))
-    within_group = F.row_number().over(Window.partitionBy("length", "salt").orderBy("row"))
+    sortable = [F.col("row")[name] for name, kind in rows.select("row.*").dtypes if "map<" not in kind]
+    within_group = F.row_number().over(Window.partitionBy("length", "salt").orderBy(*sortable))
     rank = F.col("n_before") + within_group - 1
     return salted.join(groups, ["length", "salt"]).select("length", rank.alias("rank"), "row")

@@ -69,16 +69,15 @@ def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     return nearest_neighbours(embeddings.where(F.col("vec_id") % QUERY_STRIDE == 0), embeddings, N_NEIGHBOURS)
 
 
-def packing_layout(docs: DataFrame) -> DataFrame:
-    """Where each piece of the documents' word-level BPE ids goes, with a checksum in place of the ids."""
+def word_pieces(docs: DataFrame) -> DataFrame:
+    """The documents' word-level BPE ids in pieces that fit a sequence, each with its checksum ``ids_crc32``."""
     encoding = Encoding.load("word_bpe_49k.json", end_id=1, dtype="<u4", literal_specials=False)
-    pieces = token_pieces(docs, encoding, packing.CAPACITY)
-    return packing.pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+    return token_pieces(docs, encoding, packing.CAPACITY).withColumn("ids_crc32", F.crc32("ids"))
 
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ``packing_layout`` of all documents."""
-    return packing_layout(_texts(spark, data_dir))
+    """Where each piece of every document goes in the training sequences. Its checksum stands in for its ids."""
+    return packing.pack_pieces(word_pieces(_texts(spark, data_dir)).drop("ids"))
 
 
 def leaked_secrets(spark: SparkSession, data_dir: str) -> DataFrame:

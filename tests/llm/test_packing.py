@@ -87,11 +87,11 @@ def test_packed_sequences_are_gapless_and_complete(spark):
 
 
 def test_other_columns_pass_through_and_bad_lengths_are_refused(spark):
-    schema = "doc_id long, piece int, length long, rank string, salt string, offset string"
+    schema = "doc_id long, piece int, length long, rank string, salt map<int, int>, offset string"
     packed = pack_pieces(spark.createDataFrame([(1, 0, 5, "a", None, "c")], schema), 8)
     assert bag(packed) == [(1, 0, 5, "a", None, 0, 0)]
     with pytest.raises(ValueError, match="3 pieces"):
-        pack_pieces(spark.createDataFrame([(1, 0, length, "", "", "") for length in (None, 0, 9, 8)], schema), 8)
+        pack_pieces(spark.createDataFrame([(1, 0, length, "", {}, "") for length in (None, 0, 9, 8)], schema), 8)
 
 
 @given(LENGTHS)
