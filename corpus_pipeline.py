@@ -2,12 +2,15 @@
 
 Each stage takes what the one before it kept. Its result is written as Parquet to the shared folder and read again, so
 a lost executor costs at most part of one stage.
+
+Every stage takes empty tables and nulls in any column, and all but the last pass further columns through. Repeated rows
+are treated alike until the near-duplicate stage keeps one of them.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridmarket.llm import decontamination, line_dedup, queries, simhash, toxicity
+from gridmarket.llm import decontamination, line_dedup, packing, queries, simhash, toxicity
 from gridmarket.llm.corpus import BENCHMARK, DOCUMENTS
 from gridmarket.sources.catalog import read_table
 from gridmarket.sources.folders import new_folder, scratch_space, write_table
@@ -42,8 +45,11 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row per piece of a document, with its place in a training sequence. A null or empty text is one end token."""
-    return queries.packing_layout(docs)
+    """One row per piece of a document, with its token ids and their place in a training sequence.
+
+    A null or empty text is the end token alone. ``packing.assemble_sequences`` joins the pieces of each sequence.
+    """
+    return packing.pack_pieces(queries.word_pieces(docs))
 
 
 STAGES = [
