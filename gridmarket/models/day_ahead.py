@@ -32,7 +32,7 @@ _FEATURES = ("early_carry", "late_carry", "day_departure", "usual_departure")
 _RIDGE = 0.02
 # Until its cases say otherwise, a region's departure at midnight is taken to last all day.
 _PRIOR_WEIGHTS = [0.0, 1.0, 1.0, 0.0, 0.0]
-PRIOR_CASES = STEPS_PER_WEEK
+PRIOR_CASES = 4 * STEPS_PER_WEEK
 
 
 def train(
