@@ -23,7 +23,7 @@ from gridmarket.operators.selection import (
 from gridmarket.reports.loading import read_reports
 from gridmarket.sources.catalog import DISPATCH_PRICE, DISPATCH_REGIONSUM, read_table
 from gridmarket.sources.csv_files import CsvExport, write_csv
-from gridmarket.sources.folders import scratch_space
+from gridmarket.sources.folders import materialize, scratch_space
 
 
 @dataclass(frozen=True)
@@ -87,7 +87,9 @@ def merge_for_sorting(prices: DataFrame, demand: DataFrame) -> DataFrame:
 def export_price_demand(prices: DataFrame, demand: DataFrame, output_dir: str) -> CsvExport:
     """Merge, sort and write to ``<output_dir>/price_demand``, replacing the previous output."""
     with scratch_space(prices.sparkSession):
-        ordered = sort_series(merge_for_sorting(prices, demand), "tie_breaker").drop("tie_breaker")
+        # A sort reads its input twice, to sample and to deal it, which would otherwise repeat the join.
+        merged = materialize(merge_for_sorting(prices, demand), "merged-rows")
+        ordered = sort_series(merged, "tie_breaker").drop("tie_breaker")
         return write_csv(ordered, f"{output_dir}/price_demand", upper_case_header=True)
 
 
