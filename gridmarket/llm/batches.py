@@ -59,10 +59,10 @@ def expand(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 def remembered[K, V](memory: dict[K, V], words: Collection[K], compute: Callable[[list[K]], Sequence[V]]) -> list[V]:
     """``compute`` for distinct words, asked only about those that ``memory`` lacks.
 
-    Long words are forgotten at once and a full memory starts afresh, which bounds its size.
+    Long words are forgotten at once. A full memory forgets its newest words, since the frequent ones came early.
     """
-    if len(memory) > MAX_REMEMBERED_WORDS:
-        memory.clear()
+    for _ in range(len(memory) - MAX_REMEMBERED_WORDS):
+        memory.popitem()
     if unknown := [word for word in words if word not in memory]:
         memory.update(zip(unknown, compute(unknown), strict=True))
     values = list(map(memory.__getitem__, words))

@@ -17,9 +17,23 @@ from gridmarket.llm.batches import cut_bytes, expand, flat_bytes, remembered, te
 
 PIECE_SCHEMA = "doc_id long, piece int, start long, length long, ids binary"
 
-# First bytes of the characters that may be white space or open a special token.
-_UNSAFE_WORD_STARTS = bytes(range(0x21)) + b"<[\xc2\xe1\xe2\xe3"
-_PROBE = "One of the  words, in New York;\n it's 12 345 (été) \t| the end. "
+_PROBE = "One of the  words, in New York;\n it's 12 345 (été) \t| the end.\n\nAnother. "
+
+# Tables by byte. A word start is no first byte of a character that may be white space or open a special token.
+_IS_SPACE = np.isin(np.arange(256), list(b" \t\r\n"))
+_IS_STOP = np.isin(np.arange(256), list(b'.,;:!?)"'))
+_IS_WORD_START = np.isin(np.arange(256), [*range(0x21), *b"<[\xc2\xe1\xe2\xe3"], invert=True)
+
+
+def _letter_endings() -> np.ndarray:
+    """By the two bytes before a place, whether a Latin, Greek or Cyrillic letter ends there, also once lower-cased."""
+    table = np.zeros((256, 256), bool)
+    for *lead, last in (letter.encode() for letter in map(chr, range(0x500)) if (letter + letter.lower()).isalpha()):
+        table[lead or slice(None), last] = True
+    return table
+
+
+_ENDS_LETTER = _letter_endings()
 
 
 @dataclass(frozen=True)
@@ -94,24 +108,32 @@ def _tokenizer(definition: str, literal_specials: bool) -> Tokenizer:
 def _encode(
     texts: pa.Array, tokenizer: Tokenizer, dtype: np.dtype, memory: dict[bytes, bytes]
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The ids of all texts end to end, and the bounds between texts. A word starts at the space before it."""
+    """The ids of all texts end to end, and the bounds between texts."""
     data, text_bounds = flat_bytes(texts)
-    spaces = np.flatnonzero(data[:-1] == ord(" "))
-    is_bound = np.zeros(len(data) + 1, bool)
-    is_bound[spaces] = np.isin(data[spaces + 1], np.frombuffer(_UNSAFE_WORD_STARTS, np.uint8), invert=True)
-    is_bound[text_bounds] = True
-    word_bounds = np.flatnonzero(is_bound)
-
+    word_bounds = _word_bounds(data, text_bounds)
     words = cut_bytes(data, word_bounds).dictionary_encode()
     encoded = remembered(memory, words.dictionary.to_numpy(False).tolist(), partial(_encode_words, tokenizer, dtype))
     ids, id_bounds = flat_bytes(pa.array(encoded, pa.large_binary()).take(words.indices))
     return ids.view(dtype), id_bounds[np.searchsorted(word_bounds, text_bounds)] // dtype.itemsize
 
 
+def _word_bounds(data: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
+    """Places that no token spans: before the white space that precedes a word, and between a letter and a stop."""
+    places = np.flatnonzero(data[:-1] <= ord("?"))
+    marks = data[places]
+    is_bound = np.zeros(len(data) + 1, bool)
+    is_bound[places] = _IS_SPACE[marks] & _IS_WORD_START[data[places + 1]]
+    is_bound[text_bounds - 1] = False
+    stops = places[_IS_STOP[marks]]
+    is_bound[stops] = _ENDS_LETTER[data[stops - 2], data[stops - 1]]
+    is_bound[text_bounds] = True
+    return np.flatnonzero(is_bound)
+
+
 def _encode_words(tokenizer: Tokenizer, dtype: np.dtype, words: list[bytes]) -> list[bytes]:
     return [
         np.array(encoded.ids, dtype).tobytes()
-        for some in batched(words, 2000)
+        for some in batched(words, 200)
         for encoded in tokenizer.encode_batch_fast([word.decode() for word in some], add_special_tokens=False)
     ]
 

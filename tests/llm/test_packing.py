@@ -16,10 +16,10 @@ from gridmarket.llm.token_shards import best_fit, read_token_shards, write_token
 from gridmarket.llm.tokens import Encoding, token_pieces
 from tests.llm.corpora import ODD_ROWS, bag, documents, prose
 
-FRAGMENTS = [*" \n\t \u0085 ́\x1caZ7.é日Σ😀'<", " ", " ", "  ", "'s", "the", "<|endoftext|>"]
+FRAGMENTS = [*" \n\t \u0085 ́\x1caZ7.é日Σ😀'<İ×,!\r", " ", " ", "  ", "'s", "the", "<|endoftext|>"]
 ROWS = [
     *((n, prose(n, 3 * n)) for n in range(40)),
-    *((100 + n, "".join(random.Random(n).choices(FRAGMENTS, k=n % 60))) for n in range(300)),
+    *((1000 + n, "".join(random.Random(n).choices(FRAGMENTS, k=n % 60))) for n in range(900)),
     (500, prose(500, 20_000)),
     *ODD_ROWS,
 ]
