@@ -7,11 +7,24 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import SparkSession
 
 SLICE_BYTES = 2 << 20
 MAX_REMEMBERED_WORDS = 600_000
 MAX_REMEMBERED_LENGTH = 40
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def request_small_batches(spark: SparkSession) -> None:
+    """Have Spark hand Python a few megabytes at a time, unless the session sets that size itself.
+
+    By default a batch of texts runs to tens of megabytes, and each task holds several copies of it outside the heap.
+    Frames are lazy, so the setting has to stay. No result depends on it.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, 2 * SLICE_BYTES)
+
 
 def bounded_runs(costs: np.ndarray, budget: int) -> Iterator[tuple[int, int]]:
     """Cut consecutive items into ranges ``[start, end)`` that cost less than ``budget`` without their last item."""

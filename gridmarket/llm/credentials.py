@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from gridmarket.functions.numeric import whole_div
-from gridmarket.llm.batches import text_slices
+from gridmarket.llm.batches import request_small_batches, text_slices
 from gridmarket.llm.corpus import document_key
 from gridmarket.sources.folders import materialize
 
@@ -78,6 +78,7 @@ def find_secrets(docs: DataFrame, max_gap: int = MAX_GAP) -> DataFrame:
     A null or empty text has no spans. Repeated rows and rows without an id each get their row. Other columns are
     ignored. Only positions are stored and shuffled, never the secrets themselves.
     """
+    request_small_batches(docs.sparkSession)
     scanned = materialize(docs.select(document_key(), _parts(F.col("text")).alias("parts")), "credential-parts")
     linked = _linked_weak_parts(scanned.select("document", F.explode("parts").alias("part")), max_gap)
     strong = F.filter("parts", lambda part: ~_of_kind(part, "is_weak"))

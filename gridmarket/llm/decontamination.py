@@ -20,7 +20,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridmarket.llm.batches import Words, cut_bytes, expand, text_slices
+from gridmarket.llm.batches import Words, cut_bytes, expand, request_small_batches, text_slices
 from gridmarket.llm.corpus import document_key, text_or_empty
 from gridmarket.llm.skew import salted_lookup
 from gridmarket.sources.folders import materialize
@@ -71,6 +71,7 @@ def drop_contaminated(
 def _overlaps(
     docs: DataFrame, benchmark: DataFrame, window_words: int, words_per_hit: int, max_broadcast_bytes: int
 ) -> DataFrame:
+    request_small_batches(docs.sparkSession)
     prefixes = materialize(_prefixes(docs, _windows(benchmark, window_words)), "prefixes")
     candidates = _candidates(F.col("text"), _ShingleFilter.of(prefixes), window_words).alias("scan")
     scanned = materialize(docs.select(document_key(), candidates).select("document", "scan.*"), "candidates")

@@ -9,7 +9,7 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from gridmarket.llm.batches import remembered, text_slices
+from gridmarket.llm.batches import remembered, request_small_batches, text_slices
 from gridmarket.llm.lexicon import Lexicon
 
 CONTEXT_WORDS = 6
@@ -47,6 +47,7 @@ def scan_mentions(spark: SparkSession, text: Column, terms: Collection[str], ord
     and whether it is ``quoted``, ``reported``, ``negated`` or ``addressed`` to someone. ``ordinary`` words are never
     taken for misspellings. Null is the empty text.
     """
+    request_small_batches(spark)
     # A worker keeps its copy of a broadcast value from task to task, and with it the words it has looked up.
     shared = spark.sparkContext.broadcast((list(terms), frozenset(ordinary), {}))
 

@@ -19,7 +19,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gridmarket.llm.batches import Words, bounded_runs, expand, run_starts, text_slices
+from gridmarket.llm.batches import Words, bounded_runs, expand, request_small_batches, run_starts, text_slices
 from gridmarket.llm.components import connected_components, local_roots
 from gridmarket.llm.corpus import document_key
 from gridmarket.llm.skew import salted_lookup
@@ -61,6 +61,7 @@ def drop_near_duplicates(
 
 
 def _classes(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
+    request_small_batches(docs.sparkSession)
     printed = docs.select(document_key(), fingerprint(F.col("text"), shingle_words).alias("fingerprint"))
     printed = materialize(printed, "fingerprints")
     distinct = materialize(printed.groupBy("fingerprint").agg(F.min("document.doc_id").alias("first_id")), "distinct")

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from gridmarket.llm.batches import cut_bytes, expand, flat_bytes, remembered, text_slices
+from gridmarket.llm.batches import cut_bytes, expand, flat_bytes, remembered, request_small_batches, text_slices
 
 PIECE_SCHEMA = "doc_id long, piece int, start long, length long, ids binary"
 
@@ -78,6 +78,7 @@ def token_pieces(docs: DataFrame, encoding: Encoding, max_length: int) -> DataFr
     """
     if max_length < 1:
         raise ValueError(f"max_length must be positive, got {max_length}")
+    request_small_batches(docs.sparkSession)
     # A worker keeps its copy of a broadcast value from task to task, and with it the words it has encoded.
     shared = docs.sparkSession.sparkContext.broadcast({"definition": encoding.definition, "words": {}})
     end_id, dtype, literal_specials = encoding.end_id, np.dtype(encoding.dtype), encoding.literal_specials
