@@ -10,7 +10,7 @@ under its ``landing_name``, and is then read under its own name. One that did no
 
 import re
 from collections.abc import Iterator, Sequence
-from urllib.parse import quote, unquote
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,7 +33,7 @@ class LandingError(ValueError):
 def landing_name(file_name: str) -> str:
     """The name to give a file in the landing folder: its own where Spark can read that, else an escaped form."""
     needs_escape = _UNREADABLE_NAME.search(file_name) or file_name.startswith(_ESCAPED) or "/" in file_name
-    return _ESCAPED + quote(file_name, safe=" ") if needs_escape else file_name
+    return _ESCAPED + re.sub("[%:/]", lambda sign: f"%{ord(sign[0]):02X}", file_name) if needs_escape else file_name
 
 
 def read_landing_folder(spark: SparkSession, landing_dir: str) -> DataFrame:
@@ -85,7 +85,7 @@ def _named_lines(text: DataFrame, landing_dir: str) -> DataFrame:
         name = F.substring_index(path, "/", -1)
         subfolder = F.left(path, F.length(path) - F.length(name))
         unescaped = F.concat(subfolder, _percent_decoded(F.substr(name, F.lit(len(_ESCAPED) + 1))))
-        return F.when(name.startswith(_ESCAPED), unescaped).otherwise(path)
+        return F.coalesce(F.when(name.startswith(_ESCAPED), unescaped), path)
 
     encoded = F.substring_index("_metadata.file_path", f"{encoded_path(text.sparkSession, landing_dir)}/", -1)
     lines = text.select(_percent_decoded(encoded).alias("path"), F.col("value").alias("line_text"))
@@ -93,4 +93,4 @@ def _named_lines(text: DataFrame, landing_dir: str) -> DataFrame:
 
 
 def _percent_decoded(text: Column) -> Column:
-    return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
+    return F.try_url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
