@@ -7,11 +7,14 @@ Every stage takes empty tables and nulls in any column, and all but the last pas
 are treated alike until the near-duplicate stage keeps one of them.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridmarket.llm import decontamination, line_dedup, packing, queries, simhash, toxicity
 from gridmarket.llm.corpus import BENCHMARK, DOCUMENTS
+from gridmarket.session import build_session
 from gridmarket.sources.catalog import read_table
 from gridmarket.sources.folders import new_folder, scratch_space, write_table
 
@@ -69,3 +72,18 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         with scratch_space(spark):
             docs = write_table(stage(spark, docs, sf_dir), f"{folder}/{name}")
     return docs
+
+
+def main() -> None:
+    """Write the training sequences of a corpus as a Parquet table."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("data", help="folder of the documents, labels and benchmark tables")
+    parser.add_argument("output", help="folder for the sequences")
+    arguments, spark = parser.parse_args(), build_session()
+    with scratch_space(spark):
+        sequences = write_table(packing.assemble_sequences(run(spark, arguments.data)), f"{arguments.output}/sequences")
+    print(f"Wrote {sequences.count()} sequences to {arguments.output}/sequences")
+
+
+if __name__ == "__main__":
+    main()
