@@ -40,6 +40,14 @@ def text_slices(texts: pa.Array) -> Iterator[pa.Array]:
         yield texts.slice(start, end - start)
 
 
+def keyed_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, pa.Array]]:
+    """The ``text_slices`` of batches that have a key and a text column, each with its keys."""
+    for keys, texts in (batch.columns for batch in batches):
+        for some in text_slices(texts):
+            yield keys[: len(some)], some
+            keys = keys[len(some) :]
+
+
 def flat_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of strings or binaries end to end, and the offsets of their bounds."""
     values = values.cast(pa.large_binary())

@@ -19,8 +19,10 @@ import xxhash
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from gridmarket.llm.batches import Words, cut_bytes, expand, request_small_batches, text_slices
+from gridmarket.llm.batches import Words, cut_bytes, expand, keyed_slices, request_small_batches, text_slices
 from gridmarket.llm.corpus import document_key, text_or_empty
 from gridmarket.llm.skew import salted_lookup
 from gridmarket.sources.folders import materialize
@@ -33,7 +35,8 @@ _SHINGLE_WORDS = 3
 _BIT_PICKERS = (0, 6, 12)
 _WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 _SEPARATORS = bytes(code for code in range(128) if not chr(code).isalnum())
-_CANDIDATES = "n_words long, candidates array<struct<shingle long, position long, lead long, context string>>"
+_CANDIDATE = {"shingle": pa.int64(), "position": pa.int64(), "lead": pa.int64(), "context": pa.string()}
+_CANDIDATES_AT_ONCE = 20_000
 
 
 def find_contamination(
@@ -73,10 +76,9 @@ def _overlaps(
 ) -> DataFrame:
     request_small_batches(docs.sparkSession)
     prefixes = materialize(_prefixes(docs, _windows(benchmark, window_words)), "prefixes")
-    candidates = _candidates(F.col("text"), _ShingleFilter.of(prefixes), window_words).alias("scan")
-    scanned = materialize(docs.select(document_key(), candidates).select("document", "scan.*"), "candidates")
+    scanned = materialize(_scan(docs, _ShingleFilter.of(prefixes), window_words), "candidates")
 
-    probes = scanned.select("document", "n_words", F.inline("candidates"))
+    probes = scanned.where(F.isnotnull("shingle"))
     prefix_bytes = prefixes.agg(F.sum(F.octet_length("phrase") + 100)).first()[0] or 0
     if prefix_bytes <= max_broadcast_bytes:
         paired = probes.join(F.broadcast(prefixes), "shingle")
@@ -94,7 +96,8 @@ def _overlaps(
     )
 
     listed = {name: F.sort_array(F.coalesce(name, F.array())) for name in ("item_ids", "windows")}
-    rows = scanned.drop("candidates").join(found, "document", "left").withColumns(listed)
+    counted = scanned.where(F.isnull("shingle")).select("document", "n_words")
+    rows = counted.join(found, "document", "left").withColumns(listed)
     rows = rows.select("document", "n_words", _covered(F.col("windows")).alias("n_hit"), "item_ids", "windows")
     return rows.withColumn("contaminated", (F.col("n_hit") > 0) & (words_per_hit * F.col("n_hit") >= F.col("n_words")))
 
@@ -188,7 +191,7 @@ def _shingles_of(phrase: str) -> Column:
     def shingles_of(phrases: pa.Array) -> pa.Array:
         words = Words.split(phrases, _SEPARATORS)
         text, _, hashes = _shingles(words, np.minimum(words.counts, _SHINGLE_WORDS))
-        return _per_text(text, len(phrases), pa.array(hashes))
+        return pa.ListArray.from_arrays(np.searchsorted(text, np.arange(len(phrases) + 1)).astype(np.int32), hashes)
 
     return shingles_of(phrase)
 
@@ -199,23 +202,27 @@ def _count_shingles(batches: Iterator[pa.RecordBatch], wanted: _ShingleFilter) -
         yield pa.record_batch(list(np.unique(np.concatenate(passing), return_counts=True)), ["shingle", "n"])
 
 
-def _candidates(text: Column, wanted: _ShingleFilter, window_words: int) -> Column:
-    """A text's word count and possible prefix shingles, each with the words around it, ``lead`` of them before it."""
-
-    def scan(words: Words) -> pa.Array:
-        text, position, hashes = wanted.passing(words)
-        word, lead = words.text_bounds[text] + position, np.minimum(position, window_words - 1)
-        contexts = words.phrases(word - lead, np.minimum(word + window_words, words.text_bounds[text + 1]))
-        fields = {"shingle": hashes, "position": position, "lead": lead, "context": pa.array(contexts, pa.string())}
-        listed = _per_text(text, len(words.counts), pa.record_batch(fields).to_struct_array())
-        return pa.record_batch({"n_words": words.counts, "candidates": listed}).to_struct_array()
-
-    @F.arrow_udf(_CANDIDATES)
-    def candidates(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([scan(Words.split(part, _SEPARATORS)) for part in text_slices(texts)])
-
-    return candidates(text)
+def _scan(docs: DataFrame, wanted: _ShingleFilter, window_words: int) -> DataFrame:
+    """A row ``(document, n_words)`` for each document, and a further one for each shingle of it that may be a prefix.
 
+    Those add the ``shingle``, its ``position`` and the words around it as ``context``, ``lead`` of them before it.
+    """
 
-def _per_text(text: np.ndarray, n_texts: int, values: pa.Array) -> pa.Array:
-    return pa.ListArray.from_arrays(np.searchsorted(text, np.arange(n_texts + 1)).astype(np.int32), values)
+    def rows_of(documents: pa.Array, words: Words) -> Iterator[pa.RecordBatch]:
+        no_candidate = {name: pa.nulls(len(documents), kind) for name, kind in _CANDIDATE.items()}
+        yield pa.record_batch({"document": documents, "n_words": words.counts, **no_candidate})
+        passing = wanted.passing(words)
+        for start in range(0, passing.shape[1], _CANDIDATES_AT_ONCE):
+            text, position, hashes = passing[:, start : start + _CANDIDATES_AT_ONCE]
+            word, lead = words.text_bounds[text] + position, np.minimum(position, window_words - 1)
+            contexts = words.phrases(word - lead, np.minimum(word + window_words, words.text_bounds[text + 1]))
+            candidates = dict(zip(_CANDIDATE, (hashes, position, lead, pa.array(contexts, pa.string())), strict=True))
+            yield pa.record_batch({"document": documents.take(text), "n_words": words.counts[text], **candidates})
+
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for documents, texts in keyed_slices(batches):
+            yield from rows_of(documents, Words.split(texts, _SEPARATORS))
+
+    keyed = docs.select(document_key(), "text")
+    added = from_arrow_schema(pa.schema({"n_words": pa.int64(), **_CANDIDATE}))
+    return keyed.mapInArrow(scan, T.StructType([keyed.schema["document"], *added]))

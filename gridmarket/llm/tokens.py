@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from gridmarket.llm.batches import cut_bytes, expand, flat_bytes, remembered, request_small_batches, text_slices
+from gridmarket.llm.batches import cut_bytes, expand, flat_bytes, keyed_slices, remembered, request_small_batches
 
 PIECE_SCHEMA = "doc_id long, piece int, start long, length long, ids binary"
 
@@ -88,12 +88,9 @@ def token_pieces(docs: DataFrame, encoding: Encoding, max_length: int) -> DataFr
         if "tokenizer" not in state:
             os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
             state["tokenizer"] = _tokenizer(state["definition"], literal_specials)
-        for batch in batches:
-            done = 0
-            for texts in text_slices(batch["text"]):
-                ids, bounds = _encode(texts, state["tokenizer"], dtype, state["words"])
-                doc_ids, done = batch["doc_id"].slice(done, len(texts)), done + len(texts)
-                yield _pieces(doc_ids, np.insert(ids, bounds[1:], end_id), np.diff(bounds) + 1, max_length)
+        for doc_ids, texts in keyed_slices(batches):
+            ids, bounds = _encode(texts, state["tokenizer"], dtype, state["words"])
+            yield _pieces(doc_ids, np.insert(ids, bounds[1:], end_id), np.diff(bounds) + 1, max_length)
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(tokenize, PIECE_SCHEMA)
 

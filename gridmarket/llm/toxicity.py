@@ -13,6 +13,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from gridmarket.functions.columns import computed_once
 from gridmarket.llm.corpus import text_or_empty
 from gridmarket.llm.lexicon import MAX_TERM_LENGTH, STEM_MARK
 from gridmarket.llm.mentions import scan_mentions
@@ -155,7 +156,7 @@ def _marking_terms(examples: DataFrame) -> list[str]:
         for n in range(shortest, longest + 1)
     )
     worded = examples.select(F.xxhash64("text").alias("example"), "toxic", "text").repartition("example")
-    worded = worded.select("example", "toxic", F.explode(F.array(_words())).alias("words"))
+    worded = worded.select("example", "toxic", computed_once({"words": _words()}))
     uses = (
         worded.withColumn("n_words", F.size("words"))
         .select("example", "toxic", "n_words", F.explode("words").alias("word"))
@@ -188,7 +189,7 @@ def _log_likelihood_ratio(hits: Column, trials: Column, chance: float) -> Column
 
 
 def _without_redundant(candidates: list[Row]) -> list[str]:
-    """Keep a stem only if the words it adds to the longer terms below it are marking too. It then replaces them."""
+    """Keep a stem only if any words it adds to the longer terms below it are marking too. It then replaces them."""
     kept: list[Row] = []
     # In this order, the terms below a stem come right before it.
     for row in sorted(candidates, key=lambda row: (row.term.rstrip(STEM_MARK), -len(row.term)), reverse=True):
@@ -197,9 +198,9 @@ def _without_redundant(candidates: list[Row]) -> list[str]:
             first -= 1
         added_toxic = row.toxic_rate - sum(below.toxic_rate for below in kept[first:])
         added_clean = row.clean_rate - sum(below.clean_rate for below in kept[first:])
-        if added_toxic >= max(_MIN_RATE_RATIO * added_clean, row.toxic_rate / 100) or (
-            len(kept) - first > 2 and added_clean <= row.clean_rate / 100
-        ):
+        adds_marking_words = added_toxic >= max(_MIN_RATE_RATIO * added_clean, row.toxic_rate / 100)
+        only_gathers_terms = len(kept) - first > 2 and added_clean <= row.clean_rate / 100
+        if adds_marking_words or only_gathers_terms:
             kept[first:] = [row]
     return [row.term for row in kept]
 

@@ -34,6 +34,7 @@ ROWS = [
     (10, "la " * 40),
     (11, prose(11, 700_000) + " " + " ".join(QUESTION)),
     (12, "words of ours"),
+    (13, "la " * 50_000),
     (None, "An item without an id!"),
     *ODD_ROWS,
 ]
