@@ -10,7 +10,6 @@ import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 
 SLICE_BYTES = 2 << 20
-MAX_REMEMBERED_WORDS = 600_000
 MAX_REMEMBERED_LENGTH = 40
 
 _BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
@@ -77,12 +76,14 @@ def expand(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return owners, np.arange(len(owners)) - (np.cumsum(counts) - counts)[owners]
 
 
-def remembered[K, V](memory: dict[K, V], words: Collection[K], compute: Callable[[list[K]], Sequence[V]]) -> list[V]:
+def remembered[K, V](
+    memory: dict[K, V], capacity: int, words: Collection[K], compute: Callable[[list[K]], Sequence[V]]
+) -> list[V]:
     """``compute`` for distinct words, asked only about those that ``memory`` lacks.
 
     Long words are forgotten at once. A full memory forgets its newest words, since the frequent ones came early.
     """
-    for _ in range(len(memory) - MAX_REMEMBERED_WORDS):
+    for _ in range(len(memory) - capacity):
         memory.popitem()
     if unknown := [word for word in words if word not in memory]:
         memory.update(zip(unknown, compute(unknown), strict=True))

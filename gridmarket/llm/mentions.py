@@ -15,6 +15,8 @@ from gridmarket.llm.lexicon import Lexicon
 CONTEXT_WORDS = 6
 QUOTE_WORDS = 60
 
+_REMEMBERED_WORDS = 150_000
+
 # Cues in English, German, French and Spanish: for reported speech, for negation, and for speaking to someone.
 _REPORTING = frozenset(
     "said says wrote writes called calls quoted quote word term slur insult insulted "
@@ -54,7 +56,8 @@ def scan_mentions(spark: SparkSession, text: Column, terms: Collection[str], ord
     @F.arrow_udf(from_arrow_type(_SCAN))
     def scan(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         listed, ordinary_words, memory = shared.value
-        look_up = partial(remembered, memory, compute=partial(_match, Lexicon(listed), ordinary_words))
+        match = partial(_match, Lexicon(listed), ordinary_words)
+        look_up = partial(remembered, memory, _REMEMBERED_WORDS, compute=match)
         for texts in batches:
             yield pa.concat_arrays([pa.array(_scan(part.to_pylist(), look_up), _SCAN) for part in text_slices(texts)])
 

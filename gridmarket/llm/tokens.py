@@ -17,6 +17,7 @@ from gridmarket.llm.batches import cut_bytes, expand, flat_bytes, keyed_slices,
 
 PIECE_SCHEMA = "doc_id long, piece int, start long, length long, ids binary"
 
+_REMEMBERED_WORDS = 600_000
 _PROBE = "One of the  words, in New York;\n it's 12 345 (été) \t| the end.\n\nAnother. "
 
 # Tables by byte. A word start is no first byte of a character that may be white space or open a special token.
@@ -110,7 +111,8 @@ def _encode(
     data, text_bounds = flat_bytes(texts)
     word_bounds = _word_bounds(data, text_bounds)
     words = cut_bytes(data, word_bounds).dictionary_encode()
-    encoded = remembered(memory, words.dictionary.to_numpy(False).tolist(), partial(_encode_words, tokenizer, dtype))
+    distinct = words.dictionary.to_numpy(zero_copy_only=False).tolist()
+    encoded = remembered(memory, _REMEMBERED_WORDS, distinct, partial(_encode_words, tokenizer, dtype))
     ids, id_bounds = flat_bytes(pa.array(encoded, pa.large_binary()).take(words.indices))
     return ids.view(dtype), id_bounds[np.searchsorted(word_bounds, text_bounds)] // dtype.itemsize
 

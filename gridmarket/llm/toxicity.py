@@ -17,6 +17,7 @@ from gridmarket.functions.columns import computed_once
 from gridmarket.llm.corpus import text_or_empty
 from gridmarket.llm.lexicon import MAX_TERM_LENGTH, STEM_MARK
 from gridmarket.llm.mentions import scan_mentions
+from gridmarket.operators.joins import join_per_series
 from gridmarket.sources.folders import materialize, scratch_space
 
 THRESHOLD = 0.7
@@ -41,6 +42,7 @@ _MIN_TOXIC_DOCUMENTS = 3
 _MAX_VOTES_PER_DOCUMENT = 3
 _MIN_LOG_LIKELIHOOD_RATIO = 14.0  # By chance about once in a million candidates.
 _MIN_RATE_RATIO = 12.0
+_RATES = ("toxic_rate", "clean_rate")
 
 # The intercept and the weights of total, density and burst that hold until labels say otherwise.
 _PRIOR_WEIGHTS = (-5.0, 0.5, 1.5, 2.5)
@@ -149,40 +151,46 @@ def _marking_terms(examples: DataFrame) -> list[str]:
     sizes = dict(examples.groupBy("toxic").count().collect())
     if len(sizes) < 2:
         return []
-    shortest, longest = _STEM_LENGTHS
-    word, is_toxic = F.col("word"), F.col("toxic") == 1
-    stems = (
-        F.when(F.length(word) >= n, F.concat(F.left(word, F.lit(n)), F.lit(STEM_MARK)))
-        for n in range(shortest, longest + 1)
-    )
-    worded = examples.select(F.xxhash64("text").alias("example"), "toxic", "text").repartition("example")
-    worded = worded.select("example", "toxic", computed_once({"words": _words()}))
-    uses = (
-        worded.withColumn("n_words", F.size("words"))
-        .select("example", "toxic", "n_words", F.explode("words").alias("word"))
-        .where(F.length(word) <= MAX_TERM_LENGTH)
-        .select("example", "toxic", "n_words", F.explode(F.array(word, *stems)).alias("term"))
-        .where(F.col("term").isNotNull())
-        .groupBy("example", "toxic", "n_words", "term")
-        .count()
-    )
-    votes, rate = F.least("count", F.lit(_MAX_VOTES_PER_DOCUMENT)), F.col("count") / (F.col("n_words") + _EXTRA_WORDS)
-    terms = uses.groupBy("term").agg(
-        F.count_if(is_toxic).alias("toxic_documents"),
+    example = F.xxhash64("text", "toxic").alias("example")
+    worded = examples.select(example, "toxic", computed_once({"words": _words()}))
+    class_size = F.when(F.col("toxic") == 1, sizes[1]).otherwise(sizes[0])
+    rated = worded.withColumn("rate", 1 / (F.size("words") + _EXTRA_WORDS) / class_size)
+    uses = rated.select("example", "toxic", "rate", F.explode("words").alias("word"))
+
+    covered = materialize(_terms_of_words(uses), "word-terms")
+    rates = covered.groupBy("term").agg(*(F.sum(name).alias(name) for name in ("toxic_uses", *_RATES)))
+    is_frequent = F.col("toxic_uses") >= _MIN_TOXIC_DOCUMENTS
+    lopsided = rates.where(is_frequent & (F.col("toxic_rate") >= _MIN_RATE_RATIO * F.col("clean_rate")))
+    suspects = materialize(covered.select("word", "term").join(lopsided, "term"), "suspect-words")
+
+    # Only the few suspects are counted per example, where a word that one text repeats gets a limited vote.
+    suspect_uses = join_per_series(uses, suspects, ["word"], spread_by="example")
+    votes = F.least("count", F.lit(_MAX_VOTES_PER_DOCUMENT))
+    terms = suspect_uses.groupBy("example", "toxic", "term", *_RATES).count().groupBy("term", *_RATES).agg(
+        F.sum("toxic").alias("toxic_documents"),
         F.sum(votes * F.col("toxic")).alias("toxic_votes"),
         F.sum(votes).alias("votes"),
-        (F.sum(rate * F.col("toxic")) / sizes[1]).alias("toxic_rate"),
-        (F.sum(rate * (1 - F.col("toxic"))) / sizes[0]).alias("clean_rate"),
     )
     surprise = _log_likelihood_ratio(F.col("toxic_votes"), F.col("votes"), sizes[1] / (sizes[0] + sizes[1]))
-    marking = terms.where(
-        (F.col("toxic_documents") >= _MIN_TOXIC_DOCUMENTS)
-        & (F.col("toxic_rate") >= _MIN_RATE_RATIO * F.col("clean_rate"))
-        & (surprise >= _MIN_LOG_LIKELIHOOD_RATIO)
-    )
+    marking = terms.where((F.col("toxic_documents") >= _MIN_TOXIC_DOCUMENTS) & (surprise >= _MIN_LOG_LIKELIHOOD_RATIO))
     return _without_redundant(marking.orderBy(surprise.desc(), "term").take(MAX_TERMS))
 
 
+def _terms_of_words(uses: DataFrame) -> DataFrame:
+    """Each distinct word with its rates in both classes, once for itself as ``term`` and once for each of its stems."""
+    word, (shortest, longest) = F.col("word"), _STEM_LENGTHS
+    words = uses.where(F.length(word) <= MAX_TERM_LENGTH).groupBy(word).agg(
+        F.sum("toxic").alias("toxic_uses"),
+        F.sum(F.col("rate") * F.col("toxic")).alias("toxic_rate"),
+        F.sum(F.col("rate") * (1 - F.col("toxic"))).alias("clean_rate"),
+    )
+    stems = (
+        F.when(F.length(word) >= n, F.concat(F.left(word, F.lit(n)), F.lit(STEM_MARK)))
+        for n in range(shortest, longest + 1)
+    )
+    return words.withColumn("term", F.explode(F.array(word, *stems))).where(F.isnotnull("term"))
+
+
 def _log_likelihood_ratio(hits: Column, trials: Column, chance: float) -> Column:
     sides = (hits, chance), (trials - hits, 1 - chance)
     return sum(F.when(n > 0, n * F.log(n / (trials * expected))).otherwise(0.0) for n, expected in sides)
