@@ -18,6 +18,7 @@ MAX_BROADCAST_ROWS = 500_000
 SALTS = 64
 PAIRS_PER_TILE = 250_000
 
+_REGION_DAY = ("day", "regionid")
 _TILE = ["key_no", "left_block", "right_block"]
 
 
@@ -31,12 +32,10 @@ def join_on_interval(
     than ``pairs_per_tile`` pairs is joined in tiles: each block of its left rows meets each block of its right rows.
     """
     join = join_null_safe if null_safe else DataFrame.join
-    heavy = _rows_per_interval(left, right, null_safe).where(F.col("n_left") * F.col("n_right") > pairs_per_tile)
-    if heavy.isEmpty():
+    heavy = _heavy_keys(_keys(left, right, null_safe), pairs_per_tile)
+    if heavy is None:
         return join(left, right, list(INTERVAL))
 
-    blocks = {side: ceil_div(side, math.isqrt(pairs_per_tile)) for side in ("n_left", "n_right")}
-    heavy = materialize(heavy.withColumns({**blocks, "key_no": F.monotonically_increasing_id()}), "heavy-keys")
     light = join(*(join_null_safe(rows, heavy, INTERVAL, "left_anti") for rows in (left, right)), list(INTERVAL))
     tiles = _tiles(left, heavy, "left", "right").join(_tiles(right, heavy, "right", "left").drop(*INTERVAL), _TILE)
     return light.unionByName(tiles.drop(*_TILE))
@@ -45,13 +44,34 @@ def join_on_interval(
 def count_pairs(left: DataFrame, right: DataFrame) -> DataFrame:
     """The ``n_rows`` of ``join_on_interval``, from the counts per key and without forming a pair."""
     pairs = F.sum(F.col("n_left") * F.col("n_right"))
-    return _rows_per_interval(left, right, null_safe=False).agg(F.zeroifnull(pairs).alias("n_rows"))
+    return _count_sides(_keys(left, right, null_safe=False), INTERVAL).agg(F.zeroifnull(pairs).alias("n_rows"))
 
 
-def _rows_per_interval(left: DataFrame, right: DataFrame, null_safe: bool) -> DataFrame:
+def _keys(left: DataFrame, right: DataFrame, null_safe: bool) -> DataFrame:
     keys = left.select(*INTERVAL, F.lit(True).alias("is_left")).union(right.select(*INTERVAL, F.lit(False)))
-    counts = F.count_if("is_left").alias("n_left"), F.count_if(~F.col("is_left")).alias("n_right")
-    return (keys if null_safe else keys.dropna()).groupBy(*INTERVAL).agg(*counts)
+    return keys if null_safe else keys.dropna()
+
+
+def _count_sides(keys: DataFrame, by: Sequence[str]) -> DataFrame:
+    return keys.groupBy(*by).agg(F.count_if("is_left").alias("n_left"), F.count_if(~F.col("is_left")).alias("n_right"))
+
+
+def _heavy_keys(keys: DataFrame, pairs_per_tile: int) -> DataFrame | None:
+    """The keys with too many pairs, if any, each with its ``key_no`` and the number of blocks on either side.
+
+    No key has more pairs than its region's whole day would. Days are 288 times fewer than keys, so they are counted
+    first, and only the keys of crowded days are shuffled.
+    """
+    is_heavy = F.col("n_left") * F.col("n_right") > pairs_per_tile
+    dated = keys.withColumn("day", F.col("settlementdate").try_cast("date"))
+    crowded = _count_sides(dated, _REGION_DAY).where(is_heavy).select(*_REGION_DAY)
+    if crowded.isEmpty():
+        return None
+    suspects = join_null_safe(dated, materialize(crowded, "crowded-days"), _REGION_DAY, "left_semi")
+    blocks = {side: ceil_div(side, math.isqrt(pairs_per_tile)) for side in ("n_left", "n_right")}
+    heavy = _count_sides(suspects, INTERVAL).where(is_heavy)
+    heavy = materialize(heavy.withColumns({**blocks, "key_no": F.monotonically_increasing_id()}), "heavy-keys")
+    return None if heavy.isEmpty() else heavy
 
 
 def _tiles(rows: DataFrame, heavy: DataFrame, own: str, other: str) -> DataFrame:

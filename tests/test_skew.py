@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from gridmarket.analytics.requests import fetch_plan
 from gridmarket.evaluation import accuracy
-from gridmarket.functions.clock import STEP
+from gridmarket.functions.clock import STEP, step_number, time_of
 from gridmarket.operators.joins import count_pairs, join_null_safe, join_on_interval
 from gridmarket.operators.ordering import sort_series, with_sort_position
 from gridmarket.operators.readings import INTERVAL
@@ -116,6 +116,12 @@ def test_tiles_give_the_rows_of_the_plain_join(rough, null_safe):
     assert_same_rows(tiled.select(columns), plain.select(columns))
 
 
+def test_a_crowded_day_without_a_heavy_key_is_joined_plainly(spark):
+    keys = spark.range(200).select(time_of(step_number(CUTOFF) + F.col("id")), F.lit("NSW1")).toDF(*INTERVAL)
+    joined = join_on_interval(*(keys.withColumn(name, F.lit(1.0)) for name in ("rrp", "totaldemand")), pairs_per_tile=3)
+    assert joined.count() == 200 and "Union" not in physical_plan(joined)
+
+
 def test_an_export_of_a_key_that_is_hot_on_both_sides_is_whole(spark, tmp_path):
     sides = (copies(spark, 600, "2025-01-02 00:00:00", value) for value in ("rrp", "totaldemand"))
     assert extraction.export_price_demand(*sides, str(tmp_path)).n_rows == 600 * 600
