@@ -3,7 +3,6 @@
 import os
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
 from itertools import batched
 from pathlib import Path
 
@@ -13,11 +12,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from gridmarket.llm.batches import cut_bytes, expand, flat_bytes, keyed_slices, remembered, request_small_batches
+from gridmarket.llm.batches import cut_bytes, expand, flat_bytes, keyed_slices, request_small_batches
+from gridmarket.llm.word_memory import WordMemory
 
 PIECE_SCHEMA = "doc_id long, piece int, start long, length long, ids binary"
 
-_REMEMBERED_WORDS = 600_000
+_WORDS_PER_CALL = 200
 _PROBE = "One of the  words, in New York;\n it's 12 345 (été) \t| the end.\n\nAnother. "
 
 # Tables by byte. A word start is no first byte of a character that may be white space or open a special token.
@@ -59,13 +59,13 @@ class Encoding:
         stands, as byte-level and word-level BPE do; one that is seen not to is refused.
         """
         definition = Path(folder or os.environ["TOKENIZER_DIR"], name).read_text(encoding="utf-8")
-        tokenizer = _tokenizer(definition, literal_specials)
-        largest_id = max(end_id, *tokenizer.get_vocab().values())
-        dtype = dtype or ("<u2" if largest_id < 1 << 16 else "<u4")
+        encoder = _WordEncoder(definition, literal_specials)
+        largest_id = max(end_id, encoder.largest_id)
+        dtype = dtype or _narrowest_type(largest_id)
         if largest_id > np.iinfo(dtype).max:
             raise ValueError(f"{dtype} cannot hold the id {largest_id}")
-        by_word, _ = _encode(pa.array([_PROBE]), tokenizer, np.dtype(dtype), {})
-        if by_word.tolist() != tokenizer.encode(_PROBE, add_special_tokens=False).ids:
+        by_word, _ = encoder.encode(pa.array([_PROBE]))
+        if by_word.tolist() != encoder.tokenizer.encode(_PROBE, add_special_tokens=False).ids:
             raise ValueError(f"{name} does not encode words independently of their neighbours")
         return cls(definition, end_id, dtype, literal_specials)
 
@@ -75,46 +75,59 @@ def token_pieces(docs: DataFrame, encoding: Encoding, max_length: int) -> DataFr
 
     ``piece`` counts from 0, ``start`` is the number of the document's ids before the piece, and ``ids`` holds them in
     the encoding's type. A null or empty text is the end id alone. Every row is encoded, also when it is repeated or has
-    no id. Other columns are ignored. Nothing is shuffled, and each worker encodes a distinct word only once.
+    no id. Other columns are ignored. Nothing is shuffled, and a worker remembers the ids of the words it meets.
     """
     if max_length < 1:
         raise ValueError(f"max_length must be positive, got {max_length}")
     request_small_batches(docs.sparkSession)
     # A worker keeps its copy of a broadcast value from task to task, and with it the words it has encoded.
-    shared = docs.sparkSession.sparkContext.broadcast({"definition": encoding.definition, "words": {}})
+    shared = docs.sparkSession.sparkContext.broadcast({"definition": encoding.definition})
     end_id, dtype, literal_specials = encoding.end_id, np.dtype(encoding.dtype), encoding.literal_specials
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         state = shared.value
-        if "tokenizer" not in state:
+        if "encoder" not in state:
             os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-            state["tokenizer"] = _tokenizer(state["definition"], literal_specials)
+            state["encoder"] = _WordEncoder(state["definition"], literal_specials)
         for doc_ids, texts in keyed_slices(batches):
-            ids, bounds = _encode(texts, state["tokenizer"], dtype, state["words"])
-            yield _pieces(doc_ids, np.insert(ids, bounds[1:], end_id), np.diff(bounds) + 1, max_length)
+            ids, bounds = state["encoder"].encode(texts)
+            yield _pieces(doc_ids, np.insert(ids.astype(dtype), bounds[1:], end_id), np.diff(bounds) + 1, max_length)
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(tokenize, PIECE_SCHEMA)
 
 
-def _tokenizer(definition: str, literal_specials: bool) -> Tokenizer:
-    tokenizer = Tokenizer.from_str(definition)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    tokenizer.encode_special_tokens = literal_specials
-    return tokenizer
+class _WordEncoder:
+    """A tokenizer that is asked about a word only when its ids are not remembered."""
 
+    def __init__(self, definition: str, literal_specials: bool) -> None:
+        self.tokenizer = Tokenizer.from_str(definition)
+        self.tokenizer.no_truncation()
+        self.tokenizer.no_padding()
+        self.tokenizer.encode_special_tokens = literal_specials
+        self.largest_id = max(self.tokenizer.get_vocab().values())
+        self._dtype = np.dtype(_narrowest_type(self.largest_id))
+        self._memory = WordMemory()
 
-def _encode(
-    texts: pa.Array, tokenizer: Tokenizer, dtype: np.dtype, memory: dict[bytes, bytes]
-) -> tuple[np.ndarray, np.ndarray]:
-    """The ids of all texts end to end, and the bounds between texts."""
-    data, text_bounds = flat_bytes(texts)
-    word_bounds = _word_bounds(data, text_bounds)
-    words = cut_bytes(data, word_bounds).dictionary_encode()
-    distinct = words.dictionary.to_numpy(zero_copy_only=False).tolist()
-    encoded = remembered(memory, _REMEMBERED_WORDS, distinct, partial(_encode_words, tokenizer, dtype))
-    ids, id_bounds = flat_bytes(pa.array(encoded, pa.large_binary()).take(words.indices))
-    return ids.view(dtype), id_bounds[np.searchsorted(word_bounds, text_bounds)] // dtype.itemsize
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts end to end, and the bounds between texts."""
+        data, text_bounds = flat_bytes(texts)
+        word_bounds = _word_bounds(data, text_bounds)
+        words = cut_bytes(data, word_bounds).dictionary_encode()
+        ids, id_bounds = flat_bytes(self._memory.look_up(words.dictionary, self._encode_words).take(words.indices))
+        return ids.view(self._dtype), id_bounds[np.searchsorted(word_bounds, text_bounds)] // self._dtype.itemsize
+
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        listed = [
+            encoded.ids
+            for some in batched(words.cast(pa.large_string()).to_numpy(zero_copy_only=False), _WORDS_PER_CALL)
+            for encoded in self.tokenizer.encode_batch_fast(some, add_special_tokens=False)
+        ]
+        ids = pa.array(listed, pa.large_list(pa.from_numpy_dtype(self._dtype)))
+        return cut_bytes(ids.values.to_numpy().view(np.uint8), ids.offsets.to_numpy() * self._dtype.itemsize)
+
+
+def _narrowest_type(largest_id: int) -> str:
+    return "<u2" if largest_id < 1 << 16 else "<u4"
 
 
 def _word_bounds(data: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
@@ -130,14 +143,6 @@ def _word_bounds(data: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
     return np.flatnonzero(is_bound)
 
 
-def _encode_words(tokenizer: Tokenizer, dtype: np.dtype, words: list[bytes]) -> list[bytes]:
-    return [
-        np.array(encoded.ids, dtype).tobytes()
-        for some in batched(words, 200)
-        for encoded in tokenizer.encode_batch_fast([word.decode() for word in some], add_special_tokens=False)
-    ]
-
-
 def _pieces(doc_ids: pa.Array, ids: np.ndarray, counts: np.ndarray, max_length: int) -> pa.RecordBatch:
     document, piece = expand(-(-counts // max_length))
     lengths = np.minimum(counts[document] - piece * max_length, max_length)
