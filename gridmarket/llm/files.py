@@ -8,9 +8,10 @@ from contextlib import contextmanager
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
+from gridmarket.session import shuffle_partitions
 from gridmarket.sources.folders import list_names, qualified_uri, write_table
 
 
@@ -26,6 +27,15 @@ def files_needed(rows: DataFrame, row_bytes: Column, file_bytes: int) -> int:
     return max(1, math.ceil((rows.agg(F.sum(row_bytes)).first()[0] or 0) / file_bytes))
 
 
+def by_file(rows: DataFrame, n_files: int, *keys: str) -> GroupedData:
+    """Group rows by a ``file_no`` that a hash of the keys picks.
+
+    The files are dealt to the tasks in turn. Hashing their numbers would give some tasks several and others none.
+    """
+    numbered = rows.withColumn("file_no", F.pmod(F.xxhash64(*keys), F.lit(n_files)).cast("int"))
+    return numbered.repartitionById(min(n_files, shuffle_partitions(rows.sparkSession)), "file_no").groupBy("file_no")
+
+
 @contextmanager
 def publishing(folder_uri: str, name: str) -> Iterator[pa.NativeFile]:
     """Write a file under a hidden name, and give it its own once it is whole.

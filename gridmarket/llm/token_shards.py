@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from gridmarket.llm.batches import cut_bytes
 from gridmarket.llm.corpus import text_or_empty
-from gridmarket.llm.files import claim_folder, files_needed, publishing, read_files, write_manifest
+from gridmarket.llm.files import by_file, claim_folder, files_needed, publishing, read_files, write_manifest
 from gridmarket.llm.tokens import Encoding, token_pieces
 
 CAPACITY = 2048
@@ -50,17 +50,16 @@ def write_token_shards(
     """
     uri = claim_folder(docs.sparkSession, folder)
     n_shards = files_needed(docs, F.octet_length(text_or_empty()) + 64, shard_text_bytes)
-    shard = F.pmod(F.xxhash64("doc_id", "piece"), F.lit(n_shards))
     pack = partial(_packed_arrays, capacity=capacity, dtype=encoding.dtype, fill_id=encoding.end_id)
 
     def write_shard(pieces: pa.Table) -> pa.Table:
-        name, arrays = f"shard-{pieces['shard'][0].as_py():08d}.npz", pack(pieces)
+        name, arrays = f"shard-{pieces['file_no'][0].as_py():08d}.npz", pack(pieces)
         with publishing(uri, name) as stream:
             _save(stream, arrays)
         sizes = {"n_sequences": len(arrays["input_ids"]), "n_segments": len(pieces)}
         return pa.Table.from_pylist([{"file": name, **sizes, "n_tokens": pc.sum(pieces["length"]).as_py()}])
 
-    shards = token_pieces(docs, encoding, capacity).drop("start").withColumn("shard", shard).groupBy("shard")
+    shards = by_file(token_pieces(docs, encoding, capacity).drop("start"), n_shards, "doc_id", "piece")
     return write_manifest(shards.applyInArrow(write_shard, _MANIFEST_SCHEMA), folder)
 
 

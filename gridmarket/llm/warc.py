@@ -19,12 +19,12 @@ from urllib.parse import quote
 import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from gridmarket.llm.corpus import text_or_empty
-from gridmarket.llm.files import claim_folder, files_needed, publishing, read_files, write_manifest
+from gridmarket.llm.files import by_file, claim_folder, files_needed, publishing, read_files, write_manifest
 from gridmarket.llm.skew import salted_lookup
 from gridmarket.sources.folders import materialize, scratch_space
 
@@ -87,9 +87,9 @@ def write_archives(
     with scratch_space(spark):
         content = F.unhex(F.sha2("payload", 256)).alias("content")
         contents = materialize(pages.select("page_id", content, F.length("payload").alias("size")), "page-contents")
-        archive = _archive_number(files_needed(contents, F.col("size") + _HEADER_BYTES, archive_bytes))
+        n_archives = files_needed(contents, F.col("size") + _HEADER_BYTES, archive_bytes)
         revisits = _revisits(contents.where(F.col("size") >= min_revisit_bytes).drop("size"))
-        left, right = (rows.withColumn("archive", archive).groupBy("archive") for rows in (pages, revisits))
+        left, right = (by_file(rows, n_archives, "page_id") for rows in (pages, revisits))
         return write_manifest(left.cogroup(right).applyInArrow(write_archive, _MANIFEST_SCHEMA), folder)
 
 
@@ -102,10 +102,6 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
     return read_files(spark, folder, "*.warc.zst").mapInArrow(_read_records, from_arrow_schema(_RECORD_SCHEMA))
 
 
-def _archive_number(n_archives: int) -> Column:
-    return F.pmod(F.xxhash64("page_id"), F.lit(n_archives))
-
-
 def _revisits(contents: DataFrame) -> DataFrame:
     shared = contents.groupBy("content").agg(F.max("page_id").alias("refers_to"), F.count("*").alias("n"))
     copies = salted_lookup(contents, shared.where(F.col("n") > 1).drop("n"), "content", spread_by="page_id")
