@@ -3,80 +3,84 @@
 A run's model of a series is its robust daily profile over the last two weeks, for working days or weekends as the
 coming day needs, and its departure from that profile in the last hours, which fades over the day.
 
-Midnights are numbered as ``run``, in days since step 0. Any number of runs are fitted in one job: each version of a
-reading goes to just the runs for which it is both recent and the version in force.
+Midnights are numbered as ``run``, in days since step 0. Any number of runs are fitted in one job. A series is cut into
+blocks of runs, and a task replays a block's publications in order, so readings are not copied for every run.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
-from gridmarket.functions.clock import (
-    MICROSECOND,
-    STEP,
-    STEPS_PER_DAY,
-    STEPS_PER_HOUR,
-    is_weekend,
-    step_of,
-    time_of,
-)
-from gridmarket.functions.numeric import ceil_div, is_finite, trimmed_mean
-from gridmarket.operators.readings import SERIES, keep_greatest, usable_versions
+from gridmarket.functions.clock import MICROSECOND, STEP, STEPS_PER_DAY, microseconds_between, step_of, time_of
+from gridmarket.functions.numeric import ceil_div, is_finite, nan_to_null, whole_div
+from gridmarket.models.profiles import fit_profiles
+from gridmarket.operators.packing import pack_versions, settle_packs
+from gridmarket.operators.readings import SERIES, usable_versions
 
 PROFILE_DAYS = 14
 HALF_LIFE_STEPS = STEPS_PER_DAY
+BLOCK_DAYS = 112
 
-_SLOT = ("slot", *SERIES)
-_LEVEL_STEPS = 3 * STEPS_PER_HOUR
+_BLOCK = ("block", *SERIES)
 
 
 def published_versions(rows: DataFrame) -> DataFrame:
-    """Of ``stack_metrics`` rows, the versions that some midnight saw: from ``first_run`` until before ``next_run``.
+    """Of ``stack_metrics`` rows, the ``steps`` and ``readings`` of the versions that each ``run`` is the first to see.
 
-    ``slot`` is the time of day, from 1 to 288, and ``is_first`` marks the first version seen of its interval.
+    A run has a row per series and block of days that it learns about. ``n_new`` counts the steps not seen before.
     """
-    published = usable_versions(rows.where(F.col("lastchanged").isNotNull()), "reading")
     visible_from = step_of(F.greatest("settlementdate", "lastchanged"), MICROSECOND)
-    dated = published.withColumns(
-        {
-            "first_run": ceil_div(visible_from, STEPS_PER_DAY * STEP // MICROSECOND),
-            "slot": (F.col("step") - 1) % STEPS_PER_DAY + 1,
-        }
-    )
-    seen = keep_greatest(dated, ["step", "first_run", *_SLOT], ["lastchanged", "reading"]).drop("lastchanged")
-    in_order = Window.partitionBy("step", *SERIES).orderBy("first_run")
-    is_first = F.row_number().over(in_order) == 1
-    return seen.withColumns({"next_run": F.lead("first_run").over(in_order), "is_first": is_first})
+    first_run = ceil_div(visible_from, STEPS_PER_DAY * STEP // MICROSECOND)
+    schema = "metric string, regionid string, run long, steps array<long>, readings array<double>, n_new long"
+    return _in_blocks(rows, first_run).applyInArrow(_split_by_run, schema)
+
+
+def final_days(rows: DataFrame) -> DataFrame:
+    """Per series and ``day``, the 288 ``readings`` from midnight on that stand after all publications; NaN if none."""
+    schema = "metric string, regionid string, day long, readings array<double>"
+    return _in_blocks(rows, F.lit(0)).applyInArrow(_split_by_day, schema)
 
 
 def live_series(versions: DataFrame) -> DataFrame:
     """The series that each ``run`` forecasts, those with a reading under a day old, and their readings so far."""
     # This window holds one row per day of a series.
     so_far = Window.partitionBy(*SERIES).orderBy("run")
-    days = versions.withColumnRenamed("first_run", "run").groupBy("run", *SERIES)
-    counted = days.agg(
-        F.sum(F.count_if("is_first")).over(so_far).alias("n_known"),
-        (F.max(_day()) == F.col("run")).alias("is_live"),
+    counted = versions.groupBy("run", *SERIES).agg(
+        F.sum(F.sum("n_new")).over(so_far).alias("n_known"),
+        (ceil_div(F.max(F.array_max("steps")), STEPS_PER_DAY) == F.col("run")).alias("is_live"),
     )
     return counted.where("is_live").drop("is_live")
 
 
-def fit(versions: DataFrame, live: DataFrame, first: int, last: int) -> DataFrame:
-    """The models of ``live`` series, all in runs from ``first`` to ``last``, with one row per time of day."""
-    slots = live.withColumn("slot", F.explode(F.sequence(F.lit(1).cast("long"), F.lit(STEPS_PER_DAY))))
-    known = versions.where(F.col("first_run") <= last)
-    described = _with_baseline(slots, known, first).join(_recent_days(known, first, last), ["run", *_SLOT], "left")
+def fit(versions: DataFrame, live: DataFrame, first: int, last: int, block_days: int = BLOCK_DAYS) -> DataFrame:
+    """The models of ``live`` series, all in runs from ``first`` to ``last``, with one row per time of day.
 
-    same_model = Window.partitionBy("run", *SERIES)
-    adjacent_slots = same_model.orderBy("slot").rowsBetween(-1, 1)
-    is_late = F.col("slot") > STEPS_PER_DAY - _LEVEL_STEPS
-    departures = F.when(is_late, F.col("departure")), F.col("departure")
-    return described.select(
-        "run",
-        *_SLOT,
+    ``slot`` is that time of day, from 1 to 288.
+    """
+
+    def block_of(run: Column) -> Column:
+        """All history before the first run is block 0."""
+        return whole_div(F.greatest(run - first + block_days, F.lit(0)), block_days)
+
+    run = F.col("run")
+    known, due = (rows.withColumn("block", block_of(run)) for rows in (versions.where(run <= last), live))
+    reached = F.sequence("block", block_of(F.least(run + PROFILE_DAYS - 1, F.lit(last))))
+    recent = known.withColumn("block", F.explode(reached)).where("block > 0").drop("n_new")
+    events = recent.unionByName(_openings(known, due)).unionByName(due, allowMissingColumns=True)
+    models = events.groupBy(*_BLOCK).applyInArrow(
+        _fit_block,
+        "metric string, regionid string, run long, n_known long, "
+        "baseline array<double>, usual array<double>, departure double",
+    )
+    return models.select("*", F.posexplode("usual").alias("index", "value")).select(
+        run,
+        (F.col("index") + 1).cast("long").alias("slot"),
+        *SERIES,
         "n_known",
-        "baseline",
-        F.coalesce(F.avg("usual").over(adjacent_slots), F.avg("usual").over(same_model)).alias("usual"),
-        F.coalesce(*(F.median(values).over(same_model) for values in departures), F.lit(0.0)).alias("departure"),
+        nan_to_null(F.get("baseline", "index")).alias("baseline"),
+        nan_to_null("value").alias("usual"),
+        "departure",
     )
 
 
@@ -94,31 +98,83 @@ def predict(models: DataFrame) -> DataFrame:
     )
 
 
-def _day() -> Column:
-    """The midnight that ends a reading's day."""
-    return ceil_div("step", STEPS_PER_DAY)
-
-
-def _with_baseline(slots: DataFrame, versions: DataFrame, first: int) -> DataFrame:
-    """An as-of join. All history before the first run collapses to one row per slot before the shuffle."""
-    newest = F.max(F.struct("step", "first_run", "reading")).alias("newest")
-    facts = versions.groupBy(F.greatest("first_run", F.lit(first)).alias("run"), *_SLOT).agg(newest)
-    timeline = facts.unionByName(slots, allowMissingColumns=True)
-    baseline = F.max("newest").over(Window.partitionBy(*_SLOT).orderBy("run"))["reading"]
-    return timeline.withColumn("baseline", baseline).where(F.isnotnull("n_known")).drop("newest")
-
-
-def _recent_days(versions: DataFrame, first: int, last: int) -> DataFrame:
-    """Per run and slot, the ``usual`` reading on days like the coming one, and the last day's ``departure``."""
-    run, reading = F.col("run"), F.col("reading")
-    since = F.greatest("first_run", F.lit(first))
-    until = F.least(F.col("next_run") - 1, _day() + PROFILE_DAYS - 1, F.lit(last))
-    in_force = versions.where(since <= until).withColumn("run", F.explode(F.sequence(since, until)))
+def _in_blocks(rows: DataFrame, source: Column) -> GroupedData:
+    """The packed versions of each series and block of days. Only versions of one step and ``source`` compete."""
+    versions = usable_versions(rows.where(F.col("lastchanged").isNotNull()), "reading").withColumns(
+        {
+            "block": whole_div("step", BLOCK_DAYS * STEPS_PER_DAY),
+            "source": source,
+            "published": microseconds_between("settlementdate", "lastchanged"),
+        }
+    )
+    return pack_versions(versions, _BLOCK).groupBy(*_BLOCK)
+
+
+def _openings(known: DataFrame, due: DataFrame) -> DataFrame:
+    """For each block with runs due, the newest reading at each time of day from all earlier blocks, as run -1."""
+    exploded = known.select(*_BLOCK, "run", F.inline(F.arrays_zip("steps", "readings")).alias("step", "reading"))
+    slots = exploded.groupBy((F.col("step") % STEPS_PER_DAY).alias("slot"), *_BLOCK)
+    closings = slots.agg(F.max(F.struct("step", "run", "reading")).alias("newest"))
+    every_slot = F.explode(F.sequence(F.lit(0), F.lit(STEPS_PER_DAY - 1))).alias("slot")
+    asked = due.select(*_BLOCK).distinct().select("*", every_slot, F.lit(True).alias("is_asked"))
+    earlier = Window.partitionBy("slot", *SERIES).orderBy("block").rangeBetween(Window.unboundedPreceding, -1)
+    return (
+        closings.unionByName(asked, allowMissingColumns=True)
+        .withColumn("newest", F.max("newest").over(earlier))
+        .where("is_asked")
+        .groupBy(*_BLOCK)
+        .agg(F.collect_list("newest").alias("newest"))
+        .withColumns({"run": F.lit(-1), "steps": F.col("newest.step"), "readings": F.col("newest.reading")})
+        .drop("newest")
+    )
 
-    def usual_on(step: Column) -> Column:
-        return F.coalesce(trimmed_mean(F.when(is_weekend("step") == is_weekend(step), reading)), trimmed_mean(reading))
 
-    return in_force.groupBy(run, *_SLOT).agg(
-        usual_on(run * STEPS_PER_DAY + 1).alias("usual"),
-        (F.max(F.when(_day() == run, reading)) - usual_on(run * STEPS_PER_DAY)).alias("departure"),
-    )
+def _split_by_run(packs: pa.Table) -> pa.Table:
+    versions = settle_packs(packs["versions"].to_pylist())
+    is_new = np.append(True, np.diff(versions["step"]) > 0)
+    order = np.argsort(versions["source"], kind="stable")
+    runs, starts = np.unique(versions["source"][order], return_index=True)
+    offsets = np.append(starts, len(order))
+    steps, readings = (pa.ListArray.from_arrays(offsets, versions[name][order]) for name in ("step", "reading"))
+    return _of_series(packs, run=runs, steps=steps, readings=readings, n_new=np.add.reduceat(is_new[order], starts))
+
+
+def _split_by_day(packs: pa.Table) -> pa.Table:
+    versions = settle_packs(packs["versions"].to_pylist())
+    days, rows = np.unique(versions["step"] // STEPS_PER_DAY, return_inverse=True)
+    readings = np.full((len(days), STEPS_PER_DAY), np.nan)
+    readings[rows, versions["step"] % STEPS_PER_DAY] = versions["reading"]
+    return _of_series(packs, day=days, readings=_as_lists(readings))
+
+
+def _fit_block(events: pa.Table) -> pa.Table:
+    """Replay a block's versions run by run. A row with ``n_known`` asks for a model, after the versions of its run."""
+    events = events.sort_by([("run", "ascending"), ("n_known", "ascending")], null_placement="at_start")
+    due = events.filter(events["n_known"].is_valid())
+    runs = due["run"].to_numpy()
+    first_day, end_day = (runs[0] - PROFILE_DAYS, runs[-1]) if len(runs) else (0, 0)
+    in_force = np.full((end_day - first_day, STEPS_PER_DAY), np.nan)
+    newest_steps, newest = np.full(STEPS_PER_DAY, -1), np.full(STEPS_PER_DAY, np.nan)
+    recent, baselines = [], []
+    for run, steps, readings in zip(events["run"].to_numpy(), events["steps"], events["readings"]):
+        if not steps.is_valid:
+            recent.append(in_force[: run - first_day][-PROFILE_DAYS:].copy())
+            baselines.append(newest.copy())
+            continue
+        steps, readings = steps.values.to_numpy(), readings.values.to_numpy()
+        days, slots = np.divmod(steps - 1, STEPS_PER_DAY)
+        is_recent, is_newest = (first_day <= days) & (days < end_day), steps >= newest_steps[slots]
+        in_force[days[is_recent] - first_day, slots[is_recent]] = readings[is_recent]
+        newest_steps[slots[is_newest]], newest[slots[is_newest]] = steps[is_newest], readings[is_newest]
+    usual, departure = fit_profiles(np.reshape(recent, (-1, PROFILE_DAYS, STEPS_PER_DAY)), runs)
+    model = {"baseline": _as_lists(baselines), "usual": _as_lists(usual), "departure": departure}
+    return _of_series(events, run=runs, n_known=due["n_known"], **model)
+
+
+def _as_lists(rows: np.ndarray | list[np.ndarray]) -> pa.Array:
+    return pa.array(list(rows), pa.list_(pa.float64()))
+
+
+def _of_series(group: pa.Table, **columns: np.ndarray | pa.Array) -> pa.Table:
+    n_rows = len(next(iter(columns.values())))
+    return pa.table({**{name: pa.repeat(group[name][0], n_rows) for name in SERIES}, **columns})

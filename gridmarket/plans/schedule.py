@@ -7,10 +7,13 @@ from itertools import batched
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gridmarket.functions.clock import STEPS_PER_DAY, step_of, time_of
+from gridmarket.functions.numeric import nan_to_null, whole_div
 from gridmarket.models import nightly
-from gridmarket.operators.readings import SERIES, current_readings, stack_metrics
+from gridmarket.operators.readings import SERIES, stack_metrics
 from gridmarket.sources.folders import list_names, materialize, read_note, scratch_space, write_note, write_table
 from gridmarket.sources.market import MarketData
+from gridmarket.sources.sizing import bounded_tasks, task_count
 
 logger = logging.getLogger(__name__)
 
@@ -31,8 +34,9 @@ def run_nightly(
     """
     spark = market.spark
     finished = {run for runs in _finished_jobs(spark, store_dir).values() for run in runs}
-    with scratch_space(spark):
-        versions = materialize(nightly.published_versions(_published_rows(market)), "published-versions")
+    published = _published_rows(market)
+    with scratch_space(spark), bounded_tasks(published):
+        versions = materialize(nightly.published_versions(published), "published-versions")
         live = nightly.live_series(versions).where(F.col("run").between(_run_of(first), _run_of(last)))
         live = materialize(live, "live-series")
         due = sorted({row.run for row in live.select("run").distinct().collect()} - finished)
@@ -52,9 +56,16 @@ def read_log(spark: SparkSession, store_dir: str) -> DataFrame:
 
 
 def with_outcomes(log: DataFrame, market: MarketData) -> DataFrame:
-    """Add the ``actual`` value as a run after all publications would see it, or null."""
-    final = current_readings(_published_rows(market).where(F.isnotnull("lastchanged")), "reading", SERIES)
-    joined = log.join(final.withColumnRenamed("reading", "actual"), ["settlementdate", *SERIES], "left")
+    """To rows of ``read_log``, add the ``actual`` value as a run after all publications would see it, or null.
+
+    The join goes by day, so a run's rows stay together in the shuffle and compress well.
+    """
+    step, series_day = F.col("step"), ["day", *SERIES]
+    dated = log.withColumn("step", step_of("settlementdate")).withColumn("day", whole_div(step, STEPS_PER_DAY))
+    spread = dated.drop("settlementdate").repartition(task_count(log), *series_day)
+    joined = spread.join(nightly.final_days(_published_rows(market)).hint("merge"), series_day, "left").withColumns(
+        {"settlementdate": time_of(step), "actual": nan_to_null(F.get("readings", (step % STEPS_PER_DAY).cast("int")))}
+    )
     return joined.select(*log.drop("predicted").columns, "actual", "predicted")
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import SparkSession
 
 from gridmarket.session import local_session
 from gridmarket.sources.market import MarketData
+from tests.costs import write_steady_market
 from tests.rough_market import rough_tables, write_market
 from tests.support import supplied
 
@@ -38,6 +39,12 @@ def empty_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_market(tmp_path_factory.mktemp("empty"), {})
 
 
+@pytest.fixture(scope="session")
+def steady_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
+    """A data folder without gaps or revisions."""
+    return write_steady_market(tmp_path_factory.mktemp("steady"))
+
+
 @pytest.fixture(params=["rough", "supplied"])
 def data_dir(request: pytest.FixtureRequest, rough_dir: str) -> str:
     """The awkward tables, and then the supplied ones."""
