@@ -8,14 +8,17 @@ from gridmarket.evaluation.forecasts import (
     MODEL_SERIES,
     final_answers,
     is_usable_forecast,
+    scored_by_day,
     scored_forecasts,
     with_actuals,
 )
-from gridmarket.functions.clock import MICROSECOND, STEP, market_day, microseconds_between, time_of
+from gridmarket.functions.clock import MICROSECOND, STEP, market_day, microseconds_between, step_of, time_of
 from gridmarket.functions.numeric import ceil_div, error_metrics
-from gridmarket.operators.joins import compare_members, greatest_known
+from gridmarket.operators.days import by_day, day_and_slot, latest_readings, time_in_day
+from gridmarket.operators.joins import compare_members
 from gridmarket.operators.readings import SERIES
 from gridmarket.sources.folders import materialize
+from gridmarket.sources.sizing import bounded_tasks
 
 
 def metrics(log: DataFrame, readings: DataFrame) -> DataFrame:
@@ -25,21 +28,37 @@ def metrics(log: DataFrame, readings: DataFrame) -> DataFrame:
 
 def skill_by_lead(log: DataFrame, readings: DataFrame) -> DataFrame:
     """Each model's error by lead time, beside that of repeating the last reading before the forecast was issued."""
-    readings = materialize(readings.select(*SERIES, "step", "reading"), "readings")
-    facts = readings.withColumns({"issued_at": time_of("step"), "fact": F.struct("step", "reading")})
-    baselines = greatest_known(log.where(is_usable_forecast()), facts, SERIES, "issued_at").where("fact is not null")
     lead_steps = ceil_div(microseconds_between("issued_at", "settlementdate"), STEP // MICROSECOND)
-    return (
-        scored_forecasts(log, readings)
-        .join(baselines, ["issued_at", *SERIES])
-        .groupBy("model_name", "metric", lead_steps.alias("lead_steps"))
-        .agg(
-            F.count("*").alias("n_scored"),
-            F.avg(F.abs("error")).alias("mae"),
-            F.avg(F.abs(F.col("fact.reading") - F.col("actual"))).alias("baseline_mae"),
+    with bounded_tasks(log, readings):
+        days = _with_baselines(materialize(by_day(readings, SERIES), "readings"), log)
+        return (
+            scored_by_day(log, days, baseline=F.col("baselines")[step_of("issued_at")])
+            .where(F.isnotnull("baseline"))
+            .groupBy("model_name", "metric", lead_steps.alias("lead_steps"))
+            .agg(
+                F.count("*").alias("n_scored"),
+                F.avg(F.abs("error")).alias("mae"),
+                F.avg(F.abs(F.col("baseline") - F.col("actual"))).alias("baseline_mae"),
+            )
+            .withColumn("relative_mae", F.try_divide("mae", "baseline_mae"))
+            .transform(materialize, "skill-by-lead")
         )
-        .withColumn("relative_mae", F.try_divide("mae", "baseline_mae"))
+
+
+def _with_baselines(days: DataFrame, log: DataFrame) -> DataFrame:
+    """Give each day that was forecast its ``baselines``: a map from each step of issue to the last reading by then."""
+    issue = time_of(step_of("issued_at")).alias("issued_at")
+    targets = log.where(is_usable_forecast()).withColumns(day_and_slot(step_of("settlementdate")))
+    issues = materialize(targets.select("day", *SERIES, issue).distinct(), "issues")
+    # As in ``by_day``, the key is not ``day`` itself, so that the join with the forecasts can still be split.
+    by_midnight = {"midnight": time_in_day(F.lit(0))}
+    baselines = (
+        issues.join(latest_readings(issues, days, SERIES, "issued_at"), ["issued_at", *SERIES])
+        .withColumns(by_midnight)
+        .groupBy("midnight", *SERIES)
+        .agg(F.map_from_entries(F.collect_list(F.struct(step_of("issued_at"), "reading"))).alias("baselines"))
     )
+    return days.withColumns(by_midnight).join(baselines.hint("merge"), ["midnight", *SERIES]).drop("midnight")
 
 
 def head_to_head(log: DataFrame, readings: DataFrame, tolerance: float = 1e-6) -> DataFrame:
