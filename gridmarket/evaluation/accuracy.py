@@ -10,7 +10,7 @@ from gridmarket.evaluation.forecasts import (
     is_usable_forecast,
     scored_by_day,
     scored_forecasts,
-    with_actuals,
+    with_daily_actuals,
 )
 from gridmarket.functions.clock import MICROSECOND, STEP, market_day, microseconds_between, step_of, time_of
 from gridmarket.functions.numeric import ceil_div, error_metrics
@@ -18,7 +18,7 @@ from gridmarket.operators.days import by_day, day_and_slot, latest_readings, tim
 from gridmarket.operators.joins import compare_members
 from gridmarket.operators.readings import SERIES
 from gridmarket.sources.folders import materialize
-from gridmarket.sources.sizing import bounded_tasks
+from gridmarket.sources.sizing import bounded_tasks, materialize_bounded
 
 
 def metrics(log: DataFrame, readings: DataFrame) -> DataFrame:
@@ -63,10 +63,11 @@ def _with_baselines(days: DataFrame, log: DataFrame) -> DataFrame:
 
 def head_to_head(log: DataFrame, readings: DataFrame, tolerance: float = 1e-6) -> DataFrame:
     """Every two models' errors and wins on just the cases that both forecast. Errors within ``tolerance`` draw."""
-    errors = with_actuals(final_answers(log), readings).withColumn("miss", F.abs("error"))
+    answers = final_answers(with_daily_actuals(log, by_day(readings, SERIES)), "day", "actual")
+    errors = answers.withColumn("miss", F.abs(F.col("predicted") - F.col("actual")))
     miss_a, miss_b = F.col("a.miss"), F.col("b.miss")
     return (
-        compare_members(errors, CASE, "model_name", "miss")
+        compare_members(errors, [*CASE, "day"], "model_name", "miss")
         .groupBy("metric", F.col("a.model_name").alias("model_a"), F.col("b.model_name").alias("model_b"))
         .agg(
             F.count("*").alias("n_cases"),
@@ -75,6 +76,7 @@ def head_to_head(log: DataFrame, readings: DataFrame, tolerance: float = 1e-6) -
             F.count_if(miss_b - miss_a > tolerance).alias("wins_a"),
             F.count_if(miss_a - miss_b > tolerance).alias("wins_b"),
         )
+        .transform(materialize_bounded, "head-to-head")
     )
 
 

@@ -13,6 +13,7 @@ NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
     "name",
     [
         "forecast_skill_by_lead",
+        "model_head_to_head",
     ],
 )
 def test_the_forecast_log_is_shuffled_once(spark, steady_dir, name):
