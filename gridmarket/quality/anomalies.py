@@ -9,6 +9,7 @@ from gridmarket.functions.numeric import array_median
 from gridmarket.operators.blocks import in_block, with_margins, without_margins
 from gridmarket.operators.readings import REGION
 from gridmarket.operators.runs import find_runs
+from gridmarket.sources.sizing import materialize_bounded
 
 # Scales a median absolute deviation to the standard deviation of a normal distribution.
 _MAD_TO_SIGMA = 1.4826
@@ -16,13 +17,14 @@ _MAD_TO_SIGMA = 1.4826
 
 def stuck_runs(demand: DataFrame, min_length: int = 6) -> DataFrame:
     """Stretches of at least ``min_length`` successive readings with exactly the same value."""
-    return find_runs(demand, REGION, min_length=min_length, same="reading").select(
+    runs = find_runs(demand, REGION, min_length=min_length, same="reading").select(
         *REGION,
         time_of("first").alias("run_start"),
         time_of("last").alias("run_end"),
         F.col("length").alias("n_intervals"),
         F.col("reading").alias("totaldemand"),
     )
+    return materialize_bounded(runs, "stuck-runs")
 
 
 def outliers(demand: DataFrame, radius: int = 6, n_sigmas: float = 5.0) -> DataFrame:

@@ -4,6 +4,7 @@ import pytest
 
 from gridmarket.registry import all_queries
 from gridmarket.session import session_settings
+from gridmarket.sources import sizing
 from tests.costs import N_FORECASTS, N_READINGS, measured
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -20,3 +21,18 @@ def test_the_forecast_log_is_shuffled_once(spark, steady_dir, name):
     with session_settings(spark, NO_BROADCAST), measured(spark) as cost:
         all_queries()[name](spark, steady_dir).collect()
     assert N_FORECASTS * 0.9 < cost.shuffled_rows < 1.2 * (N_FORECASTS + N_READINGS)
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "stuck_demand_runs",
+    ],
+)
+def test_the_number_of_tasks_follows_the_size_of_the_input(spark, steady_dir, monkeypatch, name):
+    monkeypatch.setattr(sizing, "TASK_BYTES", 8 << 10)
+    settings = spark.conf.getAll
+    with measured(spark) as cost:
+        all_queries()[name](spark, steady_dir).collect()
+    assert cost.widest_stage > 16
+    assert spark.conf.getAll == settings
