@@ -4,13 +4,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridmarket.defaults import TRAINING_CUTOFF
-from gridmarket.evaluation.forecasts import MODEL_SERIES, final_answers, scored_forecasts
+from gridmarket.evaluation.forecasts import MODEL_SERIES, final_answers, scored_by_day
 from gridmarket.functions.clock import Moment, instant
 from gridmarket.functions.numeric import ceil_div
 from gridmarket.operators import ranks
+from gridmarket.operators.days import by_day
 from gridmarket.operators.joins import join_per_series
 from gridmarket.operators.readings import SERIES
 from gridmarket.sources.folders import materialize
+from gridmarket.sources.sizing import bounded_tasks, materialize_bounded
 
 # Keeps the weight of a model with no error finite.
 _ERROR_FLOOR = 0.001
@@ -22,7 +24,7 @@ def ensemble(log: DataFrame, readings: DataFrame, cutoff: Moment = TRAINING_CUTO
         _settled_by(log, readings, cutoff)
         .groupBy(*MODEL_SERIES)
         .agg((1 / (_ERROR_FLOOR + F.avg(F.abs("error")))).alias("weight"))
-        .transform(materialize, "model-weights")
+        .transform(materialize_bounded, "model-weights")
     )
     answers = final_answers(log.where(F.col("issued_at") > instant(cutoff)))
     blended = F.sum(F.col("weight") * F.col("predicted")) / F.sum("weight")
@@ -42,23 +44,25 @@ def error_bands(
     tolerance: float = 1e-6,
 ) -> DataFrame:
     """Split-conformal error bands per model and series, and how many forecasts issued after the cutoff fall inside."""
-    past = _settled_by(log, readings, cutoff).withColumn("miss", F.abs("error"))
-    half_width = ranks.value_in_place("miss", ceil_div((F.col("n_total") + 1) * percent, 100))
-    bands = (
-        ranks.rank_values(past, MODEL_SERIES, "miss")
-        .groupBy(*MODEL_SERIES)
-        .agg(F.sum("n").alias("n_calibration"), half_width.alias("half_width"))
-        .where(F.col("n_calibration") >= min_calibration)
-        .transform(materialize, "error-bands")
-    )
-    is_later = {name: F.col(name) > instant(cutoff) for name in ("issued_at", "settlementdate")}
-    later = scored_forecasts(log.where(is_later["issued_at"]), readings.where(is_later["settlementdate"]))
+    is_past, is_later = F.col("settlementdate") <= instant(cutoff), F.col("issued_at") > instant(cutoff)
+    scored = scored_by_day(log.where(is_past | is_later), by_day(readings, SERIES))
+    misses = scored.select(*MODEL_SERIES, is_past.alias("is_past"), F.abs("error").alias("miss"))
+    place = ceil_div((F.col("n_total") + 1) * percent, 100)
+    with bounded_tasks(log, readings):
+        misses = materialize(misses, "misses")
+        bands = (
+            ranks.rank_values_near(misses.where("is_past"), MODEL_SERIES, "miss", place)
+            .groupBy(*MODEL_SERIES)
+            .agg(F.max("n_total").alias("n_calibration"), ranks.value_in_place("miss", place).alias("half_width"))
+            .where(F.col("n_calibration") >= min_calibration)
+            .transform(materialize, "error-bands")
+        )
     coverage = (
-        join_per_series(later, bands, MODEL_SERIES, spread_by="settlementdate")
+        join_per_series(misses.where("not is_past"), bands, MODEL_SERIES, spread_by="miss")
         .groupBy(*MODEL_SERIES)
         .agg(
             F.count("*").alias("n_test"),
-            F.count_if(F.abs("error") <= F.col("half_width") + tolerance).alias("n_covered"),
+            F.count_if(F.col("miss") <= F.col("half_width") + tolerance).alias("n_covered"),
         )
     )
     return bands.join(coverage, list(MODEL_SERIES), "left").fillna(0, ["n_test", "n_covered"])
@@ -66,4 +70,4 @@ def error_bands(
 
 def _settled_by(log: DataFrame, readings: DataFrame, cutoff: Moment) -> DataFrame:
     is_settled = F.col("settlementdate") <= instant(cutoff)
-    return scored_forecasts(log.where(is_settled), readings.where(is_settled))
+    return scored_by_day(log.where(is_settled), by_day(readings.where(is_settled), SERIES))

@@ -6,6 +6,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridmarket.functions.numeric import ceil_div, whole_div
+from gridmarket.operators.joins import join_per_series
+from gridmarket.sources.folders import materialize
 
 _BANDS_PER_DOUBLING = 32
 # The base-2 logarithm of every positive double is above this.
@@ -40,9 +42,12 @@ def rank_counts(counts: DataFrame, keys: Sequence[str], value: str) -> DataFrame
     Values are split into bands about two percent wide. The bands follow from the value alone, so no sampling pass is
     needed and a retried task reproduces them.
     """
+    return with_rows_before(counts.withColumn("band", _band(value)), keys, ["band", value]).drop("band")
+
+
+def _band(value: str) -> Column:
     magnitude = F.floor((F.log2(F.abs(value)) - _LEAST_EXPONENT) * _BANDS_PER_DOUBLING)
-    band = F.when(F.col(value) > 0, magnitude).when(F.col(value) < 0, -magnitude).otherwise(0)
-    return with_rows_before(counts.withColumn("band", band), keys, ["band", value]).drop("band")
+    return F.when(F.col(value) > 0, magnitude).when(F.col(value) < 0, -magnitude).otherwise(0)
 
 
 def rank_values(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
@@ -50,6 +55,23 @@ def rank_values(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     return rank_counts(rows.groupBy(*keys, value).agg(F.count("*").alias("n")), keys, value)
 
 
+def rank_values_near(rows: DataFrame, keys: Sequence[str], value: str, place: Column) -> DataFrame:
+    """Of ``rank_values``, only each group's band that holds ``place``, which may depend on ``n_total``.
+
+    ``rows`` are read twice, so they should be stored. The values of the other bands are counted but never shuffled.
+    """
+    n_rows, n_before = F.count("*").alias("n"), F.col("n_before")
+    banded = rows.withColumn("band", _band(value))
+    bands = with_rows_before(banded.groupBy(*keys, "band").agg(n_rows), keys, ["band"])
+    nearest = F.least(F.greatest(place, F.lit(1)), F.col("n_total"))
+    holding = bands.where(nearest.between(n_before + 1, n_before + F.col("n")))
+    chosen = materialize(holding.select(*keys, "band", F.struct("n_before", "n_total").alias("of_band")), "bands")
+    inside = join_per_series(banded, chosen, [*keys, "band"], spread_by=value)
+    ranked = with_rows_before(inside.groupBy(*keys, value, "of_band").agg(n_rows), keys, [value])
+    in_group = {"n_before": n_before + F.col("of_band.n_before"), "n_total": F.col("of_band.n_total")}
+    return ranked.withColumns(in_group).drop("of_band")
+
+
 def value_in_place(value: str, place: Column) -> Column:
     """Aggregate over ranked values: the value in this ascending place, counted from 1."""
     return F.min(F.when(F.col("n_before") + F.col("n") >= place, F.col(value)))
