@@ -4,8 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridmarket.evaluation.forecasts import is_usable_forecast
-from gridmarket.operators.readings import INTERVAL
+from gridmarket.operators.joins import join_per_series
+from gridmarket.operators.readings import INTERVAL, REGION
 from gridmarket.sources.csv_files import CsvExport, write_csv
+from gridmarket.sources.sizing import bounded_tasks
 
 _KEY = [*INTERVAL, "metric"]
 
@@ -30,10 +32,9 @@ def freshest_forecasts(log: DataFrame) -> DataFrame:
 
 def export_dashboard(readings: DataFrame, log: DataFrame, networks: DataFrame, output_dir: str) -> CsvExport:
     """Write ``<output_dir>/dashboard``, with a row for each interval that has an actual value or a forecast."""
-    rows = (
-        readings.withColumnRenamed("reading", "actual")
-        .join(freshest_forecasts(log), _KEY, "full")
-        .join(networks, "regionid", "left")
-        .select("metric", "regionid", "settlementdate", "network", "actual", "predicted", "model_name", "issued_at")
+    paired = readings.withColumnRenamed("reading", "actual").join(freshest_forecasts(log), _KEY, "full")
+    rows = join_per_series(paired, networks, REGION, "left", spread_by="settlementdate").select(
+        "metric", "regionid", "settlementdate", "network", "actual", "predicted", "model_name", "issued_at"
     )
-    return write_csv(rows, f"{output_dir}/dashboard")
+    with bounded_tasks(rows):
+        return write_csv(rows, f"{output_dir}/dashboard")

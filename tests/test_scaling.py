@@ -37,3 +37,9 @@ def test_the_number_of_tasks_follows_the_size_of_the_input(spark, steady_dir, mo
         all_queries()[name](spark, steady_dir).collect()
     assert cost.widest_stage > 16
     assert spark.conf.getAll == settings
+
+
+def test_the_dashboard_is_not_shuffled_again_by_region(spark, steady_dir):
+    with session_settings(spark, NO_BROADCAST), measured(spark) as cost:
+        all_queries()["dashboard_export"](spark, steady_dir)
+    assert N_READINGS < cost.shuffled_rows < 2 * N_READINGS
