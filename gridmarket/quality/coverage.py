@@ -11,6 +11,7 @@ from gridmarket.operators.blocks import with_previous
 from gridmarket.operators.readings import INTERVAL, REGION, stack_metrics, usable_versions
 from gridmarket.operators.runs import find_runs
 from gridmarket.operators.selection import exclude_intervention
+from gridmarket.sources.sizing import materialize_bounded
 
 
 def unmatched_intervals(price_rows: DataFrame, demand_rows: DataFrame) -> DataFrame:
@@ -27,9 +28,10 @@ def find_gaps(series: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Every hole between two readings of a series, from its first missing time to its last."""
     first, last = F.col("previous_step") + 1, F.col("step") - 1
     holes = with_previous(series, keys, values=[]).where(first <= last)
-    return holes.select(
+    gaps = holes.select(
         *keys, time_of(first).alias("gap_start"), time_of(last).alias("gap_end"), (last - first + 1).alias("n_missing")
     )
+    return materialize_bounded(gaps, "gaps")
 
 
 def intervention_episodes(price_rows: DataFrame) -> DataFrame:

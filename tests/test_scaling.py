@@ -28,6 +28,7 @@ def test_the_forecast_log_is_shuffled_once(spark, steady_dir, name):
     "name",
     [
         "stuck_demand_runs",
+        "series_gaps",
     ],
 )
 def test_the_number_of_tasks_follows_the_size_of_the_input(spark, steady_dir, monkeypatch, name):
