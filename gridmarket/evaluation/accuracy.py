@@ -88,9 +88,10 @@ def drift_alerts(
     prior = Window.partitionBy(*MODEL_SERIES).orderBy(F.unix_date("market_day")).rangeBetween(-prior_days, -1)
     n_prior = F.sum("n_scored").over(prior)
     compared = (
-        scored_forecasts(log, readings)
+        scored_by_day(log, by_day(readings, SERIES))
         .groupBy(*MODEL_SERIES, market_day("settlementdate").alias("market_day"))
         .agg(F.count("*").alias("n_scored"), F.avg(F.abs("error")).alias("mae"))
         .withColumns({"n_prior": n_prior, "prior_mae": F.sum(F.col("mae") * F.col("n_scored")).over(prior) / n_prior})
     )
-    return compared.where((F.least("n_scored", "n_prior") >= min_scored) & (F.col("mae") > factor * F.col("prior_mae")))
+    is_alert = (F.least("n_scored", "n_prior") >= min_scored) & (F.col("mae") > factor * F.col("prior_mae"))
+    return materialize_bounded(compared.where(is_alert), "drift-alerts")

@@ -5,11 +5,12 @@ from pyspark.sql import DataFrame, SparkSession
 from gridmarket.evaluation import accuracy, calibration, forecasts
 from gridmarket.sources.catalog import FORECAST_LOG
 from gridmarket.sources.market import MarketData
+from gridmarket.sources.sizing import materialize_bounded
 
 
 def forecast_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, MAE, RMSE and MAPE per model and series."""
-    return accuracy.metrics(*_log_and_readings(spark, data_dir))
+    return materialize_bounded(accuracy.metrics(*_log_and_readings(spark, data_dir)), "forecast-metrics")
 
 
 def forecast_skill_by_lead(spark: SparkSession, data_dir: str) -> DataFrame:

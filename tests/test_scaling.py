@@ -16,6 +16,7 @@ NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
         "forecast_skill_by_lead",
         "model_head_to_head",
         "forecast_error_bands",
+        "forecast_drift_alerts",
     ],
 )
 def test_the_forecast_log_is_shuffled_once(spark, steady_dir, name):
