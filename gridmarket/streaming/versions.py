@@ -1,7 +1,6 @@
 """The stateful step that the dispatch streams share: keeping the standing version of every reading in a group."""
 
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
-from itertools import batched
 
 import numpy as np
 import pandas as pd
@@ -11,12 +10,9 @@ from pyspark.sql.streaming.state import GroupState
 from pyspark.sql.types import StructType
 
 from gridmarket.functions.clock import MICROSECOND, step_of
+from gridmarket.operators.packing import VERSION, pack_versions, standing_positions
 
-# A reading is identified by its step and source. Of its versions, the greatest in (published, reading) stands.
-_VERSION = np.dtype([("step", "<i8"), ("source", "<i8"), ("published", "<i8"), ("reading", "<f8")])
 _STATE = "revision long, versions binary"
-# How many Arrow batches, of 10,000 rows by default, a task holds at once while packing.
-_FRAMES_PER_CHUNK = 50
 
 Describe = Callable[[np.ndarray, np.ndarray], Mapping[str, np.ndarray]]
 
@@ -41,22 +37,14 @@ def track_versions(
     """
     newest = slice(-keep_newest if keep_newest else None, None)
 
-    def pack(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for chunk in batched(frames, _FRAMES_PER_CHUNK):
-            rows = pd.concat(chunk, ignore_index=True)
-            arrived = np.rec.fromarrays([rows[name] for name in _VERSION.names], dtype=_VERSION).view(np.ndarray)
-            groups = list(rows.groupby(list(keys), sort=False).indices.values())
-            packed = [arrived[group[_standing(arrived[group])[newest]]].tobytes() for group in groups]
-            yield rows.loc[[group[0] for group in groups], list(keys)].assign(versions=packed)
-
     def update(key: tuple, arrivals: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         revision, stored = state.getOption or (0, b"")
-        standing = np.frombuffer(stored, _VERSION)
+        standing = np.frombuffer(stored, VERSION)
         is_changed = np.zeros(len(standing), bool)
         for packed in (value for frame in arrivals for value in frame["versions"]):
-            arrived = np.frombuffer(packed, _VERSION)
+            arrived = np.frombuffer(packed, VERSION)
             both = np.concatenate([arrived, standing])
-            winners = _standing(both)[newest]
+            winners = standing_positions(both)[newest]
             standing, is_changed = both[winners], np.append(np.ones(len(arrived), bool), is_changed)[winners]
         if is_changed.any():
             state.update((revision + 1, standing.tobytes()))
@@ -66,8 +54,7 @@ def track_versions(
     described, key_schema = StructType.fromDDL(columns), versions.select(*keys).schema.toDDL()
     array_schema = ", ".join(f"{field.name} array<{field.dataType.simpleString()}>" for field in described)
     return (
-        versions.select(*keys, *_VERSION.names)
-        .mapInPandas(pack, f"{key_schema}, versions binary")
+        pack_versions(versions, keys, newest)
         .groupBy(*keys)
         .applyInPandasWithState(update, f"{key_schema}, revision long, {array_schema}", _STATE, "append", "NoTimeout")
         .select(*keys, "revision", F.inline(F.arrays_zip(*described.names)))
@@ -79,10 +66,3 @@ def latest_revision(changes: DataFrame, keys: Sequence[str]) -> DataFrame:
     newest_first = Window.partitionBy(*keys).orderBy(F.desc("revision"))
     # Spark applies this limit within each task before the shuffle, so outdated rows do not travel.
     return changes.withColumn("revision", F.rank().over(newest_first)).where("revision = 1").drop("revision")
-
-
-def _standing(versions: np.ndarray) -> np.ndarray:
-    """The positions of the standing versions, in step order. Of exact repeats, the last one stands."""
-    order = np.lexsort([versions[name] for name in reversed(_VERSION.names)])
-    is_followed = (np.diff(versions["step"][order]) == 0) & (np.diff(versions["source"][order]) == 0)
-    return order[np.append(~is_followed, True)]
