@@ -21,7 +21,7 @@ def unmatched_intervals(price_rows: DataFrame, demand_rows: DataFrame) -> DataFr
     n_price, n_demand = F.col("n_price"), F.col("n_demand")
     issue = F.when(n_demand == 0, "price_only").when(n_price == 0, "demand_only").otherwise("multiplied")
     uneven = rows.groupBy(*INTERVAL).agg(*counts).where((n_price != 1) | (n_demand != 1))
-    return uneven.withColumns({"n_joined": n_price * n_demand, "issue": issue})
+    return materialize_bounded(uneven.withColumns({"n_joined": n_price * n_demand, "issue": issue}), "unmatched")
 
 
 def find_gaps(series: DataFrame, keys: Sequence[str]) -> DataFrame:

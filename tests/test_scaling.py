@@ -30,6 +30,7 @@ def test_the_forecast_log_is_shuffled_once(spark, steady_dir, name):
     [
         "stuck_demand_runs",
         "series_gaps",
+        "unmatched_intervals",
     ],
 )
 def test_the_number_of_tasks_follows_the_size_of_the_input(spark, steady_dir, monkeypatch, name):
